@@ -1,0 +1,83 @@
+"""The request log: calls that ask to change the tables, in the order of ``request_seq``.
+
+The log is a feed, so a request may arrive late or more than once.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALE = "sale"
+FINANCED_SALE = "financed_sale"
+ADD_PROPERTY = "add_property"
+IMPORT_PROPERTY = "import_property"
+PUT_LISTING = "put_listing"
+REASSIGN_AGENT = "reassign_agent"
+ADD_NEIGHBORHOOD = "add_neighborhood"
+DELETE_PROPERTY = "delete_property"
+DELETE_BUYER = "delete_buyer"
+DELETE_NEIGHBORHOOD = "delete_neighborhood"
+
+# Stands in for ``request_seq`` on rows that were on file before any request.
+BEGINNING = -(2**63)
+
+ENVELOPE = ("request_seq", "requested_at", "batch_id", "kind")
+
+ARGUMENTS = {
+    SALE: ("buyer_id", "property_id", "amount", "interest_rate", "term_years"),
+    FINANCED_SALE: ("buyer_id", "property_id", "amount"),
+    ADD_PROPERTY: (
+        "address",
+        "price",
+        "bedrooms",
+        "bathrooms",
+        "area_sqft",
+        "agent_id",
+        "neighborhood_id",
+        "listing_date",
+    ),
+    IMPORT_PROPERTY: ("csv_line",),
+    PUT_LISTING: ("listing_id", "property_id", "listing_date", "status"),
+    REASSIGN_AGENT: ("agent_id", "new_agent_id"),
+    ADD_NEIGHBORHOOD: (
+        "neighborhood_id",
+        "name",
+        "school_rating",
+        "air_quality_index",
+        "crime_float",
+    ),
+    DELETE_PROPERTY: ("property_id",),
+    DELETE_BUYER: ("buyer_id",),
+    DELETE_NEIGHBORHOOD: ("neighborhood_id",),
+}
+
+# Outcomes of requests that went through. Any other outcome is the reason for a rejection.
+ACCEPTED = "accepted"
+INSERTED = "inserted"
+UPDATED = "updated"
+REMOVED = "deleted"
+SUCCESSES = (ACCEPTED, INSERTED, UPDATED, REMOVED)
+
+
+def columns_of(*kinds: str) -> list[str]:
+    """The columns of the log that the given kinds of request use."""
+    return [*ENVELOPE, *dict.fromkeys(name for kind in kinds for name in ARGUMENTS[kind])]
+
+
+def of_kind(log: DataFrame, *kinds: str) -> DataFrame:
+    """The log's rows of the given kinds, repeats included, with only the columns they use."""
+    return log.where(F.col("kind").isin(*kinds)).select(*columns_of(*kinds))
+
+
+def distinct_requests(log: DataFrame, *kinds: str) -> DataFrame:
+    """Each request of the given kinds once. On a stream, repeats are dropped however late."""
+    return of_kind(log, *kinds).dropDuplicates(["request_seq"])
+
+
+def succeeded() -> Column:
+    """Whether the ``outcome`` column says that a request went through."""
+    return F.col("outcome").isin(*SUCCESSES)
+
+
+def rejections(judged: DataFrame) -> DataFrame:
+    """The requests that did not go through, with their ``outcome`` as the ``reason``."""
+    return judged.where(~succeeded()).withColumnRenamed("outcome", "reason")
