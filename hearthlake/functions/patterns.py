@@ -8,9 +8,8 @@ def containing(name: Column) -> Column:
     """The pattern for texts that contain ``name``.
 
     In the name, ``%`` stands for any run of characters, ``_`` for any one, and a backslash makes
-    the next character literal. Spark rejects a backslash before an ordinary character, so those
-    are dropped. Names made of wildcards alone ask only for a minimum length and share one
-    pattern per length.
+    the next character literal; before an ordinary character it is dropped. Names made of wildcards
+    alone ask only for a minimum length, and share one pattern per length.
     """
     only_wildcards = name.rlike(r"\A[%_]*\z")
     body = F.when(only_wildcards, F.replace(name, F.lit("%"))).otherwise(name)
@@ -22,3 +21,16 @@ def literal_pieces(pattern: Column) -> Column:
     """The runs of plain text between a pattern's wildcards, with their escapes removed."""
     runs = F.regexp_extract_all(pattern, F.lit(r"(?s)(?:\\.|[^%_\\])++"), 0)
     return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+
+
+def matches(text: Column, pattern: Column) -> Column:
+    """``text LIKE pattern`` for a pattern made by ``containing``, without backtracking.
+
+    Spark's LIKE retries every split of the text among the ``%`` signs, which never ends for a few
+    of them on a long text. The earliest match of each stretch is always the best, so it is kept.
+    """
+    quoted = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_\\]]", r"\\$0")
+    dotted = F.regexp_replace(quoted, r"(?s)\G((?:\\.|[^_\\])*+)_", "$1.")
+    ended = F.concat(dotted, F.lit(r"\z"))
+    stretches = F.regexp_replace(ended, r"(?s)\G%((?:\\.|[^%\\])*+)", "(?>.*?$1)")
+    return F.rlike(text, F.concat(F.lit(r"(?s)\A"), stretches))

@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _distinct_edges(_rename(_rename(edges, "a", merged, edges), "b", merged, edges))
     for merged in reversed(merges):
         roots = materialize(_rename(merged, "root", roots, merged).unionByName(roots))
-    return roots
+    return roots.select("node", "root")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

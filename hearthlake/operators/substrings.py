@@ -9,7 +9,7 @@ not grow with the number of patterns that begin alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.patterns import literal_pieces
+from hearthlake.functions.patterns import literal_pieces, matches
 from hearthlake.operators.frames import is_small, spread
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group
@@ -26,7 +26,7 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
     Args:
         texts: ``text_id`` (unique) and ``text``.
-        patterns: ``pattern`` (unique, not null) and any columns to carry along.
+        patterns: ``pattern`` (unique, made by ``containing``) and any columns to carry along.
     """
     anchored = materialize(_anchor(patterns))
     texts = spread(texts.select("text_id", "text").where(F.col("text").isNotNull()))
@@ -35,7 +35,7 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         "text_id", "text", F.substring("text", F.col("position"), F.col("length")).alias("anchor")
     )
     found = join_to_one(cuts, anchored, "anchor", "inner")
-    confirmed = found.where(F.col("anchor_suffices") | F.like("text", "pattern"))
+    confirmed = found.where(F.col("anchor_suffices") | matches(F.col("text"), F.col("pattern")))
     return confirmed.select("text_id", *patterns.columns).distinct()
 
 
