@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,21 @@ _MODULES = {
     "models": [models],
 }
 
-GROUPS: dict[str, dict[str, Callable[..., DataFrame]]] = {
-    group: {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+
+def _jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions that start from a session."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
     }
+
+
+GROUPS = {
+    group: {name: job for module in modules for name, job in _jobs_in(module).items()}
     for group, modules in _MODULES.items()
 }
 

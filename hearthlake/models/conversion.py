@@ -43,8 +43,8 @@ def inspection_conversion_model(
 def _labelled_visits(db: Database, holdout_every: int) -> DataFrame:
     complete = db["inspections"].dropna(subset=[*_PARTIES, "inspection_date"])
     purchases = db["sale_transactions"].groupBy(*_PARTIES).agg(F.max("sale_date").alias("latest"))
-    # Going through upper case also folds letters whose capital is two letters.
-    text = F.lower(F.upper(F.coalesce("feedback", F.lit(""))))
+    # Unlike lower case, upper case also folds the letters whose capital is two letters.
+    text = F.upper(F.coalesce("feedback", F.lit("")))
     visits = join_to_one(spread(complete.distinct()), purchases, _PARTIES, skewed_like=complete)
     return visits.select(
         "inspection_id",

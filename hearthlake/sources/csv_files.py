@@ -11,6 +11,8 @@ MALFORMED_RECORD = "malformed_record"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

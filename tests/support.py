@@ -5,15 +5,18 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 import hearthlake
 from hearthlake.operators.frames import literal_frame
 from hearthlake.schema import BASE_TABLES, TABLES
+from hearthlake.sources import filesystem
 
 INPUT_TABLES = [*BASE_TABLES, "change_requests"]
 SQL_FILES = {f.stem: f for f in sorted(Path(hearthlake.__file__).parent.glob("*/sql/*.sql"))}
@@ -118,3 +121,20 @@ def settings(spark, values: Mapping[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def interrupted_at(step: str, published: bool = False):
+    """Expect the block to stop at a warehouse step, just before or just after it is published."""
+    publish = filesystem.publish_text
+
+    def failing(spark, path: str, text: str) -> None:
+        is_target = path.endswith(f"-{step}.json")
+        if published or not is_target:
+            publish(spark, path, text)
+        if is_target:
+            raise OSError("simulated stop")
+
+    with patch.object(filesystem, "publish_text", failing):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
