@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from hearthlake.database import Change, Database
 from hearthlake.errors import require_empty
 from hearthlake.functions.logic import is_true, or_zero
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.graphs import climb
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.reports.agents import holdings
-from hearthlake.reports.summaries import distinct_keys
-from hearthlake.requests import ACCEPTED, BEGINNING, REASSIGN_AGENT, rejections, succeeded
+from hearthlake.request_log import ACCEPTED, BEGINNING, REASSIGN_AGENT, rejections, succeeded
 from hearthlake.sources.scratch import materialize
 
 UNKNOWN_REPLACEMENT = "unknown_replacement"
@@ -39,8 +38,9 @@ def reassign_agents(db: Database) -> Change:
     )
     moved = successions.selectExpr("left_at AS request_seq", "home_cnt AS homes_moved")
     outcomes = judged.join(moved, "request_seq", "left")
+    remaining = db["agents"].join(successions, "agent_id", "left_anti")
     return Change(
-        replaced={"homes": homes, "agents": db["agents"].join(successions, "agent_id", "left_anti")},
+        replaced={"homes": homes, "agents": remaining},
         outcomes=outcomes.select("request_seq", "outcome", or_zero("homes_moved")),
         rejected=rejections(judged),
     )
@@ -151,7 +151,7 @@ def departures(accepted: DataFrame) -> DataFrame:
 
 def follow_successions(leaving: DataFrame, counts: list[str]) -> DataFrame:
     """Add ``final_agent_id`` and ``handover_cnt`` to departures; ``counts`` gain the inherited."""
-    chains = climb(leaving.withColumns({"node": F.col("agent_id"), "parent": F.col("heir")}), counts)
+    chains = climb(leaving.selectExpr("*", "agent_id AS node", "heir AS parent"), counts)
     retired = chains.where(F.col("heir").isNull()).select("root")
     ends_empty = F.col("ends_in_retirement")
     return flag_present(chains, retired, "ends_in_retirement").select(

@@ -31,9 +31,9 @@ def audit_rows(sales: DataFrame, logged_at: Column) -> DataFrame:
 
 def log_sales(db: Database, sales: DataFrame, logged_at: Column) -> Change:
     """Append a row per sale, numbered without gaps in the order of ``transaction_id``."""
-    sales = sales.select("transaction_id", "property_id")
-    numbered = number_rows(sales, ["transaction_id"], "audit_id", db.last_id(AUDIT.name) + 1)
-    return Change(inserted={AUDIT.name: audit_rows(numbered, logged_at)})
+    sales, last = sales.select("transaction_id", "property_id"), db.last_ids(AUDIT.name)
+    numbered = number_rows(sales, ["transaction_id"], "audit_id", last[AUDIT.name] + 1)
+    return Change(inserted={AUDIT.name: audit_rows(numbered, logged_at)}, counters=last)
 
 
 def audit_sales(db: Database, as_of: date = EXPORT_DATE, condition: str = "true") -> Change:

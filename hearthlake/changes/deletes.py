@@ -11,7 +11,7 @@ from hearthlake.database import Change, Database
 from hearthlake.functions.logic import is_true, or_zero
 from hearthlake.operators.frames import union_all
 from hearthlake.operators.joins import flag_present
-from hearthlake.requests import DELETE_BUYER, DELETE_NEIGHBORHOOD, DELETE_PROPERTY, of_kind
+from hearthlake.request_log import DELETE_BUYER, DELETE_NEIGHBORHOOD, DELETE_PROPERTY, of_kind
 from hearthlake.schema import CASCADE, IDENTITY_COLUMNS, ForeignKey
 from hearthlake.sources.scratch import materialize
 

@@ -7,7 +7,7 @@ from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.csv_records import split_record, typed_value
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import first_per_group
-from hearthlake.requests import IMPORT_PROPERTY, INSERTED, UPDATED
+from hearthlake.request_log import IMPORT_PROPERTY, INSERTED, UPDATED
 from hearthlake.schema import HOME_RECORD
 from hearthlake.sources.scratch import materialize
 

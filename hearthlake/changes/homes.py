@@ -1,5 +1,6 @@
 """Taking homes on, and changing their prices."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from hearthlake.database import Change, Database
 from hearthlake.functions.clock import utc_day
 from hearthlake.operators.joins import flag_present
 from hearthlake.operators.ordering import number_rows
-from hearthlake.requests import ACCEPTED, ADD_PROPERTY, rejections, succeeded
+from hearthlake.request_log import ACCEPTED, ADD_PROPERTY, rejections, succeeded
 from hearthlake.schema import AVAILABLE, TABLES
 from hearthlake.sources.scratch import materialize
 
@@ -33,17 +34,15 @@ def onboard_properties(db: Database) -> Change:
     accepted = judged.where(succeeded())
     unplaced = accepted.where(F.col("neighborhood_id").isNull())
     last = db.last_ids("homes", "listings")
-    added = number_new_homes(
-        accepted.join(detect_neighborhoods(db, unplaced, "request_seq"), "request_seq", "left"),
-        last["homes"],
-        last["listings"],
-    )
+    detected = detect_neighborhoods(db, unplaced, "request_seq")
+    added = number_new_homes(accepted.join(detected, "request_seq", "left"), last)
     receipts = added.select(
         "request_seq", "outcome", "property_id", "neighborhood_id", "listing_id", "listing_date"
     )
     refusals = judged.where(~succeeded()).select("request_seq", "outcome")
     return Change(
         inserted={name: added.select(*TABLES[name].columns) for name in ("homes", "listings")},
+        counters=last,
         outcomes=receipts.unionByName(refusals, allowMissingColumns=True),
         rejected=rejections(judged),
     )
@@ -58,12 +57,12 @@ def onboarding_outcome(agent_known: Column, neighborhood_known: Column) -> Colum
     )
 
 
-def number_new_homes(accepted: DataFrame, last_home: int, last_listing: int) -> DataFrame:
+def number_new_homes(accepted: DataFrame, last: Mapping[str, int]) -> DataFrame:
     """Complete accepted requests, which have a ``detected_id``, to a home and a listing each."""
     return number_rows(accepted, ["request_seq"], "number").withColumns(
         {
-            "property_id": F.col("number") + last_home,
-            "listing_id": F.col("number") + last_listing,
+            "property_id": F.col("number") + last["homes"],
+            "listing_id": F.col("number") + last["listings"],
             "neighborhood_id": F.coalesce("neighborhood_id", "detected_id"),
             "listing_date": F.coalesce("listing_date", utc_day("requested_at")),
             "status": F.lit(AVAILABLE),

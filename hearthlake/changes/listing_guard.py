@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.logic import is_available, is_outside
 from hearthlake.operators.exclusion import CLAIM, HOLD, PROBE, RELEASE, refused_claims
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
-from hearthlake.reports.summaries import distinct_keys
-from hearthlake.requests import INSERTED, PUT_LISTING, UPDATED, rejections
+from hearthlake.request_log import INSERTED, PUT_LISTING, UPDATED, rejections
 from hearthlake.schema import STATUSES, TABLES
 from hearthlake.sources.scratch import materialize
 

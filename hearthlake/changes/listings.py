@@ -11,6 +11,7 @@ from hearthlake.changes.rows import insert_select
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.clock import EXPORT_DATE
 from hearthlake.functions.logic import is_available
+from hearthlake.operators.as_of import nearest_events
 from hearthlake.operators.joins import join_to_one
 from hearthlake.reports.homes import unlisted_properties
 from hearthlake.reports.summaries import active_listings_by_home
@@ -40,19 +41,15 @@ def close_sold_listings(db: Database, as_of: date = EXPORT_DATE) -> Change:
 
     The outcomes are the changed listings with ``sold_on``, the date of the first such sale.
     """
-    # A home has at most one distinct sale date per calendar day, which bounds these arrays.
-    sale_dates = (
-        db["sale_transactions"]
-        .where(F.col("sale_date") <= as_of)
-        .groupBy("property_id")
-        .agg(F.collect_set("sale_date").alias("sale_dates"))
-    )
-    sold_on = F.array_min(F.filter("sale_dates", lambda day: day >= F.col("listing_date")))
     listings = db["listings"]
+    offered = listings.where(is_available()).withColumn("day", F.col("listing_date"))
+    sales = db["sale_transactions"].withColumnRenamed("sale_date", "day")
+    next_sales = nearest_events(
+        offered, sales.where(F.col("day") <= as_of), "property_id", F.col("day"), forward=True
+    )
     closed = materialize(
-        join_to_one(listings.where(is_available()), sale_dates, "property_id", "inner")
-        .select(*listings.columns, sold_on.alias("sold_on"))
-        .where(F.col("sold_on").isNotNull())
+        join_to_one(offered, next_sales.dropna(), ["property_id", "day"], "inner")
+        .select(*listings.columns, F.col("event").alias("sold_on"))
         .withColumn("status", F.lit(SOLD))
     )
     return Change(

@@ -1,6 +1,6 @@
 """Adding neighborhoods, and assigning homes to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthlake.changes.rows import add_column
@@ -8,7 +8,7 @@ from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.logic import is_outside
 from hearthlake.operators.joins import flag_present
 from hearthlake.quality.addresses import detect_neighborhoods
-from hearthlake.requests import ADD_NEIGHBORHOOD, INSERTED, rejections, succeeded
+from hearthlake.request_log import ADD_NEIGHBORHOOD, INSERTED, rejections, succeeded
 from hearthlake.schema import RATINGS, TABLES
 from hearthlake.sources.scratch import materialize
 

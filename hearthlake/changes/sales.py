@@ -1,5 +1,8 @@
 """Recording sales. A sale, its mortgage and its audit row come into being together."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,10 @@ from hearthlake.changes.audit import audit_note, audit_rows
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.clock import utc_day
 from hearthlake.functions.logic import or_zero
+from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import number_rows
-from hearthlake.reports.summaries import distinct_keys
-from hearthlake.requests import ACCEPTED, FINANCED_SALE, SALE, rejections, succeeded
+from hearthlake.request_log import ACCEPTED, FINANCED_SALE, SALE, rejections, succeeded
 from hearthlake.schema import (
     AUDIT,
     LOAN_SHARE,
@@ -24,24 +27,20 @@ from hearthlake.sources.scratch import materialize
 COMMITTED_SALES = "committed_sales"
 
 
-def record_sales(db: Database, skip_taken_ids: bool = False) -> Change:
+def record_sales(db: Database) -> Change:
     """Serve the ``sale`` requests: add the sale, its mortgage and audit row, and close listings.
 
     Every request uses up the next sale id, even if it is rejected. Its mortgage gets the same id,
     so it is rejected if a mortgage already has that id. Availability and budget are not checked.
-
-    Args:
-        skip_taken_ids: Start above the mortgages' ids as well, so that no id can be taken.
     """
-    judged = _number_and_judge(db, db.requests(SALE), skip_taken_ids)
-    accepted = with_terms(judged.where(succeeded()))
+    change = serve_sales(db, SALE)
     closed = (
-        accepted.groupBy("property_id")
+        change.outcomes.groupBy("property_id")
         .agg(F.min("request_seq").alias("request_seq"))
         .join(_open_listings(db).groupBy("property_id").count(), "property_id")
         .select("request_seq", F.col("count").alias("listings_closed"))
     )
-    receipts = accepted.join(closed, "request_seq", "left").select(
+    receipts = change.outcomes.join(closed, "request_seq", "left").select(
         "request_seq",
         "outcome",
         "transaction_id",
@@ -51,13 +50,8 @@ def record_sales(db: Database, skip_taken_ids: bool = False) -> Change:
         "term_years",
         or_zero("listings_closed"),
     )
-    refusals = judged.where(~succeeded()).select("request_seq", "outcome")
-    return Change(
-        inserted=_new_rows(accepted),
-        upserted={"listings": _close_listings(db, accepted)},
-        outcomes=receipts.unionByName(refusals, allowMissingColumns=True),
-        rejected=rejections(judged),
-    )
+    refusals = change.rejected.selectExpr("request_seq", "reason AS outcome")
+    return replace(change, outcomes=union_all([receipts, refusals]))
 
 
 def record_financed_sales(db: Database) -> Change:
@@ -66,9 +60,8 @@ def record_financed_sales(db: Database) -> Change:
     A request fails for the same reasons as in ``record_sales`` and then leaves no trace, not even
     an audit row. The outcomes list the sales that were recorded.
     """
-    judged = _number_and_judge(db, db.requests(FINANCED_SALE), skip_taken_ids=False)
-    accepted = with_terms(judged.where(succeeded()))
-    receipts = accepted.select(
+    change = serve_sales(db, FINANCED_SALE)
+    receipts = change.outcomes.select(
         "request_seq",
         "transaction_id",
         "buyer_id",
@@ -79,7 +72,28 @@ def record_financed_sales(db: Database) -> Change:
         F.col("requested_at").alias("logged_at"),
         "audit_id",
     )
-    return Change(inserted=_new_rows(accepted), outcomes=receipts, rejected=rejections(judged))
+    return replace(change, outcomes=receipts)
+
+
+def serve_sales(db: Database, kind: str, skip_taken_ids: bool = False) -> Change:
+    """Serve one kind of sale request. The outcomes are the accepted ones with ids and terms.
+
+    Args:
+        skip_taken_ids: Start above the mortgages' ids as well, so that no id can be taken.
+    """
+    last = last_sale_ids(db, skip_taken_ids)
+    numbered = number_sales(db.requests(kind), last)
+    ahead = db.ids("mortgages", "transaction_id")
+    ahead = ahead.where(F.col("transaction_id") > last["sale_transactions"])
+    judged = materialize(_screen(db, flag_present(numbered, ahead, "taken"), F.col("taken")))
+    accepted = with_terms(judged.where(succeeded()))
+    return Change(
+        inserted=_new_rows(accepted),
+        upserted={"listings": _close_listings(db, accepted)} if kind == SALE else {},
+        counters=last,
+        outcomes=accepted,
+        rejected=rejections(judged),
+    )
 
 
 def commit_sale_batches(db: Database) -> Change:
@@ -98,11 +112,13 @@ def commit_sale_batches(db: Database) -> Change:
     )
     verdicts = batches.select("batch_id", "outcome")
     judged = join_to_one(screened.drop("outcome"), verdicts, "batch_id", "inner")
-    accepted = with_terms(number_sales(db, judged.where(succeeded()), skip_taken_ids=True))
+    last = last_sale_ids(db, skip_taken_ids=True)
+    accepted = with_terms(number_sales(judged.where(succeeded()), last))
     receipts = accepted.select("request_seq", "batch_id", "transaction_id", "amount")
     return Change(
         inserted={**_new_rows(accepted), COMMITTED_SALES: receipts},
         upserted={"listings": _close_listings(db, accepted)},
+        counters=last,
         outcomes=batches.withColumn("is_committed", succeeded()).drop("outcome"),
         rejected=rejections(judged),
     )
@@ -118,11 +134,17 @@ def batch_receipts(db: Database, batches: DataFrame) -> DataFrame:
     return batches.join(written, "batch_id", "left").fillna(0, ["rows_written"])
 
 
-def number_sales(db: Database, requests: DataFrame, skip_taken_ids: bool = False) -> DataFrame:
+def last_sale_ids(db: Database, skip_taken_ids: bool = False) -> dict[str, int]:
+    """The ids after which sales and audit rows go on, optionally past all mortgages' ids too."""
+    if not skip_taken_ids:
+        return db.last_ids("sale_transactions", AUDIT.name)
+    last = db.last_ids("sale_transactions", "mortgages", AUDIT.name)
+    return last | {"sale_transactions": max(last["sale_transactions"], last["mortgages"])}
+
+
+def number_sales(requests: DataFrame, last: Mapping[str, int]) -> DataFrame:
     """Give each request, in order, the next ``transaction_id`` and ``audit_id``."""
-    sources = ["sale_transactions", "mortgages"] if skip_taken_ids else ["sale_transactions"]
-    last = db.last_ids(*sources, AUDIT.name)
-    last_sale = max(last[name] for name in sources)
+    last_sale = last["sale_transactions"]
     numbered = number_rows(requests, ["request_seq"], "transaction_id", last_sale + 1)
     return numbered.withColumn("audit_id", F.col("transaction_id") - last_sale + last[AUDIT.name])
 
@@ -172,12 +194,6 @@ def _screen(db: Database, requests: DataFrame, id_taken: Column) -> DataFrame:
     return flagged.select(*requests.columns, outcome.alias("outcome"))
 
 
-def _number_and_judge(db: Database, requests: DataFrame, skip_taken_ids: bool) -> DataFrame:
-    numbered = number_sales(db, requests, skip_taken_ids)
-    flagged = flag_present(numbered, db.ids("mortgages", "transaction_id"), "taken")
-    return materialize(_screen(db, flagged, F.col("taken")))
-
-
 def _open_listings(db: Database) -> DataFrame:
     return db["listings"].where(~F.col("status").eqNullSafe(SOLD))
 

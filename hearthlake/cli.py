@@ -11,7 +11,7 @@ from hearthlake.jobs.catalog import GROUPS, JOBS
 from hearthlake.session import build_session
 from hearthlake.sources.filesystem import require_apart
 from hearthlake.sources.scratch import scratch_scope
-from hearthlake.sources.sinks import REPORT_FORMATS, write_report
+from hearthlake.sources.sinks import REPORT_FORMATS, write_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,6 +70,6 @@ def _run(arguments: argparse.Namespace) -> None:
     with scratch_scope():
         result = JOBS[arguments.job](spark, arguments.data_dir, **dict(arguments.options))
         if arguments.save:
-            write_report(result, arguments.save, "errorifexists", arguments.format)
+            write_files(result, arguments.save, arguments.format)
         else:
             result.show(truncate=60)

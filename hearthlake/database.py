@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.operators.frames import conform, empty_frame, union_all
-from hearthlake.requests import distinct_requests
+from hearthlake.request_log import distinct_requests
 from hearthlake.schema import (
     AUDIT,
     BASE_TABLES,
@@ -58,7 +58,7 @@ class Change:
         upserted: Rows that replace or remove rows by key, per table.
         replaced: The whole new content per table.
         updated: The rows of a replaced table that got new values, for checking them.
-        counters: The highest id handed out so far, for tables that may no longer hold it.
+        counters: Per table, an id up to which none may be generated again, even after a delete.
         foreign_keys: Foreign keys that the change declares.
         outcomes: What the operation reports, usually one row per request.
         rejected: Requests that had no effect, each with a ``reason``.
@@ -130,13 +130,17 @@ class Database:
         ]
 
     def last_ids(self, *names: str) -> dict[str, int]:
-        """The highest id that each table holds or is known to have held; 0 if it never had one."""
-        ids = union_all(self.ids(name, "id").withColumn("name", F.lit(name)) for name in names)
-        largest = dict(ids.dropna().groupBy("name").agg(F.max("id")).collect())
-        return {
-            name: max((seen[name] for seen in (largest, self.counters) if name in seen), default=0)
-            for name in names
-        }
+        """The highest id that each table holds or is known to have held; 0 if it never had one.
+
+        Only ids above a table's counter are looked for, so Parquet statistics skip older files.
+        """
+
+        def newer_ids(name: str) -> DataFrame:
+            ids = self.ids(name, "id").dropna().withColumn("name", F.lit(name))
+            return ids.where(F.col("id") > self.counters[name]) if name in self.counters else ids
+
+        largest = union_all(map(newer_ids, names)).groupBy("name").agg(F.max("id")).collect()
+        return {name: self.counters.get(name, 0) for name in names} | dict(largest)
 
     def last_id(self, name: str) -> int:
         return self.last_ids(name)[name]

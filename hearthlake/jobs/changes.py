@@ -86,7 +86,7 @@ def parse_property_csv(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def merge_property_feed(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Upsert the feed into the homes table, and return that table with what happened to each row."""
+    """Upsert the feed into the homes table, and return it with what happened to each row."""
     step = _publish(spark, data_dir, feed.merge_property_feed, **options)
     return feed.merged_homes(step.db, step.outcomes)
 

@@ -155,6 +155,16 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.days_on_market(open_database(spark, data_dir))
 
 
+def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that were booked twice under different ids."""
+    return sales.duplicate_sales(open_database(spark, data_dir))
+
+
+def sale_request_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested sale is of a listed, unsold home within the buyer's budget."""
+    return sales.sale_request_warnings(open_database(spark, data_dir))
+
+
 def mortgage_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every home's mortgages, each with the sales of that home to the borrower."""
     return mortgages.mortgage_history(open_database(spark, data_dir), **options)

@@ -3,13 +3,15 @@
 Each pattern is anchored at one of its literal pieces. Every position of a text is looked up among
 the anchors' first few characters, which tells the lengths worth trying there. The text is cut to
 those lengths and equi-joined to the anchors. Both sides may be large, and the work per text does
-not grow with the number of patterns that begin alike.
+not grow with the number of patterns that begin alike. Positions count bytes, because finding the
+n-th character of a string takes n steps.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.patterns import literal_pieces, matches
+from hearthlake.operators.bit_sets import bit_set, maybe_in
 from hearthlake.operators.frames import is_small, spread
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group
@@ -17,8 +19,8 @@ from hearthlake.sources.scratch import materialize
 
 # An anchor is found by the longest of these prefixes that it has.
 _PREFIX_WIDTHS = (8, 4, 2, 1, 0)
-# Words of 64 bits in the filter that thins out positions when the prefixes must be shuffled.
-_FILTER_WORDS = 1 << 21
+# The share of the texts that is searched in advance, only to learn which prefixes are hot.
+_SKEW_SAMPLE = 0.02
 
 
 def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -29,13 +31,14 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         patterns: ``pattern`` (unique, made by ``containing``) and any columns to carry along.
     """
     anchored = materialize(_anchor(patterns))
-    texts = spread(texts.select("text_id", "text").where(F.col("text").isNotNull()))
+    texts = spread(texts.where("text IS NOT NULL").selectExpr("text_id", "binary(text) AS text"))
     starts = _possible_starts(texts, anchored).withColumn("length", F.explode("lengths"))
     cuts = starts.select(
         "text_id", "text", F.substring("text", F.col("position"), F.col("length")).alias("anchor")
     )
     found = join_to_one(cuts, anchored, "anchor", "inner")
-    confirmed = found.where(F.col("anchor_suffices") | matches(F.col("text"), F.col("pattern")))
+    holds = matches(F.col("text").cast("string"), F.col("pattern"))
+    confirmed = found.where(F.col("anchor_suffices") | holds)
     return confirmed.select("text_id", *patterns.columns).distinct()
 
 
@@ -53,7 +56,8 @@ def _anchor(patterns: DataFrame) -> DataFrame:
         ["pattern"],
         ["sharing", F.length("anchor").desc(), "anchor"],
     )
-    return pieces.where("anchor_suffices").unionByName(chosen.drop("sharing"))
+    anchored = pieces.where("anchor_suffices").unionByName(chosen.drop("sharing"))
+    return anchored.withColumn("anchor", F.col("anchor").cast("binary"))
 
 
 def _possible_starts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
@@ -64,26 +68,28 @@ def _possible_starts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
     prefixes = anchored.groupBy(_prefix_hash("anchor", F.lit(1), width)).agg(
         F.collect_set(length).alias("lengths")
     )
+    if is_small(prefixes):
+        return _positions(texts, widths).join(F.broadcast(prefixes), "prefix")
+
+    # Too many prefixes to broadcast: shuffle only likely positions, and without their texts.
+    bits = materialize(bit_set(prefixes, "prefix"))
+    likely, sampled = (
+        maybe_in(_positions(some, widths).drop("text"), "prefix", bits)
+        for some in (texts, texts.sample(_SKEW_SAMPLE, seed=0))
+    )
+    starts = join_to_one(likely, prefixes, "prefix", "inner", skewed_like=sampled)
+    return materialize(starts.join(texts, "text_id"))
+
+
+def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Each text once per position and width, with the hash of the ``prefix`` that stands there."""
     last = F.when(F.col("width") > 0, F.length("text") - F.col("width") + 1)
-    positions = (
+    return (
         texts.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.greatest(last, F.lit(1)))))
         .select(*texts.columns, "position", _prefix_hash("text", F.col("position"), F.col("width")))
     )
-    if is_small(prefixes):
-        return positions.join(F.broadcast(prefixes), "prefix")
-    likely = _thin_out(positions.drop("text"), prefixes)
-    return materialize(join_to_one(likely, prefixes, "prefix", "inner").join(texts, "text_id"))
 
 
 def _prefix_hash(text: str, position: Column, width: Column) -> Column:
     return F.xxhash64(F.substring(text, position, width)).alias("prefix")
-
-
-def _thin_out(positions: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Drop most positions that start no prefix, using a broadcast bit set of fixed size."""
-    word = F.pmod(F.shiftright("prefix", 6), F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(prefix & 63))")
-    bit_set = prefixes.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    probed = positions.withColumn("word", word).join(F.broadcast(bit_set), "word")
-    return probed.where(F.col("bits").bitwiseAND(bit) != 0).select(*positions.columns)

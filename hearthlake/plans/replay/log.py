@@ -14,7 +14,7 @@ from hearthlake.plans.replay.retirements import refused_retirements
 from hearthlake.plans.replay.tables import final_tables
 from hearthlake.plans.replay.timeline import is_kind, verdicts
 from hearthlake.reports.agents import holdings
-from hearthlake.requests import (
+from hearthlake.request_log import (
     ADD_NEIGHBORHOOD,
     FINANCED_SALE,
     PUT_LISTING,

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from hearthlake.changes.feed import parse_records
 from hearthlake.changes.homes import number_new_homes, onboarding_outcome
 from hearthlake.changes.listing_guard import bind_to_homes, settle_listing_requests, slot_events
-from hearthlake.changes.sales import number_sales, sale_outcome
+from hearthlake.changes.sales import last_sale_ids, number_sales, sale_outcome
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_true
 from hearthlake.operators.exclusion import CLAIM, CLEAR
 from hearthlake.operators.frames import union_all
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.plans.replay.timeline import is_kind, removals, track_presence, verdicts
-from hearthlake.requests import (
+from hearthlake.request_log import (
     ADD_PROPERTY,
     DELETE_BUYER,
     DELETE_PROPERTY,
@@ -40,8 +40,7 @@ class Orders:
     sales: DataFrame
     puts: DataFrame
     buyer_removals: DataFrame
-    last_home: int
-    last_listing: int
+    last_ids: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -78,15 +77,14 @@ def prepare_orders(db: Database, new_homes: DataFrame) -> Orders:
     home_ids = (rows.select("property_id") for rows in (db["homes"], db["listings"], records))
     listing_ids = (rows.select("listing_id") for rows in (db["listings"], puts))
     in_use = db.with_tables(homes=union_all(home_ids), listings=union_all(listing_ids))
-    last = in_use.last_ids("homes", "listings")
+    last = in_use.last_ids("homes", "listings") | last_sale_ids(db)
     return Orders(
         new_homes=new_homes,
         records=records,
-        sales=number_sales(db, db.requests(SALE, FINANCED_SALE)),
+        sales=number_sales(db.requests(SALE, FINANCED_SALE), last),
         puts=puts,
         buyer_removals=_buyer_removals(db),
-        last_home=last["homes"],
-        last_listing=last["listings"],
+        last_ids=last,
     )
 
 
@@ -113,7 +111,7 @@ def play_market(db: Database, orders: Orders, departures: DataFrame) -> Market:
         "error", F.coalesce("error", F.when(stranger, "unknown_agent"))
     )
     on_timeline = [
-        number_new_homes(new_homes.where(succeeded()), orders.last_home, orders.last_listing),
+        number_new_homes(new_homes.where(succeeded()), orders.last_ids),
         records.where(F.col("error").isNull()),
         db.requests(DELETE_PROPERTY),
         orders.sales,
@@ -159,7 +157,7 @@ def _judge_sales(
     """A mortgage on file blocks its id only until it goes with its buyer or its home."""
     buyers = db.ids("buyers").join(orders.buyer_removals, "buyer_id", "left")
     loans = db["mortgages"].selectExpr("mortgage_id AS transaction_id", "buyer_id", "property_id")
-    loans = loans.where(F.col("transaction_id") > db.last_id("sale_transactions"))
+    loans = loans.where(F.col("transaction_id") > orders.last_ids["sale_transactions"])
     for key, gone in (("buyer_id", orders.buyer_removals), ("property_id", home_removals)):
         loans = join_to_one(loans, gone.selectExpr(key, f"first_removed AS {key}_removed"), key)
     loans = loans.select(

@@ -13,7 +13,7 @@ from hearthlake.operators.ordering import number_rows
 from hearthlake.operators.substrings import like_join
 from hearthlake.plans.replay.timeline import is_kind, removals, track_presence, verdicts
 from hearthlake.quality import addresses
-from hearthlake.requests import (
+from hearthlake.request_log import (
     ADD_NEIGHBORHOOD,
     ADD_PROPERTY,
     BEGINNING,

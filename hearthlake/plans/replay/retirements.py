@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from hearthlake.changes.listing_guard import first_holders, slot_events
 from hearthlake.database import Database
 from hearthlake.operators.exclusion import CLAIM, HOLD, with_release_times
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.graphs import climb
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import max_before, running_totals, sum_before
 from hearthlake.plans.replay.market import Market
-from hearthlake.reports.summaries import distinct_keys
-from hearthlake.requests import BEGINNING, succeeded
+from hearthlake.request_log import BEGINNING, succeeded
 from hearthlake.sources.scratch import materialize
 
 
@@ -49,7 +48,7 @@ def refused_retirements(
 
 
 def _routes(departures: DataFrame, retirees: DataFrame) -> DataFrame:
-    """For each leaving agent, the next ``retiree`` whom their homes reach, and their ``arrival``."""
+    """For each leaving agent, the next ``retiree`` that their homes reach, and the ``arrival``."""
     hops = flag_present(departures, retirees.toDF("heir"), "is_last")
     chains = climb(
         hops.withColumns(

@@ -17,7 +17,7 @@ from hearthlake.operators.joins import join_to_one
 from hearthlake.plans.replay.market import Market, Orders
 from hearthlake.plans.replay.places import Places
 from hearthlake.plans.replay.timeline import is_kind
-from hearthlake.requests import ADD_PROPERTY, BEGINNING, IMPORT_PROPERTY, SALE, succeeded
+from hearthlake.request_log import ADD_PROPERTY, BEGINNING, IMPORT_PROPERTY, SALE, succeeded
 from hearthlake.schema import SOLD
 
 

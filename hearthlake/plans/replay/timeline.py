@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.logic import is_true
 from hearthlake.operators.joins import flag_present
 from hearthlake.operators.ordering import max_before, running_totals
-from hearthlake.requests import BEGINNING
+from hearthlake.request_log import BEGINNING
 from hearthlake.sources.scratch import materialize
 
 
@@ -46,11 +46,9 @@ def track_presence(
 
 def removals(tracked: DataFrame, key: str) -> DataFrame:
     """For each key that was ever deleted, the first and the last request that did so."""
-    return (
-        tracked.where("removes")
-        .groupBy(key)
-        .agg(F.min("request_seq").alias("first_removed"), F.max("request_seq").alias("last_removed"))
-    )
+    seq = F.col("request_seq")
+    deletions = tracked.where("removes").groupBy(key)
+    return deletions.agg(F.min(seq).alias("first_removed"), F.max(seq).alias("last_removed"))
 
 
 def verdicts(requests: DataFrame, outcome: Column | str, row_id: str) -> DataFrame:

@@ -22,14 +22,15 @@ def export_sales_ledger(
 ) -> DataFrame:
     """Export all sales with their buyer and address as CSV, and return the files' rows.
 
-    The sales of earlier years replace ``<out_dir>/sales_ledger``; the others are then appended.
+    The sales of earlier years replace the report ``<out_dir>/sales_ledger``, and the others are
+    then appended to it.
     """
     folder = f"{output_folder(spark, out_dir, 'ledger')}/sales_ledger"
     require_apart(spark, folder, data_dir)
     db = open_database(spark, data_dir)
     closed, current = _periods(as_of)
-    write_report(sales_ledger(db, closed), folder, "overwrite", "csv")
-    return write_report(sales_ledger(db, current), folder, "append", "csv")
+    write_report(sales_ledger(db, closed), folder, "csv")
+    return write_report(sales_ledger(db, current), folder, "csv", append=True)
 
 
 def sales_ledger(db: Database, condition: str = "true") -> DataFrame:

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_outside
-from hearthlake.operators.frames import literal_frame, union_all
-from hearthlake.quality.groups import has_null, suspect_groups
+from hearthlake.operators.frames import union_all
+from hearthlake.quality.groups import repeated_groups, with_labels
 from hearthlake.schema import BASE_TABLES, DOMAINS, IDENTITY_COLUMNS, TABLES
 
 
 def check_primary_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) -> DataFrame:
     """Primary keys that hold a null or occur more than once, exact repeats included."""
-    broken = has_null("values") | (F.col("row_cnt") > 1)
-    groups = suspect_groups(db, {name: [TABLES[name].key] for name in tables}, broken)
+    groups = repeated_groups(db, [(name, TABLES[name].key) for name in tables], with_nulls=True)
     return groups.select(
         "table_name",
         F.get("values", 0).cast("bigint").alias("key_1"),
         F.get("values", 1).cast("bigint").alias("key_2"),
-        F.when(has_null("values"), "null_key").otherwise("duplicate_key").alias("violation"),
+        F.when(F.col("has_null"), "null_key").otherwise("duplicate_key").alias("violation"),
         "row_cnt",
         "distinct_rows",
     )
@@ -28,10 +27,8 @@ def check_primary_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES
 
 def check_unique(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) -> DataFrame:
     """Values of unique columns that two or more different rows hold. Nulls may repeat."""
-    groupings = {
-        name: [[column] for column in TABLES[name].unique] for name in tables if TABLES[name].unique
-    }
-    groups = suspect_groups(db, groupings, ~has_null("values") & (F.col("row_cnt") > 1))
+    groupings = [(name, [column]) for name in tables for column in TABLES[name].unique]
+    groups = repeated_groups(db, groupings, with_nulls=False)
     return groups.where(F.col("distinct_rows") > 1).select(
         "table_name",
         F.col("columns").alias("column_name"),
@@ -87,13 +84,10 @@ def check_foreign_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES
 
 def next_ids(db: Database) -> DataFrame:
     """The next id of each identity column, going by the data alone: its largest value plus 1."""
-    names = [name for name in BASE_TABLES if name in IDENTITY_COLUMNS]
-    columns = literal_frame(
-        db.spark,
-        [{"table_name": name, "column_name": IDENTITY_COLUMNS[name]} for name in names],
-        "table_name string, column_name string",
+    labels = [(name, column) for name, column in IDENTITY_COLUMNS.items() if name in BASE_TABLES]
+    ids = union_all(
+        db.ids(name, "id").withColumn("set_no", F.lit(number))
+        for number, (name, _) in enumerate(labels)
     )
-    ids = (db.ids(name, "id").withColumn("table_name", F.lit(name)) for name in names)
-    largest = union_all(ids).groupBy("table_name").agg(F.max("id").alias("largest"))
-    next_id = (F.coalesce("largest", F.lit(0)) + 1).alias("next_id")
-    return columns.join(largest, "table_name", "left").select(*columns.columns, next_id)
+    following = ids.groupBy("set_no").agg((F.max("id") + 1).alias("next_id"))
+    return with_labels(following, labels, "table_name", "column_name").fillna(1)

@@ -6,13 +6,13 @@ A table is in Boyce-Codd normal form if every set of columns that determines ano
 from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
-from hearthlake.functions.logic import or_zero
-from hearthlake.operators.frames import literal_frame, spread, union_all
-from hearthlake.quality.groups import as_texts, suspect_groups
+from hearthlake.operators.frames import spread, union_all
+from hearthlake.quality.groups import fingerprint, stack_values, with_labels
+from hearthlake.quality.profile import table_stats
 from hearthlake.schema import BASE_TABLES
 
 # Besides the primary keys, the column sets on which the design takes a position.
@@ -35,34 +35,30 @@ def check_dependencies(
     """For each column set, whether it determines the whole row and whether it is a key.
 
     Nulls equal nulls. Exact repeats keep a set from being a key, but not from determining the row.
+    Groups are formed exactly. Within one, rows are told apart by a 64-bit hash, so that long texts
+    need not be shuffled; that overlooks a conflict once in 2^64 conflicting groups.
     """
-    name = ["table_name", "determinant"]
-    repeats = (
-        suspect_groups(db, determinants, F.col("row_cnt") > 1)
-        .withColumnRenamed("columns", "determinant")
-        .groupBy(*name)
-        .agg(
-            F.sum(F.col("row_cnt") - 1).alias("surplus_rows"),
-            F.count("*").alias("repeated_groups"),
-            F.count_if(F.col("distinct_rows") > 1).alias("conflicting_groups"),
+    claims = [(name, columns) for name, sets in determinants.items() for columns in sets]
+    members = union_all(
+        stack_values(
+            db[name], _numbered_sets(claims, name), f"{fingerprint(db[name].columns)} AS version"
         )
+        for name in determinants
     )
-    claims = literal_frame(
-        db.spark,
-        [
-            {"table_name": table, "determinant": ",".join(columns)}
-            for table, column_sets in determinants.items()
-            for columns in column_sets
-        ],
-        "table_name string, determinant string",
+    measured = (
+        members.groupBy(*members.drop("version").columns)
+        .agg(F.count("*").alias("size"), (F.min("version") < F.max("version")).alias("differs"))
+        .groupBy("set_no")
+        .agg(
+            F.count("*").alias("group_cnt"),
+            F.count_if(F.col("size") > 1).alias("repeated_groups"),
+            F.count_if("differs").alias("conflicting_groups"),
+        )
     )
-    tested = claims.join(_row_counts(db, list(determinants)), "table_name", "left")
-    tested = tested.join(repeats, name, "left").fillna(0)
+    labels = [(name, ",".join(columns)) for name, columns in claims]
+    tested = with_labels(measured, labels, "table_name", "determinant").fillna(0)
     return tested.select(
-        *name,
-        (F.col("row_cnt") - F.col("surplus_rows")).alias("group_cnt"),
-        "repeated_groups",
-        "conflicting_groups",
+        "*",
         (F.col("conflicting_groups") == 0).alias("determines_row"),
         (F.col("repeated_groups") == 0).alias("is_key"),
     )
@@ -76,11 +72,6 @@ def check_dependency(
     return check_dependencies(db, {"given": [determinant]}).drop("table_name")
 
 
-def _row_counts(db: Database, tables: Sequence[str]) -> DataFrame:
-    rows = union_all(db[name].select(F.lit(name).alias("table_name")) for name in tables)
-    return rows.groupBy("table_name").agg(F.count("*").alias("row_cnt"))
-
-
 def discover_dependencies(
     db: Database, tables: Sequence[str] = ("homes", "listings", "mortgages")
 ) -> DataFrame:
@@ -88,49 +79,59 @@ def discover_dependencies(
 
     A dependency that holds exactly although its determinant repeats breaks the normal form.
     """
-    pairs = [(name, a, b) for name in tables for a, b in permutations(db[name].columns, 2)]
-    numbers = {pair: number for number, pair in enumerate(pairs)}
-    joint = _joint_counts(db, tables, numbers)
-    directions = F.stack(F.lit(2), "forward", "a", "backward", "b").alias("pair", "value")
-    measured = (
-        joint.select(directions, "count")
-        .groupBy("pair", "value")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("commonest"))
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("group_cnt"),
-            F.sum(F.col("size") - F.col("commonest")).alias("rows_to_remove"),
-            F.max("size").alias("largest_group"),
-        )
-    )
-    labels = literal_frame(
-        db.spark,
-        [
-            {"pair": number, "table_name": name, "determinant": a, "dependent": b}
-            for (name, a, b), number in numbers.items()
-        ],
-        "pair int, table_name string, determinant string, dependent string",
+    group_cnt = F.col("distinct_cnt") + (F.col("null_cnt") > 0).cast("bigint")
+    columns = table_stats(db, tables).select(
+        "table_name",
+        F.col("column_name").alias("determinant"),
+        group_cnt.alias("group_cnt"),
+        (F.col("row_cnt") - group_cnt).alias("repeats"),
     )
-    breaks = (F.col("rows_to_remove") == 0) & (F.col("largest_group") > 1)
-    return (
-        labels.join(measured, "pair", "left")
-        .select(*labels.columns, *map(or_zero, ["group_cnt", "rows_to_remove", "largest_group"]))
-        .withColumn("breaks_normal_form", breaks)
-        .drop("pair", "largest_group")
+    rows_to_remove = F.col("repeats") - F.col("agreeing_repeats")
+    pairs = _agreeing_repeats(db, tables).join(columns, ["table_name", "determinant"])
+    return pairs.select(
+        "table_name",
+        "determinant",
+        "dependent",
+        "group_cnt",
+        rows_to_remove.alias("rows_to_remove"),
+        ((rows_to_remove == 0) & (F.col("repeats") > 0)).alias("breaks_normal_form"),
     )
 
 
-def _joint_counts(db: Database, tables: Sequence[str], numbers: Mapping[tuple, int]) -> DataFrame:
-    """How often each two values occur together. One count serves both directions of a pair."""
+def _agreeing_repeats(db: Database, tables: Sequence[str]) -> DataFrame:
+    """Per ordered pair, the rows beyond the first that hold their group's commonest dependent.
 
-    def value_pairs(name: str) -> DataFrame:
-        table = db[name]
-        rows = ", ".join(
-            f"struct({numbers[name, a, b]}, texts[{i}], {numbers[name, b, a]}, texts[{j}])"
-            for (i, a), (j, b) in combinations(enumerate(table.columns), 2)
+    Two values that occur together only once add nothing, and are dropped after the first shuffle.
+    """
+    pairs = [(name, pair) for name in tables for pair in combinations(db[name].columns, 2)]
+    together = union_all(
+        stack_values(spread(db[name]), _numbered_sets(pairs, name)) for name in tables
+    )
+    joint = together.groupBy(*together.columns).count().where(F.col("count") > 1)
+
+    # One count serves both directions of a pair, which get the numbers 2n and 2n + 1.
+    types = sorted({slot.rpartition("_")[0] for slot in together.drop("set_no").columns})
+    directions = (
+        F.struct(
+            (F.col("set_no") * 2 + side).alias("set_no"),
+            *(_slot_or_null(joint, f"{name}_{side}").alias(name) for name in types),
         )
-        texts = spread(table).select(as_texts(table, table.columns).alias("texts"))
-        return texts.selectExpr(f"inline(array({rows})) AS (forward, a, backward, b)")
+        for side in (0, 1)
+    )
+    measured = (
+        joint.select(F.inline(F.array(*directions)), "count")
+        .groupBy("set_no", *types)
+        .agg(F.max("count").alias("commonest"))
+        .groupBy("set_no")
+        .agg(F.sum(F.col("commonest") - 1).alias("agreeing_repeats"))
+    )
+    labels = [(name, *ordered) for name, pair in pairs for ordered in permutations(pair)]
+    return with_labels(measured, labels, "table_name", "determinant", "dependent").fillna(0)
+
+
+def _numbered_sets(sets: Sequence[tuple[str, Sequence[str]]], table: str) -> dict:
+    return {number: columns for number, (name, columns) in enumerate(sets) if name == table}
+
 
-    together = union_all(value_pairs(name) for name in tables)
-    return together.groupBy(*together.columns).count()
+def _slot_or_null(df: DataFrame, slot: str) -> Column:
+    return F.col(slot) if slot in df.columns else F.lit(None)

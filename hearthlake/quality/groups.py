@@ -1,58 +1,99 @@
-"""Finding rows that agree on some columns, for many tables and column sets in one job."""
+"""Grouping many tables by many column sets in one job. Nulls equal nulls throughout."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
-from hearthlake.operators.frames import union_all
-from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.bit_sets import bit_set, maybe_in
+from hearthlake.operators.frames import literal_frame, union_all
 from hearthlake.sources.scratch import materialize
 
 
-def as_texts(df: DataFrame, columns: Sequence[str]) -> Column:
-    """The columns as an array of texts that is equal for two rows exactly if the values are."""
+def stack_values(df: DataFrame, column_sets: Mapping[int, Sequence[str]], *kept: str) -> DataFrame:
+    """One row per row and column set, with the set's number in ``set_no`` and its values.
+
+    A value goes to a column named for its type and its place in the set, such as ``bigint_0`` or
+    ``string_1``. The results for different tables can therefore be combined and grouped together.
+
+    Args:
+        kept: SQL expressions for further columns.
+    """
     types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0, which it equals but would not be printed as.
-    values = (f"`{name}` + 0" if types[name] == "double" else f"`{name}`" for name in columns)
-    return F.expr(f"array({', '.join(f'string({value})' for value in values)})")
+    layouts = {
+        number: {f"{types[column]}_{place}": column for place, column in enumerate(columns)}
+        for number, columns in column_sets.items()
+    }
+    slots = sorted({slot for layout in layouts.values() for slot in layout})
+    records = ", ".join(
+        ", ".join([str(number), *(f"`{layout[s]}`" if s in layout else "NULL" for s in slots)])
+        for number, layout in layouts.items()
+    )
+    names = ", ".join(f"`{slot}`" for slot in slots)
+    return df.selectExpr(f"stack({len(layouts)}, {records}) AS (set_no, {names})", *kept)
+
 
+def with_labels(measured: DataFrame, labels: Sequence[Sequence[str]], *names: str) -> DataFrame:
+    """Each label, in the columns ``names``, with the figures whose ``set_no`` is its index."""
+    rows = [dict(zip(names, label), set_no=number) for number, label in enumerate(labels)]
+    ddl = ", ".join(["set_no int", *(f"{name} string" for name in names)])
+    named = literal_frame(measured.sparkSession, rows, ddl)
+    return named.join(measured, "set_no", "left").drop("set_no")
 
-def has_null(values: str) -> Column:
-    return F.exists(values, F.isnull)
 
+def fingerprint(columns: Sequence[str], *salt: str) -> str:
+    """SQL for a 64-bit hash of columns that also tells which of them are null."""
+    parts = (f"`{column}`, `{column}` IS NULL" for column in columns)
+    return f"xxhash64({', '.join([*map(repr, salt), *parts])})"
 
-def suspect_groups(
-    db: Database, groupings: Mapping[str, Sequence[Sequence[str]]], suspect: Column
+
+def repeated_groups(
+    db: Database, groupings: Sequence[tuple[str, Sequence[str]]], *, with_nulls: bool
 ) -> DataFrame:
-    """Group each table by each of its column sets, nulls equal, and keep the ``suspect`` groups.
+    """The groups that have several rows, with their ``row_cnt`` and ``distinct_rows``.
+
+    A group is named by ``table_name``, ``columns`` (comma-separated) and ``values`` (as texts).
+    A first pass shuffles only a hash per row to find where repeats may be. Whole rows are compared
+    only there, which suits columns that are nearly unique.
 
-    The result, and the condition, have ``table_name``, ``columns`` (comma-separated), ``values``
-    (as texts) and ``row_cnt``. The result adds ``distinct_rows``. The first pass shuffles only
-    the grouping columns; whole rows are read only for the groups that it keeps.
+    Args:
+        groupings: Pairs of a table and its grouping columns.
+        with_nulls: Whether groups with a null value are all kept, even single rows, or all dropped.
     """
 
-    def members(name: str) -> DataFrame:
-        table = db[name]
-        groups = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(",".join(columns)).alias("columns"),
-                as_texts(table, columns).alias("values"),
-            )
-            for columns in groupings[name]
-        )
-        return table.withColumn("_group", F.explode(F.array(*groups))).select(
-            "_group", as_texts(table, table.columns).alias("row")
+    def hashed(name: str, columns: Sequence[str]) -> DataFrame:
+        has_null = " OR ".join(f"`{column}` IS NULL" for column in columns)
+        rows = db[name].selectExpr(
+            "*", f"{fingerprint(columns, name)} AS _hash", f"{has_null} AS has_null"
         )
+        return rows if with_nulls else rows.where("NOT has_null")
 
-    rows = union_all(members(name) for name in groupings)
-    sizes = rows.groupBy("_group").agg(F.count("*").alias("row_cnt"))
-    kept = materialize(sizes.select("*", "_group.*").where(suspect).select("_group"))
+    is_reported = F.col("has_null") | (F.col("row_cnt") > 1)
+    sources = [hashed(*grouping) for grouping in groupings]
+    hashes = union_all(rows.select("_hash", "has_null") for rows in sources)
+    sizes = hashes.groupBy("_hash", "has_null").agg(F.count("*").alias("row_cnt"))
+    suspects = materialize(bit_set(sizes.where(is_reported), "_hash"))
+    members = union_all(
+        maybe_in(rows, "_hash", suspects).selectExpr(
+            f"'{name}' AS table_name",
+            f"'{','.join(columns)}' AS columns",
+            f"{_as_texts(rows, columns)} AS values",
+            "has_null",
+            f"{_as_texts(rows, db[name].columns)} AS row",
+        )
+        for (name, columns), rows in zip(groupings, sources)
+    )
     return (
-        join_to_one(rows, kept, "_group", "inner")
-        .groupBy("_group")
+        members.groupBy("table_name", "columns", "values", "has_null")
         .agg(F.count("*").alias("row_cnt"), F.count_distinct("row").alias("distinct_rows"))
-        .select("_group.*", "row_cnt", "distinct_rows")
+        .where(is_reported)
     )
+
+
+def _as_texts(df: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for an array of texts that is equal for two rows exactly if their values are."""
+    types = dict(df.dtypes)
+    # Adding zero turns -0.0 into 0.0, which it equals but would not be printed as.
+    values = (f"`{name}` + 0" if types[name] == "double" else f"`{name}`" for name in columns)
+    return f"array({', '.join(f'string({value})' for value in values)})"

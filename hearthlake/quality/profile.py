@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
-from hearthlake.operators.frames import literal_frame, union_all
+from hearthlake.operators.frames import union_all
+from hearthlake.quality.groups import with_labels
 from hearthlake.schema import BASE_TABLES
 
 MAIN_TABLES = ("neighborhoods", "homes", "listings", "favorites", "sale_transactions")
@@ -40,7 +41,7 @@ def table_stats(db: Database, tables: Sequence[str] = MAIN_TABLES) -> DataFrame:
     stats = (
         cells.groupBy(*cells.columns)
         .count()
-        .groupBy("column_no")
+        .groupBy("set_no")
         .agg(
             F.sum("count").alias("row_cnt"),
             F.sum(F.when(is_null, F.col("count"))).alias("null_cnt"),
@@ -51,7 +52,7 @@ def table_stats(db: Database, tables: Sequence[str] = MAIN_TABLES) -> DataFrame:
             F.max("text").alias("max_text"),
         )
     )
-    profile = labels.join(stats, "column_no", "left").drop("column_no")
+    profile = with_labels(stats, labels, *_NAME)
     return profile.fillna(0, ["row_cnt", "null_cnt", "distinct_cnt"])
 
 
@@ -67,12 +68,12 @@ def approx_distinct_stats(
         return [F.when(value.isNotNull(), F.xxhash64(value)).alias("hash")]
 
     cells, labels = _unpivot(db, {name: db[name].columns for name in tables}, hashed)
-    stats = cells.groupBy("column_no").agg(
+    stats = cells.groupBy("set_no").agg(
         F.count("*").alias("row_cnt"),
         F.count_if(F.col("hash").isNull()).alias("null_cnt"),
         F.hll_sketch_estimate(F.hll_sketch_agg("hash", sketch_bits)).alias("distinct_est"),
     )
-    return labels.join(stats, "column_no", "left").drop("column_no").fillna(0)
+    return with_labels(stats, labels, *_NAME).fillna(0)
 
 
 def approx_common_values(
@@ -88,16 +89,16 @@ def approx_common_values(
     cells, labels = _unpivot(db, columns, lambda value, _: [value.cast("bigint").alias("id")])
     sketches = (
         cells.dropna()
-        .groupBy("column_no")
+        .groupBy("set_no")
         .agg(
             F.count("*").alias("value_rows"),
             F.expr(f"approx_top_k(id, {most}, {30 * most})").alias("top"),
         )
     )
     return (
-        sketches.select("column_no", "value_rows", F.inline("top").alias("common_id", "rows_est"))
+        with_labels(sketches, labels, *_NAME)
+        .select("*", F.inline("top").alias("common_id", "rows_est"))
         .where(F.col("rows_est") >= F.col("value_rows") * min_share)
-        .join(labels, "column_no")
         .select(*_NAME, "common_id", "value_rows", "rows_est")
     )
 
@@ -106,15 +107,14 @@ def _unpivot(
     db: Database,
     columns: Mapping[str, Sequence[str]],
     encode: Callable[[Column, str], list[Column]],
-) -> tuple[DataFrame, DataFrame]:
-    """One row per cell, as ``encode(value, type)`` gives it, and the name of each ``column_no``."""
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """One row per cell, as ``encode(value, type)`` gives it, and the name of each ``set_no``."""
     labels, cells = [], []
     for name, column_names in columns.items():
         types, values = dict(db[name].dtypes), []
         for column in column_names:
-            number = F.lit(len(labels)).alias("column_no")
+            number = F.lit(len(labels)).alias("set_no")
             values.append(F.struct(number, *encode(F.col(column), types[column])))
-            labels.append({"column_no": len(labels), "table_name": name, "column_name": column})
+            labels.append((name, column))
         cells.append(db[name].select(F.inline(F.array(*values))))
-    ddl = "column_no int, table_name string, column_name string"
-    return union_all(cells), literal_frame(db.spark, labels, ddl)
+    return union_all(cells), labels

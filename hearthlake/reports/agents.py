@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
+from hearthlake.operators.frames import distinct_keys
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import first_per_group, rank_descending
 from hearthlake.reports import summaries
-from hearthlake.requests import REASSIGN_AGENT
+from hearthlake.request_log import REASSIGN_AGENT
 
 
 def holdings(db: Database) -> DataFrame:
@@ -35,7 +36,7 @@ def idle_agents(db: Database) -> DataFrame:
 def idle_agents_strict(db: Database) -> DataFrame:
     """Agents who have nothing at all on the market."""
     listed = db["homes"].join(summaries.on_market(db), "property_id", "left_semi")
-    return _agents_except(db, summaries.distinct_keys(listed, "agent_id"))
+    return _agents_except(db, distinct_keys(listed, "agent_id"))
 
 
 def _agents_except(db: Database, excluded: DataFrame) -> DataFrame:

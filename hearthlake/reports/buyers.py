@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_available
 from hearthlake.functions.money import exact
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.graphs import connected_components
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import max_before, running_totals, sum_before
@@ -29,8 +29,8 @@ def open_leads(db: Database) -> DataFrame:
 
 
 def _leads(db: Database) -> DataFrame:
-    visitors = summaries.distinct_keys(db["inspections"], "buyer_id")
-    customers = summaries.distinct_keys(db["sale_transactions"], "buyer_id")
+    visitors = distinct_keys(db["inspections"], "buyer_id")
+    customers = distinct_keys(db["sale_transactions"], "buyer_id")
     interested = db["buyers"].join(visitors, "buyer_id", "left_semi")
     return interested.join(customers, "buyer_id", "left_anti")
 
@@ -43,7 +43,7 @@ def _unsold_offers(db: Database) -> DataFrame:
         .groupBy("property_id")
         .agg(F.count("*").alias("listing_cnt"), F.min("listing_id").alias("listing_id"))
     )
-    sold = summaries.distinct_keys(db["sale_transactions"], "property_id")
+    sold = distinct_keys(db["sale_transactions"], "property_id")
     priced = db["homes"].where(F.col("price").isNotNull())
     return priced.join(listings, "property_id").join(sold, "property_id", "left_anti")
 

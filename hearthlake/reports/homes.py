@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
 from hearthlake.functions.money import exact
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import distinct_keys, is_small, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group, number_rows
 from hearthlake.reports import summaries
-from hearthlake.requests import ADD_PROPERTY, FINANCED_SALE, SALE, of_kind
+from hearthlake.request_log import ADD_PROPERTY, FINANCED_SALE, SALE, of_kind
+from hearthlake.sources.scratch import materialize
 
 FAMILY_BEDROOMS = 3
 GOOD_SCHOOL_RATING = 8
@@ -32,7 +33,11 @@ def top_family_homes(
 def priciest_near_good_schools(
     db: Database, min_rating: int = GOOD_SCHOOL_RATING, n: int = 10
 ) -> DataFrame:
-    """The ``n`` most expensive homes with good schools and an agent; unpriced ones come first."""
+    """The ``n`` most expensive homes with good schools and an agent; unpriced ones come first.
+
+    Where the joins would need a shuffle, the dearest percent of the homes is tried first. If ``n``
+    of those qualify they are the answer, and only otherwise are all homes joined.
+    """
     good = (
         db["neighborhoods"]
         .where(F.col("school_rating") >= min_rating)
@@ -40,13 +45,23 @@ def priciest_near_good_schools(
     )
     agents = db["agents"].select("agent_id", F.col("name").alias("agent"))
     homes = db["homes"].select("property_id", "address", "price", "neighborhood_id", "agent_id")
-    located = join_to_one(homes, good, "neighborhood_id", "inner")
-    return (
-        join_to_one(located, agents, "agent_id", "inner", skewed_like=homes)
-        .select("property_id", "address", "price", "neighborhood", "agent")
-        .orderBy(F.desc_nulls_first("price"), "property_id")
-        .limit(n)
-    )
+    dearest_first = [F.desc_nulls_first("price"), "property_id"]
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        located = join_to_one(candidates, good, "neighborhood_id", "inner")
+        return (
+            join_to_one(located, agents, "agent_id", "inner", skewed_like=candidates)
+            .select("property_id", "address", "price", "neighborhood", "agent")
+            .orderBy(*dearest_first)
+            .limit(n)
+        )
+
+    if not (is_small(good) and is_small(agents)):
+        cutoff = homes.agg(F.percentile_approx("price", 0.99, 1000)).first()[0]
+        leaders = materialize(best_of(homes.where(F.isnull("price") | (F.col("price") >= cutoff))))
+        if leaders.count() == n:
+            return leaders.orderBy(*dearest_first)
+    return best_of(homes)
 
 
 def undervalued_homes(db: Database) -> DataFrame:
@@ -121,7 +136,7 @@ def property_by_address(db: Database, addresses: DataFrame | None = None) -> Dat
         addresses = of_kind(db["change_requests"], ADD_PROPERTY)
     homes = db["homes"].drop("area_sqft", "agent_id")
     names = db["neighborhoods"].select("neighborhood_id", F.col("name").alias("neighborhood"))
-    wanted = summaries.distinct_keys(addresses, "address")
+    wanted = distinct_keys(addresses, "address")
     found = join_to_one(homes, wanted, "address", "left_semi")
     named = join_to_one(found, names, "neighborhood_id", skewed_like=homes)
     return join_to_one(db["listings"], named, "property_id", "inner").select(
@@ -159,7 +174,7 @@ def property_dossier(db: Database, properties: DataFrame | None = None) -> DataF
             records("listings", "listing", "listing_id", listing_date, "status"),
         ]
     )
-    wanted = summaries.distinct_keys(properties, "property_id")
+    wanted = distinct_keys(properties, "property_id")
     return join_to_one(on_file, wanted, "property_id", "left_semi").select(*on_file.columns)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
+from hearthlake.operators.frames import literal_frame
+from hearthlake.operators.joins import join_to_one
 from hearthlake.reports import summaries
 
 
@@ -106,6 +108,22 @@ def buyer_activity(db: Database) -> DataFrame:
     )
 
 
+def figures_for(figures: DataFrame, ids: int | DataFrame) -> DataFrame:
+    """Exactly one row of a report of this module for an id, or for each row of a frame of ids.
+
+    For an unknown id the counts are 0 and the rest is null.
+    """
+    key = figures.columns[0]
+    if not isinstance(ids, DataFrame):
+        figures = figures.where(F.col(key) == ids)
+        ids = literal_frame(figures.sparkSession, [{key: ids}], f"{key} bigint")
+    return join_to_one(ids.toDF(key), figures, key).fillna(0, _counts(figures))
+
+
+def _counts(figures: DataFrame) -> list[str]:
+    return [column for column, data_type in figures.dtypes[1:] if data_type == "bigint"]
+
+
 def register_sql_function(db: Database, report: Callable[[Database], DataFrame]) -> DataFrame:
     """Make ``SELECT * FROM <report>(id)`` give that id's figures, and return those of all ids.
 
@@ -116,8 +134,8 @@ def register_sql_function(db: Database, report: Callable[[Database], DataFrame])
     (key, _), *columns = figures.dtypes
     signature = ", ".join(f"{column} {data_type}" for column, data_type in columns)
     values = ", ".join(
-        f"coalesce(max({column}), 0)" if data_type == "bigint" else f"max({column})"
-        for column, data_type in columns
+        f"coalesce(max({column}), 0)" if column in _counts(figures) else f"max({column})"
+        for column, _ in columns
     )
     figures.createOrReplaceTempView(f"all_{name}")
     figures.sparkSession.sql(

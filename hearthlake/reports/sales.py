@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.clock import EXPORT_DATE
+from hearthlake.functions.logic import is_true
 from hearthlake.functions.money import exact, percent_change
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.as_of import nearest_events
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import rank_descending
+from hearthlake.reports import summaries
+from hearthlake.request_log import FINANCED_SALE, SALE
 
 LARGE_SALE = 400_000
 
@@ -85,34 +88,56 @@ def days_on_market(db: Database) -> DataFrame:
     sales = db["sale_transactions"].select(
         "transaction_id", "property_id", "amount", F.col("sale_date").alias("day")
     )
-    asking = db["homes"].select("property_id", "price")
-    known = _latest_listing_by_day(db, sales).join(asking, "property_id", "left")
+    listings = db["listings"].withColumnRenamed("listing_date", "day")
+    latest = nearest_events(sales, listings, "property_id", F.struct("listing_id", "day"))
+    known = latest.join(db["homes"], "property_id", "left")
     # A struct matches an undated sale too, which has no listing but still has an asking price.
     key = F.struct("property_id", "day").alias("key")
-    traced = join_to_one(sales.select("*", key), known.select(key, "listing", "price"), "key")
+    traced = join_to_one(sales.select("*", key), known.select(key, "event", "price"), "key")
     return traced.select(
         "transaction_id",
-        "listing.listing_id",
-        F.datediff("day", "listing.day").alias("days_on_market"),
+        "event.listing_id",
+        F.datediff("day", "event.day").alias("days_on_market"),
         F.try_divide("amount", "price").alias("sale_to_ask"),
     )
 
 
-def _latest_listing_by_day(db: Database, sales: DataFrame) -> DataFrame:
-    """The ``listing`` in force on each day on which a property was sold.
+def duplicate_sales(db: Database) -> DataFrame:
+    """Sales that look booked twice, and so inflate revenue, each with the id of the original.
 
-    Days are merged first, so a property's window holds at most one row per calendar day.
+    A duplicate has the buyer, home, amount and date of a sale with a lower id, none of them null.
     """
-    listings = db["listings"].select(
-        "property_id", F.col("listing_date").alias("day"), "listing_id"
+    deal = ["buyer_id", "property_id", "amount", "sale_date"]
+    sales = db["sale_transactions"].dropna()
+    repeated = (
+        sales.groupBy(*deal)
+        .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("bookings"))
+        .where(F.col("bookings") > 1)
     )
-    sale_days = sales.select("property_id", "day", F.lit(True).alias("has_sale"))
-    days = (
-        union_all([listings.dropna(), sale_days])
-        .groupBy("property_id", "day")
-        .agg(F.min("listing_id").alias("listing_id"), F.max("has_sale").alias("has_sale"))
+    return (
+        join_to_one(sales, repeated, deal, "inner")
+        .where(F.col("transaction_id") != F.col("original_id"))
+        .select("transaction_id", "original_id", *deal)
+    )
+
+
+def sale_request_warnings(db: Database) -> DataFrame:
+    """What a clerk should know before each sale request is recorded, since recording won't check.
+
+    A sound sale is of a home that is on the market, has never been sold, is priced within the
+    buyer's budget, and is not named by an earlier request.
+    """
+    requests = db.requests(SALE, FINANCED_SALE).select("request_seq", "buyer_id", "property_id")
+    homes = requests.groupBy("property_id").agg(F.min("request_seq").alias("first_seq"))
+    homes = homes.join(db["homes"].select("property_id", "price"), "property_id", "left")
+    for figures in (summaries.active_listings_by_home(db), summaries.sales_by_home(db)):
+        homes = homes.join(figures, "property_id", "left")
+    budgets = db["buyers"].select("buyer_id", "budget")
+    known = join_to_one(requests, homes, "property_id")
+    return join_to_one(known, budgets, "buyer_id", skewed_like=requests).select(
+        *requests.columns,
+        F.col("active_cnt").isNull().alias("off_market"),
+        F.col("sale_cnt").isNotNull().alias("sold_before"),
+        is_true(F.col("price") > F.col("budget")).alias("over_budget"),
+        is_true(F.col("first_seq") < F.col("request_seq")).alias("requested_before"),
     )
-    listed = F.when(F.col("listing_id").isNotNull(), F.struct("day", "listing_id"))
-    so_far = Window.partitionBy("property_id").orderBy(F.asc_nulls_first("day"))
-    latest = F.last(listed, ignorenulls=True).over(so_far)
-    return days.withColumn("listing", latest).where("has_sale")

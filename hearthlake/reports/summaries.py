@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_available
 from hearthlake.functions.money import exact
+from hearthlake.operators.frames import distinct_keys
 from hearthlake.schema import SOLD
 
 
-def distinct_keys(df: DataFrame, column: str) -> DataFrame:
-    """The different non-null values of one column."""
-    return df.select(column).where(F.col(column).isNotNull()).distinct()
-
-
 def on_market(db: Database) -> DataFrame:
     """The ``property_id`` of everything that has an available listing."""
     return distinct_keys(db["listings"].where(is_available()), "property_id")

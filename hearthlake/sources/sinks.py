@@ -1,41 +1,94 @@
-"""Destinations for results: report folders, sorted extracts and session tables."""
+"""Destinations for results: report folders, sorted extracts and session tables.
+
+A report folder holds numbered versions, and the report is the last one that was completed.
+Replacing a report adds a version, so a stop leaves the old one readable and nothing is deleted::
+
+    <folder>/version-00000002/part-*.csv
+    <folder>/version-00000002/_COMPLETE
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import ddl_of
+from hearthlake.sources import filesystem
 from hearthlake.sources.csv_files import read_csv, write_csv
 from hearthlake.sources.scratch import materialize
 
 REPORT_FORMATS = ("parquet", "csv")
 
+_VERSION = "version-"
+_MARKER = "_COMPLETE"
 
-def write_report(
-    df: DataFrame, path: str, mode: str = "overwrite", file_format: str = "parquet"
-) -> DataFrame:
-    """Write a result to its own folder, replacing or appending, and return the folder's rows."""
+
+def write_files(df: DataFrame, path: str, file_format: str, append: bool = False) -> None:
+    """Write rows to a new folder, or add them to an existing one."""
     if file_format not in REPORT_FORMATS:
         raise ValueError(f"file_format must be one of {REPORT_FORMATS}, not {file_format!r}")
+    mode = "append" if append else "errorifexists"
     if file_format == "csv":
         write_csv(df, path, mode)
-        return read_csv(df.sparkSession, path, ddl_of(df))
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
+def write_report(
+    df: DataFrame, folder: str, file_format: str = "parquet", append: bool = False
+) -> DataFrame:
+    """Replace the report in ``folder``, or append to it, and return it as read back."""
+    spark, layout = df.sparkSession, f"{file_format}\n{ddl_of(df)}"
+    if append and (path := report_path(spark, folder)):
+        if filesystem.read_text(spark, f"{path}/{_MARKER}") != layout:
+            raise ValueError(f"The report in {folder} has another format or other columns")
+        write_files(df, path, file_format, append=True)
+    else:
+        number = max(_version_numbers(spark, folder), default=0) + 1
+        path = _version_path(folder, number)
+        write_files(df, path, file_format)
+        filesystem.publish_text(spark, f"{path}/{_MARKER}", layout)
+    return read_report(spark, folder)
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report in ``folder``, with the schema that it was written with."""
+    path = report_path(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds no complete report")
+    file_format, ddl = filesystem.read_text(spark, f"{path}/{_MARKER}").split("\n")
+    if file_format == "csv":
+        return read_csv(spark, path, ddl)
+    return spark.read.schema(ddl).parquet(path)
+
+
+def report_path(spark: SparkSession, folder: str) -> str | None:
+    """Where the files of the report in ``folder`` lie, for other tools; None if there is none."""
+    paths = (_version_path(folder, n) for n in reversed(_version_numbers(spark, folder)))
+    return next((path for path in paths if filesystem.exists(spark, f"{path}/{_MARKER}")), None)
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    names = filesystem.list_names(spark, folder)
+    return [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+
+
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/{_VERSION}{number:08d}"
 
 
-def write_clustered(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Replace ``path`` with the rows in sorted files, and return them as read back.
+def write_clustered(df: DataFrame, folder: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Replace the report in ``folder`` with the rows in sorted files, and return them as read back.
 
     The files' key ranges overlap at most at their ends, so a filter on the key skips most of
     them. A hash of the row extends the sort key, which lets a hot key span several files.
     """
-    ranges = df.repartitionByRange(*order_by, F.xxhash64(*df.columns))
-    return write_report(ranges.sortWithinPartitions(*order_by), path)
+    spreader = F.xxhash64(*df.columns, F.spark_partition_id())
+    ranges = df.withColumn("_spread", spreader).repartitionByRange(*order_by, "_spread")
+    return write_report(ranges.drop("_spread").sortWithinPartitions(*order_by), folder)
 
 
 def stage_result(df: DataFrame, name: str) -> DataFrame:

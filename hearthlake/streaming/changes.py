@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.changes.audit import log_sales
 from hearthlake.changes.homes import onboard_properties
-from hearthlake.changes.sales import record_sales
+from hearthlake.changes.sales import serve_sales
 from hearthlake.database import Change, Database
 from hearthlake.functions.logic import or_zero
 from hearthlake.operators.joins import join_to_one
 from hearthlake.reports.summaries import listings_by_home
-from hearthlake.requests import ADD_PROPERTY, SALE, distinct_requests, succeeded
+from hearthlake.request_log import ADD_PROPERTY, SALE, distinct_requests, succeeded
 from hearthlake.schema import AUDIT
 from hearthlake.sources.warehouse import Warehouse
 from hearthlake.streaming.runner import publish_batches
@@ -41,7 +41,7 @@ def start_sale_recording(
     requests: DataFrame, warehouse: Warehouse, trigger: Mapping | None = None
 ) -> StreamingQuery:
     """Record each arriving ``sale`` request once, with its mortgage, listings and audit row."""
-    job = partial(record_sales, skip_taken_ids=True)
+    job = partial(serve_sales, kind=SALE, skip_taken_ids=True)
     plan = partial(_serve, job, RECORDED_SALES, ["transaction_id"])
     return publish_batches(distinct_requests(requests, SALE), warehouse, plan, trigger=trigger)
 

@@ -50,7 +50,7 @@ def start_favorite_counts(
 def start_open_leads(
     inspections: DataFrame, sales: DataFrame, warehouse: Warehouse, trigger: Mapping | None = None
 ) -> StreamingQuery:
-    """Keep ``open_leads`` current: an inspection opens a lead, and a purchase closes it for good."""
+    """Keep ``open_leads`` current: an inspection opens a lead, a purchase closes it for good."""
     visits = inspections.select("buyer_id", "inspection_id", "inspection_date")
     purchases = sales.select("buyer_id", "transaction_id")
     activity = (

@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.changes.listing_guard import bind_to_homes, final_versions, judge_listing_requests
 from hearthlake.database import DELETED, Change, Database, Upsert
-from hearthlake.operators.frames import conform, union_all
+from hearthlake.operators.frames import conform, distinct_keys, union_all
 from hearthlake.operators.joins import join_to_one
-from hearthlake.reports.summaries import distinct_keys
-from hearthlake.requests import PUT_LISTING, columns_of, of_kind, succeeded
+from hearthlake.request_log import PUT_LISTING, columns_of, of_kind, succeeded
 from hearthlake.schema import REJECTED
 from hearthlake.sources.scratch import materialize
 from hearthlake.sources.warehouse import Warehouse

@@ -6,21 +6,62 @@ All names, addresses and broken records are made up for the tests.
 import random
 from datetime import date, timedelta
 
-from hearthlake.requests import ARGUMENTS
+from hearthlake.request_log import ARGUMENTS
 from hearthlake.schema import BASE_TABLES
 from tests.support import LOG_START
 
 _NAMES = [
-    "Oak Park", "North Oak Park", "OAK PARK", "Élm (Old)", "A_B", "Bay%Side", "100\\% Hill",
-    "Ash\\ford", "Fen ", "Öz", "Ridge", "Lower Ridge Crossing", "x",
+    "Oak Park",
+    "North Oak Park",
+    "OAK PARK",
+    "Élm (Old)",
+    "A_B",
+    "Bay%Side",
+    "100\\% Hill",
+    "Ash\\ford",
+    "Fen ",
+    "Öz",
+    "Ridge",
+    "Lower Ridge Crossing",
+    "x",
 ]
 _PLACES = [*_NAMES, "a-b", "bay by the side", "100% hill", "Ashford", "ÉLM (OLD)", "Nowhere"]
-_TEXTS = ["", " ", "NULL", 'say "hi", then', "back\\slash\\", "two\nlines", "cr\r\nlf", " pad ", "Zoë"]
-_AMOUNTS = [0.0, -0.0, 99.99, 100.005, 399999.99, 400000.0, 500000.0, 600000.0, 600000.01, 912345.67]
+_TEXTS = [
+    "",
+    " ",
+    "NULL",
+    'say "hi", then',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    " pad ",
+    "Zoë",
+]
+_AMOUNTS = [
+    0.0,
+    -0.0,
+    99.99,
+    100.005,
+    399999.99,
+    400000.0,
+    500000.0,
+    600000.0,
+    600000.01,
+    912345.67,
+]
 _STATUSES = ["available"] * 4 + ["sold"] * 4 + ["Sold", ""]
 _SIZES = {
-    "agents": 14, "neighborhoods": 14, "buyers": 20, "homes": 30, "sellers": 25, "listings": 40,
-    "schools": 20, "inspections": 50, "mortgages": 30, "sale_transactions": 20, "favorites": 90,
+    "agents": 14,
+    "neighborhoods": 14,
+    "buyers": 20,
+    "homes": 30,
+    "sellers": 25,
+    "listings": 40,
+    "schools": 20,
+    "inspections": 50,
+    "mortgages": 30,
+    "sale_transactions": 20,
+    "favorites": 90,
 }
 _PARENTS = {
     "agent_id": "agents",
@@ -34,8 +75,15 @@ _PARENTS = {
     "school_id": "schools",
 }
 _KIND_WEIGHTS = {
-    "sale": 8, "financed_sale": 4, "add_property": 8, "import_property": 12, "put_listing": 30,
-    "reassign_agent": 5, "add_neighborhood": 6, "delete_property": 4, "delete_buyer": 2,
+    "sale": 8,
+    "financed_sale": 4,
+    "add_property": 8,
+    "import_property": 12,
+    "put_listing": 30,
+    "reassign_agent": 5,
+    "add_neighborhood": 6,
+    "delete_property": 4,
+    "delete_buyer": 2,
     "delete_neighborhood": 4,
 }
 

@@ -148,7 +148,8 @@ def test_segments_are_tight_and_stable(spark, sample):
 
 
 def test_few_distinct_neighborhoods_get_a_segment_each(spark, folder):
-    places = [(1, "", 5, 0.0, 1.0), (2, "", 5, -0.0, 1.0), (3, "", 5, 2.0, 1.0), (4, "", 11, 1.0, 1.0)]
+    measures = [(5, 0.0, 1.0), (5, -0.0, 1.0), (5, 2.0, 1.0), (11, 1.0, 1.0)]
+    places = [(i, "", *values) for i, values in enumerate(measures, start=1)]
     assert_rows(
         models.neighborhood_segments(spark, folder(neighborhoods=places)),
         [(1, True, 1), (2, True, 1), (3, True, 2), (4, False, None)],

@@ -133,7 +133,7 @@ def test_the_business_cycle_resumes_and_equals_its_stages_one_by_one(spark, fold
     for number, stage in enumerate(stages):
         office.serve(stage) if isinstance(stage, str) else stage(office.tables)
         homes = office.tables["homes"]
-        lacking = [sum(h[column] is None for h in homes) for column in ("neighborhood_id", "agent_id")]
+        lacking = [sum(home[c] is None for home in homes) for c in ("neighborhood_id", "agent_id")]
         active = len(office.find("listings", status="available"))
         expected.append((number, *(len(office.tables[name]) for name in counted), active, *lacking))
     assert_rows(result, expected)

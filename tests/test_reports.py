@@ -26,6 +26,17 @@ def test_a_missing_price_comes_first_and_the_lower_id_wins_a_tie(database):
     assert rows(homes.priciest_per_neighborhood(db)) == [(4, 1, None), (5, 2, 99.0), (8, None, 2.0)]
 
 
+@pytest.mark.parametrize("dearest_place", [1, 2], ids=["dearest qualify", "dearest do not"])
+def test_top_homes_of_a_large_market(database, at_scale, dearest_place):
+    db = database(
+        agents=[(1, "Ada")],
+        neighborhoods=[(1, "Good", 8), (2, "Fair", 7)],
+        homes=priced((1, None, *map(float, range(900))), (dearest_place, *map(float, range(1000)))),
+    )
+    top = 999.0 if dearest_place == 1 else 899.0
+    assert rows(homes.top_family_homes(db, n=3), "price") == [(None,), (top,), (top - 1,)]
+
+
 def test_namesakes_merge_by_name_but_are_ranked_apart(database):
     db = database(
         neighborhoods=[(1, "Twin"), (2, "Twin"), (3, "Low"), (4, "Empty"), (5, "Unpriced")],
@@ -58,7 +69,7 @@ def test_an_agent_with_a_mix_is_idle_but_not_strictly(database):
     db = database(
         agents=[(1, "No homes"), (2, "All listed"), (3, "Mixed"), (4, "All sold")],
         homes=[{"property_id": i, "agent_id": a} for i, a in enumerate([2, 3, 3, 4])],
-        listings=[(i, i, None, s) for i, s in enumerate(["available", "available", "sold", "sold"])],
+        listings=[(i, i, None, s) for i, s in enumerate(["available"] * 2 + ["sold"] * 2)],
     )
     assert rows(agents.idle_agents(db), "agent_id") == [(1,), (3,), (4,)]
     assert rows(agents.idle_agents_strict(db), "agent_id") == [(1,), (4,)]
@@ -84,7 +95,10 @@ def test_growth_skips_missing_months_and_has_no_base_after_zero(database):
 def test_the_history_of_one_home_dates_unsold_mortgages_today(database):
     db = database(
         mortgages=[(1, 7, 950), (2, 8, 950), (3, 8, 1)],
-        sale_transactions=[(5, 8, 950, 10.0, date(2020, 1, 1)), (6, 8, 950, 20.0, date(2030, 1, 1))],
+        sale_transactions=[
+            (5, 8, 950, 10.0, date(2020, 1, 1)),
+            (6, 8, 950, 20.0, date(2030, 1, 1)),
+        ],
     )
     history = mortgages.mortgage_history(db, property_id=950)
     assert_rows(
@@ -141,6 +155,13 @@ def test_agent_figures_with_and_without_inflation(dashboard):
     assert rows(kpis.agent_kpis_uninflated(dashboard)) == [(1, 1, 1, 1, 400.0, 200.0, day)]
 
 
+def test_figures_for_chosen_ids(spark, dashboard):
+    stats = kpis.neighborhood_stats(dashboard)
+    assert rows(kpis.figures_for(stats, 99)) == [(99, 0, None, None, None, None)]
+    chosen = kpis.figures_for(stats, spark.range(11, 13))
+    assert_rows(chosen.select("neighborhood_id", "property_cnt"), [(11, 0), (12, 1)])
+
+
 @pytest.mark.parametrize(
     ("call", "expected"),
     [

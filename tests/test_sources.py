@@ -13,7 +13,14 @@ from hearthlake.changes.homes import discount_price_band
 from hearthlake.database import Upsert
 from hearthlake.sources import warehouse as warehouse_module
 from hearthlake.sources.scratch import materialize, scratch_scope, shared_folder
-from hearthlake.sources.sinks import export_tables, stage_result, write_clustered, write_report
+from hearthlake.sources.sinks import (
+    export_tables,
+    read_report,
+    report_path,
+    stage_result,
+    write_clustered,
+    write_report,
+)
 from tests.support import assert_rows, frame, rows, write_tables
 
 HOME = {"property_id": 1, "price": 500000.0, "neighborhood_id": 12}
@@ -22,6 +29,7 @@ HOME = {"property_id": 1, "price": 500000.0, "neighborhood_id": 12}
 @pytest.mark.parametrize("partitions", [1, 24])
 def test_any_text_survives_csv(spark, out, partitions):
     rng = random.Random(0)
+    # The texts are made up for the test, from every character that CSV treats specially.
     pieces = [*',"\\\n\r\t #\'a', "\r\n", "é😀", "\0", "\ufeff", "\u2028", "NULL", "\\N"]
     texts = [None, "", *pieces, "x" * 100_000]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1500)]
@@ -33,10 +41,22 @@ def test_any_text_survives_csv(spark, out, partitions):
     )
 
 
+def test_a_report_is_replaced_as_a_whole_or_appended_to(spark, out):
+    write_report(spark.range(5), out)
+    assert rows(write_report(spark.range(7, 8), out)) == [(7,)]
+    with pytest.raises(Exception, match="disk full"):
+        write_report(spark.range(3).where(F.raise_error("disk full").isNull()), out)
+    assert rows(read_report(spark, out)) == [(7,)]
+    assert_rows(write_report(spark.range(1), out, append=True), [(7,), (0,)])
+    with pytest.raises(ValueError, match="another format"):
+        write_report(spark.range(1), out, "csv", append=True)
+
+
 def test_clustered_files_are_sorted_and_share_a_hot_key(spark, at_scale, out):
     prices = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 50, nullif(id % 101, 0)) AS price")
     assert write_clustered(prices, out, [F.desc_nulls_first("price")]).count() == 4000
-    files = [pq.read_table(f)["price"].to_pylist() for f in sorted(Path(out).glob("*.parquet"))]
+    paths = sorted(Path(report_path(spark, out)).glob("*.parquet"))
+    files = [pq.read_table(path)["price"].to_pylist() for path in paths]
     in_file_order = [999 if price is None else price for file in files for price in file]
     assert in_file_order == sorted(in_file_order, reverse=True)
     assert max(map(len, files)) < 1000

@@ -44,10 +44,8 @@ def test_dashboards(run_with_stops, data_dir, name):
 def test_every_sale_is_audited_once(run_with_stops):
     audit = run_with_stops(streams.stream_audit_sales)
     sales = MARKET["sale_transactions"]
-    assert_rows(
-        audit.select("tx_id", "note"),
-        [(s["transaction_id"], f"Sale recorded for property {s['property_id'] or ''}") for s in sales],
-    )
+    notes = [f"Sale recorded for property {sale['property_id'] or ''}" for sale in sales]
+    assert_rows(audit.select("tx_id", "note"), zip((s["transaction_id"] for s in sales), notes))
     ids, moments = zip(*sorted(rows(audit, "id", "logged_at")))
     assert ids == tuple(range(1, len(sales) + 1))
     assert list(moments) == sorted(moments) and len(set(moments)) == 3
@@ -57,12 +55,14 @@ def test_every_sale_request_is_recorded_once(spark, run_with_stops, out):
     recorded = run_with_stops(streams.stream_record_sales)
     office = Office(MARKET | {"sale_transactions": [], "mortgages": []}).serve("sale")
     accepted = [seq for seq, outcome in office.outcomes.items() if outcome == "accepted"]
+    sales, loans = office.tables["sale_transactions"], office.tables["mortgages"]
     expected = []
-    for seq, sale, loan in zip(accepted, office.tables["sale_transactions"], office.tables["mortgages"]):
-        sold = office.find("listings", property_id=sale["property_id"], status="sold")
-        expected.append(sale | loan | {"request_seq": seq, "sold_listings": len(sold), "audit_rows": 1})
+    for seq, sale, loan in zip(accepted, sales, loans):
+        sold = len(office.find("listings", property_id=sale["property_id"], status="sold"))
+        expected.append(sale | loan | {"request_seq": seq, "sold_listings": sold, "audit_rows": 1})
     assert_rows(recorded.drop("transaction_id"), expected)
-    assert_rows(recorded.select("transaction_id").distinct().where("transaction_id > 60").groupBy().count(), [(len(expected),)])
+    first_id = max(loan["mortgage_id"] for loan in MARKET["mortgages"]) + 1
+    assert_rows(recorded.select("transaction_id"), zip(range(first_id, first_id + len(sales))))
     db = open_database(spark, out)
     assert_rows(db["listings"], office.tables["listings"])
     assert_rows(db["rejected_requests"].select("request_seq", "reason"), office.rejected)
@@ -72,10 +72,12 @@ def test_every_home_is_onboarded_once(spark, run_with_stops, out):
     added = run_with_stops(streams.stream_onboard_properties)
     office = Office(MARKET).serve("add_property")
     accepted = [seq for seq, outcome in office.outcomes.items() if outcome == "accepted"]
-    homes, listings = (office.tables[name][-len(accepted) :] for name in ("homes", "listings"))
-    expected = [h | l | {"request_seq": seq} for seq, h, l in zip(accepted, homes, listings)]
-    for view in (added.drop("property_id", "listing_id"), added[["property_id"]], added[["listing_id"]]):
-        assert_rows(view, expected)
+    homes, offers = (office.tables[name][-len(accepted) :] for name in ("homes", "listings"))
+    expected = [
+        home | listing | {"request_seq": seq} for seq, home, listing in zip(accepted, homes, offers)
+    ]
+    assert_rows(added.drop("property_id", "listing_id"), expected)
+    assert_rows(added.select("property_id", "listing_id"), expected)
     rejected = open_database(spark, out)["rejected_requests"]
     assert_rows(rejected.select("request_seq", "reason"), office.rejected)
 
@@ -83,8 +85,9 @@ def test_every_home_is_onboarded_once(spark, run_with_stops, out):
 def test_shuffled_listing_requests_end_as_if_served_in_order(spark, run_with_stops, out):
     listings = run_with_stops(streams.stream_listing_guard)
     office = Office(MARKET).serve("put_listing")
-    expected = office.tables["listings"]
-    assert_rows(listings, [r | {"last_seq": office.last_put.get(r["listing_id"])} for r in expected])
+    for row in office.tables["listings"]:
+        row["last_seq"] = office.last_put.get(row["listing_id"])
+    assert_rows(listings, office.tables["listings"])
     rejected = open_database(spark, out)["rejected_requests"]
     assert_rows(rejected.select("request_seq", "reason"), office.rejected)
 
