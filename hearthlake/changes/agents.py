@@ -104,7 +104,7 @@ def judge_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
     eligible = F.col("heir_known") & ~F.col("blocked")
     heir_gone = is_true(F.col("heir_left_at") < seq)
     calls = flag_present(calls, blocked, "blocked")
-    guessed = materialize(calls.withColumn("passes", eligible))
+    guessed = calls.withColumn("passes", eligible)
     while True:
         exits = (
             guessed.where(eligible)

@@ -19,9 +19,9 @@ def enforce_one_active_listing(db: Database) -> Change:
     Rows on file are not rechecked, so a home may start with several available listings. A request
     that closes one can make room for a later request.
     """
-    judged = judge_listing_requests(db, db.requests(PUT_LISTING))
+    judged = judge_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING)))
     return Change(
-        upserted={"listings": Upsert(final_versions(judged).drop("request_seq"), ["listing_id"])},
+        upserted={"listings": Upsert(as_listings(judged.where("is_final")), ["listing_id"])},
         outcomes=judged.select(
             "request_seq", "listing_id", F.col("home_id").alias("property_id"), "outcome"
         ),
@@ -29,9 +29,9 @@ def enforce_one_active_listing(db: Database) -> Change:
     )
 
 
-def judge_listing_requests(db: Database, requests: DataFrame) -> DataFrame:
-    """Add ``home_id``, ``outcome`` and ``is_final`` to distinct ``put_listing`` requests."""
-    bound = flag_present(bind_to_homes(db, requests), db.ids("homes", "home_id"), "home_known")
+def judge_listing_requests(db: Database, bound: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``is_final`` to distinct requests that are bound to their homes."""
+    bound = flag_present(bound, db.ids("homes", "home_id"), "home_known")
     has_home = F.col("on_file") | F.col("home_known") | F.col("home_id").isNull()
     bound = materialize(bound.withColumn("homeless", ~has_home))
     return settle_listing_requests(db, bound, slot_events(bound), ["listing_id"])
@@ -105,10 +105,10 @@ def settle_listing_requests(
     )
 
 
-def final_versions(judged: DataFrame) -> DataFrame:
-    """Each changed listing as its last accepted request, ``request_seq``, left it."""
-    final = judged.where("is_final").withColumn("property_id", F.col("home_id"))
-    return final.select(*TABLES["listings"].columns, "request_seq")
+def as_listings(requests: DataFrame, *kept: str) -> DataFrame:
+    """The rows of the listings table that bound requests write."""
+    rows = requests.withColumn("property_id", F.col("home_id"))
+    return rows.select(*TABLES["listings"].columns, *kept)
 
 
 def _flaw() -> Column:

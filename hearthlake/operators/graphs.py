@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.operators.frames import is_small, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.sources.scratch import materialize
 
@@ -13,8 +14,8 @@ def climb(forest: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     """Follow each ``node`` through its ``parent`` links to the ``root``, ``depth`` links away.
 
     A root has a null parent or no row of its own. Each column in ``weights`` becomes the total of
-    the node and everything below it. Each pass doubles the distance covered, so a chain of a
-    million links takes twenty. There must be no cycle.
+    the node and everything below it. Each pass at least doubles the distance covered, so a chain
+    of a million links takes twenty. There must be no cycle.
     """
     state = materialize(
         forest.withColumns(
@@ -24,43 +25,52 @@ def climb(forest: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
             }
         ).drop("parent")
     )
-    reach = 1
-    while not (climbing := state.where(F.col("depth") == reach)).isEmpty():
-        above = state.select(F.col("node").alias("root"), F.struct("root", "depth").alias("_above"))
-        advanced = join_to_one(state, above, "root").withColumns(
-            {
-                "root": F.coalesce("_above.root", "root"),
-                "depth": F.col("depth") + F.coalesce("_above.depth", F.lit(0)),
-            }
-        )
+    # A pass over a small forest costs mostly its fixed overhead, so it takes longer strides.
+    reach, growth = 1, 4 if is_small(state) else 2
+    while not state.where(F.col("depth") == reach).isEmpty():
+        strides = [state]
+        while len(strides) < growth:
+            strides.append(_advance(strides[-1], state))
+        advanced = strides.pop()
         if weights:
-            sums = F.struct(*(F.sum(name).alias(name) for name in weights))
-            below = climbing.groupBy(F.col("root").alias("node")).agg(sums.alias("_below"))
-            advanced = advanced.join(below, "node", "left").withColumns(
-                {name: F.col(name) + F.coalesce(f"_below.{name}", F.lit(0)) for name in weights}
-            )
+            whole = (rows.where(F.col("depth") == n * reach) for n, rows in enumerate(strides, 1))
+            advanced = _add_weights(advanced, union_all(whole), weights)
         state = materialize(advanced.select(*state.columns))
-        reach *= 2
+        reach *= growth
     return state
 
 
+def _advance(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Move each row's ``root`` on to where that node has got in ``state``."""
+    above = state.selectExpr("node AS root", "root AS _next", "depth AS _further")
+    moved = join_to_one(rows, above, "root").withColumns(
+        {"root": F.coalesce("_next", "root"), "depth": F.expr("depth + coalesce(_further, 0)")}
+    )
+    return moved.drop("_next", "_further")
+
+
+def _add_weights(rows: DataFrame, descendants: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add the weights of ``descendants`` to the nodes that are at present their ``root``."""
+    sums = F.struct(*(F.sum(name).alias(name) for name in weights))
+    below = descendants.groupBy(F.col("root").alias("node")).agg(sums.alias("_below"))
+    return rows.join(below, "node", "left").withColumns(
+        {name: F.col(name) + F.coalesce(f"_below.{name}", F.lit(0)) for name in weights}
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (``a``, ``b``) to the lowest node it reaches, its ``root``.
 
     Roots have no row of their own. Each pass hooks every node to its lowest lower neighbor and
     merges the trees that result, which at least halves the remaining nodes every second pass.
     """
-    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
     edges = _distinct_edges(edges)
-    merges = []
-    while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        merged = climb(hooks).select("node", "root")
-        merges.append(merged)
-        edges = _distinct_edges(_rename(_rename(edges, "a", merged, edges), "b", merged, edges))
-    for merged in reversed(merges):
-        roots = materialize(_rename(merged, "root", roots, merged).unionByName(roots))
-    return roots.select("node", "root")
+    hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+    if edges.isEmpty():
+        return hooks.toDF("node", "root")
+    merged = climb(hooks).select("node", "root")
+    rest = connected_components(_rename(_rename(edges, "a", merged, edges), "b", merged, edges))
+    return materialize(rest.unionByName(_rename(merged, "root", rest, merged)))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

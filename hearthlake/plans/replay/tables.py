@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthlake.changes.agents import follow_successions, with_final_agents
 from hearthlake.changes.deletes import orphan
 from hearthlake.changes.feed import latest_records
-from hearthlake.changes.listing_guard import final_versions
+from hearthlake.changes.listing_guard import as_listings
 from hearthlake.changes.sales import with_terms
 from hearthlake.database import Database, Upsert
 from hearthlake.functions.logic import is_true
@@ -88,7 +88,8 @@ def _homes(db: Database, market: Market, removals: Mapping[str, DataFrame]) -> D
 
 def _listings(db: Database, market: Market) -> DataFrame:
     first_versions = _dated(db["listings"], market.homes.where(is_kind(ADD_PROPERTY)))
-    listings = Upsert(final_versions(market.puts), ["listing_id"]).applied_to(first_versions)
+    last_versions = as_listings(market.puts.where("is_final"), "request_seq")
+    listings = Upsert(last_versions, ["listing_id"]).applied_to(first_versions)
     last_sales = (
         market.sales.where(succeeded() & is_kind(SALE))
         .groupBy("property_id")

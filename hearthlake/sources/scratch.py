@@ -29,6 +29,11 @@ def output_folder(spark: SparkSession, requested: str | None, label: str) -> str
     return requested or PrivateFolder(spark, shared_folder(spark), label).path
 
 
+def write_unmarked(df: DataFrame, path: str) -> None:
+    """Write Parquet without a ``_SUCCESS`` file, where readers learn the path only afterwards."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, store it and return the stored rows.
 
@@ -42,7 +47,7 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     folder = PrivateFolder(spark, shared_folder(spark), "scratch")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    df.write.parquet(folder.path)
+    write_unmarked(df, folder.path)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 

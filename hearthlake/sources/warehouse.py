@@ -22,7 +22,7 @@ from hearthlake.operators.frames import ddl_of
 from hearthlake.schema import AUDIT, REJECTED, REQUEST_LOG, TABLES
 from hearthlake.sources import filesystem
 from hearthlake.sources.manifest import PATCH_NUMBER, Manifest, StoredTable
-from hearthlake.sources.scratch import scratch_scope
+from hearthlake.sources.scratch import scratch_scope, write_unmarked
 
 logger = logging.getLogger(__name__)
 
@@ -157,7 +157,7 @@ class Warehouse:
         if len(kept) >= MAX_PARTS:
             rows = replace(stored, parts=kept[1:]).read(self.spark).unionByName(rows)
             kept = kept[:1]
-        rows.write.parquet(path)
+        write_unmarked(rows, path)
         return replace(stored, parts=[*kept, path])
 
     def _upsert(self, name: str, upsert: Upsert, path: str) -> StoredTable:
@@ -167,12 +167,13 @@ class Warehouse:
         other_key = stored.patches and list(stored.key) != list(upsert.key)
         if other_key or len(stored.patches) >= self._max_patches:
             return _write_table(upsert.applied_to(stored.read(self.spark)), path)
-        upsert.flagged_rows.withColumn(PATCH_NUMBER, F.lit(len(stored.patches))).write.parquet(path)
+        patch = upsert.flagged_rows.withColumn(PATCH_NUMBER, F.lit(len(stored.patches)))
+        write_unmarked(patch, path)
         return replace(stored, patches=[*stored.patches, path], key=list(upsert.key))
 
 
 def _write_table(rows: DataFrame, path: str) -> StoredTable:
-    rows.write.parquet(path)
+    write_unmarked(rows, path)
     return StoredTable(ddl_of(rows), [path])
 
 

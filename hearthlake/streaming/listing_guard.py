@@ -1,22 +1,24 @@
 """The one-active-listing rule on a stream of listing requests that may arrive out of order.
 
-A late request can overturn verdicts that were given before it arrived. All requests are therefore
-kept, and each batch judges anew those of the homes that it touches; other homes are not affected.
-After every batch the table is what serving the requests so far in their order would give.
+A late request can overturn verdicts that were given before it arrived, but only later ones for
+the same home. All requests are therefore kept, and a batch judges each home that it touches anew
+from its earliest new request on. After every batch, the table is what serving the requests so far
+in their order would give.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.changes.listing_guard import bind_to_homes, final_versions, judge_listing_requests
+from hearthlake.changes.listing_guard import as_listings, bind_to_homes, judge_listing_requests
 from hearthlake.database import DELETED, Change, Database, Upsert
 from hearthlake.operators.frames import conform, distinct_keys, union_all
-from hearthlake.operators.joins import join_to_one
-from hearthlake.request_log import PUT_LISTING, columns_of, of_kind, succeeded
+from hearthlake.operators.joins import flag_present, join_to_one
+from hearthlake.operators.ordering import first_per_group
+from hearthlake.request_log import PUT_LISTING, distinct_requests, succeeded
 from hearthlake.schema import REJECTED
 from hearthlake.sources.scratch import materialize
 from hearthlake.sources.warehouse import Warehouse
@@ -31,49 +33,69 @@ def start_listing_guard(
 ) -> StreamingQuery:
     """Keep the warehouse's listings and rejected requests current from ``put_listing`` requests."""
     plan = partial(_merge_batch, warehouse.starting_point())
-    return publish_batches(of_kind(requests, PUT_LISTING), warehouse, plan, trigger=trigger)
+    distinct = distinct_requests(requests, PUT_LISTING)
+    return publish_batches(distinct, warehouse, plan, trigger=trigger)
 
 
 def guarded_listings(db: Database) -> DataFrame:
     """All listings with ``last_seq``, their last accepted request; null if there is none."""
-    judged = db[LISTING_REQUESTS]
-    last = judged.where("is_final").selectExpr("listing_id", "request_seq AS last_seq")
+    accepted = db[LISTING_REQUESTS].where(succeeded())
+    last = accepted.groupBy("listing_id").agg(F.max("request_seq").alias("last_seq"))
     return db["listings"].join(last, "listing_id", "left")
 
 
 def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
-    requests = batch
     if LISTING_REQUESTS in db:
-        requests = _with_related(start, batch, db[LISTING_REQUESTS])
-    requests = materialize(requests.dropDuplicates(["request_seq"]))
-    judged = materialize(judge_listing_requests(start, requests))
+        before, open_requests = _rewind(start, batch, db[LISTING_REQUESTS])
+    else:
+        before, open_requests = start, bind_to_homes(start, batch)
+    judged = materialize(judge_listing_requests(before, open_requests))
 
-    # A listing whose requests all fail returns to its first state, or vanishes if it had none.
-    written = final_versions(judged).drop("request_seq").withColumn(DELETED, F.lit(False))
+    # A listing whose open requests all fail returns to its earlier state, or vanishes without one.
+    written = as_listings(judged.where("is_final")).withColumn(DELETED, F.lit(False))
     unwritten = distinct_keys(judged, "listing_id").join(written, "listing_id", "left_anti")
-    originals = start["listings"].withColumn(DELETED, F.lit(False))
+    originals = before["listings"].withColumn(DELETED, F.lit(False))
     restored = join_to_one(unwritten, originals, "listing_id").fillna(True, [DELETED])
 
     verdicts = judged.withColumns({"reason": F.col("outcome"), DELETED: succeeded()})
     rejected = conform(verdicts, REJECTED.types | {DELETED: "boolean"})
+    kept = judged.select(*open_requests.columns, "outcome")
     return Change(
         upserted={
-            LISTING_REQUESTS: Upsert(judged, ["request_seq"]),
+            LISTING_REQUESTS: Upsert(kept, ["request_seq"]),
             "listings": Upsert(written.unionByName(restored), ["listing_id"]),
             REJECTED.name: Upsert(rejected, ["request_seq"]),
         }
     )
 
 
-def _with_related(start: Database, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The batch and every earlier request whose verdict it can change.
+def _lane() -> Column:
+    """What requests must share to affect each other: the home or, without one, the listing."""
+    alone = F.when(F.col("home_id").isNull(), F.col("listing_id"))
+    return F.struct("home_id", alone.alias("listing_id"))
 
-    A late first request can move a new listing to another home, so both homes count as touched.
+
+def _rewind(start: Database, batch: DataFrame, earlier: DataFrame) -> tuple[Database, DataFrame]:
+    """The requests whose verdict the batch opens, and the listings as they were before those.
+
+    A late first request can move a new listing to another home, which reopens both homes.
     """
-    columns = columns_of(PUT_LISTING)
+    earlier = earlier.withColumn("lane", _lane())
     siblings = join_to_one(earlier, distinct_keys(batch, "listing_id"), "listing_id", "left_semi")
-    same_listings = materialize(union_all([batch, siblings.select(*columns, "home_id")]))
-    rebound = bind_to_homes(start, same_listings.select(*columns))
-    touched = distinct_keys(union_all([same_listings, rebound]), "home_id")
-    same_homes = join_to_one(earlier, touched, "home_id", "left_semi")
-    return union_all([same_listings, same_homes]).select(*columns)
+    rebound = bind_to_homes(start, union_all([batch, siblings.select(*batch.columns, "lane")]))
+    arrivals = materialize(rebound.where(~F.col("lane").eqNullSafe(_lane())))
+    cutoffs = (
+        arrivals.select("request_seq", F.explode(F.array("lane", _lane())).alias("lane"))
+        .groupBy("lane")
+        .agg(F.min("request_seq").alias("cutoff"))
+    )
+    touched = join_to_one(earlier, cutoffs, "lane", "inner")
+    is_settled = F.col("request_seq") < F.col("cutoff")
+    reopened = touched.where(~is_settled).join(arrivals, "request_seq", "left_anti")
+
+    settled = touched.where(is_settled & succeeded())
+    states = materialize(first_per_group(settled, ["listing_id"], [F.desc("request_seq")]))
+    before = start.apply(Change(upserted={"listings": Upsert(as_listings(states), ["listing_id"])}))
+    flagged = flag_present(union_all([arrivals, reopened]), states.select("listing_id"), "written")
+    on_file = (F.col("on_file") | F.col("written")).alias("on_file")
+    return before, flagged.select(*batch.columns, "home_id", on_file)

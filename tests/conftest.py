@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -31,7 +33,7 @@ def data_root() -> Path:
 @pytest.fixture
 def folder(tmp_path_factory):
     """Write the given tables, and all others empty, to a new data folder."""
-    return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), tables)
+    return lambda **tables: write_tables(tmp_path_factory.mktemp(uuid4().hex), tables)
 
 
 @pytest.fixture
@@ -45,6 +47,29 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture(scope="session")
+def started_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def together(request, started_cases):
+    """Check all selected cases of a parametrized test at once, and report each as its own test.
+
+    Jobs on small tables mostly wait for Spark's scheduling, so this saves a good deal of time.
+    """
+
+    def check_all(check) -> None:
+        if request.node not in started_cases:
+            cases = [item for item in request.session.items if item.obj is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    started_cases[case] = pool.submit(check, **case.callspec.params)
+        started_cases[request.node].result()
+
+    return check_all
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""

@@ -4,12 +4,7 @@ import pytest
 
 from hearthlake.jobs.catalog import JOBS
 from tests.markets import random_market
-from tests.support import SQL_FILES, assert_rows, duckdb_over, write_tables
-
-
-@pytest.fixture(scope="module")
-def messy_market(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("messy"), random_market(seed=1))
+from tests.support import SQL_FILES, assert_rows, duckdb_over
 
 
 def assert_matches_sql(spark, job: str, data_dir: str) -> None:
@@ -20,10 +15,10 @@ def assert_matches_sql(spark, job: str, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("job", SQL_FILES)
-def test_on_the_sample_market(spark, data_root, job):
-    assert_matches_sql(spark, job, str(data_root / "sf0.01"))
+def test_on_the_sample_market(spark, data_root, together, job):
+    together(lambda job: assert_matches_sql(spark, job, str(data_root / "sf0.01")))
 
 
 @pytest.mark.parametrize("job", SQL_FILES)
-def test_on_a_messy_market_with_the_plans_of_a_large_one(spark, at_scale, messy_market, job):
-    assert_matches_sql(spark, job, messy_market)
+def test_on_a_messy_market_with_the_plans_of_a_large_one(spark, folder, at_scale, together, job):
+    together(lambda job: assert_matches_sql(spark, job, folder(**random_market(seed=1))))

@@ -20,5 +20,8 @@ ROW_COUNTS = {
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name != "load_csv"])
-def test_on_empty_tables(spark, folder, job):
-    assert len(JOBS[job](spark, folder()).collect()) == ROW_COUNTS.get(job, 0)
+def test_on_empty_tables(spark, folder, together, job):
+    def check(job):
+        assert len(JOBS[job](spark, folder()).collect()) == ROW_COUNTS.get(job, 0)
+
+    together(check)

@@ -11,19 +11,17 @@ from tests.markets import random_market
 from tests.one_by_one import Office
 from tests.support import assert_rows, log, read_tables
 
-KIND_SERVED = {
-    changes.record_sales: "sale",
-    changes.record_financed_sales: "financed_sale",
-    changes.onboard_properties: "add_property",
-    changes.merge_property_feed: "import_property",
-    changes.enforce_one_active_listing: "put_listing",
-    changes.reassign_agents: "reassign_agent",
-    changes.add_neighborhoods: "add_neighborhood",
-}
-KIND_DELETED = {
-    changes.delete_properties: "delete_property",
-    changes.delete_buyers: "delete_buyer",
-    changes.delete_neighborhoods: "delete_neighborhood",
+JOB_FOR_KIND = {
+    "sale": changes.record_sales,
+    "financed_sale": changes.record_financed_sales,
+    "add_property": changes.onboard_properties,
+    "import_property": changes.merge_property_feed,
+    "put_listing": changes.enforce_one_active_listing,
+    "reassign_agent": changes.reassign_agents,
+    "add_neighborhood": changes.add_neighborhoods,
+    "delete_property": changes.delete_properties,
+    "delete_buyer": changes.delete_buyers,
+    "delete_neighborhood": changes.delete_neighborhoods,
 }
 
 
@@ -40,20 +38,17 @@ def assert_same_rejections(spark, out: str, office: Office) -> None:
     assert_rows(rejected, [requests[seq] | {"reason": why} for seq, why in office.rejected])
 
 
-@pytest.mark.parametrize("job", KIND_SERVED, ids=KIND_SERVED.values())
-def test_each_job_publishes_the_same_tables_and_rejections(spark, folder, out, job):
-    market = random_market(seed=2)
-    job(spark, folder(**market), out_dir=out)
-    office = Office(market).serve(KIND_SERVED[job])
-    assert_same_tables(spark, out, office)
-    assert_same_rejections(spark, out, office)
-
+@pytest.mark.parametrize("kind", JOB_FOR_KIND)
+def test_each_job_publishes_the_same_tables_and_rejections(spark, folder, tmp_path, together, kind):
+    def check(kind):
+        market, out = random_market(seed=2), str(tmp_path / kind)
+        JOB_FOR_KIND[kind](spark, folder(**market), out_dir=out)
+        office = Office(market).serve(kind)
+        assert_same_tables(spark, out, office)
+        if not kind.startswith("delete_"):
+            assert_same_rejections(spark, out, office)
 
-@pytest.mark.parametrize("job", KIND_DELETED, ids=KIND_DELETED.values())
-def test_each_delete_publishes_the_same_tables(spark, folder, out, job):
-    market = random_market(seed=2)
-    job(spark, folder(**market), out_dir=out)
-    assert_same_tables(spark, out, Office(market).serve(KIND_DELETED[job]))
+    together(check)
 
 
 def test_listing_outcomes_on_the_sample_market(spark, data_root):
@@ -132,10 +127,42 @@ def assert_same_replay(spark, data_dir: str, out: str) -> None:
     assert_same_rejections(spark, out, office)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_replay_of_a_messy_log(spark, folder, out, seed):
-    assert_same_replay(spark, folder(**random_market(seed)), out)
+def retirements_that_depend_on_the_log() -> dict:
+    """Agents whose right to retire is won or lost by sales, listings, imports and handovers."""
+
+    def handover(leaver, heir):
+        return "reassign_agent", {"agent_id": leaver, "new_agent_id": heir}
+
+    calls = [
+        handover(0, 0),
+        ("sale", {"property_id": 0}),
+        handover(0, 0),
+        ("add_property", {"agent_id": 0}),
+        ("add_property", {"agent_id": 1}),
+        handover(1, 1),
+        handover(1, 2),
+        handover(2, 3),
+        handover(3, 3),
+        ("delete_property", {"property_id": 7}),
+        handover(3, 3),
+        ("import_property", {"csv_line": "4,,,,,,5"}),
+        handover(4, 4),
+        handover(5, 5),
+        ("put_listing", {"listing_id": 4, "status": "sold"}),
+        handover(5, 5),
+    ]
+    return handover_market(7, [0, 4], []) | {"change_requests": log(*calls)}
+
 
+@pytest.mark.parametrize("market", ["sample", "retirements", 4, 5])
+def test_replay_of_the_whole_log(spark, data_root, folder, tmp_path, together, market):
+    def check(market):
+        if market == "sample":
+            data_dir = str(data_root / "sf0.001")
+        elif market == "retirements":
+            data_dir = folder(**retirements_that_depend_on_the_log())
+        else:
+            data_dir = folder(**random_market(seed=market))
+        assert_same_replay(spark, data_dir, str(tmp_path / str(market)))
 
-def test_replay_of_the_sample_log(spark, data_root, out):
-    assert_same_replay(spark, str(data_root / "sf0.001"), out)
+    together(check)

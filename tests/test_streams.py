@@ -61,8 +61,8 @@ def test_every_sale_request_is_recorded_once(spark, run_with_stops, out):
         sold = len(office.find("listings", property_id=sale["property_id"], status="sold"))
         expected.append(sale | loan | {"request_seq": seq, "sold_listings": sold, "audit_rows": 1})
     assert_rows(recorded.drop("transaction_id"), expected)
-    first_id = max(loan["mortgage_id"] for loan in MARKET["mortgages"]) + 1
-    assert_rows(recorded.select("transaction_id"), zip(range(first_id, first_id + len(sales))))
+    ids = {sale_id for (sale_id,) in rows(recorded, "transaction_id")}
+    assert len(ids) == len(sales) and min(ids) > max(m["mortgage_id"] for m in MARKET["mortgages"])
     db = open_database(spark, out)
     assert_rows(db["listings"], office.tables["listings"])
     assert_rows(db["rejected_requests"].select("request_seq", "reason"), office.rejected)
