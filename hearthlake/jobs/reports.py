@@ -155,9 +155,9 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.days_on_market(open_database(spark, data_dir))
 
 
-def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sales that were booked twice under different ids."""
-    return sales.duplicate_sales(open_database(spark, data_dir))
+    return sales.duplicate_sales(open_database(spark, data_dir), **options)
 
 
 def sale_request_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.plans.replay.timeline import is_kind, removals, track_presence, verdicts
 from hearthlake.request_log import (
     ADD_PROPERTY,
+    BEGINNING,
     DELETE_BUYER,
     DELETE_PROPERTY,
     FINANCED_SALE,
@@ -186,12 +187,18 @@ def _judge_puts(
     home_removals: DataFrame,
     side_events: DataFrame,
 ) -> DataFrame:
-    """A listing on file lasts until its home is first deleted; after that it counts as new."""
+    """A listing on file lasts until its home is first deleted; after that it counts as new.
+
+    A new listing lasts for one era of its home. One that is on file, or has no home, stays the
+    same row even if requests to delete a missing home start new eras.
+    """
     puts = join_to_one(tracked.where(is_kind(PUT_LISTING)), home_removals, "property_id")
     on_file = F.col("on_file") & ~is_true(F.col("first_removed") < F.col("request_seq"))
-    has_home = F.col("on_file") | F.col("present") | F.col("home_id").isNull()
+    stands_alone = F.col("on_file") | F.col("home_id").isNull()
     bound = puts.withColumn("on_file", on_file).select(
-        *orders.puts.columns, "era", (~has_home).alias("homeless")
+        *orders.puts.columns,
+        F.when(stands_alone, BEGINNING).otherwise(F.col("era")).alias("era"),
+        (~stands_alone & ~F.col("present")).alias("homeless"),
     )
     events = slot_events(bound).unionByName(side_events)
     return materialize(settle_listing_requests(db, bound, events, ["listing_id", "era"]))

@@ -102,22 +102,25 @@ def days_on_market(db: Database) -> DataFrame:
     )
 
 
-def duplicate_sales(db: Database) -> DataFrame:
+def duplicate_sales(db: Database, days: int = 7) -> DataFrame:
     """Sales that look booked twice, and so inflate revenue, each with the id of the original.
 
-    A duplicate has the buyer, home, amount and date of a sale with a lower id, none of them null.
+    The original is the first sale of the same home to the same buyer on that date or in the
+    ``days`` before it. Amounts need not agree, since a second booking often corrects the first.
     """
-    deal = ["buyer_id", "property_id", "amount", "sale_date"]
-    sales = db["sale_transactions"].dropna()
-    repeated = (
+    deal = ["buyer_id", "property_id", "sale_date"]
+    sales = db["sale_transactions"].dropna(subset=deal)
+    by_date = Window.partitionBy("buyer_id", "property_id").orderBy(F.unix_date("sale_date"))
+    first = F.min(F.struct("sale_date", "first_id")).over(by_date.rangeBetween(-days, 0))
+    originals = (
         sales.groupBy(*deal)
-        .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("bookings"))
-        .where(F.col("bookings") > 1)
+        .agg(F.min("transaction_id").alias("first_id"))
+        .select(*deal, first["first_id"].alias("original_id"))
     )
     return (
-        join_to_one(sales, repeated, deal, "inner")
+        join_to_one(sales, originals, deal, "inner")
         .where(F.col("transaction_id") != F.col("original_id"))
-        .select("transaction_id", "original_id", *deal)
+        .select("transaction_id", "original_id", "buyer_id", "property_id", "amount", "sale_date")
     )
 
 

@@ -154,15 +154,32 @@ def retirements_that_depend_on_the_log() -> dict:
     return handover_market(7, [0, 4], []) | {"change_requests": log(*calls)}
 
 
-@pytest.mark.parametrize("market", ["sample", "retirements", 4, 5])
+def listings_around_deletes() -> dict:
+    """Listings whose home is missing, deleted in vain, imported, deleted and imported again."""
+    puts = [
+        ("put_listing", {"listing_id": listing, "property_id": home, "status": "sold"})
+        for listing, home in [(1, 9), (2, None), (3, 9)]
+    ]
+    deletes = [("delete_property", {"property_id": home}) for home in (9, None)]
+    imports = [("import_property", {"csv_line": "9,,,,,,"})]
+    calls = (puts + deletes + puts + imports) * 2 + puts
+    return {"listings": [(1, 9)], "change_requests": log(*calls)}
+
+
+REPLAYED_MARKETS = {
+    "retirements": retirements_that_depend_on_the_log(),
+    "listings": listings_around_deletes(),
+    "messy": random_market(seed=4),
+    "messy again": random_market(seed=5),
+    "messy and long": random_market(seed=41, requests=500),
+}
+
+
+@pytest.mark.parametrize("market", ["sample", *REPLAYED_MARKETS])
 def test_replay_of_the_whole_log(spark, data_root, folder, tmp_path, together, market):
     def check(market):
-        if market == "sample":
-            data_dir = str(data_root / "sf0.001")
-        elif market == "retirements":
-            data_dir = folder(**retirements_that_depend_on_the_log())
-        else:
-            data_dir = folder(**random_market(seed=market))
-        assert_same_replay(spark, data_dir, str(tmp_path / str(market)))
+        made_up = REPLAYED_MARKETS.get(market)
+        data_dir = folder(**made_up) if made_up else str(data_root / "sf0.001")
+        assert_same_replay(spark, data_dir, str(tmp_path / market))
 
     together(check)
