@@ -30,48 +30,52 @@ def reassign_agents(db: Database) -> Change:
 
     The outcomes say how many homes each request moved, inherited ones included.
     """
-    judged, successions = _settle(db)
+    decided, successions = settle_handovers(db, handover_calls(db))
     homes = with_final_agents(db["homes"], successions)
     require_empty(
         distinct_keys(homes, "agent_id").join(successions, "agent_id", "left_semi"),
         "Homes still belong to a removed agent",
     )
     moved = successions.selectExpr("left_at AS request_seq", "home_cnt AS homes_moved")
-    outcomes = judged.join(moved, "request_seq", "left")
+    outcomes = decided.join(moved, "request_seq", "left")
     remaining = db["agents"].join(successions, "agent_id", "left_anti")
     return Change(
         replaced={"homes": homes, "agents": remaining},
         outcomes=outcomes.select("request_seq", "outcome", or_zero("homes_moved")),
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 
 def agent_succession(db: Database) -> DataFrame:
     """For each home that the requested handovers move: where it ends up, and in how many steps."""
-    _, successions = _settle(db)
+    _, successions = settle_handovers(db, handover_calls(db))
     homes = db["homes"].select("property_id", "agent_id")
     return join_to_one(homes, successions, "agent_id", "inner").select(
         "property_id", F.col("agent_id").alias("first_agent_id"), "final_agent_id", "handover_cnt"
     )
 
 
-def _settle(db: Database) -> tuple[DataFrame, DataFrame]:
-    """The judged requests, and the succession of every agent who leaves.
+def settle_handovers(db: Database, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decided calls, and the succession of every agent who leaves.
 
     Whether a retirement is refused depends on the homes inherited before it, and so on earlier
-    verdicts. The refusals are guessed from direct handovers and then checked. Each repetition
+    decisions. The refusals are guessed from direct handovers and then checked. Each repetition
     corrects at least the earliest wrong guess, and one pass is usually enough.
     """
-    calls = handover_calls(db, db.requests(REASSIGN_AGENT))
     held = materialize(holdings(db).select("agent_id", *_COUNTS))
-    blocked = _blocked(calls, held, departures(calls.where("heir_known")).join(held, "agent_id"))
+
+    def leaving(accepted: DataFrame) -> DataFrame:
+        return departures(accepted).join(held, "agent_id", "left").fillna(0, _COUNTS)
+
+    flow = leaving(calls.where("heir_known"))
     while True:
-        judged = judge_handovers(calls, blocked)
-        leaving = departures(judged.where(succeeded())).join(held, "agent_id", "left")
-        successions = follow_successions(leaving.fillna(0, _COUNTS), _COUNTS)
-        blocked = _blocked(calls, held, successions)
-        if retirements_agree(judged, blocked):
-            return judged, successions
+        decided = decide_handovers(calls, _blocked(calls, held, flow))
+        successions = follow_successions(leaving(decided.where(succeeded())), _COUNTS)
+        if retirements_agree(decided, _blocked(calls, held, successions)):
+            return decided, successions
+        # Letting listed homes pass through all retirements corrects a whole chain of them at once.
+        handovers = decided.where(succeeded() & ~is_retirement())
+        flow = follow_successions(leaving(handovers), _COUNTS)
 
 
 def _blocked(calls: DataFrame, held: DataFrame, leaving: DataFrame) -> DataFrame:
@@ -88,17 +92,18 @@ def is_retirement() -> Column:
     return F.col("agent_id") == F.col("new_agent_id")
 
 
-def handover_calls(db: Database, requests: DataFrame) -> DataFrame:
-    """Handover requests with ``heir_known``: whether the replacement is on file."""
+def handover_calls(db: Database) -> DataFrame:
+    """The handover requests with ``heir_known``: whether the replacement is on file."""
+    requests = db.requests(REASSIGN_AGENT)
     return materialize(flag_present(requests, db.ids("agents", "new_agent_id"), "heir_known"))
 
 
-def judge_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
+def decide_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
     """Add each call's ``outcome``, given the ``request_seq`` of the retirements that are refused.
 
     A call goes through unless an earlier one that went through removed its replacement. Each call
-    is linked to the earlier call most likely to decide it, so that verdicts alternate along the
-    links. Calls whose verdict then contradicts the rule are linked anew, until none does.
+    is linked to the earlier call most likely to decide it, so that decisions alternate along the
+    links. Calls whose decision then contradicts the rule are linked anew, until none does.
     """
     seq = F.col("request_seq")
     eligible = F.col("heir_known") & ~F.col("blocked")
@@ -132,9 +137,9 @@ def judge_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
     return checked.select(*calls.columns, outcome.alias("outcome"))
 
 
-def retirements_agree(judged: DataFrame, blocked: DataFrame) -> bool:
-    """Whether judging again with the refusals in ``blocked`` would give the same outcomes."""
-    deciding = judged.where(is_retirement() & (F.col("outcome") != UNKNOWN_REPLACEMENT))
+def retirements_agree(decided: DataFrame, blocked: DataFrame) -> bool:
+    """Whether deciding again with the refusals in ``blocked`` would give the same outcomes."""
+    deciding = decided.where(is_retirement() & (F.col("outcome") != UNKNOWN_REPLACEMENT))
     compared = flag_present(deciding, blocked, "blocked_now")
     return compared.where(F.col("blocked") != F.col("blocked_now")).isEmpty()
 
@@ -161,8 +166,11 @@ def follow_successions(leaving: DataFrame, counts: list[str]) -> DataFrame:
     )
 
 
-def with_final_agents(homes: DataFrame, successions: DataFrame) -> DataFrame:
+def with_final_agents(
+    homes: DataFrame, successions: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """The homes, each with the agent at the end of its chain of handovers."""
     ends = successions.select("agent_id", F.struct("final_agent_id").alias("end"))
     agent = F.when(F.col("end").isNull(), F.col("agent_id")).otherwise(F.col("end.final_agent_id"))
-    return join_to_one(homes, ends, "agent_id").withColumn("agent_id", agent).select(*homes.columns)
+    traced = join_to_one(homes, ends, "agent_id", skewed_like=skewed_like)
+    return traced.withColumn("agent_id", agent).select(*homes.columns)

@@ -53,14 +53,14 @@ def merge_property_feed(db: Database) -> Change:
     """
     parsed = materialize(parse_records(db.requests(IMPORT_PROPERTY)))
     stranger = F.col("agent_id").isNotNull() & ~F.col("agent_known")
-    judged = flag_present(parsed, db.ids("agents"), "agent_known").withColumn(
+    decided = flag_present(parsed, db.ids("agents"), "agent_known").withColumn(
         "error", F.coalesce("error", F.when(stranger, "unknown_agent"))
     )
-    merged = materialize(latest_records(judged.where(F.col("error").isNull()), db["homes"]))
+    merged = materialize(latest_records(decided.where(F.col("error").isNull()), db["homes"]))
     return Change(
         upserted={"homes": Upsert(merged.drop("merge_action"), ["property_id"])},
         outcomes=merged.select("property_id", "merge_action"),
-        rejected=_set_aside(judged),
+        rejected=_set_aside(decided),
     )
 
 

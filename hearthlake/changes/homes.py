@@ -29,9 +29,9 @@ def onboard_properties(db: Database) -> Change:
     flagged = flag_present(requests, db.ids("agents"), "agent_known")
     flagged = flag_present(flagged, db.ids("neighborhoods"), "place_known", skewed_like=requests)
     outcome = onboarding_outcome(F.col("agent_known"), F.col("place_known"))
-    judged = materialize(flagged.withColumn("outcome", outcome))
+    decided = materialize(flagged.withColumn("outcome", outcome))
 
-    accepted = judged.where(succeeded())
+    accepted = decided.where(succeeded())
     unplaced = accepted.where(F.col("neighborhood_id").isNull())
     last = db.last_ids("homes", "listings")
     detected = detect_neighborhoods(db, unplaced, "request_seq")
@@ -39,12 +39,12 @@ def onboard_properties(db: Database) -> Change:
     receipts = added.select(
         "request_seq", "outcome", "property_id", "neighborhood_id", "listing_id", "listing_date"
     )
-    refusals = judged.where(~succeeded()).select("request_seq", "outcome")
+    refusals = decided.where(~succeeded()).select("request_seq", "outcome")
     return Change(
         inserted={name: added.select(*TABLES[name].columns) for name in ("homes", "listings")},
         counters=last,
         outcomes=receipts.unionByName(refusals, allowMissingColumns=True),
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 

@@ -19,17 +19,17 @@ def enforce_one_active_listing(db: Database) -> Change:
     Rows on file are not rechecked, so a home may start with several available listings. A request
     that closes one can make room for a later request.
     """
-    judged = judge_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING)))
+    decided = decide_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING)))
     return Change(
-        upserted={"listings": Upsert(as_listings(judged.where("is_final")), ["listing_id"])},
-        outcomes=judged.select(
+        upserted={"listings": Upsert(as_listings(decided.where("is_final")), ["listing_id"])},
+        outcomes=decided.select(
             "request_seq", "listing_id", F.col("home_id").alias("property_id"), "outcome"
         ),
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 
-def judge_listing_requests(db: Database, bound: DataFrame) -> DataFrame:
+def decide_listing_requests(db: Database, bound: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``is_final`` to distinct requests that are bound to their homes."""
     bound = flag_present(bound, db.ids("homes", "home_id"), "home_known")
     has_home = F.col("on_file") | F.col("home_known") | F.col("home_id").isNull()
@@ -91,14 +91,14 @@ def settle_listing_requests(
         _flaw(),
         F.when(F.col("refused"), "second_active").when(F.col("homeless"), "unknown_property"),
     )
-    judged = materialize(flag_present(bound, refused, "refused").withColumn("error", error))
+    decided = materialize(flag_present(bound, refused, "refused").withColumn("error", error))
     spans = (
-        judged.where(F.col("error").isNull())
+        decided.where(F.col("error").isNull())
         .groupBy(*identity)
         .agg(F.min("request_seq").alias("first_seq"), F.max("request_seq").alias("last_seq"))
     )
     creates = ~F.col("on_file") & (F.col("request_seq") == F.col("first_seq"))
-    return join_to_one(judged, spans, identity).select(
+    return join_to_one(decided, spans, identity).select(
         *bound.columns,
         F.coalesce("error", F.when(creates, INSERTED).otherwise(UPDATED)).alias("outcome"),
         F.col("request_seq").eqNullSafe(F.col("last_seq")).alias("is_final"),

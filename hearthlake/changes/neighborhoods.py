@@ -46,12 +46,12 @@ def add_neighborhoods(db: Database) -> Change:
         .join(db.ids("neighborhoods"), "neighborhood_id", "left_anti")
     )
     flagged = flag_present(requests, winners.select("request_seq"), "is_first")
-    judged = materialize(flagged.withColumn("outcome", insert_outcome(~F.col("is_first"))))
+    decided = materialize(flagged.withColumn("outcome", insert_outcome(~F.col("is_first"))))
     columns = TABLES["neighborhoods"].columns
     return Change(
-        inserted={"neighborhoods": judged.where(succeeded()).select(*columns)},
-        outcomes=judged.select("request_seq", "outcome", *columns),
-        rejected=rejections(judged),
+        inserted={"neighborhoods": decided.where(succeeded()).select(*columns)},
+        outcomes=decided.select("request_seq", "outcome", *columns),
+        rejected=rejections(decided),
     )
 
 

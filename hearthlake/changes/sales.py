@@ -85,14 +85,14 @@ def serve_sales(db: Database, kind: str, skip_taken_ids: bool = False) -> Change
     numbered = number_sales(db.requests(kind), last)
     ahead = db.ids("mortgages", "transaction_id")
     ahead = ahead.where(F.col("transaction_id") > last["sale_transactions"])
-    judged = materialize(_screen(db, flag_present(numbered, ahead, "taken"), F.col("taken")))
-    accepted = with_terms(judged.where(succeeded()))
+    decided = materialize(_screen(db, flag_present(numbered, ahead, "taken"), F.col("taken")))
+    accepted = with_terms(decided.where(succeeded()))
     return Change(
         inserted=_new_rows(accepted),
         upserted={"listings": _close_listings(db, accepted)} if kind == SALE else {},
         counters=last,
         outcomes=accepted,
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 
@@ -110,17 +110,17 @@ def commit_sale_batches(db: Database) -> Change:
         F.min(bad_seq).alias("first_bad_seq"),
         F.coalesce(F.min_by("outcome", bad_seq), F.lit(ACCEPTED)).alias("outcome"),
     )
-    verdicts = batches.select("batch_id", "outcome")
-    judged = join_to_one(screened.drop("outcome"), verdicts, "batch_id", "inner")
+    decisions = batches.select("batch_id", "outcome")
+    decided = join_to_one(screened.drop("outcome"), decisions, "batch_id", "inner")
     last = last_sale_ids(db, skip_taken_ids=True)
-    accepted = with_terms(number_sales(judged.where(succeeded()), last))
+    accepted = with_terms(number_sales(decided.where(succeeded()), last))
     receipts = accepted.select("request_seq", "batch_id", "transaction_id", "amount")
     return Change(
         inserted={**_new_rows(accepted), COMMITTED_SALES: receipts},
         upserted={"listings": _close_listings(db, accepted)},
         counters=last,
         outcomes=batches.withColumn("is_committed", succeeded()).drop("outcome"),
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 

@@ -1,5 +1,5 @@
 -- The outcome of each request to add a home, with the ids and neighborhood of an accepted one.
-WITH judged AS (
+WITH decided AS (
     SELECT *, CASE
                   WHEN NOT EXISTS (FROM agents WHERE agent_id = r.agent_id) THEN 'unknown_agent'
                   WHEN neighborhood_id IS NOT NULL
@@ -11,15 +11,15 @@ WITH judged AS (
 )
 SELECT request_seq, outcome,
        (SELECT coalesce(max(property_id), 0) FROM homes) + row_number() OVER turn AS property_id,
-       coalesce(judged.neighborhood_id, (
+       coalesce(decided.neighborhood_id, (
            SELECT first(n.neighborhood_id ORDER BY length(n.name) DESC, n.neighborhood_id)
            FROM neighborhoods n
            WHERE like_escape(lower(address), '%' || lower(n.name) || '%', '\')
        )) AS neighborhood_id,
        (SELECT coalesce(max(listing_id), 0) FROM listings) + row_number() OVER turn AS listing_id,
        coalesce(listing_date, make_timestamp(epoch_us(requested_at))::DATE) AS listing_date
-FROM judged
+FROM decided
 WHERE outcome = 'accepted'
 WINDOW turn AS (ORDER BY request_seq)
 UNION ALL BY NAME
-SELECT request_seq, outcome FROM judged WHERE outcome <> 'accepted'
+SELECT request_seq, outcome FROM decided WHERE outcome <> 'accepted'

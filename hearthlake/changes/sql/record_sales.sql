@@ -4,7 +4,7 @@ WITH numbered AS (
               + (SELECT coalesce(max(transaction_id), 0) FROM sale_transactions) AS id
     FROM (SELECT DISTINCT * FROM change_requests WHERE kind = 'sale')
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
                   WHEN buyer_id IS NOT NULL AND buyer_id NOT IN (SELECT buyer_id FROM buyers)
                       THEN 'unknown_buyer'
@@ -22,11 +22,11 @@ SELECT request_seq, outcome, id AS transaction_id,
            row_number() OVER (PARTITION BY property_id ORDER BY request_seq) = 1,
            (
                SELECT count(*) FROM listings
-               WHERE property_id = judged.property_id AND status IS DISTINCT FROM 'sold'
+               WHERE property_id = decided.property_id AND status IS DISTINCT FROM 'sold'
            ),
            0
        ) AS listings_closed
-FROM judged
+FROM decided
 WHERE outcome = 'accepted'
 UNION ALL BY NAME
-SELECT request_seq, outcome FROM judged WHERE outcome <> 'accepted'
+SELECT request_seq, outcome FROM decided WHERE outcome <> 'accepted'

@@ -2,7 +2,7 @@
 
 Each job leaves ``data_dir`` as it is and publishes the changed tables and the rejected requests to
 a warehouse, all together or not at all. Running it again with the same warehouse applies nothing
-twice. Besides the options of its operation in ``hearthlake.changes``, every job takes:
+twice. Besides the options of its operation in ``hearthlake.changes``, a job takes:
 
 out_dir:
     The warehouse, which can be the ``data_dir`` of the next job. By default a new folder under
@@ -27,7 +27,7 @@ from hearthlake.changes import (
     rows,
     sales,
 )
-from hearthlake.database import Change, Database
+from hearthlake.database import Change
 from hearthlake.operators.joins import flag_present
 from hearthlake.plans.replay import log
 from hearthlake.schema import AUDIT
@@ -116,14 +116,13 @@ def close_sold_listings(spark: SparkSession, data_dir: str, **options) -> DataFr
     return _publish(spark, data_dir, listings.close_sold_listings, **options).outcomes
 
 
-def relist_unlisted_properties(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def relist_unlisted_properties(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
     """Stage the off-market homes as a session table, and put each back on the market."""
-    staged = listings.stage_unlisted_homes(open_database(spark, data_dir))
-
-    def relist(db: Database, **settings) -> Change:
-        return listings.relist_properties(db, staged, **settings)
-
-    step = _publish(spark, data_dir, relist, **options)
+    warehouse = Warehouse(spark, output_folder(spark, out_dir, "relist"), data_dir)
+    staged = listings.stage_unlisted_homes(warehouse.database())
+    step = warehouse.run("relist_properties", listings.relist_properties, homes=staged, **options)
     return listings.relisting_receipts(step.db, step.outcomes)
 
 

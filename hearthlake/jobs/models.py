@@ -17,7 +17,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspection_conversion_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The chance that each inspection ends in a purchase, judging by its feedback."""
+    """The chance that each inspection ends in a purchase, going by its feedback."""
     return conversion.inspection_conversion_model(open_database(spark, data_dir), **options)
 
 

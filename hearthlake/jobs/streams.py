@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.database import Database
 from hearthlake.schema import AUDIT
+from hearthlake.session import temporary_settings
 from hearthlake.sources.scratch import output_folder
 from hearthlake.streaming import changes, dashboards, listing_guard
-from hearthlake.streaming.feeds import replay_table
+from hearthlake.streaming.feeds import replay_table, state_partitions
 from hearthlake.streaming.runner import stream_warehouse
 
 _SALES = ["sale_transactions"]
@@ -31,8 +32,10 @@ def _catch_up(
 ) -> Database:
     warehouse = stream_warehouse(spark, output_folder(spark, out_dir, "stream"), data_dir)
     source = warehouse.starting_point()
-    streams = (replay_table(source, table, warehouse.root, batches) for table in tables)
-    query = start(*streams, warehouse)
+    streams = [replay_table(source, table, warehouse.root, batches) for table in tables]
+    sized = {"spark.sql.shuffle.partitions": str(state_partitions(source, tables))}
+    with temporary_settings(spark, sized):
+        query = start(*streams, warehouse)
     try:
         query.awaitTermination()
     finally:

@@ -1,4 +1,4 @@
-"""Which inspections end in a purchase, judging by what the visitor said."""
+"""Which inspections end in a purchase, going by what the visitor said."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -22,7 +22,7 @@ def inspection_conversion_model(
     """For each inspection, whether it led to a purchase and the chance that its feedback suggests.
 
     The model is a logistic regression on the hashed words of the whole feedback. Inspections by
-    buyers whose id is divisible by ``holdout_every`` are only scored, for judging the model.
+    buyers whose id is divisible by ``holdout_every`` are only scored, for testing the model.
     """
     visits = materialize(_labelled_visits(db, holdout_every))
     training = visits.where(~F.col("is_holdout")).withColumn("label", F.col("bought").cast("int"))

@@ -29,7 +29,7 @@ def price_model(db: Database, holdout_every: int = 5) -> DataFrame:
 
     The log price is regressed on the home's size and its neighborhood's attributes. What remains
     is averaged per neighborhood into a premium, which is shrunk where there are few homes. Homes
-    whose id is divisible by ``holdout_every`` are only predicted, for judging the model.
+    whose id is divisible by ``holdout_every`` are only predicted, for testing the model.
     """
     homes = spread(db["homes"].drop("address", "agent_id"))
     located = join_to_one(homes, db["neighborhoods"].drop("name"), "neighborhood_id")

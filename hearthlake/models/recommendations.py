@@ -29,7 +29,7 @@ def recommend_homes(db: Database, n: int = 10, holdout_every: int | None = 5) ->
 
     Args:
         holdout_every: Ignore pairs whose ids add up to a multiple of this, so that they can be
-            used to judge the model. ``None`` learns from all favorites.
+            used to test the model. ``None`` learns from all favorites.
     """
     saved = _training_pairs(db, holdout_every)
     members = materialize(_buyer_areas(db, saved))

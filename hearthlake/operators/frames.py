@@ -46,13 +46,26 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that ``df`` is computed from, known without running anything."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_planned_bytes(inputs.apply(i)) for i in range(inputs.size()))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether the files behind ``df``, or its estimated size, fit Spark's broadcast threshold."""
+    """Whether the input of ``df``, or its estimated size, is within Spark's broadcast threshold."""
     limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    query = df._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    stored = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return stored <= limit or int(str(query.optimizedPlan().stats().sizeInBytes())) <= limit
+    if input_bytes(df) <= limit:
+        return True
+    return _planned_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def _planned_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def spread(df: DataFrame) -> DataFrame:

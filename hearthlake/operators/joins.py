@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.frames import is_small
+from hearthlake.operators.frames import is_small, shuffle_partitions
 
 # A key is salted from this share of the rows upwards, so at most 100 keys are.
 HOT_SHARE = 0.01
@@ -56,8 +56,9 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(*keys).isin(*hot), 4 * partitions).otherwise(1).cast("bigint")
+    # Several salts per partition, since hashing spreads as many as there are partitions unevenly.
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    ways = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1).cast("bigint")
     # The partition id also spreads exact copies. Unlike a random salt, it repeats on a retry.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

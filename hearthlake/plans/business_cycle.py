@@ -18,7 +18,7 @@ from hearthlake.functions.clock import EXPORT_DATE
 from hearthlake.operators.frames import literal_frame, union_all
 from hearthlake.schema import AUDIT, AVAILABLE
 from hearthlake.sources.scratch import output_folder
-from hearthlake.sources.warehouse import Warehouse, open_database
+from hearthlake.sources.warehouse import Warehouse
 
 # The figures reported after every stage, each with the table and the rows that it counts.
 _FIGURES = {
@@ -48,7 +48,7 @@ def run_business_cycle(
     """
     root = output_folder(spark, out_dir, "business-cycle")
     warehouse = Warehouse(spark, root, data_dir, request_log=request_log)
-    states = [open_database(spark, data_dir)]
+    states = [warehouse.starting_point()]
     for job, options in (
         (backfill_neighborhoods, {}),
         (record_financed_sales, {}),

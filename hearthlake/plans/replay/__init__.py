@@ -1,7 +1,7 @@
 """Serving the whole request log, with all kinds of request interleaved in their order.
 
 No request is run on its own. Instead, the life of every neighborhood, buyer, agent, home and
-listing is worked out along ``request_seq``, and each request is judged by what existed at its
-moment. ``timeline`` has the shared tools, ``places`` and ``market`` judge the requests,
+listing is worked out along ``request_seq``, and each request is decided by what existed at its
+moment. ``timeline`` has the shared tools, ``places`` and ``market`` decide the requests,
 ``retirements`` settles the one circular dependency, and ``tables`` derives the final state.
 """

@@ -1,24 +1,25 @@
 """The replay of the request log as one change."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes import agents
 from hearthlake.changes.audit import audit_rows
 from hearthlake.database import Change, Database
+from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import union_all
-from hearthlake.operators.joins import join_to_one
 from hearthlake.plans.replay.market import Market, play_market, prepare_orders
 from hearthlake.plans.replay.places import settle_places
 from hearthlake.plans.replay.retirements import refused_retirements
 from hearthlake.plans.replay.tables import final_tables
-from hearthlake.plans.replay.timeline import is_kind, verdicts
-from hearthlake.reports.agents import holdings
+from hearthlake.plans.replay.timeline import decisions, is_kind
 from hearthlake.request_log import (
     ADD_NEIGHBORHOOD,
     FINANCED_SALE,
     PUT_LISTING,
-    REASSIGN_AGENT,
     SALE,
     rejections,
     succeeded,
@@ -26,6 +27,8 @@ from hearthlake.request_log import (
 from hearthlake.schema import AUDIT, IDENTITY_COLUMNS, REQUEST_LOG
 from hearthlake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def replay_change_log(db: Database) -> Change:
     """Serve every request in the log, each under the rules of its own job, in one common order.
@@ -37,41 +40,44 @@ def replay_change_log(db: Database) -> Change:
     That circle is broken by guessing the refused retirements from the tables on file and replaying
     until the guess proves right. Each replay corrects at least the earliest wrong guess.
     """
-    places = settle_places(db)
-    orders = prepare_orders(db, places.new_homes)
-    calls = agents.handover_calls(db, db.requests(REASSIGN_AGENT))
+    calls = agents.handover_calls(db)
     retirements = calls.where(agents.is_retirement() & F.col("heir_known"))
-    busy = holdings(db).where(F.col("on_market_cnt") > 0)
-    blocked = join_to_one(retirements, busy, "agent_id", "left_semi").select("request_seq")
+    preparations = {
+        "places": partial(settle_places, db),
+        "orders": partial(prepare_orders, db),
+        "handovers": partial(agents.settle_handovers, db, calls),
+    }
+    places, orders, (handovers, _) = run_together(db.spark, preparations).values()
     while True:
-        handovers = agents.judge_handovers(calls, blocked)
         departures = materialize(agents.departures(handovers.where(succeeded())))
-        market = play_market(db, orders, departures)
+        market = play_market(db, orders, places, departures)
         blocked = refused_retirements(db, retirements, departures, market)
         if agents.retirements_agree(handovers, blocked):
             break
+        logger.info("Replaying again with corrected retirements")
+        handovers = agents.decide_handovers(calls, blocked)
 
-    known = [places.verdicts, market.verdicts, verdicts(handovers, "outcome", "agent_id")]
+    known = [places.decisions, market.decisions, decisions(handovers, "outcome", "agent_id")]
     log = db[REQUEST_LOG.name].dropDuplicates(["request_seq"])
-    judged = materialize(
+    decided = materialize(
         log.join(union_all(known), "request_seq", "left").fillna("unknown_kind", ["outcome"])
     )
     return Change(
         replaced=final_tables(db, places, orders, market, departures),
         inserted={AUDIT.name: audit_rows(market.sales.where(succeeded()), F.col("requested_at"))},
-        counters=_highest_ids(db, judged, market),
-        outcomes=judged.select(
+        counters=_highest_ids(db, decided, market),
+        outcomes=decided.select(
             "request_seq", "kind", "outcome", F.when(succeeded(), F.col("row_id")).alias("row_id")
         ),
-        rejected=rejections(judged),
+        rejected=rejections(decided),
     )
 
 
-def _highest_ids(db: Database, judged: DataFrame, market: Market) -> dict[str, int]:
+def _highest_ids(db: Database, decided: DataFrame, market: Market) -> dict[str, int]:
     """The highest id that each table has ever held, including rows that were deleted again."""
 
     def written(*kinds: str) -> DataFrame:
-        return judged.where(succeeded() & is_kind(*kinds)).select("row_id")
+        return decided.where(succeeded() & is_kind(*kinds)).select("row_id")
 
     new_ids = {
         "neighborhoods": written(ADD_NEIGHBORHOOD),

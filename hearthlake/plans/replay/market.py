@@ -14,7 +14,8 @@ from hearthlake.functions.logic import is_true
 from hearthlake.operators.exclusion import CLAIM, CLEAR
 from hearthlake.operators.frames import union_all
 from hearthlake.operators.joins import flag_present, join_to_one
-from hearthlake.plans.replay.timeline import is_kind, removals, track_presence, verdicts
+from hearthlake.plans.replay.places import Places
+from hearthlake.plans.replay.timeline import decisions, is_kind, removals, track_presence
 from hearthlake.request_log import (
     ADD_PROPERTY,
     BEGINNING,
@@ -34,9 +35,8 @@ from hearthlake.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Orders:
-    """The market's requests, prepared as far as that is possible without judging any of them."""
+    """The market's requests, prepared as far as that is possible without deciding any of them."""
 
-    new_homes: DataFrame
     records: DataFrame
     sales: DataFrame
     puts: DataFrame
@@ -46,28 +46,26 @@ class Orders:
 
 @dataclass(frozen=True)
 class Market:
-    """The market's requests, judged.
+    """The market's requests, decided.
 
     Attributes:
         homes: The accepted requests that add, import or delete a home.
+        home_removals: When each deleted home was deleted.
         sales: All sale requests with their outcomes and ids.
         puts: All listing requests with their outcomes.
         side_events: How requests of other kinds open and close listings.
-        verdicts: The outcomes of all these kinds of request.
+        decisions: The outcomes of all these kinds of request.
     """
 
     homes: DataFrame
+    home_removals: DataFrame
     sales: DataFrame
     puts: DataFrame
     side_events: DataFrame
-    verdicts: DataFrame
+    decisions: DataFrame
 
-    @property
-    def home_removals(self) -> DataFrame:
-        return removals(self.homes, "property_id")
 
-
-def prepare_orders(db: Database, new_homes: DataFrame) -> Orders:
+def prepare_orders(db: Database) -> Orders:
     """Parse, number and bind the requests.
 
     Generated ids start above every id that the log itself inserts, so the two never collide, and
@@ -80,7 +78,6 @@ def prepare_orders(db: Database, new_homes: DataFrame) -> Orders:
     in_use = db.with_tables(homes=union_all(home_ids), listings=union_all(listing_ids))
     last = in_use.last_ids("homes", "listings") | last_sale_ids(db)
     return Orders(
-        new_homes=new_homes,
         records=records,
         sales=number_sales(db.requests(SALE, FINANCED_SALE), last),
         puts=puts,
@@ -100,11 +97,11 @@ def _buyer_removals(db: Database) -> DataFrame:
     )
 
 
-def play_market(db: Database, orders: Orders, departures: DataFrame) -> Market:
-    """Judge the orders, if agents leave as ``departures`` says."""
+def play_market(db: Database, orders: Orders, places: Places, departures: DataFrame) -> Market:
+    """Decide the orders and the new homes, if agents leave as ``departures`` says."""
     agents = db.ids("agents").join(departures, "agent_id", "left")
     agents = agents.select("agent_id", F.col("left_at").alias("first_removed"))
-    new_homes = _with_existence(orders.new_homes, agents, "agent_known").withColumn(
+    new_homes = _with_existence(places.new_homes, agents, "agent_known").withColumn(
         "outcome", onboarding_outcome(F.col("agent_known"), F.col("place_known"))
     )
     stranger = F.col("agent_id").isNotNull() & ~F.col("agent_known")
@@ -122,10 +119,10 @@ def play_market(db: Database, orders: Orders, departures: DataFrame) -> Market:
     tracked = track_presence(union_all(on_timeline), db.ids("homes"), writes, deletes)
 
     homes = tracked.where(writes | F.col("removes"))
-    home_removals = removals(homes, "property_id")
-    sales = _judge_sales(db, orders, tracked, home_removals)
+    home_removals = materialize(removals(homes, "property_id"))
+    sales = _decide_sales(db, orders, tracked, home_removals)
     side_events = _side_events(homes, sales)
-    puts = _judge_puts(db, orders, tracked, home_removals, side_events)
+    puts = _decide_puts(db, orders, tracked, home_removals, side_events)
 
     present = F.col("present")
     outcome = (
@@ -133,15 +130,15 @@ def play_market(db: Database, orders: Orders, departures: DataFrame) -> Market:
         .when(is_kind(IMPORT_PROPERTY), F.when(present, UPDATED).otherwise(INSERTED))
         .otherwise(F.col("outcome"))
     )
-    all_verdicts = [
-        verdicts(tracked.where(writes | deletes), outcome, "property_id"),
+    all_decisions = [
+        decisions(tracked.where(writes | deletes), outcome, "property_id"),
         new_homes.where(~succeeded()).select("request_seq", "outcome"),
-        verdicts(records.where(F.col("error").isNotNull()), "error", "property_id"),
-        verdicts(sales, "outcome", "transaction_id"),
-        verdicts(puts, "outcome", "listing_id"),
-        _judge_buyer_deletes(db, orders),
+        decisions(records.where(F.col("error").isNotNull()), "error", "property_id"),
+        decisions(sales, "outcome", "transaction_id"),
+        decisions(puts, "outcome", "listing_id"),
+        _decide_buyer_deletes(db, orders),
     ]
-    return Market(homes, sales, puts, side_events, union_all(all_verdicts))
+    return Market(homes, home_removals, sales, puts, side_events, union_all(all_decisions))
 
 
 def _with_existence(requests: DataFrame, rows: DataFrame, flag: str) -> DataFrame:
@@ -152,7 +149,7 @@ def _with_existence(requests: DataFrame, rows: DataFrame, flag: str) -> DataFram
     return join_to_one(requests, lives, key).withColumn(flag, alive).drop("_life")
 
 
-def _judge_sales(
+def _decide_sales(
     db: Database, orders: Orders, tracked: DataFrame, home_removals: DataFrame
 ) -> DataFrame:
     """A mortgage on file blocks its id only until it goes with its buyer or its home."""
@@ -180,7 +177,7 @@ def _side_events(homes: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _judge_puts(
+def _decide_puts(
     db: Database,
     orders: Orders,
     tracked: DataFrame,
@@ -204,8 +201,8 @@ def _judge_puts(
     return materialize(settle_listing_requests(db, bound, events, ["listing_id", "era"]))
 
 
-def _judge_buyer_deletes(db: Database, orders: Orders) -> DataFrame:
+def _decide_buyer_deletes(db: Database, orders: Orders) -> DataFrame:
     effective = orders.buyer_removals.selectExpr("first_removed AS request_seq")
     requests = flag_present(db.requests(DELETE_BUYER), effective, "removes")
     outcome = F.when(F.col("removes"), REMOVED).otherwise("unknown_buyer")
-    return verdicts(requests, outcome, "buyer_id")
+    return decisions(requests, outcome, "buyer_id")

@@ -11,7 +11,7 @@ from hearthlake.operators.frames import union_all
 from hearthlake.operators.intervals import min_covering
 from hearthlake.operators.ordering import number_rows
 from hearthlake.operators.substrings import like_join
-from hearthlake.plans.replay.timeline import is_kind, removals, track_presence, verdicts
+from hearthlake.plans.replay.timeline import decisions, is_kind, removals, track_presence
 from hearthlake.quality import addresses
 from hearthlake.request_log import (
     ADD_NEIGHBORHOOD,
@@ -31,13 +31,13 @@ class Places:
     Attributes:
         table: The final neighborhoods.
         removals: When each deleted neighborhood was deleted.
-        verdicts: The outcomes of the requests to add or delete one.
+        decisions: The outcomes of the requests to add or delete one.
         new_homes: The requests to add a home, with ``place_known`` and ``detected_id``.
     """
 
     table: DataFrame
     removals: DataFrame
-    verdicts: DataFrame
+    decisions: DataFrame
     new_homes: DataFrame
 
 
@@ -64,8 +64,8 @@ def settle_places(db: Database) -> Places:
     )
     return Places(
         table=lives.where(F.col("until").isNull()).select(*db["neighborhoods"].columns),
-        removals=removals(tracked, "neighborhood_id"),
-        verdicts=verdicts(tracked.where(~is_kind(ADD_PROPERTY)), outcome, "neighborhood_id"),
+        removals=materialize(removals(tracked, "neighborhood_id")),
+        decisions=decisions(tracked.where(~is_kind(ADD_PROPERTY)), outcome, "neighborhood_id"),
         new_homes=materialize(placed),
     )
 

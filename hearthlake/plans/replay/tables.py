@@ -1,4 +1,4 @@
-"""The tables as they stand after all judged requests."""
+"""The tables as they stand after all decided requests."""
 
 from collections.abc import Mapping
 
@@ -19,6 +19,7 @@ from hearthlake.plans.replay.places import Places
 from hearthlake.plans.replay.timeline import is_kind
 from hearthlake.request_log import ADD_PROPERTY, BEGINNING, IMPORT_PROPERTY, SALE, succeeded
 from hearthlake.schema import SOLD
+from hearthlake.sources.scratch import with_known_size
 
 
 def final_tables(
@@ -45,9 +46,8 @@ def final_tables(
     }
     tables["buyers"] = tables["buyers"].join(orders.buyer_removals, "buyer_id", "left_anti")
     tables["listings"] = _after_deletes(db, "listings", _listings(db, market), removals)
-    tables["homes"] = with_final_agents(
-        _homes(db, market, removals), follow_successions(departures, [])
-    )
+    successions = follow_successions(departures, [])
+    tables["homes"] = with_final_agents(_homes(db, market, removals), successions, db["homes"])
     tables["agents"] = db["agents"].join(departures, "agent_id", "left_anti")
     tables["neighborhoods"] = places.table
     return {name: rows.select(*db[name].columns) for name, rows in tables.items()}
@@ -58,11 +58,14 @@ def _dated(on_file: DataFrame, added: DataFrame | None) -> DataFrame:
     return rows if added is None else rows.unionByName(conform(added, dict(rows.dtypes)))
 
 
-def _with_removal(rows: DataFrame, column: str, removals: DataFrame) -> DataFrame:
+def _with_removal(
+    rows: DataFrame, column: str, removals: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``outlived``: whether the row named in ``column`` was deleted after this was written."""
     last = removals.select(F.col(removals.columns[0]).alias(column), "last_removed")
     outlived = is_true(F.col("last_removed") > F.col("request_seq"))
-    return join_to_one(rows, last, column).select(*rows.columns, outlived.alias("outlived"))
+    joined = join_to_one(rows, last, column, skewed_like=skewed_like)
+    return joined.select(*rows.columns, outlived.alias("outlived"))
 
 
 def _after_deletes(
@@ -70,7 +73,7 @@ def _after_deletes(
 ) -> DataFrame:
     for link in db.links(table=name):
         if link.parent in removals:
-            flagged = _with_removal(rows, link.column, removals[link.parent])
+            flagged = _with_removal(rows, link.column, removals[link.parent], db[name])
             rows = orphan(flagged, link, F.col("outlived")).drop("outlived")
     return rows
 
@@ -82,11 +85,13 @@ def _homes(db: Database, market: Market, removals: Mapping[str, DataFrame]) -> D
 
     homes = surviving(_dated(db["homes"], market.homes.where(is_kind(ADD_PROPERTY))))
     homes = _after_deletes(db, "homes", homes, removals).drop("request_seq")
-    merged = latest_records(surviving(market.homes.where(is_kind(IMPORT_PROPERTY))), homes)
+    records = surviving(market.homes.where(is_kind(IMPORT_PROPERTY)))
+    merged = with_known_size(latest_records(records, homes))
     return Upsert(merged.drop("merge_action"), ["property_id"]).applied_to(homes)
 
 
 def _listings(db: Database, market: Market) -> DataFrame:
+    """Each listing's last version in every era of its home; deletes then leave only the last."""
     first_versions = _dated(db["listings"], market.homes.where(is_kind(ADD_PROPERTY)))
     last_versions = as_listings(market.puts.where("is_final"), "request_seq")
     listings = Upsert(last_versions, ["listing_id"]).applied_to(first_versions)
@@ -96,4 +101,5 @@ def _listings(db: Database, market: Market) -> DataFrame:
         .agg(F.max("request_seq").alias("last_sale"))
     )
     status = F.when(F.col("last_sale") > F.col("request_seq"), SOLD).otherwise(F.col("status"))
-    return join_to_one(listings, last_sales, "property_id").withColumn("status", status)
+    dated = join_to_one(listings, last_sales, "property_id", skewed_like=db["listings"])
+    return dated.withColumn("status", status)

@@ -51,7 +51,7 @@ def removals(tracked: DataFrame, key: str) -> DataFrame:
     return deletions.agg(F.min(seq).alias("first_removed"), F.max(seq).alias("last_removed"))
 
 
-def verdicts(requests: DataFrame, outcome: Column | str, row_id: str) -> DataFrame:
+def decisions(requests: DataFrame, outcome: Column | str, row_id: str) -> DataFrame:
     """Requests reduced to their ``outcome`` and the id of the row that they concern."""
     outcome = F.col(outcome) if isinstance(outcome, str) else outcome
     return requests.select("request_seq", outcome.alias("outcome"), F.col(row_id).alias("row_id"))

@@ -1,37 +1,41 @@
-"""Judging single rows by the schema's rules, before they are loaded or written."""
+"""Checking single rows against the schema's rules, before they are loaded or written."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_outside
+from hearthlake.operators.frames import distinct_keys
 from hearthlake.operators.joins import flag_present
 from hearthlake.schema import DOMAINS, TABLES
+from hearthlake.sources.scratch import with_known_size
 
 
 def with_violations(db: Database, name: str, rows: DataFrame) -> DataFrame:
     """Add ``reasons``, the rules that each row breaks, to some rows of the table ``db[name]``.
 
     Keys and unique values are compared with the whole table, and parents are looked up in ``db``.
+    The offending values are found first, from their columns alone, so that the rows themselves
+    need no shuffle as long as there are few of them.
     """
-    table, screened = TABLES[name], rows
-    broken = {"null_key": F.exists(F.array(*table.key), F.isnull)}
-
+    table, offenders = TABLES[name], {}
     distinctive = {"duplicate_key": table.key} | {f"duplicate_{c}": [c] for c in table.unique}
     for reason, columns in distinctive.items():
         counts = db[name].dropna(subset=columns).groupBy(*columns).count()
-        shared = counts.where(F.col("count") > 1).select(*columns)
-        screened = flag_present(screened, shared, reason, skewed_like=rows)
-        broken[reason] = F.col(reason)
+        offenders[reason] = counts.where(F.col("count") > 1).select(*columns)
+    for link in db.links(table=name):
+        named, parents = distinct_keys(rows, link.column), db.ids(link.parent, link.column)
+        offenders[f"unknown_{link.column}"] = named.join(parents, link.column, "left_anti")
+
+    screened = rows
+    for reason, values in offenders.items():
+        screened = flag_present(screened, with_known_size(values), reason, skewed_like=rows)
 
+    broken = {"null_key": F.exists(F.array(*table.key), F.isnull)}
+    broken |= {reason: F.col(reason) for reason in distinctive}
     for domain in DOMAINS:
         if domain.table == name:
             broken[f"bad_{domain.column}"] = is_outside(domain.column, domain.allowed)
-
-    for link in db.links(table=name):
-        known = f"known_{link.column}"
-        screened = flag_present(screened, db.ids(link.parent, link.column), known, skewed_like=rows)
-        broken[f"unknown_{link.column}"] = F.col(link.column).isNotNull() & ~F.col(known)
-
+    broken |= {reason: F.col(reason) for reason in offenders if reason not in distinctive}
     reasons = F.array_compact(F.array(*(F.when(test, reason) for reason, test in broken.items())))
     return screened.select(*rows.columns, reasons.alias("reasons"))

@@ -78,6 +78,6 @@ def succeeded() -> Column:
     return F.col("outcome").isin(*SUCCESSES)
 
 
-def rejections(judged: DataFrame) -> DataFrame:
+def rejections(decided: DataFrame) -> DataFrame:
     """The requests that did not go through, with their ``outcome`` as the ``reason``."""
-    return judged.where(~succeeded()).withColumnRenamed("outcome", "reason")
+    return decided.where(~succeeded()).withColumnRenamed("outcome", "reason")

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlake.operators.frames import is_small
 from hearthlake.sources.filesystem import PrivateFolder
 
 _scope: ContextVar[list[PrivateFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -51,6 +52,14 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Store a result that may be far smaller than its inputs, so that Spark can broadcast it.
+
+    Adaptive execution would find that out too, but only after shuffling the other side of a join.
+    """
+    return df if is_small(df) else materialize(df)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what ``materialize`` stores inside the block, so no such frame may outlive it."""

@@ -73,7 +73,7 @@ class Warehouse:
         filesystem.require_apart(spark, self.root, *self._inputs.values())
         self._max_patches = max_patches
         self._commits = _list_commits(spark, self.root)
-        self._manifest = _read_folder(spark, self.root) if self._commits else self._first_manifest()
+        self._manifest = self._opening_manifest()
 
     @property
     def steps(self) -> list[str]:
@@ -98,7 +98,7 @@ class Warehouse:
         if step not in self._commits:
             with scratch_scope():
                 self._commit(step, plan(self.database(), **options), arguments)
-        manifest = Manifest.from_json(filesystem.read_text(self.spark, self._commits[step]))
+        manifest = self._step(step)
         if manifest.arguments != arguments:
             raise ValueError(
                 f"{self.root} already holds the step {step} for {manifest.arguments}; "
@@ -109,14 +109,22 @@ class Warehouse:
 
     def _first_manifest(self) -> Manifest:
         if "source" in self._inputs:
-            manifest = _read_folder(self.spark, self._inputs["source"])
-        else:
-            manifest = Manifest({name: StoredTable(table.ddl) for name, table in TABLES.items()})
+            return _read_folder(self.spark, self._inputs["source"])
+        return Manifest({name: StoredTable(table.ddl) for name, table in TABLES.items()})
+
+    def _opening_manifest(self) -> Manifest:
+        source, steps = self._inputs.get("source"), self.steps
+        if source and steps and self._step(steps[0]).arguments.get("source") != source:
+            raise ValueError(f"{self.root} was not started from {source}; use a new output folder")
+        manifest = self._step(steps[-1]) if steps else self._first_manifest()
         if "request_log" not in self._inputs:
             return manifest
         log = StoredTable(REQUEST_LOG.ddl, [self._inputs["request_log"]])
         return replace(manifest, tables={**manifest.tables, REQUEST_LOG.name: log})
 
+    def _step(self, step: str) -> Manifest:
+        return Manifest.from_json(filesystem.read_text(self.spark, self._commits[step]))
+
     def _commit(self, step: str, change: Change, arguments: dict[str, str]) -> None:
         label = f"{len(self._commits) + 1:08d}-{step}"
         folder = f"{self.root}/data/{label}-{uuid4().hex[:12]}"

@@ -1,13 +1,18 @@
 """Reading Parquet files as streams."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.database import Database
+from hearthlake.operators.frames import input_bytes, shuffle_partitions
 from hearthlake.schema import TABLES
 from hearthlake.sources import filesystem
 
+_INPUT_BYTES_PER_STATE_STORE = 2 << 20
+_MIN_STATE_STORES = 4
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
@@ -30,3 +35,12 @@ def replay_table(db: Database, table: str, root: str, batches: int) -> DataFrame
     folder = filesystem.read_text(spark, pointer)
     files = sum(name.endswith(".parquet") for name in filesystem.list_names(spark, folder))
     return read_feed(spark, folder, table, math.ceil(files / batches))
+
+
+def state_partitions(db: Database, tables: Iterable[str]) -> int:
+    """How many state stores a replay of the tables needs, up to the session's shuffle partitions.
+
+    Spark never merges a stream's partitions, and even an empty store costs writes in every batch.
+    """
+    needed = sum(input_bytes(db[table]) for table in tables) // _INPUT_BYTES_PER_STATE_STORE
+    return min(max(needed, _MIN_STATE_STORES), shuffle_partitions(db.spark))

@@ -1,7 +1,7 @@
 """The one-active-listing rule on a stream of listing requests that may arrive out of order.
 
-A late request can overturn verdicts that were given before it arrived, but only later ones for
-the same home. All requests are therefore kept, and a batch judges each home that it touches anew
+A late request can overturn decisions that were given before it arrived, but only later ones for
+the same home. All requests are therefore kept, and a batch decides each home that it touches anew
 from its earliest new request on. After every batch, the table is what serving the requests so far
 in their order would give.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.changes.listing_guard import as_listings, bind_to_homes, judge_listing_requests
+from hearthlake.changes.listing_guard import as_listings, bind_to_homes, decide_listing_requests
 from hearthlake.database import DELETED, Change, Database, Upsert
 from hearthlake.operators.frames import conform, distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
@@ -24,7 +24,7 @@ from hearthlake.sources.scratch import materialize
 from hearthlake.sources.warehouse import Warehouse
 from hearthlake.streaming.runner import publish_batches
 
-# Every request so far with its present verdict.
+# Every request so far with its present decision.
 LISTING_REQUESTS = "listing_requests"
 
 
@@ -49,17 +49,17 @@ def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
         before, open_requests = _rewind(start, batch, db[LISTING_REQUESTS])
     else:
         before, open_requests = start, bind_to_homes(start, batch)
-    judged = materialize(judge_listing_requests(before, open_requests))
+    decided = materialize(decide_listing_requests(before, open_requests))
 
     # A listing whose open requests all fail returns to its earlier state, or vanishes without one.
-    written = as_listings(judged.where("is_final")).withColumn(DELETED, F.lit(False))
-    unwritten = distinct_keys(judged, "listing_id").join(written, "listing_id", "left_anti")
+    written = as_listings(decided.where("is_final")).withColumn(DELETED, F.lit(False))
+    unwritten = distinct_keys(decided, "listing_id").join(written, "listing_id", "left_anti")
     originals = before["listings"].withColumn(DELETED, F.lit(False))
     restored = join_to_one(unwritten, originals, "listing_id").fillna(True, [DELETED])
 
-    verdicts = judged.withColumns({"reason": F.col("outcome"), DELETED: succeeded()})
-    rejected = conform(verdicts, REJECTED.types | {DELETED: "boolean"})
-    kept = judged.select(*open_requests.columns, "outcome")
+    decisions = decided.withColumns({"reason": F.col("outcome"), DELETED: succeeded()})
+    rejected = conform(decisions, REJECTED.types | {DELETED: "boolean"})
+    kept = decided.select(*open_requests.columns, "outcome")
     return Change(
         upserted={
             LISTING_REQUESTS: Upsert(kept, ["request_seq"]),
@@ -76,7 +76,7 @@ def _lane() -> Column:
 
 
 def _rewind(start: Database, batch: DataFrame, earlier: DataFrame) -> tuple[Database, DataFrame]:
-    """The requests whose verdict the batch opens, and the listings as they were before those.
+    """The requests whose decision the batch opens, and the listings as they were before those.
 
     A late first request can move a new listing to another home, which reopens both homes.
     """

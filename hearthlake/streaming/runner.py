@@ -1,12 +1,12 @@
 """Publishing each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.database import Change, Database
+from hearthlake.session import temporary_settings
 from hearthlake.sources.scratch import materialize, scratch_scope
 from hearthlake.sources.warehouse import Warehouse
 
@@ -56,18 +56,8 @@ def publish_batches(
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings when it starts.
+    spark = stream.sparkSession
+    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    with temporary_settings(spark, chosen):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -113,6 +113,7 @@ def _same(left, right) -> bool:
 
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
+    """Change session settings for a whole test, including the threads that it starts."""
     before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)

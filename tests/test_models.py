@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from."""
+"""Models are measured on rows that they did not learn from."""
 
 from datetime import date
 

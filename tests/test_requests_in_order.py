@@ -112,6 +112,12 @@ def test_an_inherited_listing_keeps_an_agent_from_retiring(spark, folder):
     ]
 
 
+def test_one_listing_keeps_a_whole_chain_of_heirs_from_retiring(spark, folder):
+    calls = [call for i in range(60) for call in ((i, i + 1), (i + 1, i + 1))]
+    office = assert_same_handovers(spark, folder(**handover_market(61, [0], calls)))
+    assert len(office.rejected) == 60
+
+
 def test_densely_entangled_handovers(spark, folder):
     rng = random.Random(3)
     leavers = [rng.randrange(150) for _ in range(300)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlake import Change, Warehouse, open_database
+from hearthlake.changes.deletes import delete_properties
 from hearthlake.changes.homes import discount_price_band
 from hearthlake.database import Upsert
 from hearthlake.sources import warehouse as warehouse_module
@@ -21,7 +22,7 @@ from hearthlake.sources.sinks import (
     write_clustered,
     write_report,
 )
-from tests.support import assert_rows, frame, rows, write_tables
+from tests.support import assert_rows, frame, log, rows, write_tables
 
 HOME = {"property_id": 1, "price": 500000.0, "neighborhood_id": 12}
 
@@ -94,6 +95,15 @@ def test_a_step_takes_effect_once(spark, folder, out):
         Warehouse(spark, out, source).run("promotion", discount_price_band, factor=0.5)
 
 
+def test_a_warehouse_takes_new_requests_but_no_other_source(spark, folder, out):
+    Warehouse(spark, out, folder(homes=[HOME])).run("promotion", discount_price_band)
+    later = folder(change_requests=log(("delete_property", {"property_id": 1})))
+    with pytest.raises(ValueError, match="not started from"):
+        Warehouse(spark, out, later)
+    reopened = Warehouse(spark, out, request_log=f"{later}/change_requests.parquet")
+    assert reopened.run("deletes", delete_properties).db["homes"].isEmpty()
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, folder, out):
     def half_broken(db):
         broken = db["homes"].withColumn("address", F.raise_error("disk full").cast("string"))

@@ -41,6 +41,13 @@ def test_dashboards(run_with_stops, data_dir, name):
     assert_rows(run_with_stops(getattr(streams, name)), expected)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, data_dir, out):
+    before = spark.conf.getAll
+    streams.stream_favorite_counts(spark, data_dir, out_dir=out)
+    assert list(Path(out, "_checkpoint", "state").rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_every_sale_is_audited_once(run_with_stops):
     audit = run_with_stops(streams.stream_audit_sales)
     sales = MARKET["sale_transactions"]
@@ -92,7 +99,7 @@ def test_shuffled_listing_requests_end_as_if_served_in_order(spark, run_with_sto
     assert_rows(rejected.select("request_seq", "reason"), office.rejected)
 
 
-def test_a_late_request_overturns_earlier_verdicts(spark, folder, out, tmp_path):
+def test_a_late_request_overturns_earlier_decisions(spark, folder, out, tmp_path):
     def put(listing, home):
         return "put_listing", {"listing_id": listing, "property_id": home, "status": "available"}
 
