@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Change, Database
 from hearthlake.functions.logic import is_true, or_zero
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import is_small, union_all
 from hearthlake.operators.joins import flag_present
 from hearthlake.request_log import DELETE_BUYER, DELETE_NEIGHBORHOOD, DELETE_PROPERTY, of_kind
 from hearthlake.schema import CASCADE, IDENTITY_COLUMNS, ForeignKey
@@ -100,6 +100,8 @@ def _count_children(db: Database, table: str, doomed: DataFrame) -> DataFrame:
         db[link.table].select(F.col(link.column).alias(key), F.lit(label).alias("label"))
         for link, label in zip(links, labels)
     )
+    if is_small(doomed):
+        mentions = mentions.join(F.broadcast(doomed), key, "left_semi")
     counts = mentions.groupBy(key).agg(
         *(F.count_if(F.col("label") == label).alias(label) for label in labels)
     )

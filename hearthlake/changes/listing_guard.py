@@ -10,7 +10,7 @@ from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.request_log import INSERTED, PUT_LISTING, UPDATED, rejections
 from hearthlake.schema import STATUSES, TABLES
-from hearthlake.sources.scratch import materialize
+from hearthlake.sources.scratch import materialize, with_known_size
 
 
 def enforce_one_active_listing(db: Database) -> Change:
@@ -20,8 +20,9 @@ def enforce_one_active_listing(db: Database) -> Change:
     that closes one can make room for a later request.
     """
     decided = decide_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING)))
+    changed = with_known_size(as_listings(decided.where("is_final")))
     return Change(
-        upserted={"listings": Upsert(as_listings(decided.where("is_final")), ["listing_id"])},
+        upserted={"listings": Upsert(changed, ["listing_id"])},
         outcomes=decided.select(
             "request_seq", "listing_id", F.col("home_id").alias("property_id"), "outcome"
         ),

@@ -22,7 +22,7 @@ from hearthlake.schema import (
     STANDARD_TERM_YEARS,
     TABLES,
 )
-from hearthlake.sources.scratch import materialize
+from hearthlake.sources.scratch import materialize, with_known_size
 
 COMMITTED_SALES = "committed_sales"
 
@@ -37,7 +37,7 @@ def record_sales(db: Database) -> Change:
     closed = (
         change.outcomes.groupBy("property_id")
         .agg(F.min("request_seq").alias("request_seq"))
-        .join(_open_listings(db).groupBy("property_id").count(), "property_id")
+        .join(change.upserted["listings"].rows.groupBy("property_id").count(), "property_id")
         .select("request_seq", F.col("count").alias("listings_closed"))
     )
     receipts = change.outcomes.join(closed, "request_seq", "left").select(
@@ -194,12 +194,9 @@ def _screen(db: Database, requests: DataFrame, id_taken: Column) -> DataFrame:
     return flagged.select(*requests.columns, outcome.alias("outcome"))
 
 
-def _open_listings(db: Database) -> DataFrame:
-    return db["listings"].where(~F.col("status").eqNullSafe(SOLD))
-
-
 def _close_listings(db: Database, accepted: DataFrame) -> Upsert:
     sold = distinct_keys(accepted.where(F.col("kind") == SALE), "property_id")
-    closing = join_to_one(_open_listings(db), sold, "property_id", "left_semi")
+    still_open = db["listings"].where(~F.col("status").eqNullSafe(SOLD))
+    closing = join_to_one(still_open, sold, "property_id", "left_semi")
     closed = closing.withColumn("status", F.lit(SOLD)).select(*db["listings"].columns)
-    return Upsert(closed, ["listing_id"])
+    return Upsert(with_known_size(closed), ["listing_id"])
