@@ -28,6 +28,7 @@ def check_primary_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES
 def check_unique(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) -> DataFrame:
     """Values of unique columns that two or more different rows hold. Nulls may repeat."""
     groupings = [(name, [column]) for name in tables for column in TABLES[name].unique]
+    _require_rules(groupings, "unique column", tables)
     groups = repeated_groups(db, groupings, with_nulls=False)
     return groups.where(F.col("distinct_rows") > 1).select(
         "table_name",
@@ -39,6 +40,8 @@ def check_unique(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) ->
 
 def check_domains(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) -> DataFrame:
     """Ratings and listing statuses outside their allowed values. Nulls pass."""
+    domains = [domain for domain in DOMAINS if domain.table in tables]
+    _require_rules(domains, "restricted column", tables)
     offenders = union_all(
         db[domain.table]
         .where(is_outside(domain.column, domain.allowed))
@@ -48,8 +51,7 @@ def check_domains(db: Database, tables: Collection[str] = tuple(BASE_TABLES)) ->
             F.col(IDENTITY_COLUMNS[domain.table]).alias("row_id"),
             F.col(domain.column).cast("string").alias("bad_value"),
         )
-        for domain in DOMAINS
-        if domain.table in tables
+        for domain in domains
     )
     return offenders.groupBy(*offenders.columns).agg(F.count("*").alias("row_cnt"))
 
@@ -60,6 +62,7 @@ def check_foreign_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES
     Each table is scanned once for all its keys, and values are counted before they are looked up.
     """
     links = {name: found for name in tables if (found := db.links(table=name))}
+    _require_rules(links, "foreign key", tables)
 
     def mentions(name: str) -> DataFrame:
         values = (
@@ -82,6 +85,12 @@ def check_foreign_keys(db: Database, tables: Collection[str] = tuple(BASE_TABLES
     return counted.join(parents, parents.columns, "left_anti").select(*counted.columns)
 
 
+def _require_rules(rules: Collection, kind: str, tables: Collection[str]) -> None:
+    """A check with nothing to check would look like a clean result."""
+    if not rules:
+        raise ValueError(f"There is no {kind} in {', '.join(tables)}")
+
+
 def next_ids(db: Database) -> DataFrame:
     """The next id of each identity column, going by the data alone: its largest value plus 1."""
     labels = [(name, column) for name, column in IDENTITY_COLUMNS.items() if name in BASE_TABLES]

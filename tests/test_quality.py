@@ -87,3 +87,16 @@ def test_a_dependency_can_hold_without_a_key(spark):
     df = frame(spark, "a int, b double, c int", [(None, 0.0, 1), (None, -0.0, None), (2, 1.0, 1)])
     assert rows(check_dependency(df, ["a"], ["b"])) == [("a", 2, 1, 0, True, False)]
     assert rows(check_dependency(df, ["a"], ["c"])) == [("a", 2, 1, 1, False, False)]
+
+
+@pytest.mark.parametrize(
+    ("check", "table"),
+    [
+        (quality.check_unique, "homes"),
+        (quality.check_domains, "homes"),
+        (quality.check_foreign_keys, "agents"),
+    ],
+)
+def test_a_check_refuses_tables_that_have_no_such_rule(spark, folder, check, table):
+    with pytest.raises(ValueError, match=f"There is no .* in {table}"):
+        check(spark, folder(), tables=[table])
