@@ -52,8 +52,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that ``df`` is computed from, known without running anything."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_planned_bytes(inputs.apply(i)) for i in range(inputs.size()))
+    return sum(map(_planned_bytes, _items(df._jdf.queryExecution().analyzed().collectLeaves())))
+
+
+def input_folder_names(df: DataFrame) -> set[str]:
+    """The last part of every path that ``df`` or one of its subqueries was told to read."""
+    plan = df._jdf.queryExecution().analyzed()
+    plans = [plan, *_items(plan.subqueriesAll())]
+    leaves = [leaf for part in plans for leaf in _items(part.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return {
+        path.getName()
+        for relation in relations
+        if relation.getClass().getSimpleName() == "HadoopFsRelation"
+        for path in _items(relation.location().rootPaths())
+    }
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
 
 
 def is_small(df: DataFrame) -> bool:

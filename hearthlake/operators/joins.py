@@ -1,14 +1,19 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the many side."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.frames import is_small, shuffle_partitions
 
-# A key is salted from this share of the rows upwards, so at most 100 keys are.
-HOT_SHARE = 0.01
+# Hot keys are cut into pieces this many times smaller than an average partition, since hashing
+# spreads as many pieces as there are partitions unevenly.
+PIECES_PER_PARTITION = 4
+
+# The most keys that Spark's frequent-items sketch can track.
+MAX_TRACKED_KEYS = 1_000_000
 
 
 def join_to_one(
@@ -35,7 +40,7 @@ def join_to_one(
     if is_small(rows):
         return rows.join(table.join(rows.select(*keys).distinct(), keys, "left_semi"), keys, how)
     hot = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
-    return _salted_join(rows, table, keys, how, hot)
+    return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
 
 
 def flag_present(
@@ -47,19 +52,34 @@ def flag_present(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all hot keys and perhaps a few more, from one pass with bounded memory."""
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys that fill over half a partition, by the number of salts they need.
+
+    They are found in one pass with bounded memory, and there are at most two per partition.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    tracked = min(64 * partitions, MAX_TRACKED_KEYS)
+    sketch = F.expr(f"approx_top_k(key_hash, {tracked // 32}, {tracked})")
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    total, frequent = hashes.agg(F.count("*"), sketch).first()
+    hot = defaultdict(list)
+    for key_hash, count in frequent:
+        if count > max(1, total / (2 * partitions)):
+            pieces = min(count, count * partitions * PIECES_PER_PARTITION // total)
+            hot[1 << pieces.bit_length()].append(key_hash)
+    return hot
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, list[int]]
 ) -> DataFrame:
-    # Several salts per partition, since hashing spreads as many as there are partitions unevenly.
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    ways = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1).cast("bigint")
+    needed = (F.when(F.xxhash64(*keys).isin(*hashes), salts) for salts, hashes in hot.items())
+    ways = F.coalesce(*needed, F.lit(1)).cast("bigint")
     # The partition id also spreads exact copies. Unlike a random salt, it repeats on a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways)
+    salt = F.pmod(F.xxhash64(*_hashable_columns(rows), F.spark_partition_id()), ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if "map<" not in data_type]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthlake.operators.frames import shuffle_partitions
 from hearthlake.sources.scratch import materialize
 
 SortKeys = Sequence[Column | str]
@@ -73,7 +74,9 @@ def running_totals(df: DataFrame, order_by: SortKeys, **totals: Running) -> Data
         name: total.aggregate(total.value).over(_earlier(["_slice", *total.within], ["_place"]))
         for name, total in totals.items()
     }
-    sliced = materialize(_slice(df, order_by).withColumns(in_slice))
+    # Routing by number keeps each slice in a partition of its own; hashing would pile them up.
+    routed = _slice(df, order_by).repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    sliced = materialize(routed.withColumns(in_slice))
     corrected = {}
     for name, total in totals.items():
         continues = F.lit(True)

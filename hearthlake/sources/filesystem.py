@@ -51,6 +51,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has published {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use, creating the parent folder if needed."""
+    filesystem, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output folder that is, holds or lies inside one of the inputs."""
     target = qualified(spark, output).rstrip("/") + "/"
@@ -64,9 +73,16 @@ class PrivateFolder:
     """A folder under a name that did not exist before, which its maker may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._spark = spark
 
     def remove(self) -> None:
         filesystem, location = _locate(self._spark, self.path)
+        filesystem.cancelDeleteOnExit(location)
         filesystem.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        filesystem, location = _locate(self._spark, self.path)
+        filesystem.deleteOnExit(location)

@@ -1,13 +1,18 @@
-"""Intermediate results on shared storage, where they survive the loss of any executor."""
+"""Intermediate results on shared storage, where they survive the loss of any executor.
+
+A job removes them as soon as its result no longer reads them; the rest go when the application
+ends.
+"""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.operators.frames import is_small
+from hearthlake.operators.frames import input_folder_names, is_small
 from hearthlake.sources.filesystem import PrivateFolder
 
 _scope: ContextVar[list[PrivateFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -46,12 +51,17 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or df.sparkSession
     folder = PrivateFolder(spark, shared_folder(spark), "scratch")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    _hand_to_scope(folder)
     write_unmarked(df, folder.path)
+    folder.remove_at_exit()
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+def _hand_to_scope(folder: PrivateFolder) -> None:
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+
+
 def with_known_size(df: DataFrame) -> DataFrame:
     """Store a result that may be far smaller than its inputs, so that Spark can broadcast it.
 
@@ -61,13 +71,30 @@ def with_known_size(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[PrivateFolder]]:
     """Remove what ``materialize`` stores inside the block, so no such frame may outlive it."""
     made: list[PrivateFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` remove, on returning, whatever it stored that its result does not read."""
+
+    @wraps(job)
+    def tidy_job(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope() as made:
+            result = job(*arguments, **options)
+            read = input_folder_names(result) if made else set()
+            needed = [folder for folder in made if folder.name in read]
+            made[:] = [folder for folder in made if folder.name not in read]
+        for folder in needed:
+            _hand_to_scope(folder)
+        return result
+
+    return tidy_job

@@ -14,12 +14,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 import hearthlake
+from hearthlake.jobs.catalog import JOBS
 from hearthlake.operators.frames import literal_frame
 from hearthlake.schema import BASE_TABLES, TABLES
 from hearthlake.sources import filesystem
 
 INPUT_TABLES = [*BASE_TABLES, "change_requests"]
-SQL_FILES = {f.stem: f for f in sorted(Path(hearthlake.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {
+    file.stem: file
+    for file in sorted(Path(hearthlake.__file__).parent.glob("*/sql/*.sql"))
+    if file.stem in JOBS
+}
 LOG_START = datetime(2025, 6, 19, 20, tzinfo=UTC)
 
 _ARROW_TYPES = {
