@@ -7,7 +7,8 @@ between them. From the sorted valleys, one pass through a priority queue induces
 falling suffixes, and from those a mirrored pass that of the rising ones. Each tuple in the queue
 carries its common prefix with the suffix before it, and the symbols that precede it in the text.
 
-Queues, texts and results lie on disk when large. Lookups by position go through memory maps.
+Queues, texts and results lie on disk when large, and lookups by position go through memory maps.
+The recursion ends where all names differ, or are few enough to be sorted in memory.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ KEY, PLACE, PRECEDING, LENGTHS = range(4)
 _PREFIX_BITS = 15
 MAX_PREFIX = (1 << _PREFIX_BITS) - 1
 
+_BYTES_PER_DOUBLED_SYMBOL = 16
+
 
 def suffix_array(text: np.ndarray, alphabet: int, cap: int, workspace: Workspace) -> np.ndarray:
     """A row per suffix, ascending: its place and its common prefix with the one before.
@@ -37,6 +40,21 @@ def suffix_array(text: np.ndarray, alphabet: int, cap: int, workspace: Workspace
     return _Level(text, alphabet, cap, workspace).sort()
 
 
+def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
+    """The suffix array of a short text, from the ranks of prefixes of 1, 2, 4... symbols."""
+    ranks, different = [names], 0
+    while different < len(names):
+        pairs = ranks[-1].astype(np.int64) << 32 | np.roll(ranks[-1], -(1 << len(ranks) - 1))
+        values, places = np.unique(pairs, return_inverse=True)
+        ranks, different = [*ranks, places.astype(np.int32)], len(values)
+    order = np.zeros((2, len(names)), np.int32)
+    order[0, ranks.pop()] = np.arange(len(names))
+    for power, rank in reversed(list(enumerate(ranks))):
+        reached = order[1, 1:]
+        reached += (rank[order[0, 1:] + reached] == rank[order[0, :-1] + reached]) << power
+    return order.T
+
+
 @dataclass(frozen=True)
 class _Level:
     """One level of the recursion."""
@@ -133,6 +151,8 @@ class _Level:
             order = self.workspace.zeros(2 * len(names), np.int32).reshape(-1, 2)
             for block in self.workspace.blocks(len(names)):
                 order[names[block], 0] = np.r_[block]
+        elif len(names) * _BYTES_PER_DOUBLED_SYMBOL <= self.workspace.spill_bytes:
+            order = _sort_by_doubling(names)
         else:
             order = suffix_array(names, len(names), self.cap, self.workspace)
         previous = 0
@@ -168,68 +188,82 @@ class _Level:
     def _induce(self, queue: DiskQueue, mirrored: bool) -> Iterator[np.ndarray]:
         """Pop suffixes in order, pushing each one's predecessor if that sorts after it.
 
-        The text is read as a circle, so the mirrored pass ends with the last suffix, at place -1.
+        Tuples are taken together up to the first that an earlier one's push overtakes. The text is
+        read as a circle, so the mirrored pass ends with the last suffix, at place -1.
         """
-        bits, shift, never = self.symbol_bits, self.rank_bits, 2 * self.alphabet
-        minima, rank, stride, last_bucket, last_repeats = _PrefixMinima(self), 0, 1, never, 0
-        while (head := queue.pop(min(stride, self.workspace.block_rows))) is not None:
+        induction, stride = _Induction(self), self.workspace.block_rows
+        while (head := queue.pop(stride)) is not None:
             while len(head):
-                spent = np.flatnonzero(head[:, PRECEDING] == 0)
-                if len(spent):
-                    head[spent, PRECEDING] = self._preceding(head[spent, PLACE])
-                buckets, nearest = head[:, KEY] >> shift, head[:, PRECEDING] & (1 << bits) - 1
-                targets = never - 2 * nearest if mirrored else 2 * nearest - 2
-                targets += (targets < buckets) * never
-                # Tuples are taken together up to the first that an earlier one's push overtakes.
-                overtaken = buckets > np.minimum.accumulate(targets)
-                count = int(overtaken.argmax()) or len(head)
-                rows, head, buckets = head[:count], head[count:], buckets[:count]
-
-                # Where induced suffixes meet starting ones, they share the shorter run.
-                repeats = np.concatenate([[last_repeats], rows[:, LENGTHS] >> _PREFIX_BITS])
-                seams = np.flatnonzero(np.concatenate([[last_bucket], buckets[:-1]]) ^ buckets == 1)
-                shared = np.minimum(np.minimum(repeats[seams], repeats[seams + 1]), self.cap)
-                rows[seams, LENGTHS] = repeats[seams + 1] << _PREFIX_BITS | shared
-
-                sources = np.flatnonzero(targets[:count] < never)
-                keys = np.sort(targets[sources] << shift | sources)
-                sources, targets = keys & (1 << shift) - 1, keys >> shift
-                prefixes = minima.induced(rows[:, LENGTHS] & MAX_PREFIX, rank, sources, targets)
-                runs = (targets == buckets[sources]) * repeats[1:][sources] + 1
-                pushed = rows.take(sources, axis=0)
-                pushed[:, KEY], pushed[:, LENGTHS] = keys + rank, runs << _PREFIX_BITS | prefixes
-                pushed[:, PLACE] -= 1
-                pushed[:, PRECEDING] >>= bits
-                soon = pushed[:, KEY].searchsorted(head[-1, KEY]) if len(head) else 0
-                head = sort_rows([head, pushed[:soon]]) if soon else head
+                buckets = head[:stride, KEY] >> self.rank_bits
+                targets = self._targets(head[:stride], buckets, mirrored)
+                count = int((buckets > np.minimum.accumulate(targets)).argmax()) or len(buckets)
+                rows, rest = head[:count].copy(), head[count:]
+                pushed = induction.step(rows, buckets[:count], targets[:count])
+                # Pushes that fall among the tuples at hand take the room that was just freed.
+                soon = pushed[:, KEY].searchsorted(rest[-1, KEY]) if len(rest) else 0
+                head = head[count - soon :]
+                if soon:
+                    passed = rest[:, KEY].searchsorted(pushed[soon - 1, KEY])
+                    head[: soon + passed] = sort_rows([rest[:passed], pushed[:soon]])
                 queue.push(pushed[soon:])
-
-                rank, stride = rank + count, (3 * stride + 3 * count) // 4 + 1
-                last_bucket, last_repeats = buckets[-1], repeats[-1]
+                stride = stride // 2 + 256 if count < len(buckets) else stride
+                stride = min(stride + count, self.workspace.block_rows)
                 yield rows
 
+    def _targets(self, rows: np.ndarray, buckets: np.ndarray, mirrored: bool) -> np.ndarray:
+        """The bucket that each tuple pushes into; one beyond the last if it pushes nothing."""
+        spent = (rows[:, PRECEDING] == 0).nonzero()[0]
+        if len(spent):
+            rows[spent, PRECEDING] = self._preceding(rows[spent, PLACE])
+        nearest, beyond = rows[:, PRECEDING] & (1 << self.symbol_bits) - 1, 2 * self.alphabet
+        targets = beyond - 2 * nearest if mirrored else 2 * nearest - 2
+        return targets + (targets < buckets) * beyond
 
-class _PrefixMinima:
-    """Common prefixes of induced suffixes, from those of the suffixes popped so far.
 
-    Neighbors in a bucket share their first symbol, and after it the least common prefix that was
-    popped between the two suffixes that pushed them.
-    """
+class _Induction:
+    """What one pass remembers of the suffixes popped so far, to give new ones their prefixes."""
 
     def __init__(self, level: _Level):
-        self._cap = level.cap
-        # Ranks count from 1 here, so that 0 means never.
+        self._cap, self._shift, self._buckets = level.cap, level.rank_bits, 2 * level.alphabet
+        self._rank, self._bucket, self._repeats = 0, self._buckets, 0
+        # Ranks count from 1 in these two, so that 0 means never.
         self._last_push = level.workspace.zeros(level.alphabet, np.int32)
         self._last_at_most = np.zeros(level.cap + 1, np.int32)
-
-    def induced(
-        self, prefixes: np.ndarray, rank: int, sources: np.ndarray, buckets: np.ndarray
-    ) -> np.ndarray:
-        """Note the ``prefixes`` popped from ``rank`` on; ``sources`` push to sorted ``buckets``."""
+        self._symbol_bits = level.symbol_bits
+
+    def step(self, rows: np.ndarray, buckets: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Settle the common prefixes of the next ``rows``, and return what they push, sorted."""
+        # Where the induced suffixes of a symbol meet the starting ones, they share the shorter run.
+        repeats = np.concatenate([[self._repeats], rows[:, LENGTHS] >> _PREFIX_BITS])
+        seams = (np.concatenate([[self._bucket], buckets[:-1]]) ^ buckets == 1).nonzero()[0]
+        if len(seams):
+            shared = np.minimum(np.minimum(repeats[seams], repeats[seams + 1]), self._cap)
+            rows[seams, LENGTHS] = repeats[seams + 1] << _PREFIX_BITS | shared
+
+        sources = (targets < self._buckets).nonzero()[0]
+        keys = targets[sources] << self._shift | sources
+        keys.sort()
+        sources, targets = keys & (1 << self._shift) - 1, keys >> self._shift
+        runs = (targets == buckets[sources]) * repeats[1:][sources] + 1
+        prefixes = self._prefixes(rows[:, LENGTHS] & MAX_PREFIX, sources, targets)
+        pushed = rows.take(sources, axis=0)
+        pushed[:, KEY], pushed[:, LENGTHS] = keys + self._rank, runs << _PREFIX_BITS | prefixes
+        pushed[:, PLACE] -= 1
+        pushed[:, PRECEDING] >>= self._symbol_bits
+        self._rank, self._bucket, self._repeats = self._rank + len(rows), buckets[-1], repeats[-1]
+        return pushed
+
+    def _prefixes(self, prefixes: np.ndarray, sources: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The common prefixes of what ``sources`` push into sorted ``buckets``.
+
+        Neighbors in a bucket share their first symbol, and after it the least of the ``prefixes``
+        that were popped between the two suffixes that pushed them.
+        """
+        rank = self._rank
         padded, least = np.zeros(len(prefixes) + 1, np.int16), np.zeros(len(sources), np.int16)
         padded[:-1] = prefixes
         if len(sources):
-            edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
+            edges = np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]).nonzero()[0]
             first, last = edges[:-1], edges[1:] - 1
             least[1:] = np.minimum.reduceat(padded, sources + 1)[:-1]
             symbols = buckets[first] >> 1

@@ -9,8 +9,8 @@ occurrences of a window of bytes meet in the same one:
    in a third of all documents costs no more than any other.
 3. Segments are sharded by anchor. An anchor with too many different segments is cut again with
    longer grams, in the end with the window itself, which leaves nothing to crowd a shard.
-4. Each shard's suffix array is built by external induced sorting. A window is repeated if the
-   suffixes that share it as a prefix have two or more copies between them.
+4. Each shard's suffix array is built by external induced sorting. A window is repeated if it is
+   the common prefix of two suffixes there, or if its segment stands for several copies.
 
 Texts and segments are named by 128 bits of their SHA-256, in the columns ``high`` and ``low``.
 """
@@ -18,7 +18,6 @@ Texts and segments are named by 128 bits of their SHA-256, in the columns ``high
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +26,10 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.disk_queue import Workspace
 from hearthlake.llm.documents import bounded_slices, whole_text
-from hearthlake.llm.induced_sorting import MAX_PREFIX, suffix_array
-from hearthlake.llm.ragged import Ragged, offsets_of, run_starts
+from hearthlake.llm.induced_sorting import MAX_PREFIX
+from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.segments import find_segments
+from hearthlake.llm.shard_search import search_shards
 from hearthlake.operators.frames import ddl_of, shuffle_partitions
 from hearthlake.operators.joins import join_to_one
 from hearthlake.session import temporary_settings
@@ -95,24 +95,28 @@ def _repeated_windows(
         .agg(F.sum("copies").alias("copies"))
         .select("anchor", "bytes", "copies", "segment.*")
     )
-    loads = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
+    # Where every segment of an anchor has copies, sorting them could add nothing to that.
+    loads = segments.groupBy("anchor").agg(
+        F.sum(F.length("bytes")).alias("load"), F.min("copies").alias("fewest")
+    )
     is_crowded = (F.col("load") > shard_bytes // 2) & F.lit(len(grams) > 1)
-    total, crowds = loads.agg(F.sum("load"), F.count_if(is_crowded)).first()
-    calm = segments
-    if crowds:
-        crowded = materialize(loads.where(is_crowded).select("anchor"))
-        calm = segments.join(crowded, "anchor", "left_anti")
+    loads = materialize(loads.where("fewest = 1").withColumn("crowded", is_crowded))
+    total, crowds = loads.agg(F.sum("load"), F.count_if("crowded")).first()
     tasks = max(shuffle_partitions(texts.sparkSession), (total or 0) // (16 * shard_bytes))
-    search = partial(_search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
+    calm = segments.join(loads.where("NOT crowded"), "anchor", "left_semi")
     sharded = calm.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    found = sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int")
+    search = partial(search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
+    found = sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int").union(
+        segments.where("copies > 1").select(*_NAME, F.lit(0), F.length("bytes") - window + 1)
+    )
     if crowds:
-        recut = segments.join(crowded, "anchor", "left_semi")
-        found = found.unionByName(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
+        recut = materialize(segments.join(loads.where("crowded"), "anchor", "left_semi"))
+        found = found.union(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
 
-    runs = F.collect_list(F.struct("start", "stop")).alias("runs")
+    runs = F.collect_set(F.struct("start", "stop")).alias("runs")
     by_segment = materialize(found.groupBy(F.struct(*_NAME).alias("segment")).agg(runs))
-    placed = join_to_one(candidates.select(*_NAME, "offset", "segment"), by_segment, "segment", "inner")
+    uses = candidates.select(*_NAME, "offset", "segment")
+    placed = join_to_one(uses, by_segment, "segment", "inner")
     return placed.select(*_NAME, "offset", F.inline("runs")).select(
         *_NAME, *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
     )
@@ -141,11 +145,12 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     texts = texts.select(*_NAME, F.col("copies").cast("bigint"), "bytes")
     anchors = texts.mapInArrow(list_anchors, f"{owner}, start int, windows int, anchor bigint")
     place = (F.first(column).alias(column) for column in (*_NAME, "start", "windows"))
-    lone = anchors.groupBy("anchor").agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
+    copies = F.sum("copies").alias("copies")
+    lone = anchors.groupBy("anchor").agg(copies, *place).where("copies = 1")
     lone = lone.groupBy(*_NAME).agg(
         F.collect_list("start").alias("lone"), F.sum("windows").alias("lone_windows")
     )
-    merged = texts.groupBy(*_NAME).agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes"))
+    merged = texts.groupBy(*_NAME).agg(copies, F.first("bytes").alias("bytes"))
     all_lone = F.col("lone_windows").eqNullSafe(F.length("bytes") - window + 1)
     suspects = merged.join(lone, _NAME, "left").where(~all_lone)
     segment = "offset int, anchor bigint, segment struct<high: bigint, low: bigint>, bytes binary"
@@ -168,67 +173,6 @@ def _names_of(pieces: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([words[0::4], words[1::4]], _NAME)
 
 
-def _search_shards(
-    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, workspace: Workspace
-) -> Iterator[pa.RecordBatch]:
-    for _, shard in groupby(_number_shards(batches, shard_bytes), lambda part: part[0]):
-        segments = []
-
-        def symbols() -> Iterator[np.ndarray]:
-            for _, batch in shard:
-                data = Ragged.of_bytes(batch["bytes"])
-                described = [batch[column] for column in (*_NAME, "copies")]
-                segments.append(np.column_stack([*described, data.lengths + 1]))
-                yield np.insert(data.values + np.uint16(1), data.offsets[1:], _SEPARATOR)
-            yield np.zeros(1, np.uint16)
-
-        text = workspace.store(symbols())
-        high, low, copies, lengths = np.concatenate(segments).T
-        offsets, weights = offsets_of(lengths), workspace.zeros(len(text), np.int8)
-        for start, end, count in zip(offsets, offsets[1:], copies):
-            weights[start : end - window] = min(count, 2)
-        _mark_repeats(suffix_array(text, _SEPARATOR + 1, window, workspace), weights, window, workspace)
-        edges = workspace.store(_edges(weights, workspace)).reshape(-1, 2)
-        for block in workspace.blocks(len(edges)):
-            owners = offsets.searchsorted(edges[block, 0], "right") - 1
-            start, stop = (edges[block].T - offsets[owners]).astype(np.int32)
-            yield pa.record_batch({"high": high[owners], "low": low[owners], "start": start, "stop": stop})
-
-
-def _number_shards(
-    batches: Iterator[pa.RecordBatch], shard_bytes: int
-) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Slices of sorted segments with the number of their shard, which ends only with an anchor."""
-    number, size, last_anchor = 0, 0, None
-    for batch in bounded_slices(batches, "bytes", shard_bytes // 8 + 1):
-        anchors = batch["anchor"].to_numpy()
-        going_on = np.count_nonzero(anchors == last_anchor)
-        if size >= shard_bytes and going_on < len(batch):
-            yield number, batch.slice(0, going_on)
-            number, size, batch = number + 1, 0, batch.slice(going_on)
-        yield number, batch
-        size, last_anchor = size + batch["bytes"].nbytes, anchors[-1]
-
-
-def _mark_repeats(suffixes: np.ndarray, weights: np.ndarray, window: int, workspace: Workspace) -> None:
-    """Raise to 2 the weight of each window that equals another; 0 means that none starts there."""
-    places, groups, group_count = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
-    for block in workspace.blocks(len(suffixes)):
-        starts, prefixes = suffixes[block].T
-        numbers, is_window = np.cumsum(prefixes < window) + group_count, weights[starts] > 0
-        places = np.concatenate([places[-1:], starts[is_window]])
-        groups, group_count = np.concatenate([groups[-1:], numbers[is_window]]), numbers[-1]
-        equal = np.flatnonzero(groups[1:] == groups[:-1])
-        weights[places[equal]] = weights[places[equal + 1]] = 2
-
-
-def _edges(weights: np.ndarray, workspace: Workspace) -> Iterator[np.ndarray]:
-    """The places where runs of repeated windows start and stop, in turn."""
-    for block in workspace.blocks(len(weights)):
-        repeated, before = weights[block] == 2, weights[block.start - 1] == 2
-        yield np.flatnonzero(np.diff(repeated, prepend=before)) + block.start
-
-
 def _merge_spans(windows: DataFrame, window: int) -> DataFrame:
     """Per text, the maximal ``spans`` of bytes that its runs of windows cover."""
     covered = F.struct("start", (F.col("stop") + window - 1).alias("end"))
