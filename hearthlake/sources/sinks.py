@@ -1,10 +1,12 @@
 """Destinations for results: report folders, sorted extracts and session tables.
 
-A report folder holds numbered versions, and the report is the last one that was completed.
-Replacing a report adds a version, so a stop leaves the old one readable and nothing is deleted::
+A report folder holds the files of one report and nothing else, so any tool can read it. A new
+version is written beside it and then takes its place, so a stop never leaves half a report. The
+old version is set aside, not deleted::
 
-    <folder>/version-00000002/part-*.csv
-    <folder>/version-00000002/_COMPLETE
+    <parent>/<name>/part-*.csv
+    <parent>/<name>/_COMPLETE
+    <parent>/_<name>.history/00000002-superseded/
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,7 +24,6 @@ from hearthlake.sources.scratch import materialize
 
 REPORT_FORMATS = ("parquet", "csv")
 
-_VERSION = "version-"
 _MARKER = "_COMPLETE"
 
 
@@ -40,20 +41,41 @@ def write_files(df: DataFrame, path: str, file_format: str, append: bool = False
 def write_report(
     df: DataFrame, folder: str, file_format: str = "parquet", append: bool = False
 ) -> DataFrame:
-    """Replace the report in ``folder``, or append to it, and return it as read back."""
+    """Replace the report in ``folder``, or append to it, and return it as read back.
+
+    Raises:
+        ValueError: The folder holds something other than a report.
+    """
     spark, layout = df.sparkSession, f"{file_format}\n{ddl_of(df)}"
+    names = filesystem.list_names(spark, folder)
+    own = ("part-", "_", ".") if _MARKER in names else ()
+    if foreign := [name for name in names if not name.startswith(own)]:
+        raise ValueError(f"{folder} holds files that are no part of a report, such as {foreign[0]}")
     if append and (path := report_path(spark, folder)):
         if filesystem.read_text(spark, f"{path}/{_MARKER}") != layout:
             raise ValueError(f"The report in {folder} has another format or other columns")
         write_files(df, path, file_format, append=True)
     else:
-        number = max(_version_numbers(spark, folder), default=0) + 1
-        path = _version_path(folder, number)
-        write_files(df, path, file_format)
-        filesystem.publish_text(spark, f"{path}/{_MARKER}", layout)
+        _replace(df, folder, file_format, layout)
     return read_report(spark, folder)
 
 
+def _replace(df: DataFrame, folder: str, file_format: str, layout: str) -> None:
+    spark = df.sparkSession
+    history = _history_folder(spark, folder)
+    number = max((int(name[:8]) for name in filesystem.list_names(spark, history)), default=0) + 1
+    successor = filesystem.PrivateFolder(spark, history, f"{number:08d}-upcoming")
+    try:
+        write_files(df, successor.path, file_format)
+        filesystem.publish_text(spark, f"{successor.path}/{_MARKER}", layout)
+    except Exception:
+        successor.remove()
+        raise
+    if filesystem.exists(spark, folder):
+        filesystem.rename(spark, folder, f"{history}/{number:08d}-superseded")
+    filesystem.rename(spark, successor.path, folder)
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report in ``folder``, with the schema that it was written with."""
     path = report_path(spark, folder)
@@ -66,18 +88,17 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_path(spark: SparkSession, folder: str) -> str | None:
-    """Where the files of the report in ``folder`` lie, for other tools; None if there is none."""
-    paths = (_version_path(folder, n) for n in reversed(_version_numbers(spark, folder)))
-    return next((path for path in paths if filesystem.exists(spark, f"{path}/{_MARKER}")), None)
-
-
-def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    names = filesystem.list_names(spark, folder)
-    return [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+    """The folder itself or, after a stop in mid-exchange, its successor; None without a report."""
+    if not filesystem.exists(spark, folder):
+        history = _history_folder(spark, folder)
+        latest = filesystem.list_names(spark, history)[-1:]
+        folder = f"{history}/{latest[0]}" if latest and "-upcoming" in latest[0] else folder
+    return folder if filesystem.exists(spark, f"{folder}/{_MARKER}") else None
 
 
-def _version_path(folder: str, number: int) -> str:
-    return f"{folder}/{_VERSION}{number:08d}"
+def _history_folder(spark: SparkSession, folder: str) -> str:
+    parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
+    return f"{parent}/_{name}.history"
 
 
 def write_clustered(df: DataFrame, folder: str, order_by: Sequence[Column | str]) -> DataFrame:

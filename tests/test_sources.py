@@ -12,8 +12,9 @@ from hearthlake import Change, Warehouse, open_database
 from hearthlake.changes.deletes import delete_properties
 from hearthlake.changes.homes import discount_price_band
 from hearthlake.database import Upsert
+from hearthlake.sources import filesystem
 from hearthlake.sources import warehouse as warehouse_module
-from hearthlake.sources.scratch import materialize, scratch_scope, shared_folder
+from hearthlake.sources.scratch import frees_scratch, materialize, scratch_scope, shared_folder
 from hearthlake.sources.sinks import (
     export_tables,
     read_report,
@@ -53,6 +54,35 @@ def test_a_report_is_replaced_as_a_whole_or_appended_to(spark, out):
         write_report(spark.range(1), out, "csv", append=True)
 
 
+def test_other_tools_find_only_the_latest_report_in_its_folder(spark, out):
+    for size in (5, 2):
+        write_report(spark.range(size), out)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(out).rglob("*.parquet")) == 2
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_a_stop_between_two_versions_leaves_a_whole_report(spark, out, monkeypatch):
+    write_report(spark.range(5), out)
+    rename = filesystem.rename
+
+    def stop_before_the_second(spark, path, new_path):
+        if new_path == out:
+            raise OSError("simulated stop")
+        rename(spark, path, new_path)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(filesystem, "rename", stop_before_the_second)
+        write_report(spark.range(2), out)
+    assert read_report(spark, out).count() == 2
+    assert write_report(spark.range(3), out).count() == 3
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_report(spark.range(1), str(tmp_path))
+
+
 def test_clustered_files_are_sorted_and_share_a_hot_key(spark, at_scale, out):
     prices = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 50, nullif(id % 101, 0)) AS price")
     assert write_clustered(prices, out, [F.desc_nulls_first("price")]).count() == 4000
@@ -79,6 +109,18 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    @frees_scratch
+    def job():
+        largest = materialize(materialize(spark.range(4))).agg(F.max("id")).scalar()
+        return materialize(spark.range(1)).withColumn("largest", largest)
+
+    before = set(Path(shared_folder(spark)).iterdir())
+    result = job()
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 2
+    assert rows(result) == [(0, 3)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
