@@ -9,7 +9,7 @@ split AS (
                if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), nullif(raw, ''))
                FOR raw IN regexp_extract_all(csv_line || ',', field, 1)
            ] END AS f,
-           ' *[+-]?[0-9]+ *' AS whole, ' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *' AS real
+           ' *[+-]?[0-9]+ *' AS whole, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *' AS real
     FROM lines
 ),
 typed AS (

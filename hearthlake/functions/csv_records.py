@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and free of recursion on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def split_record(line: Column, width: int) -> Column:

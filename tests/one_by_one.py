@@ -38,7 +38,7 @@ def parse_home(line: str | None) -> dict | str:
 
 def _number(text: str, kind: str) -> float | int | None:
     if kind == "double":
-        well_formed = re.fullmatch(r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *", text, re.ASCII)
+        well_formed = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
         return float(text) if well_formed and math.isfinite(float(text)) else None
     limit = 2**63 if kind == "bigint" else 2**31
     well_formed = re.fullmatch(r" *[+-]?\d+ *", text, re.ASCII)
