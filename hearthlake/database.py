@@ -26,11 +26,13 @@ DELETED = "_deleted"
 class Upsert:
     """Rows, at most one per non-null key, that replace a table's rows with the same key.
 
-    A row whose optional ``_deleted`` column is true removes its key instead.
+    A row whose optional ``_deleted`` column is true removes its key instead. ``merged`` is the
+    whole table afterwards, where the operation has a cheaper way to it than a join by key.
     """
 
     rows: DataFrame
     key: Sequence[str]
+    merged: DataFrame | None = None
 
     @property
     def flagged_rows(self) -> DataFrame:
@@ -43,10 +45,20 @@ class Upsert:
         return self.flagged_rows.where(~F.col(DELETED)).drop(DELETED)
 
     def applied_to(self, table: DataFrame) -> DataFrame:
+        if self.merged is not None:
+            return self.merged
         untouched = table.join(self.rows.select(*self.key), list(self.key), "left_anti")
         return untouched.select(*table.columns).unionByName(self.live_rows)
 
 
+@dataclass(frozen=True)
+class Update:
+    """Rows as they are after ``columns`` got new values."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Change:
     """Everything that one operation does, to be applied as a whole or not at all.
@@ -62,18 +74,28 @@ class Change:
         foreign_keys: Foreign keys that the change declares.
         outcomes: What the operation reports, usually one row per request.
         rejected: Requests that had no effect, each with a ``reason``.
+        decided: Each request served: ``request_seq``, ``kind``, ``outcome`` and perhaps ``new_id``.
         affected: The rows that a plain insert, update or delete touched.
+        screened: Whether the operation has itself kept out all rows that would break a rule, as
+            one that decides requests has. Other changes are checked when they are published.
     """
 
     inserted: Mapping[str, DataFrame] = field(default_factory=dict)
     upserted: Mapping[str, Upsert] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
-    updated: Mapping[str, DataFrame] = field(default_factory=dict)
+    updated: Mapping[str, Update] = field(default_factory=dict)
     counters: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Sequence[ForeignKey] = ()
     outcomes: DataFrame | None = None
     rejected: DataFrame | None = None
+    decided: DataFrame | None = None
     affected: DataFrame | None = None
+    screened: bool = False
+
+    @property
+    def needs_check(self) -> bool:
+        written = {*self.inserted, *self.upserted, *self.updated}
+        return not self.screened and self.decided is None and not written.isdisjoint(BASE_TABLES)
 
     @property
     def appended(self) -> dict[str, DataFrame]:
@@ -105,6 +127,13 @@ class Database:
     def with_tables(self, **tables: DataFrame) -> "Database":
         return replace(self, tables={**self.tables, **tables})
 
+    def narrowed(self, column: str, value: object, *names: str) -> "Database":
+        """Cut tables down to the rows with a value, or one of a list; None leaves them whole."""
+        if value is None:
+            return self
+        values = value if isinstance(value, list) else [value]
+        return self.with_tables(**{n: self[n].where(F.col(column).isin(values)) for n in names})
+
     def with_base_counters_reset(self) -> "Database":
         """The same tables, with each base table's ids going on from the largest that it holds."""
         kept = {name: last for name, last in self.counters.items() if name not in BASE_TABLES}

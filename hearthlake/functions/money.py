@@ -8,13 +8,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLACES = 6
-_AMOUNT = f"decimal(28,{PLACES})"
+
+# Spark's 38 digits must also hold the places, and room for totals and percentages.
+WHOLE_DIGITS = 27
+
+_AMOUNT = f"decimal({WHOLE_DIGITS + PLACES},{PLACES})"
 _WHOLE = "decimal(38,0)"
 
 
 def exact(amount: Column | str) -> Column:
-    """The amount as a decimal with six places."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(_AMOUNT)
+    """The amount as a decimal with six places. One too large for that is an error naming it."""
+    name, value = (amount, F.col(amount)) if isinstance(amount, str) else ("amount", amount)
+    complaint = f" is too large for exact arithmetic, which ends below 1e{WHOLE_DIGITS}"
+    error = F.raise_error(F.concat(F.lit(f"The {name} "), value.cast("string"), F.lit(complaint)))
+    return F.when(F.abs(value) >= 10.0**WHOLE_DIGITS, error).otherwise(value.cast(_AMOUNT))
+
+
+def side_of_mean(amount: str, total: Column, count: Column) -> Column:
+    """1, 0 or -1 as the amount is above, at or below ``total / count``; null if either is null."""
+    excess = F.try_subtract(F.try_multiply(exact(amount), count), total)
+    # A product too large to compute exceeds any total, so its sign decides.
+    return F.when(total.isNotNull(), F.signum(F.coalesce(excess.cast("double"), amount)))
 
 
 def _whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -38,14 +52,15 @@ def percent_change(current: Column, previous: Column) -> Column:
 def mean_sort_key(total: Column, count: Column) -> Column:
     """A value that orders and ties exactly as the fraction ``total / count`` does.
 
-    It holds the mean in millionths and 24 further digits, enough to tell apart any two means of
-    up to 10^12 amounts each. It is null when there are no amounts.
+    It holds the mean's whole units, its millionths and 24 further digits, enough to tell apart any
+    two means of up to 10^12 amounts each. It is null when there are no amounts.
     """
-    millionths = (total * 10**PLACES).cast(_WHOLE)
+    millionths = (total % count * 10**PLACES).cast(_WHOLE)
     remainder = (millionths % count) * F.lit(str(10**24)).cast(_WHOLE)
     return F.when(
         count > 0,
         F.struct(
+            _whole_quotient(total, count).alias("units"),
             _whole_quotient(millionths, count).alias("millionths"),
             _whole_quotient(remainder, count).alias("further_digits"),
         ),

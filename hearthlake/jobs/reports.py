@@ -12,6 +12,7 @@ from hearthlake.reports import (
     neighborhoods,
     sales,
 )
+from hearthlake.sources.scratch import frees_scratch
 from hearthlake.sources.warehouse import open_database
 
 
@@ -45,9 +46,9 @@ def unlisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.unlisted_properties(open_database(spark, data_dir))
 
 
-def active_listing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_listing_count(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each home's available listings, flagging homes that have more than one."""
-    return homes.active_listing_count(open_database(spark, data_dir))
+    return homes.active_listing_count(open_database(spark, data_dir), **options)
 
 
 def inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.inventory_counts(open_database(spark, data_dir))
 
 
-def property_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_by_address(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """What is already on file for the addresses of the homes that are to be added."""
-    return homes.property_by_address(open_database(spark, data_dir))
+    return homes.property_by_address(open_database(spark, data_dir), **options)
 
 
 def property_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +101,12 @@ def agent_portfolio(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return agents.agent_portfolio(open_database(spark, data_dir), **options)
 
 
-def handover_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def handover_check(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """What the two agents of each requested handover hold at present."""
-    return agents.handover_check(open_database(spark, data_dir))
+    return agents.handover_check(open_database(spark, data_dir), **options)
 
 
+@frees_scratch
 def agency_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies ranked by sales value."""
     return agents.agency_league(open_database(spark, data_dir))
@@ -120,16 +122,18 @@ def open_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.open_leads(open_database(spark, data_dir))
 
 
-def affordable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordable_listings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many open listings each buyer can afford, with one to offer."""
-    return buyers.affordable_listings(open_database(spark, data_dir))
+    return buyers.affordable_listings(open_database(spark, data_dir), **options)
 
 
+@frees_scratch
 def lead_shortlists(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The best affordable homes for each open lead in their preferred neighborhood."""
     return buyers.lead_shortlists(open_database(spark, data_dir), **options)
 
 
+@frees_scratch
 def competing_buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of buyers who compete, directly or through others, for the same homes."""
     return buyers.competing_buyer_groups(open_database(spark, data_dir))
@@ -140,6 +144,7 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales_growth(open_database(spark, data_dir))
 
 
+@frees_scratch
 def neighborhood_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, growth and rank of each neighborhood."""
     return sales.neighborhood_sales_growth(open_database(spark, data_dir))

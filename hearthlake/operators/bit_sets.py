@@ -1,26 +1,60 @@
-"""Thinning out rows ahead of a shuffle with a bit set of fixed size (a one-hash Bloom filter)."""
+"""Thinning out rows ahead of a shuffle with a Bloom filter that is sized for its keys."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words, and so the most rows, that a bit set has, however many hashes go into it.
-MAX_WORDS = 1 << 21
+from hearthlake.operators.frames import is_small
+from hearthlake.sources.scratch import materialize
+
+# A key sets three bits of one 64-bit word. With four keys to a word, 1% of the strangers pass;
+# with forty, most do, and the filter is no longer worth its broadcast.
+KEYS_PER_WORD = 4
+MAX_KEYS_PER_WORD = 40
+
+# The most words, and so the most rows, that are broadcast.
+MAX_WORDS = 1 << 22
+
+
+@dataclass(frozen=True)
+class BitSet:
+    """The non-empty ones of ``size`` words; None if there are too many keys to filter by."""
+
+    words: DataFrame | None
+    size: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, hash_column: str, count: int) -> "BitSet":
+        """A set that holds the 64-bit hashes in a column, of which there are at most ``count``."""
+        size = min(count // KEYS_PER_WORD + 1, MAX_WORDS)
+        if count > size * MAX_KEYS_PER_WORD:
+            return cls(None, size)
+        words = rows.groupBy(_word(hash_column, size))
+        return cls(materialize(words.agg(F.bit_or(_bits(hash_column)).alias("_bits"))), size)
 
-def bit_set(rows: DataFrame, hash_column: str) -> DataFrame:
-    """The non-empty words of a bit set that holds the 64-bit hashes in a column."""
-    return rows.groupBy(_word(hash_column)).agg(F.bit_or(_bit(hash_column)).alias("_bits"))
+    def thin(self, rows: DataFrame, hash_column: str) -> DataFrame:
+        """Every row whose hash is in the set, and some of the others."""
+        if self.words is None:
+            return rows
+        probed = rows.select("*", _word(hash_column, self.size))
+        probed = probed.join(F.broadcast(self.words), "_word")
+        is_set = F.col("_bits").bitwiseAND(_bits(hash_column)) == _bits(hash_column)
+        return probed.where(is_set).select(*rows.columns)
 
 
-def maybe_in(rows: DataFrame, hash_column: str, bits: DataFrame) -> DataFrame:
-    """Every row whose hash is in the bit set, and a share of the others that grows as it fills."""
-    probed = rows.select("*", _word(hash_column)).join(F.broadcast(bits), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(_bit(hash_column)) != 0).select(*rows.columns)
+def thin_to(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """At least the rows that have one of the stored ``hashes``, found without a shuffle."""
+    (column,) = hashes.columns
+    if is_small(hashes):
+        return rows.join(F.broadcast(hashes), column, "left_semi").select(*rows.columns)
+    return BitSet.of(hashes, column, hashes.count()).thin(rows, column)
 
 
-def _word(hash_column: str) -> Column:
-    return F.expr(f"pmod(shiftright({hash_column}, 6), {MAX_WORDS})").alias("_word")
+def _word(hash_column: str, size: int) -> Column:
+    return F.expr(f"pmod(shiftright({hash_column}, 18), {size})").alias("_word")
 
 
-def _bit(hash_column: str) -> Column:
-    return F.expr(f"shiftleft(1L, int({hash_column} & 63))")
+def _bits(hash_column: str) -> Column:
+    places = (f"int(shiftright({hash_column}, {shift}) & 63)" for shift in (0, 6, 12))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

@@ -25,6 +25,14 @@ def ddl_of(df: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in df.dtypes)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The lower-case ``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -55,12 +63,14 @@ def input_bytes(df: DataFrame) -> int:
     return sum(map(_planned_bytes, _items(df._jdf.queryExecution().analyzed().collectLeaves())))
 
 
-def input_folder_names(df: DataFrame) -> set[str]:
-    """The last part of every path that ``df`` or one of its subqueries was told to read."""
+def input_folder_names(df: DataFrame) -> set[str] | None:
+    """The last part of every path that ``df`` and its subqueries read; None if an RDD hides any."""
     plan = df._jdf.queryExecution().analyzed()
     plans = [plan, *_items(plan.subqueriesAll())]
-    leaves = [leaf for part in plans for leaf in _items(part.collectLeaves())]
-    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    leaves = [(leaf.nodeName(), leaf) for part in plans for leaf in _items(part.collectLeaves())]
+    if any("RDD" in kind for kind, _ in leaves):
+        return None
+    relations = [leaf.relation() for kind, leaf in leaves if kind == "LogicalRelation"]
     return {
         path.getName()
         for relation in relations

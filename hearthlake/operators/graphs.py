@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.frames import is_small, union_all
-from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.joins import Skew, join_to_one
 from hearthlake.sources.scratch import materialize
 
 
@@ -15,8 +15,10 @@ def climb(forest: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
 
     A root has a null parent or no row of its own. Each column in ``weights`` becomes the total of
     the node and everything below it. Each pass at least doubles the distance covered, so a chain
-    of a million links takes twenty. There must be no cycle.
+    of a million links takes twenty, and moves only the nodes that have not reached their root.
+    There must be no cycle.
     """
+    depth = F.col("depth")
     state = materialize(
         forest.withColumns(
             {
@@ -25,36 +27,42 @@ def climb(forest: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
             }
         ).drop("parent")
     )
-    # A pass over a small forest costs mostly its fixed overhead, so it takes longer strides.
-    reach, growth = 1, 4 if is_small(state) else 2
-    while not state.where(F.col("depth") == reach).isEmpty():
-        strides = [state]
-        while len(strides) < growth:
-            strides.append(_advance(strides[-1], state))
-        advanced = strides.pop()
+    reach, finished = 1, []
+    while not (climbing := state.where(depth == reach)).isEmpty():
+        reached = union_all([*finished, state]).where(depth > 0)
+        reached = reached.selectExpr("node AS root", "root AS _next", "depth AS _further")
+        finished.append(state.where(~depth.eqNullSafe(reach)))
+        # A pass over a small forest costs mostly its fixed overhead, so it takes more strides.
+        strides, skew = range(1, 8 if is_small(reached) else 2), Skew(climbing, "root")
+        for stride in strides:
+            passed = F.when(depth == stride * reach, F.col("root"))
+            climbing = join_to_one(climbing, reached, "root", skewed_like=skew).withColumns(
+                {
+                    f"_passed_{stride}": passed,
+                    "root": F.coalesce("_next", "root"),
+                    "depth": F.expr("depth + coalesce(_further, 0)"),
+                }
+            )
+            climbing = climbing.drop("_next", "_further")
+        moved = climbing.select(*state.columns)
         if weights:
-            whole = (rows.where(F.col("depth") == n * reach) for n, rows in enumerate(strides, 1))
-            advanced = _add_weights(advanced, union_all(whole), weights)
-        state = materialize(advanced.select(*state.columns))
-        reach *= growth
-    return state
-
-
-def _advance(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Move each row's ``root`` on to where that node has got in ``state``."""
-    above = state.selectExpr("node AS root", "root AS _next", "depth AS _further")
-    moved = join_to_one(rows, above, "root").withColumns(
-        {"root": F.coalesce("_next", "root"), "depth": F.expr("depth + coalesce(_further, 0)")}
-    )
-    return moved.drop("_next", "_further")
-
-
-def _add_weights(rows: DataFrame, descendants: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Add the weights of ``descendants`` to the nodes that are at present their ``root``."""
-    sums = F.struct(*(F.sum(name).alias(name) for name in weights))
-    below = descendants.groupBy(F.col("root").alias("node")).agg(sums.alias("_below"))
-    return rows.join(below, "node", "left").withColumns(
-        {name: F.col(name) + F.coalesce(f"_below.{name}", F.lit(0)) for name in weights}
+            # A row without a depth is a weight that was handed up to a node which has finished.
+            above = F.explode(F.array(*(f"_passed_{stride}" for stride in strides))).alias("node")
+            handed_up = climbing.select(above, *weights).where(F.col("node").isNotNull())
+            moved = _sum_weights(union_all([moved, handed_up]), weights)
+        state, reach = materialize(moved), reach * strides.stop
+    nodes = union_all([*finished, state])
+    if weights and finished:
+        return materialize(_sum_weights(nodes, weights).where(depth.isNotNull()))
+    return nodes
+
+
+def _sum_weights(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
+    return rows.groupBy("node").agg(
+        *(
+            (F.sum(name) if name in weights else F.first(name, ignorenulls=True)).alias(name)
+            for name in rows.drop("node").columns
+        )
     )
 
 

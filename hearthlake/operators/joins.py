@@ -1,12 +1,13 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the many side."""
+"""Joins that stay balanced when a few keys hold many of the rows."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.frames import is_small, shuffle_partitions
+from hearthlake.operators.frames import is_small, shuffle_partitions, unused_name
 
 # Hot keys are cut into pieces this many times smaller than an average partition, since hashing
 # spreads as many pieces as there are partitions unevenly.
@@ -15,6 +16,39 @@ PIECES_PER_PARTITION = 4
 # The most keys that Spark's frequent-items sketch can track.
 MAX_TRACKED_KEYS = 1_000_000
 
+# In a many-to-many join, a key that yields more rows than this is split.
+PAIRS_PER_TASK = 100_000
+
+# The hashes of hot keys, by the number of salts that each needs.
+type HotKeys = Mapping[int, Sequence[int]]
+
+# For rows in which no key repeats.
+NO_HOT_KEYS: HotKeys = {}
+
+
+class Skew:
+    """The hot keys of some rows under several join keys, found together and only when needed.
+
+    A key is hot if it fills over half a partition, so there are at most two per partition. One
+    pass with bounded memory finds them.
+    """
+
+    def __init__(self, rows: DataFrame, *join_keys: str | Sequence[str]):
+        self._rows, self._join_keys = rows, [_as_tuple(on) for on in join_keys]
+
+    def hot_keys(self, on: str | Sequence[str]) -> HotKeys:
+        return self._found[_as_tuple(on)]
+
+    @cached_property
+    def _found(self) -> dict[tuple[str, ...], HotKeys]:
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        tracked = min(64 * partitions, MAX_TRACKED_KEYS)
+        hashes = (", ".join(f"`{key}`" for key in keys) for keys in self._join_keys)
+        sketches = (f"approx_top_k(xxhash64({of}), {tracked // 32}, {tracked})" for of in hashes)
+        total, *frequent = self._rows.selectExpr("count(*)", *sketches).first()
+        salts = (_salts(counts, total, partitions) for counts in frequent)
+        return dict(zip(self._join_keys, salts))
+
 
 def join_to_one(
     rows: DataFrame,
@@ -22,7 +56,8 @@ def join_to_one(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Skew | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -32,38 +67,53 @@ def join_to_one(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        skewed_like: A frame with the same hot keys as ``rows`` that is cheaper to scan.
+        skewed_like: A frame with the same hot keys as ``rows`` that is cheaper to scan, or the
+            ``Skew`` of one, which several joins can share.
+        unique: Whether the key is unique in ``rows`` too, so that none can be hot.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = list(_as_tuple(on))
     if is_small(table):
         return rows.join(table, keys, how)
     if is_small(rows):
         return rows.join(table.join(rows.select(*keys).distinct(), keys, "left_semi"), keys, how)
-    hot = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
-    return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
+    skew = rows if skewed_like is None else skewed_like
+    skew = skew if isinstance(skew, Skew) else Skew(skew, keys)
+    return _salted_join(rows, table, keys, how, NO_HOT_KEYS if unique else skew.hot_keys(keys))
 
 
-def flag_present(
-    rows: DataFrame, keys: DataFrame, flag: str, *, skewed_like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``flag``, never null: whether a row's values occur among the distinct ``keys``."""
-    marked = keys.withColumn(flag, F.lit(True))
-    joined = join_to_one(rows, marked, keys.columns, skewed_like=skewed_like)
+def join_many(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An ``inner`` or ``left`` join with repeats on both sides, balanced by the rows it yields.
+
+    Adaptive execution goes by the size of the input, which can be tiny for a key with many pairs.
+    """
+    keys, partitions = list(on), shuffle_partitions(rows.sparkSession)
+    sides = rows.select(*keys, F.lit(True).alias("own")).union(others.select(*keys, F.lit(False)))
+    pairs = F.count_if("own").cast("double") * F.count_if(~F.col("own"))
+    sizes = sides.dropna().groupBy(F.xxhash64(*keys)).agg(pairs.alias("pairs"))
+    busiest = sizes.where(F.col("pairs") > PAIRS_PER_TASK).orderBy(F.desc("pairs"))
+    counts = [(key_hash, int(count)) for key_hash, count in busiest.head(2 * partitions)]
+    if not counts:
+        return rows.join(others, keys, how)
+    hot = _salts(counts, sum(count for _, count in counts), partitions)
+    return _salted_join(rows, others, keys, how, hot, partitions)
+
+
+def flag_present(rows: DataFrame, keys: DataFrame, flag: str, **options) -> DataFrame:
+    """Add ``flag``, never null: whether a row's values occur among the distinct ``keys``.
+
+    The options are those of ``join_to_one``.
+    """
+    joined = join_to_one(rows, keys.withColumn(flag, F.lit(True)), keys.columns, **options)
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the keys that fill over half a partition, by the number of salts they need.
+def _as_tuple(on: str | Sequence[str]) -> tuple[str, ...]:
+    return (on,) if isinstance(on, str) else tuple(on)
 
-    They are found in one pass with bounded memory, and there are at most two per partition.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    tracked = min(64 * partitions, MAX_TRACKED_KEYS)
-    sketch = F.expr(f"approx_top_k(key_hash, {tracked // 32}, {tracked})")
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    total, frequent = hashes.agg(F.count("*"), sketch).first()
+
+def _salts(counts: Sequence[tuple[int, int]], total: int, partitions: int) -> HotKeys:
     hot = defaultdict(list)
-    for key_hash, count in frequent:
+    for key_hash, count in counts:
         if count > max(1, total / (2 * partitions)):
             pieces = min(count, count * partitions * PIECES_PER_PARTITION // total)
             hot[1 << pieces.bit_length()].append(key_hash)
@@ -71,15 +121,29 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, list[int]]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    hot: HotKeys,
+    partitions: int | None = None,
 ) -> DataFrame:
+    """With ``partitions``, that many tasks share the join however small its input is."""
+    if not hot:
+        return rows.join(table, keys, how)
     needed = (F.when(F.xxhash64(*keys).isin(*hashes), salts) for salts, hashes in hot.items())
     ways = F.coalesce(*needed, F.lit(1)).cast("bigint")
+    name = unused_name(rows, "_salt")
     # The partition id also spreads exact copies. Unlike a random salt, it repeats on a retry.
-    salt = F.pmod(F.xxhash64(*_hashable_columns(rows), F.spark_partition_id()), ways)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(
+        name, F.pmod(F.xxhash64(*_hashable_columns(rows), F.spark_partition_id()), ways)
+    )
+    if partitions:
+        salted = salted.repartition(partitions, *keys, name)
+    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*keys, name], how).drop(name)
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    names = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+    return [f"`{name.replace('`', '``')}`" for name in names]

@@ -7,6 +7,7 @@ then correct the results from a summary that has one row per slice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
+class Numbered(NamedTuple):
+    rows: DataFrame
+    last: int
+
+
 def sum_before(value: Column, within: Sequence[str] = ()) -> Running:
     """The sum over the earlier rows that agree on ``within``; 0 if there are none."""
     return Running(
@@ -54,6 +60,11 @@ def number_rows(df: DataFrame, order_by: SortKeys, name: str, start: int = 1) ->
 
     The rows are materialized, so every reader of the result sees the same numbers.
     """
+    return number_and_count(df, order_by, name, start).rows
+
+
+def number_and_count(df: DataFrame, order_by: SortKeys, name: str, start: int = 1) -> Numbered:
+    """What ``number_rows`` gives, together with the last number used."""
     sliced = materialize(_slice(df, order_by))
     summary = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
     shifts, next_number = {}, start
@@ -62,7 +73,7 @@ def number_rows(df: DataFrame, order_by: SortKeys, name: str, start: int = 1) ->
         next_number += size
     literals = ", ".join(f"{shifts.get(i, 0)}L" for i in range(max(shifts, default=0) + 1))
     number = F.col("_place") + F.expr(f"array({literals})[_slice]")
-    return sliced.withColumn(name, number).drop("_slice", "_place")
+    return Numbered(sliced.withColumn(name, number).drop("_slice", "_place"), next_number - 1)
 
 
 def running_totals(df: DataFrame, order_by: SortKeys, **totals: Running) -> DataFrame:

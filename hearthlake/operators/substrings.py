@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.patterns import literal_pieces, matches
-from hearthlake.operators.bit_sets import bit_set, maybe_in
+from hearthlake.operators.bit_sets import BitSet
 from hearthlake.operators.frames import is_small, spread
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group
@@ -34,7 +34,9 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     texts = spread(texts.where("text IS NOT NULL").selectExpr("text_id", "binary(text) AS text"))
     starts = _possible_starts(texts, anchored).withColumn("length", F.explode("lengths"))
     cuts = starts.select(
-        "text_id", "text", F.substring("text", F.col("position"), F.col("length")).alias("anchor")
+        "text_id",
+        F.when(F.col("needs_text"), F.col("text")).alias("text"),
+        F.substring("text", F.col("position"), F.col("length")).alias("anchor"),
     )
     found = join_to_one(cuts, anchored, "anchor", "inner")
     holds = matches(F.col("text").cast("string"), F.col("pattern"))
@@ -61,20 +63,24 @@ def _anchor(patterns: DataFrame) -> DataFrame:
 
 
 def _possible_starts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The positions in each text where an anchor's prefix stands, with those anchors' lengths."""
+    """The positions in each text where an anchor's prefix stands, with those anchors' lengths.
+
+    A position ``needs_text`` if one of their patterns has wildcards and must be tried on it.
+    """
     length = F.length("anchor")
     width = F.coalesce(*(F.when(length >= width, width) for width in _PREFIX_WIDTHS))
-    widths = anchored.agg(F.collect_set(width)).first()[0] or [0]
+    widths, anchors = anchored.agg(F.collect_set(width), F.count("*")).first()
+    widths = widths or [0]
     prefixes = anchored.groupBy(_prefix_hash("anchor", F.lit(1), width)).agg(
-        F.collect_set(length).alias("lengths")
+        F.collect_set(length).alias("lengths"), (~F.every("anchor_suffices")).alias("needs_text")
     )
     if is_small(prefixes):
         return _positions(texts, widths).join(F.broadcast(prefixes), "prefix")
 
     # Too many prefixes to broadcast: shuffle only likely positions, and without their texts.
-    bits = materialize(bit_set(prefixes, "prefix"))
+    bits = BitSet.of(anchored.select(_prefix_hash("anchor", F.lit(1), width)), "prefix", anchors)
     likely, sampled = (
-        maybe_in(_positions(some, widths).drop("text"), "prefix", bits)
+        bits.thin(_positions(some, widths).drop("text"), "prefix")
         for some in (texts, texts.sample(_SKEW_SAMPLE, seed=0))
     )
     starts = join_to_one(likely, prefixes, "prefix", "inner", skewed_like=sampled)

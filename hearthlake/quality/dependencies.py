@@ -3,17 +3,19 @@
 A table is in Boyce-Codd normal form if every set of columns that determines another is a key.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
+from collections.abc import Collection, Mapping, Sequence
+from itertools import combinations, count, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
-from hearthlake.operators.frames import spread, union_all
+from hearthlake.operators.frames import distinct_keys, empty_frame, spread, union_all
+from hearthlake.operators.joins import Skew, join_to_one
 from hearthlake.quality.groups import fingerprint, stack_values, with_labels
 from hearthlake.quality.profile import table_stats
 from hearthlake.schema import BASE_TABLES
+from hearthlake.sources.scratch import materialize
 
 # Besides the primary keys, the column sets on which the design takes a position.
 _DEBATED = {
@@ -28,6 +30,8 @@ DETERMINANTS = {
     name: [table.columns[:1], *_DEBATED.get(name, [])] for name, table in BASE_TABLES.items()
 }
 
+_FIGURES = ("group_cnt", "repeated_groups", "conflicting_groups")
+
 
 def check_dependencies(
     db: Database, determinants: Mapping[str, Sequence[Sequence[str]]] = DETERMINANTS
@@ -35,26 +39,17 @@ def check_dependencies(
     """For each column set, whether it determines the whole row and whether it is a key.
 
     Nulls equal nulls. Exact repeats keep a set from being a key, but not from determining the row.
-    Groups are formed exactly. Within one, rows are told apart by a 64-bit hash, so that long texts
-    need not be shuffled; that overlooks a conflict once in 2^64 conflicting groups.
+    Within a group, rows are told apart by a hash, so that long texts need not be shuffled. Where a
+    group's hashes all agree its rows are compared too; should they differ, another hash is used.
     """
     claims = [(name, columns) for name, sets in determinants.items() for columns in sets]
-    members = union_all(
-        stack_values(
-            db[name], _numbered_sets(claims, name), f"{fingerprint(db[name].columns)} AS version"
-        )
-        for name in determinants
-    )
-    measured = (
-        members.groupBy(*members.drop("version").columns)
-        .agg(F.count("*").alias("size"), (F.min("version") < F.max("version")).alias("differs"))
-        .groupBy("set_no")
-        .agg(
-            F.count("*").alias("group_cnt"),
-            F.count_if(F.col("size") > 1).alias("repeated_groups"),
-            F.count_if("differs").alias("conflicting_groups"),
-        )
-    )
+    for seed in count():
+        hashes = {name: fingerprint(db[name].columns, str(seed)) for name in determinants}
+        hashed = {name: db[name].withColumn("_version", F.expr(hashes[name])) for name in hashes}
+        figures = materialize(_group_figures(hashed, claims))
+        if not _has_collision(hashed, claims, figures.dropna()):
+            break
+    measured = figures.groupBy("set_no").agg(*(F.sum(name).alias(name) for name in _FIGURES))
     labels = [(name, ",".join(columns)) for name, columns in claims]
     tested = with_labels(measured, labels, "table_name", "determinant").fillna(0)
     return tested.select(
@@ -64,6 +59,36 @@ def check_dependencies(
     )
 
 
+def _group_figures(hashed: Mapping[str, DataFrame], claims: Sequence[tuple]) -> DataFrame:
+    """Partial figures per claim; those of repeated groups that look uniform under their hash."""
+    members = union_all(
+        stack_values(hashed[name], _numbered_sets(claims, name), "_version") for name in hashed
+    )
+    groups = members.groupBy(*members.drop("_version").columns).agg(
+        (F.count("*") > 1).alias("repeats"),
+        (F.min("_version") < F.max("_version")).alias("differs"),
+        F.min("_version").alias("least"),
+    )
+    unproven = F.when(F.col("repeats") & ~F.col("differs"), F.col("least")).alias("_version")
+    counts = (F.count("*"), F.count_if("repeats"), F.count_if("differs"))
+    return groups.groupBy("set_no", unproven).agg(*counts).toDF("set_no", "_version", *_FIGURES)
+
+
+def _has_collision(
+    hashed: Mapping[str, DataFrame], claims: Sequence[tuple], unproven: DataFrame
+) -> bool:
+    """Whether different rows of one group share any of the ``unproven`` hashes."""
+
+    def collisions(name: str) -> DataFrame:
+        sets = _numbered_sets(claims, name)
+        hashes = unproven.where(F.col("set_no").isin(*sets)).select("_version")
+        members = stack_values(thin_to(hashed[name], hashes).distinct(), sets, "_version")
+        return members.groupBy(*members.columns).count().where("count > 1").select("set_no")
+
+    names = {claims[number][0] for (number,) in unproven.select("set_no").distinct().collect()}
+    return bool(names) and not union_all(map(collisions, sorted(names))).isEmpty()
+
+
 def check_dependency(
     df: DataFrame, determinant: Sequence[str], dependent: Sequence[str]
 ) -> DataFrame:
@@ -86,8 +111,10 @@ def discover_dependencies(
         group_cnt.alias("group_cnt"),
         (F.col("row_cnt") - group_cnt).alias("repeats"),
     )
+    columns = materialize(columns)
+    repeating = {(name, column) for name, column, *_ in columns.where("repeats > 0").collect()}
     rows_to_remove = F.col("repeats") - F.col("agreeing_repeats")
-    pairs = _agreeing_repeats(db, tables).join(columns, ["table_name", "determinant"])
+    pairs = _agreeing_repeats(db, tables, repeating).join(columns, ["table_name", "determinant"])
     return pairs.select(
         "table_name",
         "determinant",
@@ -98,15 +125,22 @@ def discover_dependencies(
     )
 
 
-def _agreeing_repeats(db: Database, tables: Sequence[str]) -> DataFrame:
+def _agreeing_repeats(
+    db: Database, tables: Sequence[str], repeating: Collection[tuple[str, str]]
+) -> DataFrame:
     """Per ordered pair, the rows beyond the first that hold their group's commonest dependent.
 
-    Two values that occur together only once add nothing, and are dropped after the first shuffle.
+    Two values that occur together only once add nothing. Only pairs of ``repeating`` columns are
+    therefore counted, and single occurrences are dropped after the first shuffle.
     """
     pairs = [(name, pair) for name in tables for pair in combinations(db[name].columns, 2)]
-    together = union_all(
-        stack_values(spread(db[name]), _numbered_sets(pairs, name)) for name in tables
-    )
+    stacks = [empty_frame(db.spark, "set_no int, bigint_0 bigint")]
+    for name in tables:
+        columns = [column for column in db[name].columns if (name, column) in repeating]
+        sets = {n: pair for n, pair in _numbered_sets(pairs, name).items() if {*pair} <= {*columns}}
+        if sets:
+            stacks.append(stack_values(spread(_texts_as_ids(db[name].select(*columns))), sets))
+    together = union_all(stacks)
     joint = together.groupBy(*together.columns).count().where(F.col("count") > 1)
 
     # One count serves both directions of a pair, which get the numbers 2n and 2n + 1.
@@ -129,6 +163,17 @@ def _agreeing_repeats(db: Database, tables: Sequence[str]) -> DataFrame:
     return with_labels(measured, labels, "table_name", "determinant", "dependent").fillna(0)
 
 
+def _texts_as_ids(rows: DataFrame) -> DataFrame:
+    """Replace each text by a number of its own, since every pair would else shuffle it anew."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    coded, skew = rows, Skew(rows, *texts)
+    for name in texts:
+        ids = distinct_keys(rows, name).withColumn("_id", F.monotonically_increasing_id())
+        coded = join_to_one(coded, materialize(ids), name, skewed_like=skew)
+        coded = coded.withColumn(name, F.col("_id")).drop("_id")
+    return coded
+
+
 def _numbered_sets(sets: Sequence[tuple[str, Sequence[str]]], table: str) -> dict:
     return {number: columns for number, (name, columns) in enumerate(sets) if name == table}
 

@@ -1,12 +1,14 @@
 """Grouping many tables by many column sets in one job. Nulls equal nulls throughout."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
-from hearthlake.operators.bit_sets import bit_set, maybe_in
+from hearthlake.operators.bit_sets import thin_to
+from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import literal_frame, union_all
 from hearthlake.sources.scratch import materialize
 
@@ -54,46 +56,40 @@ def repeated_groups(
     """The groups that have several rows, with their ``row_cnt`` and ``distinct_rows``.
 
     A group is named by ``table_name``, ``columns`` (comma-separated) and ``values`` (as texts).
-    A first pass shuffles only a hash per row to find where repeats may be. Whole rows are compared
-    only there, which suits columns that are nearly unique.
+    A first pass over each table shuffles only the grouping columns. Whole rows are compared only in
+    the groups that it finds, and not at all if they have no other columns.
 
     Args:
         groupings: Pairs of a table and its grouping columns.
         with_nulls: Whether groups with a null value are all kept, even single rows, or all dropped.
     """
+    searches = {
+        number: partial(_repeated_groups, db[name], name, columns, with_nulls)
+        for number, (name, columns) in enumerate(groupings)
+    }
+    return union_all(run_together(db.spark, searches).values())
+
 
-    def hashed(name: str, columns: Sequence[str]) -> DataFrame:
-        has_null = " OR ".join(f"`{column}` IS NULL" for column in columns)
-        rows = db[name].selectExpr(
-            "*", f"{fingerprint(columns, name)} AS _hash", f"{has_null} AS has_null"
-        )
-        return rows if with_nulls else rows.where("NOT has_null")
-
-    is_reported = F.col("has_null") | (F.col("row_cnt") > 1)
-    sources = [hashed(*grouping) for grouping in groupings]
-    hashes = union_all(rows.select("_hash", "has_null") for rows in sources)
-    sizes = hashes.groupBy("_hash", "has_null").agg(F.count("*").alias("row_cnt"))
-    suspects = materialize(bit_set(sizes.where(is_reported), "_hash"))
-    members = union_all(
-        maybe_in(rows, "_hash", suspects).selectExpr(
-            f"'{name}' AS table_name",
-            f"'{','.join(columns)}' AS columns",
-            f"{_as_texts(rows, columns)} AS values",
-            "has_null",
-            f"{_as_texts(rows, db[name].columns)} AS row",
-        )
-        for (name, columns), rows in zip(groupings, sources)
+def _repeated_groups(
+    table: DataFrame, name: str, columns: Sequence[str], with_nulls: bool
+) -> DataFrame:
+    has_null = F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+    is_reported = has_null | (F.col("row_cnt") > 1)
+    rows = table if with_nulls else table.where(~has_null)
+    if len(columns) < len(table.columns):
+        sizes = rows.groupBy(*columns).agg(F.count("*").alias("row_cnt"))
+        key_hash = f"{fingerprint(columns)} AS _hash"
+        suspects = materialize(sizes.where(is_reported).selectExpr(key_hash))
+        rows = thin_to(rows.selectExpr("*", key_hash), suspects)
+    versions = rows.groupBy(*table.columns).agg(F.count("*").alias("row_cnt"))
+    groups = versions.groupBy(*columns).agg(
+        F.sum("row_cnt").alias("row_cnt"), F.count("*").alias("distinct_rows")
     )
-    return (
-        members.groupBy("table_name", "columns", "values", "has_null")
-        .agg(F.count("*").alias("row_cnt"), F.count_distinct("row").alias("distinct_rows"))
-        .where(is_reported)
+    return groups.where(is_reported).select(
+        F.lit(name).alias("table_name"),
+        F.lit(",".join(columns)).alias("columns"),
+        F.array(*(F.col(column).cast("string") for column in columns)).alias("values"),
+        has_null.alias("has_null"),
+        "row_cnt",
+        "distinct_rows",
     )
-
-
-def _as_texts(df: DataFrame, columns: Sequence[str]) -> str:
-    """SQL for an array of texts that is equal for two rows exactly if their values are."""
-    types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0, which it equals but would not be printed as.
-    values = (f"`{name}` + 0" if types[name] == "double" else f"`{name}`" for name in columns)
-    return f"array({', '.join(f'string({value})' for value in values)})"

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
-from hearthlake.operators.frames import distinct_keys
+from hearthlake.operators.frames import distinct_keys, literal_frame
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import first_per_group, rank_descending
 from hearthlake.reports import summaries
 from hearthlake.request_log import REASSIGN_AGENT
+from hearthlake.schema import REQUEST_LOG
 
 
 def holdings(db: Database) -> DataFrame:
@@ -44,19 +45,30 @@ def _agents_except(db: Database, excluded: DataFrame) -> DataFrame:
     return agents.join(excluded, "agent_id", "left_anti").orderBy("agent_id")
 
 
-def agent_portfolio(db: Database, n: int = 20) -> DataFrame:
-    """The first page of every agent's portfolio: their ``n`` homes with the lowest ids."""
+def agent_portfolio(db: Database, n: int = 20, agent_id: int | None = None) -> DataFrame:
+    """The first page of every agent's portfolio, or of one: the ``n`` homes with the lowest ids."""
+    db = db.narrowed("agent_id", agent_id, "homes")
     represented = db["homes"].where(F.col("agent_id").isNotNull())
     return first_per_group(represented, ["agent_id"], ["property_id"], n)
 
 
-def handover_check(db: Database, handovers: DataFrame | None = None) -> DataFrame:
+def handover_check(
+    db: Database,
+    handovers: DataFrame | None = None,
+    agent_id: int | None = None,
+    new_agent_id: int | None = None,
+) -> DataFrame:
     """For each handover, whether the old agent remains and what the two agents hold at present.
 
     Args:
         handovers: ``request_seq``, ``agent_id`` and ``new_agent_id``; by default those requested.
+        agent_id, new_agent_id: Check this one handover instead; it has no ``request_seq``.
     """
-    if handovers is None:
+    if (agent_id, new_agent_id) != (None, None):
+        db = db.narrowed("agent_id", [agent_id, new_agent_id], "agents", "homes")
+        call = {"agent_id": agent_id, "new_agent_id": new_agent_id}
+        handovers = literal_frame(db.spark, [call], REQUEST_LOG.ddl)
+    elif handovers is None:
         handovers = db.requests(REASSIGN_AGENT)
     handovers = handovers.select("request_seq", "agent_id", "new_agent_id")
     held = holdings(db)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import is_available
-from hearthlake.functions.money import exact
+from hearthlake.functions.money import exact, side_of_mean
 from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.graphs import connected_components
 from hearthlake.operators.joins import join_to_one
@@ -19,7 +19,7 @@ def high_budget_buyers(db: Database) -> DataFrame:
     """Buyers whose budget is strictly above the mean asking price of all homes."""
     totals = F.struct(F.sum(exact("price")).alias("sum"), F.count("price").alias("count"))
     prices = db["homes"].agg(totals).scalar()
-    above_mean = exact("budget") * prices["count"] > prices["sum"]
+    above_mean = side_of_mean("budget", prices["sum"], prices["count"]) > 0
     return db["buyers"].where(above_mean).select("buyer_id", "name", "budget")
 
 
@@ -48,11 +48,14 @@ def _unsold_offers(db: Database) -> DataFrame:
     return priced.join(listings, "property_id").join(sold, "property_id", "left_anti")
 
 
-def affordable_listings(db: Database) -> DataFrame:
+def affordable_listings(db: Database, buyer_id: int | None = None) -> DataFrame:
     """For each buyer, how many open listings of never-sold homes they can afford, and the dearest.
 
     Homes and buyers are sorted together by amount, so that everything a buyer can afford comes
     before them. One running total then replaces a join of every buyer with every listing.
+
+    Args:
+        buyer_id: Report this buyer alone, which needs no sort.
     """
     offers = _unsold_offers(db).select(
         F.col("price").alias("amount"),
@@ -60,12 +63,21 @@ def affordable_listings(db: Database) -> DataFrame:
         F.struct("price", "listing_id", "property_id").alias("offer"),
     )
     buyers = db["buyers"].select(F.col("budget").alias("amount"), "buyer_id").dropna()
-    matched = running_totals(
-        union_all([offers, buyers]),
-        ["amount", F.asc_nulls_first("buyer_id"), "offer.listing_id"],
-        match_cnt=sum_before(F.col("listing_cnt")),
-        best=max_before(F.col("offer")),
-    )
+    if buyer_id is None:
+        matched = running_totals(
+            union_all([offers, buyers]),
+            ["amount", F.asc_nulls_first("buyer_id"), "offer.listing_id"],
+            match_cnt=sum_before(F.col("listing_cnt")),
+            best=max_before(F.col("offer")),
+        )
+    else:
+        budget = buyers.where(F.col("buyer_id") == buyer_id).agg(F.max("amount")).first()[0]
+        matched = offers.where(F.col("amount") <= budget).agg(
+            F.lit(buyer_id).cast("bigint").alias("buyer_id"),
+            F.lit(budget).cast("double").alias("amount"),
+            F.sum("listing_cnt").alias("match_cnt"),
+            F.max("offer").alias("best"),
+        )
     return matched.where(F.col("buyer_id").isNotNull() & (F.col("match_cnt") > 0)).select(
         "buyer_id",
         F.col("amount").alias("budget"),

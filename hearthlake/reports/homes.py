@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
-from hearthlake.functions.money import exact
+from hearthlake.functions.money import exact, side_of_mean
 from hearthlake.operators.frames import distinct_keys, is_small, union_all
-from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.joins import Skew, join_to_one
 from hearthlake.operators.ordering import first_per_group, number_rows
 from hearthlake.reports import summaries
 from hearthlake.request_log import ADD_PROPERTY, FINANCED_SALE, SALE, of_kind
-from hearthlake.sources.scratch import materialize
 
 FAMILY_BEDROOMS = 3
 GOOD_SCHOOL_RATING = 8
@@ -48,9 +47,10 @@ def priciest_near_good_schools(
     dearest_first = [F.desc_nulls_first("price"), "property_id"]
 
     def best_of(candidates: DataFrame) -> DataFrame:
-        located = join_to_one(candidates, good, "neighborhood_id", "inner")
+        skew = Skew(candidates, "neighborhood_id", "agent_id")
+        located = join_to_one(candidates, good, "neighborhood_id", "inner", skewed_like=skew)
         return (
-            join_to_one(located, agents, "agent_id", "inner", skewed_like=candidates)
+            join_to_one(located, agents, "agent_id", "inner", skewed_like=skew)
             .select("property_id", "address", "price", "neighborhood", "agent")
             .orderBy(*dearest_first)
             .limit(n)
@@ -58,9 +58,9 @@ def priciest_near_good_schools(
 
     if not (is_small(good) and is_small(agents)):
         cutoff = homes.agg(F.percentile_approx("price", 0.99, 1000)).first()[0]
-        leaders = materialize(best_of(homes.where(F.isnull("price") | (F.col("price") >= cutoff))))
-        if leaders.count() == n:
-            return leaders.orderBy(*dearest_first)
+        trial = best_of(homes.where(F.isnull("price") | (F.col("price") >= cutoff)))
+        if len(leaders := trial.toArrow()) == n:
+            return db.spark.createDataFrame(leaders, trial.schema)
     return best_of(homes)
 
 
@@ -68,7 +68,7 @@ def undervalued_homes(db: Database) -> DataFrame:
     """Homes priced strictly below the mean of their own neighborhood, themselves included."""
     homes = db["homes"].select("property_id", "address", "price", "neighborhood_id")
     compared = join_to_one(homes, summaries.prices_by_neighborhood(db), "neighborhood_id", "inner")
-    below_mean = exact("price") * F.col("price_cnt") < F.col("price_sum")
+    below_mean = side_of_mean("price", F.col("price_sum"), F.col("price_cnt")) < 0
     return compared.where(below_mean).select("property_id", "address", "price")
 
 
@@ -109,8 +109,9 @@ def unlisted_properties(db: Database) -> DataFrame:
     return homes.where(off_market).select("property_id", or_zero("listing_cnt"))
 
 
-def active_listing_count(db: Database) -> DataFrame:
-    """Each home's number of available listings, and whether it has more than the one allowed."""
+def active_listing_count(db: Database, property_id: int | None = None) -> DataFrame:
+    """The number of available listings of each home, or of one, and whether it is above 1."""
+    db = db.narrowed("property_id", property_id, "homes", "listings")
     return (
         db.ids("homes")
         .join(summaries.active_listings_by_home(db), "property_id", "left")
@@ -126,18 +127,21 @@ def inventory_counts(db: Database) -> DataFrame:
     return homes.withColumn("total_listings", listings)
 
 
-def property_by_address(db: Database, addresses: DataFrame | None = None) -> DataFrame:
+def property_by_address(
+    db: Database, addresses: DataFrame | None = None, address: str | None = None
+) -> DataFrame:
     """Every listing of the homes that have exactly one of the given addresses.
 
     Args:
         addresses: A frame with an ``address`` column; by default the requests to add a home.
+        address: Look up this one instead.
     """
-    if addresses is None:
+    if addresses is None and address is None:
         addresses = of_kind(db["change_requests"], ADD_PROPERTY)
-    homes = db["homes"].drop("area_sqft", "agent_id")
+    found = homes = db.narrowed("address", address, "homes")["homes"].drop("area_sqft", "agent_id")
+    if addresses is not None:
+        found = join_to_one(homes, distinct_keys(addresses, "address"), "address", "left_semi")
     names = db["neighborhoods"].select("neighborhood_id", F.col("name").alias("neighborhood"))
-    wanted = distinct_keys(addresses, "address")
-    found = join_to_one(homes, wanted, "address", "left_semi")
     named = join_to_one(found, names, "neighborhood_id", skewed_like=homes)
     return join_to_one(db["listings"], named, "property_id", "inner").select(
         "listing_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlake.database import Database
 from hearthlake.functions.clock import EXPORT_DATE
 from hearthlake.functions.money import exact
-from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.joins import join_many, join_to_one
 from hearthlake.operators.ordering import count_before, running_totals
 from hearthlake.schema import LOAN_SHARE
 
@@ -26,11 +26,9 @@ def mortgage_history(
     Args:
         property_id: Report this home alone instead of all.
     """
+    db = db.narrowed("property_id", property_id, "mortgages", "sale_transactions")
     mortgages, sales = db["mortgages"], db["sale_transactions"]
-    if property_id is not None:
-        chosen = F.col("property_id") == property_id
-        mortgages, sales = mortgages.where(chosen), sales.where(chosen)
-    history = mortgages.join(sales, _PARTIES, "left").select(
+    history = join_many(mortgages, sales, _PARTIES, "left").select(
         "mortgage_id",
         "transaction_id",
         "property_id",

@@ -90,9 +90,9 @@ def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     def tidy_job(*arguments: P.args, **options: P.kwargs) -> DataFrame:
         with scratch_scope() as made:
             result = job(*arguments, **options)
-            read = input_folder_names(result) if made else set()
-            needed = [folder for folder in made if folder.name in read]
-            made[:] = [folder for folder in made if folder.name not in read]
+            read = input_folder_names(result) if made else None
+            needed = [folder for folder in made if read is None or folder.name in read]
+            made[:] = [folder for folder in made if folder not in needed]
         for folder in needed:
             _hand_to_scope(folder)
         return result

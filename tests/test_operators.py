@@ -9,7 +9,7 @@ from hearthlake.functions.patterns import containing
 from hearthlake.operators import exclusion, positions
 from hearthlake.operators.graphs import climb, connected_components
 from hearthlake.operators.intervals import min_covering
-from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.joins import join_many, join_to_one
 from hearthlake.operators.ordering import (
     max_before,
     min_before,
@@ -88,6 +88,14 @@ def test_salted_join_spreads_a_hot_key(spark, at_scale):
     assert max(size for _, size, _ in rows(joined.agg(F.count("*"), F.sum("count")))) < 9_000
 
 
+def test_a_key_with_many_pairs_is_shared_among_tasks(spark):
+    loans = spark.range(602, numPartitions=1).selectExpr("greatest(id, 599) AS key", "id AS loan")
+    deals = spark.range(601, numPartitions=1).selectExpr("greatest(id, 599) AS key", "id AS deal")
+    joined = join_many(loans, deals, ["key"], "left")
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 600 * 600 + 2 and max(sizes) < sum(sizes) / 3
+
+
 def test_few_rows_prune_a_large_table_instead_of_shuffling_it(spark):
     few = frame(spark, "id bigint", [(3,), (3,), (None,), (10**9,)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):

@@ -4,6 +4,7 @@ import pytest
 
 from hearthlake.jobs import quality, reports
 from hearthlake.quality.dependencies import check_dependency
+from hearthlake.quality.groups import fingerprint
 from hearthlake.quality.profile import MAIN_TABLES, SKEW_PRONE_COLUMNS
 from hearthlake.schema import BASE_TABLES
 from tests.markets import random_market
@@ -100,3 +101,12 @@ def test_a_dependency_can_hold_without_a_key(spark):
 def test_a_check_refuses_tables_that_have_no_such_rule(spark, folder, check, table):
     with pytest.raises(ValueError, match=f"There is no .* in {table}"):
         check(spark, folder(), tables=[table])
+
+
+def test_a_hash_collision_hides_no_conflict(spark, monkeypatch):
+    def weak_at_first(columns, seed):
+        return "0L" if seed == "0" else fingerprint(columns, seed)
+
+    monkeypatch.setattr("hearthlake.quality.dependencies.fingerprint", weak_at_first)
+    table = frame(spark, "x int, y int", [(1, 1), (1, 2), (2, 3), (2, 3)])
+    assert rows(check_dependency(table, ["x"], ["y"]), "conflicting_groups") == [(1,)]

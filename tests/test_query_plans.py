@@ -24,6 +24,24 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture
+def plans_of(spark, sample, plan_of, monkeypatch):
+    """The plans of everything that a job writes, and of its result."""
+
+    def run(job: str) -> str:
+        plans, write = [], DataFrameWriter.parquet
+
+        def recording_write(writer, path):
+            plans.append(plan_of(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+        result = JOBS[job](spark, sample)
+        return "".join([*plans, plan_of(result)])
+
+    return run
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -37,16 +55,28 @@ def sample(data_root) -> str:
         "recommend_homes",
     ],
 )
-def test_inequality_and_substring_matches_pair_nothing(spark, sample, plan_of, monkeypatch, job):
-    plans, write = [], DataFrameWriter.parquet
+def test_inequality_and_substring_matches_pair_nothing(plans_of, job):
+    plans = plans_of(job)
+    assert not [node for node in PAIRWISE_OR_PYTHON if node in plans]
 
-    def recording_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    plans.append(plan_of(JOBS[job](spark, sample)))
-    assert not [node for node in PAIRWISE_OR_PYTHON if node in "".join(plans)]
+def test_sorted_slices_are_not_hashed_into_each_other(plans_of):
+    first_write = plans_of("mortgage_history").split("== Physical Plan ==")[1]
+    assert "rangepartitioning" in first_write and "hashpartitioning(_slice" not in first_write
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "pushed"),
+    [
+        ("agent_portfolio", {"agent_id": 42}, "EqualTo(agent_id,42)"),
+        ("active_listing_count", {"property_id": 950}, "EqualTo(property_id,950)"),
+        ("property_by_address", {"address": "1 Elm"}, "EqualTo(address,1 Elm)"),
+        ("handover_check", {"agent_id": 17, "new_agent_id": 42}, "In(agent_id, [17,42])"),
+        ("affordable_listings", {"buyer_id": 135}, "LessThanOrEqual(price,"),
+    ],
+)
+def test_a_single_key_reaches_the_scans(spark, sample, plan_of, job, key, pushed):
+    assert pushed in plan_of(JOBS[job](spark, sample, **key))
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample, plan_of):
