@@ -9,6 +9,7 @@ pointer doubling instead of request by request.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.errors import require_empty
 from hearthlake.functions.logic import is_true, or_zero
@@ -25,6 +26,7 @@ ACTIVE_LISTINGS = "active_listings"
 _COUNTS = ["home_cnt", "on_market_cnt"]
 
 
+@serves(REASSIGN_AGENT)
 def reassign_agents(db: Database) -> Change:
     """Serve the handover requests: move the homes and remove the agents who left.
 
@@ -43,11 +45,13 @@ def reassign_agents(db: Database) -> Change:
         replaced={"homes": homes, "agents": remaining},
         outcomes=outcomes.select("request_seq", "outcome", or_zero("homes_moved")),
         rejected=rejections(decided),
+        decided=decided,
     )
 
 
 def agent_succession(db: Database) -> DataFrame:
     """For each home that the requested handovers move: where it ends up, and in how many steps."""
+    db = db.with_tables(change_requests=reassign_agents.pending(db))
     _, successions = settle_handovers(db, handover_calls(db))
     homes = db["homes"].select("property_id", "agent_id")
     return join_to_one(homes, successions, "agent_id", "inner").select(
@@ -103,13 +107,14 @@ def decide_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
 
     A call goes through unless an earlier one that went through removed its replacement. Each call
     is linked to the earlier call most likely to decide it, so that decisions alternate along the
-    links. Calls whose decision then contradicts the rule are linked anew, until none does.
+    links. Calls whose decision then contradicts the rule are linked anew, until none does. The
+    first pass settles all calls that neither depend on another nor have one depend on them.
     """
     seq = F.col("request_seq")
     eligible = F.col("heir_known") & ~F.col("blocked")
     heir_gone = is_true(F.col("heir_left_at") < seq)
-    calls = flag_present(calls, blocked, "blocked")
-    guessed = calls.withColumn("passes", eligible)
+    calls = flag_present(calls, blocked, "blocked", unique=True)
+    guessed, settled = calls.withColumn("passes", eligible), []
     while True:
         exits = (
             guessed.where(eligible)
@@ -123,24 +128,29 @@ def decide_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
         if checked.where(eligible & (F.col("passes") == heir_gone)).isEmpty():
             break
         decided_by = F.when(heir_gone, F.col("heir_left_at")).otherwise(F.col("heir_asked_at"))
-        links = checked.where(eligible & (decided_by < seq))
+        depends = eligible & is_true(decided_by < seq)
+        links = checked.where(depends)
+        if not settled:
+            heirs = links.selectExpr("new_agent_id AS agent_id").distinct()
+            checked = materialize(flag_present(checked, heirs, "decides"))
+            entangled = depends | (eligible & F.col("decides"))
+            settled, checked = [checked.where(~entangled)], checked.where(entangled)
         depths = climb(links.select(seq.alias("node"), decided_by.alias("parent")))
         failing = depths.where(F.col("depth") % 2 == 1).selectExpr("node AS request_seq")
-        guessed = flag_present(checked.select(*calls.columns), failing, "fails").select(
-            *calls.columns, (eligible & ~F.col("fails")).alias("passes")
-        )
+        guessed = flag_present(checked.select(*calls.columns), failing, "fails", unique=True)
+        guessed = guessed.select(*calls.columns, (eligible & ~F.col("fails")).alias("passes"))
     outcome = (
         F.when(~F.col("heir_known") | heir_gone, UNKNOWN_REPLACEMENT)
         .when(F.col("blocked"), ACTIVE_LISTINGS)
         .otherwise(ACCEPTED)
     )
-    return checked.select(*calls.columns, outcome.alias("outcome"))
+    return union_all([*settled, checked]).select(*calls.columns, outcome.alias("outcome"))
 
 
 def retirements_agree(decided: DataFrame, blocked: DataFrame) -> bool:
     """Whether deciding again with the refusals in ``blocked`` would give the same outcomes."""
     deciding = decided.where(is_retirement() & (F.col("outcome") != UNKNOWN_REPLACEMENT))
-    compared = flag_present(deciding, blocked, "blocked_now")
+    compared = flag_present(deciding, blocked, "blocked_now", unique=True)
     return compared.where(F.col("blocked") != F.col("blocked_now")).isEmpty()
 
 
@@ -156,14 +166,10 @@ def departures(accepted: DataFrame) -> DataFrame:
 
 def follow_successions(leaving: DataFrame, counts: list[str]) -> DataFrame:
     """Add ``final_agent_id`` and ``handover_cnt`` to departures; ``counts`` gain the inherited."""
-    chains = climb(leaving.selectExpr("*", "agent_id AS node", "heir AS parent"), counts)
-    retired = chains.where(F.col("heir").isNull()).select("root")
-    ends_empty = F.col("ends_in_retirement")
-    return flag_present(chains, retired, "ends_in_retirement").select(
-        *leaving.columns,
-        F.when(~ends_empty, F.col("root")).alias("final_agent_id"),
-        (F.col("depth") + ends_empty.cast("bigint")).alias("handover_cnt"),
-    )
+    # Wrapped like this, the null heir of a retirement is a root like any other.
+    links = ["struct(agent_id AS id) AS node", "struct(heir AS id) AS parent"]
+    chains = climb(leaving.selectExpr("*", *links), counts)
+    return chains.selectExpr(*leaving.columns, "root.id AS final_agent_id", "depth AS handover_cnt")
 
 
 def with_final_agents(

@@ -4,31 +4,49 @@ The foreign keys say what happens to a deleted row's children: they go too, or l
 such child is itself a parent, so one level is enough. The audit trail is never touched.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.functions.logic import is_true, or_zero
 from hearthlake.operators.frames import is_small, union_all
 from hearthlake.operators.joins import flag_present
-from hearthlake.request_log import DELETE_BUYER, DELETE_NEIGHBORHOOD, DELETE_PROPERTY, of_kind
+from hearthlake.request_log import (
+    ACCEPTED,
+    DELETE_BUYER,
+    DELETE_NEIGHBORHOOD,
+    DELETE_PROPERTY,
+    of_kind,
+)
 from hearthlake.schema import CASCADE, IDENTITY_COLUMNS, ForeignKey
 from hearthlake.sources.scratch import materialize
 
 
+@serves(DELETE_PROPERTY)
 def delete_properties(db: Database) -> Change:
     """Delete the requested homes with their history, and detach their sellers."""
-    return delete_cascade(db, "homes", of_kind(db["change_requests"], DELETE_PROPERTY))
+    return _serve_deletes(db, "homes", DELETE_PROPERTY)
 
 
+@serves(DELETE_BUYER)
 def delete_buyers(db: Database) -> Change:
     """Delete the requested buyers with their inspections, mortgages, sales and favorites."""
-    return delete_cascade(db, "buyers", of_kind(db["change_requests"], DELETE_BUYER))
+    return _serve_deletes(db, "buyers", DELETE_BUYER)
 
 
+@serves(DELETE_NEIGHBORHOOD)
 def delete_neighborhoods(db: Database) -> Change:
     """Delete the requested neighborhoods with their schools, and detach homes and buyers."""
-    return delete_cascade(db, "neighborhoods", of_kind(db["change_requests"], DELETE_NEIGHBORHOOD))
+    return _serve_deletes(db, "neighborhoods", DELETE_NEIGHBORHOOD)
+
+
+def _serve_deletes(db: Database, table: str, kind: str) -> Change:
+    """A request for an id that is not on file is accepted too, and does nothing."""
+    change = delete_cascade(db, table, of_kind(db["change_requests"], kind))
+    return replace(change, decided=db.requests(kind).withColumn("outcome", F.lit(ACCEPTED)))
 
 
 def delete_cascade(db: Database, table: str, keys: DataFrame) -> Change:

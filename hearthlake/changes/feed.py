@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.csv_records import split_record, typed_value
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import first_per_group
-from hearthlake.request_log import IMPORT_PROPERTY, INSERTED, UPDATED
+from hearthlake.request_log import ACCEPTED, IMPORT_PROPERTY, INSERTED, UPDATED
 from hearthlake.schema import HOME_RECORD
 from hearthlake.sources.scratch import materialize
 
 PARSED_HOMES = "parsed_homes"
 
+# Parsing a request does not serve it, so what has been parsed is noted in a table of its own.
+PARSED_REQUESTS = "parsed_requests"
+
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add ``error`` and the typed fields of each ``csv_line``; with an error the fields are null.
@@ -34,17 +38,20 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return typed.withColumn("error", error).select(*lines.columns, "error", *fields)
 
 
+@serves(IMPORT_PROPERTY, ledger=PARSED_REQUESTS)
 def parse_property_csv(db: Database) -> Change:
-    """Store the feed's readable records as the table ``parsed_homes`` and set the rest aside."""
+    """Add the feed's readable records to the table ``parsed_homes`` and set the rest aside."""
     parsed = materialize(parse_records(db.requests(IMPORT_PROPERTY)))
     readable = parsed.where(F.col("error").isNull())
     return Change(
-        replaced={PARSED_HOMES: readable.select("request_seq", *HOME_RECORD.columns)},
+        inserted={PARSED_HOMES: readable.select("request_seq", *HOME_RECORD.columns)},
         outcomes=parsed.select("request_seq", "error", *HOME_RECORD.columns),
         rejected=_set_aside(parsed),
+        decided=_with_outcome(parsed),
     )
 
 
+@serves(IMPORT_PROPERTY)
 def merge_property_feed(db: Database) -> Change:
     """Upsert the feed into the homes table; the latest usable record of each home wins.
 
@@ -61,6 +68,7 @@ def merge_property_feed(db: Database) -> Change:
         upserted={"homes": Upsert(merged.drop("merge_action"), ["property_id"])},
         outcomes=merged.select("property_id", "merge_action"),
         rejected=_set_aside(decided),
+        decided=_with_outcome(decided),
     )
 
 
@@ -71,7 +79,7 @@ def latest_records(records: DataFrame, homes: DataFrame) -> DataFrame:
     """
     latest = first_per_group(records, ["property_id"], [F.desc("request_seq")])
     on_file = homes.drop(*HOME_RECORD.columns[1:]).withColumn("merge_action", F.lit(UPDATED))
-    merged = join_to_one(latest.select(*HOME_RECORD.columns), on_file, "property_id")
+    merged = join_to_one(latest.select(*HOME_RECORD.columns), on_file, "property_id", unique=True)
     return merged.fillna(INSERTED, ["merge_action"])
 
 
@@ -83,3 +91,7 @@ def merged_homes(db: Database, actions: DataFrame) -> DataFrame:
 def _set_aside(parsed: DataFrame) -> DataFrame:
     faulty = parsed.where(F.col("error").isNotNull()).drop(*HOME_RECORD.columns)
     return faulty.withColumnRenamed("error", "reason")
+
+
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("outcome", F.coalesce("error", F.lit(ACCEPTED)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from hearthlake.changes.neighborhoods import detect_neighborhoods
 from hearthlake.changes.rows import update_where
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.functions.clock import utc_day
-from hearthlake.operators.joins import flag_present
+from hearthlake.operators.joins import Skew, flag_present
 from hearthlake.operators.ordering import number_rows
 from hearthlake.request_log import ACCEPTED, ADD_PROPERTY, rejections, succeeded
 from hearthlake.schema import AVAILABLE, TABLES
@@ -19,6 +20,7 @@ from hearthlake.sources.scratch import materialize
 PROMOTION_FACTOR = 0.97
 
 
+@serves(ADD_PROPERTY)
 def onboard_properties(db: Database) -> Change:
     """Add each requested home together with its first, available listing.
 
@@ -26,8 +28,9 @@ def onboard_properties(db: Database) -> Change:
     is detected from the address. Accepted requests get consecutive ids in their order.
     """
     requests = db.requests(ADD_PROPERTY)
-    flagged = flag_present(requests, db.ids("agents"), "agent_known")
-    flagged = flag_present(flagged, db.ids("neighborhoods"), "place_known", skewed_like=requests)
+    skew = Skew(requests, "agent_id", "neighborhood_id")
+    flagged = flag_present(requests, db.ids("agents"), "agent_known", skewed_like=skew)
+    flagged = flag_present(flagged, db.ids("neighborhoods"), "place_known", skewed_like=skew)
     outcome = onboarding_outcome(F.col("agent_known"), F.col("place_known"))
     decided = materialize(flagged.withColumn("outcome", outcome))
 
@@ -40,11 +43,13 @@ def onboard_properties(db: Database) -> Change:
         "request_seq", "outcome", "property_id", "neighborhood_id", "listing_id", "listing_date"
     )
     refusals = decided.where(~succeeded()).select("request_seq", "outcome")
+    outcomes = receipts.unionByName(refusals, allowMissingColumns=True)
     return Change(
         inserted={name: added.select(*TABLES[name].columns) for name in ("homes", "listings")},
         counters=last,
-        outcomes=receipts.unionByName(refusals, allowMissingColumns=True),
+        outcomes=outcomes,
         rejected=rejections(decided),
+        decided=outcomes.withColumns({"kind": F.lit(ADD_PROPERTY), "new_id": F.col("property_id")}),
     )
 
 
@@ -84,7 +89,7 @@ def discount_price_band(
     in_band = (F.col("neighborhood_id") == neighborhood_id) & F.col("price").between(low, high)
     change = update_where(db, "homes", in_band, {"price": F.col("price") * factor})
     before = db["homes"].where(in_band).select("property_id", F.col("price").alias("old_price"))
-    return replace(change, outcomes=before)
+    return replace(change, outcomes=before, screened=True)
 
 
 def price_list(db: Database, discounts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.logic import is_available, is_outside
 from hearthlake.operators.exclusion import CLAIM, HOLD, PROBE, RELEASE, refused_claims
@@ -10,23 +11,25 @@ from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.request_log import INSERTED, PUT_LISTING, UPDATED, rejections
 from hearthlake.schema import STATUSES, TABLES
-from hearthlake.sources.scratch import materialize, with_known_size
+from hearthlake.sources.scratch import materialize
 
 
+@serves(PUT_LISTING)
 def enforce_one_active_listing(db: Database) -> Change:
     """Upsert the requested listings in order, refusing a second available one for any home.
 
     Rows on file are not rechecked, so a home may start with several available listings. A request
     that closes one can make room for a later request.
     """
-    decided = decide_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING)))
-    changed = with_known_size(as_listings(decided.where("is_final")))
+    decided = materialize(decide_listing_requests(db, bind_to_homes(db, db.requests(PUT_LISTING))))
+    changed = as_listings(decided.where("is_final"))
     return Change(
         upserted={"listings": Upsert(changed, ["listing_id"])},
         outcomes=decided.select(
             "request_seq", "listing_id", F.col("home_id").alias("property_id"), "outcome"
         ),
         rejected=rejections(decided),
+        decided=decided,
     )
 
 
@@ -51,7 +54,7 @@ def bind_to_homes(db: Database, requests: DataFrame) -> DataFrame:
     filed = db["listings"].select("listing_id", F.struct("property_id").alias("filed"))
     on_file = F.col("filed").isNotNull()
     home_id = F.when(on_file, F.col("filed.property_id")).otherwise(F.col("first_named"))
-    homes = join_to_one(first_named, filed, "listing_id").select(
+    homes = join_to_one(first_named, filed, "listing_id", unique=True).select(
         "listing_id", on_file.alias("on_file"), home_id.alias("home_id")
     )
     return join_to_one(requests, homes, "listing_id")
@@ -92,7 +95,8 @@ def settle_listing_requests(
         _flaw(),
         F.when(F.col("refused"), "second_active").when(F.col("homeless"), "unknown_property"),
     )
-    decided = materialize(flag_present(bound, refused, "refused").withColumn("error", error))
+    flagged = flag_present(bound, refused, "refused", unique=True)
+    decided = materialize(flagged.withColumn("error", error))
     spans = (
         decided.where(F.col("error").isNull())
         .groupBy(*identity)

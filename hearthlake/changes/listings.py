@@ -56,6 +56,7 @@ def close_sold_listings(db: Database, as_of: date = EXPORT_DATE) -> Change:
         upserted={"listings": Upsert(closed.drop("sold_on"), ["listing_id"])},
         outcomes=closed,
         affected=closed,
+        screened=True,
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthlake.changes.rows import add_column
-from hearthlake.database import Change, Database, Upsert
+from hearthlake.changes.serving import serves
+from hearthlake.database import Change, Database, Update
 from hearthlake.functions.logic import is_outside
 from hearthlake.operators.joins import flag_present
 from hearthlake.quality.addresses import detect_neighborhoods
@@ -21,21 +22,20 @@ def backfill_neighborhoods(db: Database) -> Change:
     if "neighborhood_id" not in db["homes"].columns:
         db = db.apply(add_column(db, "homes", "neighborhood_id", "bigint"))
     homes = db["homes"]
-    moves = materialize(
-        homes.join(detect_neighborhoods(db, homes, "property_id"), "property_id")
-        .where(~F.col("neighborhood_id").eqNullSafe(F.col("detected_id")))
-        .withColumnsRenamed({"neighborhood_id": "old_neighborhood_id"})
-        .withColumnsRenamed({"detected_id": "neighborhood_id"})
-    )
-    moved = moves.select(*homes.columns)
+    old, new = F.col("neighborhood_id"), F.coalesce("detected_id", "neighborhood_id")
+    detected = homes.join(detect_neighborhoods(db, homes, "property_id"), "property_id", "left")
+    placed = materialize(detected.withColumns({"old_neighborhood_id": old, "neighborhood_id": new}))
+    moves = placed.where(~F.col("neighborhood_id").eqNullSafe(F.col("old_neighborhood_id")))
     return Change(
-        replaced={"homes": Upsert(moved, ["property_id"]).applied_to(homes)},
-        updated={"homes": moved},
+        replaced={"homes": placed.select(*homes.columns)},
+        updated={"homes": Update(moves.select(*homes.columns), ["neighborhood_id"])},
         outcomes=moves.select("property_id", "old_neighborhood_id", "neighborhood_id"),
         affected=moves,
+        screened=True,
     )
 
 
+@serves(ADD_NEIGHBORHOOD)
 def add_neighborhoods(db: Database) -> Change:
     """Insert the requested neighborhoods under their own ids. A rejected request reserves no id."""
     requests = db.requests(ADD_NEIGHBORHOOD)
@@ -45,13 +45,14 @@ def add_neighborhoods(db: Database) -> Change:
         .agg(F.min("request_seq").alias("request_seq"))
         .join(db.ids("neighborhoods"), "neighborhood_id", "left_anti")
     )
-    flagged = flag_present(requests, winners.select("request_seq"), "is_first")
+    flagged = flag_present(requests, winners.select("request_seq"), "is_first", unique=True)
     decided = materialize(flagged.withColumn("outcome", insert_outcome(~F.col("is_first"))))
     columns = TABLES["neighborhoods"].columns
     return Change(
         inserted={"neighborhoods": decided.where(succeeded()).select(*columns)},
         outcomes=decided.select("request_seq", "outcome", *columns),
         rejected=rejections(decided),
+        decided=decided,
     )
 
 

@@ -2,21 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes.audit import log_sales
-from hearthlake.database import Change, Database
+from hearthlake.database import Change, Database, Update
 from hearthlake.errors import DataError, require_empty
-from hearthlake.functions.logic import is_available
+from hearthlake.functions.clock import EXPORT_DATE, start_of_day
 from hearthlake.operators.frames import conform, ddl_of, empty_frame, literal_frame, union_all
-from hearthlake.operators.joins import flag_present
 from hearthlake.operators.ordering import number_rows
-from hearthlake.quality.screening import with_violations
-from hearthlake.reports.summaries import active_listings_by_home
-from hearthlake.schema import BASE_TABLES, IDENTITY_COLUMNS, SET_NULL, ForeignKey
+from hearthlake.quality.screening import describe_rows, violations
+from hearthlake.schema import IDENTITY_COLUMNS, SET_NULL, ForeignKey
 from hearthlake.sources.scratch import materialize
 
 
@@ -42,14 +40,22 @@ def assign_missing_ids(
     )
 
 
-def insert_rows(db: Database, table: str, rows: Sequence[Mapping]) -> Change:
+def insert_rows(
+    db: Database, table: str, rows: Sequence[Mapping], logged_at: datetime | None = None
+) -> Change:
     """Insert a few rows that are given as mappings from column to value."""
     _require_columns(db, table, [column for row in rows for column in row])
-    return insert_select(db, table, literal_frame(db.spark, rows, ddl_of(db[table])))
+    return insert_select(db, table, literal_frame(db.spark, rows, ddl_of(db[table])), logged_at)
+
 
+def insert_select(
+    db: Database, table: str, rows: DataFrame, logged_at: datetime | None = None
+) -> Change:
+    """Insert a query's rows. Missing columns are null, missing ids are generated, sales audited.
 
-def insert_select(db: Database, table: str, rows: DataFrame) -> Change:
-    """Insert a query's rows. Missing columns are null, missing ids are generated, sales audited."""
+    Args:
+        logged_at: The time of the audit rows; by default the start of the export's day.
+    """
     _require_columns(db, table, rows.columns)
     rows = conform(rows, dict(db[table].dtypes))
     if table in IDENTITY_COLUMNS:
@@ -57,7 +63,8 @@ def insert_select(db: Database, table: str, rows: DataFrame) -> Change:
         rows = assign_ids(rows, IDENTITY_COLUMNS[table], last + 1, rows.columns)
     inserted = {table: rows}
     if table == "sale_transactions":
-        inserted |= log_sales(db, rows, F.lit(datetime.now(UTC))).inserted
+        moment = F.lit(logged_at) if logged_at else start_of_day(EXPORT_DATE)
+        inserted |= log_sales(db, rows, moment).inserted
     return Change(inserted=inserted, affected=rows)
 
 
@@ -73,7 +80,9 @@ def update_where(
     }
     changed = db[table].where(condition).withColumns(values)
     return Change(
-        replaced={table: db[table].withColumns(values)}, updated={table: changed}, affected=changed
+        replaced={table: db[table].withColumns(values)},
+        updated={table: Update(changed, list(assignments))},
+        affected=changed,
     )
 
 
@@ -123,33 +132,7 @@ def apply_checked(db: Database, change: Change, on_error: str = "raise") -> Chec
     errors = bad_rows
     if change.rejected is not None:
         refused = change.rejected.withColumn("reasons", F.array("reason")).drop("reason")
-        errors = errors.unionByName(_describe("change_requests", refused))
+        errors = errors.unionByName(describe_rows("change_requests", refused))
     if on_error == "raise":
         require_empty(errors, "The change was not applied", DataError)
     return Checked(db.apply(change) if bad_rows.isEmpty() else db, errors)
-
-
-def violations(db: Database, change: Change) -> DataFrame:
-    """The rows written by a change that break a rule, as JSON, with their table and reasons."""
-    after = db.apply(replace(change, rejected=None))
-    upserted = {name: upsert.live_rows for name, upsert in change.upserted.items()}
-    found = [empty_frame(db.spark, "table_name string, row string, reasons array<string>")]
-    for name, rows in {**change.inserted, **upserted, **change.updated}.items():
-        if name in BASE_TABLES:
-            screened = with_violations(after, name, rows)
-            if name == "listings":
-                screened = _with_second_active(after, screened)
-            found.append(_describe(name, screened.where(F.size("reasons") > 0)))
-    return union_all(found)
-
-
-def _with_second_active(db: Database, listings: DataFrame) -> DataFrame:
-    crowded = active_listings_by_home(db).where(F.col("active_cnt") > 1).select("property_id")
-    second = F.when(F.col("crowded") & is_available(), F.array_append("reasons", "second_active"))
-    flagged = flag_present(listings, crowded, "crowded")
-    return flagged.withColumn("reasons", second.otherwise(F.col("reasons"))).drop("crowded")
-
-
-def _describe(table: str, rows: DataFrame) -> DataFrame:
-    row = F.to_json(F.struct(*rows.drop("reasons").columns))
-    return rows.select(F.lit(table).alias("table_name"), row.alias("row"), "reasons")

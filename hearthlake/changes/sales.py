@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes.audit import audit_note, audit_rows
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.clock import utc_day
 from hearthlake.functions.logic import or_zero
 from hearthlake.operators.frames import distinct_keys, union_all
-from hearthlake.operators.joins import flag_present, join_to_one
-from hearthlake.operators.ordering import number_rows
+from hearthlake.operators.joins import Skew, flag_present, join_to_one
+from hearthlake.operators.ordering import Numbered, number_and_count
 from hearthlake.request_log import ACCEPTED, FINANCED_SALE, SALE, rejections, succeeded
 from hearthlake.schema import (
     AUDIT,
@@ -22,11 +23,12 @@ from hearthlake.schema import (
     STANDARD_TERM_YEARS,
     TABLES,
 )
-from hearthlake.sources.scratch import materialize, with_known_size
+from hearthlake.sources.scratch import materialize
 
 COMMITTED_SALES = "committed_sales"
 
 
+@serves(SALE)
 def record_sales(db: Database) -> Change:
     """Serve the ``sale`` requests: add the sale, its mortgage and audit row, and close listings.
 
@@ -34,11 +36,16 @@ def record_sales(db: Database) -> Change:
     so it is rejected if a mortgage already has that id. Availability and budget are not checked.
     """
     change = serve_sales(db, SALE)
+    still_open = db["listings"].where(~F.col("status").eqNullSafe(SOLD)).select("property_id")
     closed = (
-        change.outcomes.groupBy("property_id")
-        .agg(F.min("request_seq").alias("request_seq"))
-        .join(change.upserted["listings"].rows.groupBy("property_id").count(), "property_id")
-        .select("request_seq", F.col("count").alias("listings_closed"))
+        union_all([change.outcomes.select("property_id", "request_seq"), still_open])
+        .groupBy("property_id")
+        .agg(
+            F.min("request_seq").alias("request_seq"),
+            F.count_if(F.isnull("request_seq")).alias("listings_closed"),
+        )
+        .dropna()
+        .drop("property_id")
     )
     receipts = change.outcomes.join(closed, "request_seq", "left").select(
         "request_seq",
@@ -54,6 +61,7 @@ def record_sales(db: Database) -> Change:
     return replace(change, outcomes=union_all([receipts, refusals]))
 
 
+@serves(FINANCED_SALE)
 def record_financed_sales(db: Database) -> Change:
     """Serve the ``financed_sale`` requests, which get standard terms and leave listings alone.
 
@@ -85,24 +93,28 @@ def serve_sales(db: Database, kind: str, skip_taken_ids: bool = False) -> Change
     numbered = number_sales(db.requests(kind), last)
     ahead = db.ids("mortgages", "transaction_id")
     ahead = ahead.where(F.col("transaction_id") > last["sale_transactions"])
-    decided = materialize(_screen(db, flag_present(numbered, ahead, "taken"), F.col("taken")))
+    flagged = flag_present(numbered.rows, ahead, "taken", unique=True)
+    decided = materialize(_screen(db, flagged, F.col("taken"), numbered.rows))
     accepted = with_terms(decided.where(succeeded()))
     return Change(
         inserted=_new_rows(accepted),
         upserted={"listings": _close_listings(db, accepted)} if kind == SALE else {},
-        counters=last,
+        counters=last | {"sale_transactions": numbered.last},
         outcomes=accepted,
         rejected=rejections(decided),
+        decided=decided.withColumn("new_id", F.when(succeeded(), F.col("transaction_id"))),
     )
 
 
+@serves(SALE, FINANCED_SALE)
 def commit_sale_batches(db: Database) -> Change:
     """Record each upload of sale requests as a unit: one bad request rejects the whole upload.
 
     The table ``committed_sales`` ties each recorded sale to its request and upload. The outcomes
     have one row per upload.
     """
-    screened = materialize(_screen(db, db.requests(SALE, FINANCED_SALE), F.lit(False)))
+    requests = db.requests(SALE, FINANCED_SALE)
+    screened = materialize(_screen(db, requests, F.lit(False), requests))
     bad_seq = F.when(~succeeded(), F.col("request_seq"))
     batches = screened.groupBy("batch_id").agg(
         F.count("*").alias("request_cnt"),
@@ -113,7 +125,7 @@ def commit_sale_batches(db: Database) -> Change:
     decisions = batches.select("batch_id", "outcome")
     decided = join_to_one(screened.drop("outcome"), decisions, "batch_id", "inner")
     last = last_sale_ids(db, skip_taken_ids=True)
-    accepted = with_terms(number_sales(decided.where(succeeded()), last))
+    accepted = with_terms(number_sales(decided.where(succeeded()), last).rows)
     receipts = accepted.select("request_seq", "batch_id", "transaction_id", "amount")
     return Change(
         inserted={**_new_rows(accepted), COMMITTED_SALES: receipts},
@@ -121,6 +133,9 @@ def commit_sale_batches(db: Database) -> Change:
         counters=last,
         outcomes=batches.withColumn("is_committed", succeeded()).drop("outcome"),
         rejected=rejections(decided),
+        decided=union_all(
+            [accepted.withColumnRenamed("transaction_id", "new_id"), decided.where(~succeeded())]
+        ),
     )
 
 
@@ -142,11 +157,12 @@ def last_sale_ids(db: Database, skip_taken_ids: bool = False) -> dict[str, int]:
     return last | {"sale_transactions": max(last["sale_transactions"], last["mortgages"])}
 
 
-def number_sales(requests: DataFrame, last: Mapping[str, int]) -> DataFrame:
+def number_sales(requests: DataFrame, last: Mapping[str, int]) -> Numbered:
     """Give each request, in order, the next ``transaction_id`` and ``audit_id``."""
     last_sale = last["sale_transactions"]
-    numbered = number_rows(requests, ["request_seq"], "transaction_id", last_sale + 1)
-    return numbered.withColumn("audit_id", F.col("transaction_id") - last_sale + last[AUDIT.name])
+    rows, spent = number_and_count(requests, ["request_seq"], "transaction_id", last_sale + 1)
+    audit_id = F.col("transaction_id") - last_sale + last[AUDIT.name]
+    return Numbered(rows.withColumn("audit_id", audit_id), spent)
 
 
 def sale_outcome(buyer_known: Column, home_known: Column, id_taken: Column) -> Column:
@@ -187,16 +203,20 @@ def _new_rows(accepted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _screen(db: Database, requests: DataFrame, id_taken: Column) -> DataFrame:
-    flagged = flag_present(requests, db.ids("buyers"), "buyer_known")
-    flagged = flag_present(flagged, db.ids("homes"), "home_known", skewed_like=requests)
+def _screen(db: Database, requests: DataFrame, id_taken: Column, stored: DataFrame) -> DataFrame:
+    """Add each request's ``outcome``; ``stored`` is where the requests came from."""
+    skew = Skew(stored, "buyer_id", "property_id")
+    flagged = flag_present(requests, db.ids("buyers"), "buyer_known", skewed_like=skew)
+    flagged = flag_present(flagged, db.ids("homes"), "home_known", skewed_like=skew)
     outcome = sale_outcome(F.col("buyer_known"), F.col("home_known"), id_taken)
     return flagged.select(*requests.columns, outcome.alias("outcome"))
 
 
 def _close_listings(db: Database, accepted: DataFrame) -> Upsert:
+    """One flagged pass gives the closed listings or the whole table, whichever gets written."""
     sold = distinct_keys(accepted.where(F.col("kind") == SALE), "property_id")
-    still_open = db["listings"].where(~F.col("status").eqNullSafe(SOLD))
-    closing = join_to_one(still_open, sold, "property_id", "left_semi")
-    closed = closing.withColumn("status", F.lit(SOLD)).select(*db["listings"].columns)
-    return Upsert(with_known_size(closed), ["listing_id"])
+    flagged = flag_present(db["listings"], sold, "sold")
+    closing = flagged.where(F.col("sold") & ~F.col("status").eqNullSafe(SOLD))
+    status = F.when(F.col("sold"), SOLD).otherwise(F.col("status"))
+    closed, merged = (rows.withColumn("status", status).drop("sold") for rows in (closing, flagged))
+    return Upsert(closed, ["listing_id"], merged)

@@ -7,13 +7,21 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from hearthlake.jobs import changes, models, quality, reports, streams
-from hearthlake.plans import business_cycle, extracts, load, report_suite, year_end
+from hearthlake.plans import (
+    business_cycle,
+    extracts,
+    load,
+    report_suite,
+    serving,
+    versions,
+    year_end,
+)
 
 _MODULES = {
     "reports": [reports],
     "quality": [quality],
     "changes": [changes],
-    "plans": [load, report_suite, business_cycle, extracts, year_end],
+    "plans": [load, report_suite, business_cycle, serving, versions, extracts, year_end],
     "streams": [streams],
     "models": [models],
 }

@@ -2,7 +2,8 @@
 
 Each job leaves ``data_dir`` as it is and publishes the changed tables and the rejected requests to
 a warehouse, all together or not at all. Running it again with the same warehouse applies nothing
-twice. Besides the options of its operation in ``hearthlake.changes``, a job takes:
+twice: a job that serves requests takes up only those that are new, and reports on its latest step.
+Besides the options of its operation in ``hearthlake.changes``, a job takes:
 
 out_dir:
     The warehouse, which can be the ``data_dir`` of the next job. By default a new folder under
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.changes import (
     agents,
     audit,
+    buyers,
     deletes,
     feed,
     homes,
+    keys,
     listing_guard,
     listings,
     neighborhoods,
@@ -31,7 +34,7 @@ from hearthlake.database import Change
 from hearthlake.operators.joins import flag_present
 from hearthlake.plans.replay import log
 from hearthlake.schema import AUDIT
-from hearthlake.sources.scratch import output_folder
+from hearthlake.sources.scratch import frees_scratch, output_folder
 from hearthlake.sources.warehouse import Published, Warehouse, open_database
 
 
@@ -45,6 +48,8 @@ def _publish(
 ) -> Published:
     root = output_folder(spark, out_dir, operation.__name__)
     warehouse = Warehouse(spark, root, data_dir, request_log=request_log)
+    if hasattr(operation, "pending"):
+        return warehouse.serve(operation, **options)
     return warehouse.run(operation.__name__, operation, **options)
 
 
@@ -131,6 +136,7 @@ def reassign_agents(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return _publish(spark, data_dir, agents.reassign_agents, **options).outcomes
 
 
+@frees_scratch
 def agent_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the requested handovers: who would hold each home in the end. Writes nothing."""
     return agents.agent_succession(open_database(spark, data_dir))
@@ -144,6 +150,16 @@ def assign_missing_ids(
     return flag_present(step.db[table], step.outcomes, "assigned")
 
 
+def update_parent_keys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Move the parent tables to a new id range, except for rows that others still refer to."""
+    return _publish(spark, data_dir, keys.update_parent_keys, **options).outcomes
+
+
+def merge_duplicate_buyers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Merge the accounts that share an email into the oldest, which takes over their records."""
+    return _publish(spark, data_dir, buyers.merge_duplicate_buyers, **options).outcomes
+
+
 def delete_properties(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Delete the requested homes with everything that depends on them."""
     return _publish(spark, data_dir, deletes.delete_properties, **options).outcomes

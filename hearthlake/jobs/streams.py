@@ -1,7 +1,8 @@
 """Streaming jobs fed from stored tables, to build up their state or to check them.
 
-Each replays its input in ``batches`` micro-batches into the warehouse ``out_dir`` and returns the
-result once everything is handled. Running it again with the same ``out_dir`` resumes. For live
+Each streams its input into the warehouse ``out_dir``, in about ``batches`` micro-batches of at most
+``max_batch_bytes``, and returns the result once everything is handled. Running it again with the
+same ``out_dir`` resumes, and takes in the files that have been added to the input folders. For live
 input, start the queries in ``hearthlake.streaming`` on a stream of your own.
 """
 
@@ -15,7 +16,7 @@ from hearthlake.schema import AUDIT
 from hearthlake.session import temporary_settings
 from hearthlake.sources.scratch import output_folder
 from hearthlake.streaming import changes, dashboards, listing_guard
-from hearthlake.streaming.feeds import replay_table, state_partitions
+from hearthlake.streaming.feeds import MAX_BATCH_BYTES, replay_table, state_partitions
 from hearthlake.streaming.runner import stream_warehouse
 
 _SALES = ["sale_transactions"]
@@ -29,10 +30,11 @@ def _catch_up(
     tables: Sequence[str],
     out_dir: str | None = None,
     batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> Database:
     warehouse = stream_warehouse(spark, output_folder(spark, out_dir, "stream"), data_dir)
     source = warehouse.starting_point()
-    streams = [replay_table(source, table, warehouse.root, batches) for table in tables]
+    streams = [replay_table(warehouse, table, batches, max_batch_bytes) for table in tables]
     sized = {"spark.sql.shuffle.partitions": str(state_partitions(source, tables))}
     with temporary_settings(spark, sized):
         query = start(*streams, warehouse)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ def run_business_cycle(
     """Run the eight change jobs in order and report the size of the market after each.
 
     Every stage publishes its tables and rejected requests to the warehouse ``out_dir`` as a whole.
-    Running again with the same folder resumes after the last finished stage.
+    Running again with the same folder resumes after the last finished stage, and serves any
+    requests that have come since.
     """
     root = output_folder(spark, out_dir, "business-cycle")
     warehouse = Warehouse(spark, root, data_dir, request_log=request_log)
@@ -59,13 +60,22 @@ def run_business_cycle(
         (onboard_properties, {}),
         (reassign_agents, {}),
     ):
-        states.append(warehouse.run(job.__name__, partial(_stage, job), **options).db)
+        stage = _with_fresh_counters(job)
+        if hasattr(job, "pending"):
+            states.append(warehouse.serve(stage).db)
+        else:
+            states.append(warehouse.run(job.__name__, stage, **options).db)
     return _market_size(spark, states)
 
 
-def _stage(job: Callable[..., Change], db: Database, **options) -> Change:
-    """Run a job so that its ids go on from the largest ones present when it starts."""
-    return job(db.with_base_counters_reset(), **options)
+def _with_fresh_counters(job: Callable[..., Change]) -> Callable[..., Change]:
+    """The job, with its ids going on from the largest ones present when it starts."""
+
+    @wraps(job)
+    def stage(db: Database, **options) -> Change:
+        return job(db.with_base_counters_reset(), **options)
+
+    return stage
 
 
 def _market_size(spark: SparkSession, states: list[Database]) -> DataFrame:

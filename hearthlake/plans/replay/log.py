@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.changes import agents
 from hearthlake.changes.audit import audit_rows
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import union_all
@@ -18,6 +19,7 @@ from hearthlake.plans.replay.tables import final_tables
 from hearthlake.plans.replay.timeline import decisions, is_kind
 from hearthlake.request_log import (
     ADD_NEIGHBORHOOD,
+    ADD_PROPERTY,
     FINANCED_SALE,
     PUT_LISTING,
     SALE,
@@ -30,6 +32,7 @@ from hearthlake.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
+@serves()
 def replay_change_log(db: Database) -> Change:
     """Serve every request in the log, each under the rules of its own job, in one common order.
 
@@ -62,6 +65,7 @@ def replay_change_log(db: Database) -> Change:
     decided = materialize(
         log.join(union_all(known), "request_seq", "left").fillna("unknown_kind", ["outcome"])
     )
+    adds_with_new_id = succeeded() & is_kind(SALE, FINANCED_SALE, ADD_PROPERTY)
     return Change(
         replaced=final_tables(db, places, orders, market, departures),
         inserted={AUDIT.name: audit_rows(market.sales.where(succeeded()), F.col("requested_at"))},
@@ -70,6 +74,7 @@ def replay_change_log(db: Database) -> Change:
             "request_seq", "kind", "outcome", F.when(succeeded(), F.col("row_id")).alias("row_id")
         ),
         rejected=rejections(decided),
+        decided=decided.withColumn("new_id", F.when(adds_with_new_id, F.col("row_id"))),
     )
 
 

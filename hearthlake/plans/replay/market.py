@@ -79,7 +79,7 @@ def prepare_orders(db: Database) -> Orders:
     last = in_use.last_ids("homes", "listings") | last_sale_ids(db)
     return Orders(
         records=records,
-        sales=number_sales(db.requests(SALE, FINANCED_SALE), last),
+        sales=number_sales(db.requests(SALE, FINANCED_SALE), last).rows,
         puts=puts,
         buyer_removals=_buyer_removals(db),
         last_ids=last,

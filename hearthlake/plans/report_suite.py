@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthlake.changes.homes import PROMOTION_FACTOR, discount_price_band
 from hearthlake.changes.listings import is_stale, purge_stale_listings
-from hearthlake.changes.rows import insert_rows, violations
+from hearthlake.changes.rows import insert_rows
 from hearthlake.database import Change, Database
-from hearthlake.errors import DataError, VerificationError, require_empty
+from hearthlake.errors import VerificationError, require_empty
 from hearthlake.functions.clock import EXPORT_DATE
 from hearthlake.operators.frames import literal_frame
 from hearthlake.reports import agents, buyers, homes, mortgages, neighborhoods, sales
@@ -74,9 +74,7 @@ def _add(warehouse: Warehouse, neighborhood: Mapping) -> int:
 
     def insert_unless_present(db: Database, row: Mapping) -> Change:
         is_new = homes.lookup(db, "neighborhoods", has_id).isEmpty()
-        change = insert_rows(db, "neighborhoods", [row] if is_new else [])
-        require_empty(violations(db, change), "The new neighborhood breaks a rule", DataError)
-        return change
+        return insert_rows(db, "neighborhoods", [row] if is_new else [])
 
     step = warehouse.run("add_neighborhood", insert_unless_present, row=dict(neighborhood))
     if homes.lookup(step.db, "neighborhoods", has_id).isEmpty():

@@ -1,41 +1,110 @@
 """Checking single rows against the schema's rules, before they are loaded or written."""
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.database import Database
-from hearthlake.functions.logic import is_outside
-from hearthlake.operators.frames import distinct_keys
-from hearthlake.operators.joins import flag_present
-from hearthlake.schema import DOMAINS, TABLES
+from hearthlake.database import Change, Database
+from hearthlake.functions.logic import is_available, is_outside
+from hearthlake.operators.frames import distinct_keys, empty_frame, union_all
+from hearthlake.operators.joins import Skew, flag_present
+from hearthlake.reports.summaries import active_listings_by_home
+from hearthlake.schema import BASE_TABLES, DOMAINS, IDENTITY_COLUMNS, TABLES
 from hearthlake.sources.scratch import with_known_size
 
+SECOND_ACTIVE = "second_active"
+STILL_REFERENCED = "still_referenced"
+
+# The table for rows that were not written: the columns of ``violations``, and the ``step``.
+REFUSED_ROWS = "refused_rows"
+
+
+def violations(db: Database, change: Change) -> DataFrame:
+    """The rows written by a change that break a rule, as JSON, with their table and reasons.
 
-def with_violations(db: Database, name: str, rows: DataFrame) -> DataFrame:
+    An update answers only for the rules on the columns that it sets. If it takes away a key that
+    other rows still refer to, that key is reported.
+    """
+    after = db.apply(replace(change, rejected=None))
+    upserted = {name: upsert.live_rows for name, upsert in change.upserted.items()}
+    written = {name: (rows, rows.columns) for name, rows in {**change.inserted, **upserted}.items()}
+    written |= {name: (update.rows, update.columns) for name, update in change.updated.items()}
+    found = [empty_frame(db.spark, "table_name string, row string, reasons array<string>")]
+    for name, (rows, columns) in written.items():
+        if name not in BASE_TABLES:
+            continue
+        screened = with_violations(after, name, rows, columns)
+        if name == "listings" and {"status", "property_id"} & set(columns):
+            screened = _with_second_active(after, screened)
+        found.append(describe_rows(name, screened.where(F.size("reasons") > 0)))
+        if name in change.updated and IDENTITY_COLUMNS.get(name) in columns:
+            found.append(describe_rows(name, _abandoned_keys(db, after, name)))
+    return union_all(found)
+
+
+def with_violations(
+    db: Database, name: str, rows: DataFrame, columns: Collection[str] | None = None
+) -> DataFrame:
     """Add ``reasons``, the rules that each row breaks, to some rows of the table ``db[name]``.
 
     Keys and unique values are compared with the whole table, and parents are looked up in ``db``.
     The offending values are found first, from their columns alone, so that the rows themselves
     need no shuffle as long as there are few of them.
+
+    Args:
+        columns: Check only the rules that involve one of these.
     """
     table, offenders = TABLES[name], {}
+    checked = set(rows.columns if columns is None else columns)
     distinctive = {"duplicate_key": table.key} | {f"duplicate_{c}": [c] for c in table.unique}
-    for reason, columns in distinctive.items():
-        counts = db[name].dropna(subset=columns).groupBy(*columns).count()
-        offenders[reason] = counts.where(F.col("count") > 1).select(*columns)
+    distinctive = {reason: key for reason, key in distinctive.items() if checked & set(key)}
+    for reason, key in distinctive.items():
+        counts = db[name].dropna(subset=key).groupBy(*key).count()
+        offenders[reason] = counts.where(F.col("count") > 1).select(*key)
     for link in db.links(table=name):
-        named, parents = distinct_keys(rows, link.column), db.ids(link.parent, link.column)
-        offenders[f"unknown_{link.column}"] = named.join(parents, link.column, "left_anti")
+        if link.column in checked:
+            named, parents = distinct_keys(rows, link.column), db.ids(link.parent, link.column)
+            offenders[f"unknown_{link.column}"] = named.join(parents, link.column, "left_anti")
 
-    screened = rows
+    screened, skew = rows, Skew(rows, *(values.columns for values in offenders.values()))
     for reason, values in offenders.items():
-        screened = flag_present(screened, with_known_size(values), reason, skewed_like=rows)
+        screened = flag_present(screened, with_known_size(values), reason, skewed_like=skew)
 
-    broken = {"null_key": F.exists(F.array(*table.key), F.isnull)}
-    broken |= {reason: F.col(reason) for reason in distinctive}
+    has_null_key = F.exists(F.array(*table.key), F.isnull) & F.lit("duplicate_key" in distinctive)
+    broken = {"null_key": has_null_key} | {reason: F.col(reason) for reason in distinctive}
     for domain in DOMAINS:
-        if domain.table == name:
+        if domain.table == name and domain.column in checked:
             broken[f"bad_{domain.column}"] = is_outside(domain.column, domain.allowed)
     broken |= {reason: F.col(reason) for reason in offenders if reason not in distinctive}
     reasons = F.array_compact(F.array(*(F.when(test, reason) for reason, test in broken.items())))
     return screened.select(*rows.columns, reasons.alias("reasons"))
+
+
+def reference_counts(db: Database, parent: str) -> DataFrame:
+    """Each value that rows of other tables give as the id of ``parent``, with its ``child_cnt``."""
+    key, links = IDENTITY_COLUMNS[parent], db.links(parent=parent)
+    named = [db[link.table].select(F.col(link.column).alias(key)) for link in links]
+    mentions = union_all([empty_frame(db.spark, f"{key} bigint"), *named]).dropna()
+    return mentions.groupBy(key).agg(F.count("*").alias("child_cnt"))
+
+
+def describe_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with ``reasons`` in the form that ``violations`` gives."""
+    row = F.to_json(F.struct(*rows.drop("reasons").columns))
+    return rows.select(F.lit(table).alias("table_name"), row.alias("row"), "reasons")
+
+
+def _with_second_active(db: Database, listings: DataFrame) -> DataFrame:
+    crowded = active_listings_by_home(db).where(F.col("active_cnt") > 1).select("property_id")
+    second = F.when(F.col("crowded") & is_available(), F.array_append("reasons", SECOND_ACTIVE))
+    flagged = flag_present(listings, crowded, "crowded")
+    return flagged.withColumn("reasons", second.otherwise(F.col("reasons"))).drop("crowded")
+
+
+def _abandoned_keys(before: Database, after: Database, parent: str) -> DataFrame:
+    key = IDENTITY_COLUMNS[parent]
+    gone = before.ids(parent).join(after.ids(parent), key, "left_anti")
+    abandoned = gone.join(reference_counts(after, parent), key, "left_semi")
+    return abandoned.withColumn("reasons", F.array(F.lit(STILL_REFERENCED)))

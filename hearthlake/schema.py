@@ -128,7 +128,14 @@ REQUEST_LOG = Table(
 
 REJECTED = Table("rejected_requests", f"{REQUEST_LOG.ddl}, reason string")
 
-TABLES = BASE_TABLES | _by_name(AUDIT, REQUEST_LOG, REJECTED)
+# Every request that has been served, so that none is served again. ``new_id`` is the generated id
+# of the sale or home that it added.
+DECISIONS = Table(
+    "request_decisions",
+    "request_seq bigint, kind string, run_no int, outcome string, new_id bigint",
+)
+
+TABLES = BASE_TABLES | _by_name(AUDIT, REQUEST_LOG, REJECTED, DECISIONS)
 
 # The key column of every table whose ids are generated when an insert leaves them out.
 IDENTITY_COLUMNS = {

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.database import Change, Database, Upsert
+from hearthlake.errors import DataError, require_empty
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import ddl_of
-from hearthlake.schema import AUDIT, REJECTED, REQUEST_LOG, TABLES
+from hearthlake.quality.screening import violations
+from hearthlake.schema import AUDIT, DECISIONS, REJECTED, REQUEST_LOG, TABLES
 from hearthlake.sources import filesystem
 from hearthlake.sources.manifest import PATCH_NUMBER, Manifest, StoredTable
 from hearthlake.sources.scratch import scratch_scope, write_unmarked
@@ -30,9 +32,13 @@ logger = logging.getLogger(__name__)
 MAX_PARTS = 64
 
 
-def open_database(spark: SparkSession, folder: str) -> Database:
-    """The tables in a folder of ``<table>.parquet``, or the latest ones of a warehouse."""
-    return _read_folder(spark, folder).database(spark)
+def open_database(spark: SparkSession, folder: str, step: str | None = None) -> Database:
+    """The tables in a folder of ``<table>.parquet``, or in a warehouse after ``step`` or by now."""
+    if step is None:
+        return _read_folder(spark, folder).database(spark)
+    if step not in (commits := _list_commits(spark, folder)):
+        raise ValueError(f"{folder} has no step {step}, only {list(commits)}")
+    return Manifest.from_json(filesystem.read_text(spark, commits[step])).database(spark)
 
 
 @dataclass(frozen=True)
@@ -88,22 +94,52 @@ class Warehouse:
         """The tables before the first step."""
         return self._first_manifest().database(self.spark)
 
+    def source_table(self, name: str) -> StoredTable:
+        """Where a table of the starting point is stored."""
+        return self._first_manifest().tables[name]
+
     def run(self, step: str, plan: Callable[..., Change], **options) -> Published:
         """Publish ``plan(db, **options)`` as ``step``, or return the step if it is already done.
 
         Raises:
+            DataError: A row that the step would write breaks a rule. Nothing is published.
             ValueError: The step was done with other inputs or options.
         """
         arguments = self._inputs | {name: repr(value) for name, value in options.items()}
         if step not in self._commits:
             with scratch_scope():
-                self._commit(step, plan(self.database(), **options), arguments)
+                db = self.database()
+                change = plan(db, **options)
+                if change.needs_check:
+                    require_empty(violations(db, change), f"{step} breaks a rule", DataError)
+                self._commit(step, change, arguments)
         manifest = self._step(step)
         if manifest.arguments != arguments:
             raise ValueError(
                 f"{self.root} already holds the step {step} for {manifest.arguments}; "
                 f"use a new output folder for {arguments}"
             )
+        return self._published(manifest)
+
+    def serve(self, operation: Callable[..., Change], **options) -> Published:
+        """Publish an operation that ``serves`` requests, as a further step if it has run before.
+
+        If it has, and no request has come since, its latest step is returned instead.
+        """
+        done = self._steps_named(operation.__name__)
+        if done and operation.pending(self.database()).isEmpty():
+            return self._published(self._step(done[-1]))
+        return self.run(self.next_step(operation.__name__), operation, **options)
+
+    def next_step(self, name: str) -> str:
+        """``name``, numbered from the second time on."""
+        done = self._steps_named(name)
+        return f"{name}-{len(done) + 1}" if done else name
+
+    def _steps_named(self, name: str) -> list[str]:
+        return [step for step in self._commits if step.partition("-")[0] == name]
+
+    def _published(self, manifest: Manifest) -> Published:
         outcomes = manifest.outcomes and manifest.outcomes.read(self.spark)
         return Published(manifest.database(self.spark), outcomes, manifest.rows_affected)
 
@@ -160,7 +196,8 @@ class Warehouse:
     def _append(self, name: str, rows: DataFrame, path: str) -> StoredTable:
         stored = self._manifest.tables.get(name, StoredTable(ddl_of(rows)))
         if stored.patches:
-            return self._upsert(name, Upsert(rows, stored.key), path)
+            # A patch would override a new row with its key, so the patches are folded in first.
+            return _write_table(stored.read(self.spark).unionByName(rows), path)
         kept = stored.parts
         if len(kept) >= MAX_PARTS:
             rows = replace(stored, parts=kept[1:]).read(self.spark).unionByName(rows)
@@ -200,6 +237,6 @@ def _read_folder(spark: SparkSession, folder: str) -> Manifest:
     tables = {}
     for name, table in TABLES.items():
         path = f"{folder}/{name}.parquet"
-        starts_empty = table in (AUDIT, REJECTED) and not filesystem.exists(spark, path)
+        starts_empty = table in (AUDIT, REJECTED, DECISIONS) and not filesystem.exists(spark, path)
         tables[name] = StoredTable(table.ddl, [] if starts_empty else [path])
     return Manifest(tables)

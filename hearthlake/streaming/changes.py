@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthlake.changes.audit import log_sales
 from hearthlake.changes.homes import onboard_properties
 from hearthlake.changes.sales import serve_sales
+from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.functions.logic import or_zero
 from hearthlake.operators.joins import join_to_one
@@ -41,7 +42,7 @@ def start_sale_recording(
     requests: DataFrame, warehouse: Warehouse, trigger: Mapping | None = None
 ) -> StreamingQuery:
     """Record each arriving ``sale`` request once, with its mortgage, listings and audit row."""
-    job = partial(serve_sales, kind=SALE, skip_taken_ids=True)
+    job = serves(SALE)(partial(serve_sales, kind=SALE, skip_taken_ids=True))
     plan = partial(_serve, job, RECORDED_SALES, ["transaction_id"])
     return publish_batches(distinct_requests(requests, SALE), warehouse, plan, trigger=trigger)
 

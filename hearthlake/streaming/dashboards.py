@@ -40,7 +40,7 @@ def start_favorite_counts(
 
     def store(db: Database, changed: DataFrame) -> Change:
         addresses = db["homes"].select("property_id", "address")
-        rows = join_to_one(changed, addresses, "property_id", "inner")
+        rows = join_to_one(changed, addresses, "property_id", "inner", unique=True)
         rows = rows.select("property_id", "address", "favorite_cnt")
         return Change(upserted={FAVORITE_COUNTS: Upsert(rows, ["property_id"])})
 

@@ -9,34 +9,68 @@ from hearthlake.database import Database
 from hearthlake.operators.frames import input_bytes, shuffle_partitions
 from hearthlake.schema import TABLES
 from hearthlake.sources import filesystem
+from hearthlake.sources.warehouse import Warehouse
+
+MAX_BATCH_BYTES = 64 << 30
 
 _INPUT_BYTES_PER_STATE_STORE = 2 << 20
 _MIN_STATE_STORES = 4
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
+def read_feed(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``.
+
+    A batch is limited to a number of files if that is given, else by size, but to no less than one.
+    """
     reader = spark.readStream.schema(TABLES[table].ddl)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
 
+def replay_table(warehouse: Warehouse, table: str, batches: int, max_batch_bytes: int) -> DataFrame:
+    """A table of the warehouse's source as a stream of about ``batches``, or more if it is large.
 
-def replay_table(db: Database, table: str, root: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, to build up a job's state.
+    A folder of files is streamed in place, and a later run picks up the files added since. A lone
+    file, or a table pieced together from several folders, is first split into files under the
+    warehouse; a restart resumes on that copy.
 
-    The rows are copied once, unchanged, into enough files under ``root``. A restart finds that
-    copy, so the stream resumes on the same files.
+    Raises:
+        ValueError: The table has changed since the first run, other than by new files.
     """
-    spark, pointer = db.spark, f"{root}/_feeds/{table}.txt"
+    spark, stored = warehouse.spark, warehouse.source_table(table)
+    rows = stored.read(spark)
+    size = max(input_bytes(rows), 1)
+    batches = max(batches, math.ceil(size / max_batch_bytes))
+    locations = [*stored.parts, *stored.patches]
+    in_place = len(locations) == 1 and filesystem.is_folder(spark, locations[0])
+    origin = " ".join(locations if in_place else [*locations, f"({size} bytes)"])
+
+    pointer = f"{warehouse.root}/_feeds/{table}.txt"
     if not filesystem.exists(spark, pointer):
-        copy = filesystem.PrivateFolder(spark, f"{root}/feeds", table).path
-        rows_per_file = math.ceil(db[table].count() / batches)
-        db[table].write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
-        filesystem.publish_text(spark, pointer, copy)
-    folder = filesystem.read_text(spark, pointer)
+        folder = locations[0] if in_place else _split(rows, warehouse.root, table, batches)
+        filesystem.publish_text(spark, pointer, f"{folder}\n{origin}")
+    folder, _, first_origin = filesystem.read_text(spark, pointer).partition("\n")
+    if origin != first_origin:
+        raise ValueError(f"The stream began on {first_origin} and cannot go on with {origin}")
+    if in_place:
+        return read_feed(spark, folder, table, bytes_per_batch=math.ceil(size / batches))
     files = sum(name.endswith(".parquet") for name in filesystem.list_names(spark, folder))
     return read_feed(spark, folder, table, math.ceil(files / batches))
 
 
+def _split(rows: DataFrame, root: str, table: str, batches: int) -> str:
+    folder = filesystem.PrivateFolder(rows.sparkSession, f"{root}/feeds", table).path
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    return folder
+
+
 def state_partitions(db: Database, tables: Iterable[str]) -> int:
     """How many state stores a replay of the tables needs, up to the session's shuffle partitions.
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.changes.listing_guard import as_listings, bind_to_homes, decide_listing_requests
+from hearthlake.changes.serving import decision_rows, pending_requests
 from hearthlake.database import DELETED, Change, Database, Upsert
 from hearthlake.operators.frames import conform, distinct_keys, union_all
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import first_per_group
 from hearthlake.request_log import PUT_LISTING, distinct_requests, succeeded
-from hearthlake.schema import REJECTED
+from hearthlake.schema import DECISIONS, REJECTED
 from hearthlake.sources.scratch import materialize
 from hearthlake.sources.warehouse import Warehouse
 from hearthlake.streaming.runner import publish_batches
@@ -45,6 +46,7 @@ def guarded_listings(db: Database) -> DataFrame:
 
 
 def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
+    batch = pending_requests(start.with_tables(change_requests=batch), (PUT_LISTING,))
     if LISTING_REQUESTS in db:
         before, open_requests = _rewind(start, batch, db[LISTING_REQUESTS])
     else:
@@ -55,7 +57,7 @@ def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
     written = as_listings(decided.where("is_final")).withColumn(DELETED, F.lit(False))
     unwritten = distinct_keys(decided, "listing_id").join(written, "listing_id", "left_anti")
     originals = before["listings"].withColumn(DELETED, F.lit(False))
-    restored = join_to_one(unwritten, originals, "listing_id").fillna(True, [DELETED])
+    restored = join_to_one(unwritten, originals, "listing_id", unique=True).fillna(True, [DELETED])
 
     decisions = decided.withColumns({"reason": F.col("outcome"), DELETED: succeeded()})
     rejected = conform(decisions, REJECTED.types | {DELETED: "boolean"})
@@ -65,7 +67,9 @@ def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
             LISTING_REQUESTS: Upsert(kept, ["request_seq"]),
             "listings": Upsert(written.unionByName(restored), ["listing_id"]),
             REJECTED.name: Upsert(rejected, ["request_seq"]),
-        }
+            DECISIONS.name: Upsert(decision_rows(db, decided), ["request_seq"]),
+        },
+        screened=True,
     )
 
 

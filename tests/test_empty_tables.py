@@ -4,6 +4,8 @@ import pytest
 
 from hearthlake.jobs.catalog import JOBS
 
+NEED_OTHER_INPUT = ("load_csv", "diff_versions")
+
 # Jobs that report on tables, columns or steps, and so have rows even then.
 ROW_COUNTS = {
     "inventory_counts": 1,
@@ -19,7 +21,7 @@ ROW_COUNTS = {
 }
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name != "load_csv"])
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in NEED_OTHER_INPUT])
 def test_on_empty_tables(spark, folder, together, job):
     def check(job):
         assert len(JOBS[job](spark, folder()).collect()) == ROW_COUNTS.get(job, 0)
