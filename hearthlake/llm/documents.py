@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthlake.operators.frames import unused_name
+
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -28,14 +30,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name``, changed as little as needed not to clash with a column of ``df``."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name = f"{name}_"
-    return name
-
-
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``document_key`` is in ``chosen.doc``, with all their columns.
 

@@ -1,9 +1,10 @@
 """A classifier that learns from labelled documents how likely a text is to be of each domain.
 
-It is a softmax regression on the shape of a text and on the presence of cue words: those that
+It is a softmax regression on the shape of a text and on its counts of cue words: those that
 are most over-represented in each domain. It is fitted on a bounded sample and applied to all.
 """
 
+import math
 import string
 from collections import Counter
 from collections.abc import Iterator
@@ -23,11 +24,12 @@ from hearthlake.sources.scratch import materialize, scratch_scope
 # A word is no cue below this many standard deviations of over-representation.
 MIN_CUE_SCORE = 3.5
 
-_RIDGE = 1e-4
+_RIDGE = 1e-5
 _FIT_STEPS = 400
 _NON_LETTERS = (string.punctuation + string.digits).encode()
 _BLANKS = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
-_SHAPE_FEATURES = 5
+_SYMBOLS = string.punctuation.encode().translate(None, b".,'-")
+_SHAPE_FEATURES = 6
 
 
 @dataclass(frozen=True)
@@ -117,15 +119,19 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _features(texts: list[bytes], cues: dict[bytes, int]) -> np.ndarray:
-    """Per text: a constant, its length, shortness, variety and share of non-letters; then cues."""
+    """Per text: a constant, length, shortness, variety, non-letters and symbols; then the cues."""
     features = np.zeros((len(texts), _SHAPE_FEATURES + len(cues)), np.float32)
     for row, text in zip(features, texts):
-        words = _words(text)
-        different, size = set(words), len(words) + 1
-        non_letters = (len(text) - len(text.translate(None, _NON_LETTERS))) / (len(text) + 1)
-        shape = np.log(size) / 4 - 1, 8 / size**0.5, 4 * len(different) / size - 2, 16 * non_letters
-        row[:_SHAPE_FEATURES] = 1, *shape
-        row[[cues[word] for word in different.intersection(cues)]] = 1
+        counts = Counter(words := _words(text))
+        size = len(words) + 1
+        non_letters, symbols = (
+            1 - (len(text.translate(None, marks)) + 1) / (len(text) + 1)
+            for marks in (_NON_LETTERS, _SYMBOLS)
+        )
+        lengths = np.log(size) / 4 - 1, 8 / size**0.5, 4 * len(counts) / size - 2
+        row[:_SHAPE_FEATURES] = 1, *lengths, 16 * non_letters, 8 * symbols**0.5
+        for word in counts.keys() & cues.keys():
+            row[cues[word]] = math.log2(1 + counts[word])
     return features
 
 

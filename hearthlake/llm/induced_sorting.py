@@ -253,7 +253,9 @@ class _Induction:
         self._rank, self._bucket, self._repeats = self._rank + len(rows), buckets[-1], repeats[-1]
         return pushed
 
-    def _prefixes(self, prefixes: np.ndarray, sources: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    def _prefixes(
+        self, prefixes: np.ndarray, sources: np.ndarray, buckets: np.ndarray
+    ) -> np.ndarray:
         """The common prefixes of what ``sources`` push into sorted ``buckets``.
 
         Neighbors in a bucket share their first symbol, and after it the least of the ``prefixes``

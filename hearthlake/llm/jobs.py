@@ -38,7 +38,8 @@ def token_count_report(
 
 def encoding_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the decoded text."""
-    return encode_with_digests(read_table(spark, data_dir, "documents"), tokenizer).drop("token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return encode_with_digests(docs, tokenizer).drop("token_ids")
 
 
 def encode_with_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -96,8 +97,8 @@ def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each document's sampling rate so that the corpus has the shares ``MIX_WEIGHTS``."""
     docs = read_table(spark, data_dir, "documents")
     rates = mixing_rates(docs, fit_grader(docs, read_table(spark, data_dir, "labels")), MIX_WEIGHTS)
-    chances = {f"p_{name}": F.coalesce(F.col("posterior")[name], F.lit(0.0)) for name in MIX_WEIGHTS}
-    return rates.withColumns(chances).drop("posterior")
+    chances = {f"p_{name}": F.col("posterior")[name] for name in MIX_WEIGHTS}
+    return rates.withColumns(chances).fillna(0.0, list(chances)).drop("posterior")
 
 
 def fit_grader(docs: DataFrame, labels: DataFrame) -> DomainClassifier:

@@ -95,7 +95,7 @@ def fit_rates(
     gradient step of length 1 is exact unless a rate meets a bound, so few passes are needed.
     """
     if min(weights, default=0) < 0 or max_rate <= 0 or tolerance <= 0:
-        raise ValueError("Weights must not be negative, and max_rate and tolerance must be positive")
+        raise ValueError("Weights must not be negative; max_rate and tolerance must be positive")
     rate, size = F.col("rate"), len(weights)
     ceiling = F.when(F.col("n_tokens") > 0, float(max_rate)).otherwise(0.0)
     members = members.withColumn("rate", F.least(F.lit(1.0), ceiling))

@@ -9,8 +9,8 @@ occurrences of a window of bytes meet in the same one:
    in a third of all documents costs no more than any other.
 3. Segments are sharded by anchor. An anchor with too many different segments is cut again with
    longer grams, in the end with the window itself, which leaves nothing to crowd a shard.
-4. Each shard's suffix array is built by external induced sorting. A window is repeated if it is
-   the common prefix of two suffixes there, or if its segment stands for several copies.
+4. Each shard's suffix array is built by external induced sorting. A window is repeated if the
+   suffixes that have it as their common prefix stand for two or more copies between them.
 
 Texts and segments are named by 128 bits of their SHA-256, in the columns ``high`` and ``low``.
 """
@@ -30,7 +30,7 @@ from hearthlake.llm.induced_sorting import MAX_PREFIX
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.segments import find_segments
 from hearthlake.llm.shard_search import search_shards
-from hearthlake.operators.frames import ddl_of, shuffle_partitions
+from hearthlake.operators.frames import ddl_of, shuffle_partitions, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.session import temporary_settings
 from hearthlake.sources.scratch import frees_scratch, materialize
@@ -40,8 +40,7 @@ _NAME = ["high", "low"]
 # Every step ends in a stored table, so its shuffle files need not wait for the garbage collector.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# In a shard a byte is its value plus 1. Segments end with one that UTF-8 never uses.
-_SEPARATOR = 256
+_SHARDS_PER_TASK = 8
 
 
 @frees_scratch
@@ -95,26 +94,23 @@ def _repeated_windows(
         .agg(F.sum("copies").alias("copies"))
         .select("anchor", "bytes", "copies", "segment.*")
     )
-    # Where every segment of an anchor has copies, sorting them could add nothing to that.
-    loads = segments.groupBy("anchor").agg(
-        F.sum(F.length("bytes")).alias("load"), F.min("copies").alias("fewest")
-    )
+    loads = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
     is_crowded = (F.col("load") > shard_bytes // 2) & F.lit(len(grams) > 1)
-    loads = materialize(loads.where("fewest = 1").withColumn("crowded", is_crowded))
-    total, crowds = loads.agg(F.sum("load"), F.count_if("crowded")).first()
-    tasks = max(shuffle_partitions(texts.sparkSession), (total or 0) // (16 * shard_bytes))
-    calm = segments.join(loads.where("NOT crowded"), "anchor", "left_semi")
-    sharded = calm.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    search = partial(search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
-    found = sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int").union(
-        segments.where("copies > 1").select(*_NAME, F.lit(0), F.length("bytes") - window + 1)
-    )
+    total, crowds = loads.agg(F.sum("load"), F.count_if(is_crowded)).first()
+    found = []
     if crowds:
-        recut = materialize(segments.join(loads.where("crowded"), "anchor", "left_semi"))
-        found = found.union(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
+        crowded = materialize(loads.where(is_crowded).select("anchor"))
+        recut = materialize(join_to_one(segments, crowded, "anchor", "left_semi"))
+        found.append(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
+        segments = join_to_one(segments, crowded, "anchor", "left_anti")
+    shards = (total or 0) // shard_bytes
+    tasks = max(shuffle_partitions(texts.sparkSession), shards // _SHARDS_PER_TASK)
+    sharded = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    search = partial(search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
+    found.append(sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int"))
 
-    runs = F.collect_set(F.struct("start", "stop")).alias("runs")
-    by_segment = materialize(found.groupBy(F.struct(*_NAME).alias("segment")).agg(runs))
+    runs = F.collect_list(F.struct("start", "stop")).alias("runs")
+    by_segment = materialize(union_all(found).groupBy(F.struct(*_NAME).alias("segment")).agg(runs))
     uses = candidates.select(*_NAME, "offset", "segment")
     placed = join_to_one(uses, by_segment, "segment", "inner")
     return placed.select(*_NAME, "offset", F.inline("runs")).select(
@@ -133,7 +129,7 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     def cut_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "bytes"):
             data, lone = Ragged.of_bytes(batch["bytes"]), batch["lone"]
-            owners, starts, windows, anchors = find_segments(data, window, gram)
+            owners, starts, windows, anchors, _ = find_segments(data, window, gram)
             places = data.offsets[owners] + starts
             skipped = data.offsets[lone.value_parent_indices()] + lone.flatten().to_numpy()
             keep = ~np.isin(places, skipped)
@@ -143,14 +139,17 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     owner = "high bigint, low bigint, copies bigint"
     texts = texts.select(*_NAME, F.col("copies").cast("bigint"), "bytes")
-    anchors = texts.mapInArrow(list_anchors, f"{owner}, start int, windows int, anchor bigint")
+    described = "start int, windows int, anchor bigint, recurs boolean"
+    anchors = texts.mapInArrow(list_anchors, f"{owner}, {described}")
     place = (F.first(column).alias(column) for column in (*_NAME, "start", "windows"))
-    copies = F.sum("copies").alias("copies")
-    lone = anchors.groupBy("anchor").agg(copies, *place).where("copies = 1")
+    occurrences = F.expr("sum(copies + int(recurs)) AS occurrences")
+    lone = anchors.groupBy("anchor").agg(occurrences, *place).where("occurrences = 1")
     lone = lone.groupBy(*_NAME).agg(
         F.collect_list("start").alias("lone"), F.sum("windows").alias("lone_windows")
     )
-    merged = texts.groupBy(*_NAME).agg(copies, F.first("bytes").alias("bytes"))
+    merged = texts.groupBy(*_NAME).agg(
+        F.sum("copies").alias("copies"), F.first("bytes").alias("bytes")
+    )
     all_lone = F.col("lone_windows").eqNullSafe(F.length("bytes") - window + 1)
     suspects = merged.join(lone, _NAME, "left").where(~all_lone)
     segment = "offset int, anchor bigint, segment struct<high: bigint, low: bigint>, bytes binary"

@@ -110,7 +110,8 @@ def _starting_models(points: DataFrame, resolution: Sequence[float]) -> DataFram
 def _moments(size: int) -> dict[str, str]:
     pairs = combinations_with_replacement(range(size), 2)
     first = {f"sum_{i}": f"point[{i}]" for i in range(size)}
-    return {"weight": "1D", **first, **{f"sum_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}}
+    second = {f"sum_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
+    return {"weight": "1D", **first, **second}
 
 
 def _moment_sums(size: int) -> list[Column]:

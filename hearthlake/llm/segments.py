@@ -24,15 +24,16 @@ class Segments(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
+    recurs: np.ndarray
 
 
 def find_segments(texts: Ragged, window: int, gram: int) -> Segments:
     """The segments of byte strings: in which ``text``, from which ``start``, how many ``windows``.
 
-    Where an anchor recurs, as in periodic text, its run is cut so that no segment is longer than
-    two windows.
+    Where an anchor ``recurs``, as in periodic text, a segment may hold the same window twice. Such
+    a run is cut so that no segment is longer than two windows.
     """
-    changes, anchors = _anchor_changes(texts.values, window, gram)
+    changes, anchors, recurs = _anchor_changes(texts.values, window, gram)
     stops = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
     cuts = np.unique(np.concatenate([changes, texts.offsets, stops]))
     owners = texts.offsets.searchsorted(cuts[:-1], "right") - 1
@@ -48,26 +49,32 @@ def find_segments(texts: Ragged, window: int, gram: int) -> Segments:
         (first - texts.offsets[owners[run]]).astype(np.int32),
         np.minimum(ends[run] - first, most).astype(np.int32),
         anchors[changes.searchsorted(first, "right") - 1].view(np.int64),
+        np.logical_or.reduceat(recurs, first),
     )
 
 
-def _anchor_changes(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from that of the window before, and their anchors."""
+def _anchor_changes(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The windows whose anchor differs from that of the window before, and their anchors.
+
+    The third array flags each window whose anchor is also the next gram to come into view.
+    """
 
     def hash_both(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
         return left * np.uint64(pow(_MULTIPLIER, step, 1 << 64)) + right
 
     places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    recurs, span = np.zeros(len(data), bool), window - gram + 1
     for start in range(0, len(data) - window + 1, _BLOCK):
-        block = data[start : start + _BLOCK + window - 1] * np.uint64(_MULTIPLIER)
+        block = data[start : start + _BLOCK + window] * np.uint64(_MULTIPLIER)
         grams = _sliding(block, gram, hash_both)
-        least = _sliding(grams, window - gram + 1, lambda left, right, _: np.minimum(left, right))
+        least = _sliding(grams, span, lambda left, right, _: np.minimum(left, right))
+        recurs[start : start + len(least) - 1] = grams[span:] == least[:-1]
         changed = np.flatnonzero(run_starts(least))
         places.append(changed + start)
         anchors.append(least[changed])
     places, anchors = np.concatenate(places), np.concatenate(anchors)
     changed = run_starts(anchors)
-    return places[changed], anchors[changed]
+    return places[changed], anchors[changed], recurs
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

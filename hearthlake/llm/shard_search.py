@@ -15,14 +15,15 @@ from hearthlake.llm.ragged import Ragged, offsets_of
 # In a shard a byte is its value plus 1. Segments end with one that UTF-8 never uses.
 _SEPARATOR = 256
 
-# What starts at a place of the shard; 0 where a window would cross the end of its segment.
-_WINDOW, _REPEATED = 1, 2
+# Each place of a shard is marked with the occurrences of its window, counted up to this number.
+# The mark is 0 where a window would cross the end of its segment.
+_REPEATED = 2
 
 
 def search_shards(
     batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, workspace: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of repeated windows, from ``start`` up to ``stop``, in segments without copies.
+    """The runs of repeated windows in each segment, from ``start`` up to ``stop``.
 
     Args:
         batches: Segments in the order of ``anchor``, with ``high``, ``low``, ``copies``, ``bytes``.
@@ -62,15 +63,15 @@ def _search(
     text = workspace.store(symbols())
     high, low, copies, lengths = np.concatenate(segments).T
     offsets, marks = offsets_of(lengths), workspace.zeros(len(text), np.int8)
-    for start, end in zip(offsets, offsets[1:]):
-        marks[start : end - window] = _WINDOW
+    for start, end, occurrences in zip(offsets, offsets[1:], np.minimum(copies, _REPEATED)):
+        marks[start : end - window] = occurrences
     _mark_repeats(suffix_array(text, _SEPARATOR + 1, window, workspace), marks, window, workspace)
     runs = workspace.store(_run_edges(marks, workspace)).reshape(-1, 2)
     for block in workspace.blocks(len(runs)):
         owners = offsets.searchsorted(runs[block, 0], "right") - 1
         start, stop = (runs[block].T - offsets[owners]).astype(np.int32)
         found = {"high": high[owners], "low": low[owners], "start": start, "stop": stop}
-        yield pa.record_batch(found).filter(copies[owners] == 1)
+        yield pa.record_batch(found)
 
 
 def _mark_repeats(

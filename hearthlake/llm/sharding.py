@@ -8,11 +8,12 @@ Only a few numbers per document take part; texts move once, when the shards are
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hearthlake.llm.documents import document_key, keep_documents, unused_name, whole_text
+from hearthlake.llm.documents import document_key, keep_documents, whole_text
+from hearthlake.operators.frames import unused_name
 from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import count_before, number_rows, running_totals, sum_before
 from hearthlake.sources.scratch import frees_scratch, materialize
@@ -113,7 +114,7 @@ def _with_unit(rows: DataFrame, stored: DataFrame, max_group_bytes: float) -> Da
     return flagged.withColumn("unit", F.struct("text_hash", member.alias("member")))
 
 
-def _width(axis: int):
+def _width(axis: int) -> Column:
     return F.max(F.col("point")[axis]) - F.min(F.col("point")[axis])
 
 

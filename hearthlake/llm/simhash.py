@@ -36,7 +36,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """One row, with all its columns, for each component: the one with the smallest id."""
     return keep_documents(docs, _components(docs, shingle_words, max_distance).where("doc = first"))
 

@@ -1,5 +1,7 @@
 """Counts that describe the shape of a text, in Spark's built-in functions and without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def _words_in_equal_windows(suspects: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _repeats(ordered: Column, key) -> Column:
+def _repeats(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The items of a sorted array that have the same ``key`` as a neighbor."""
 
     def repeats(item: Column, index: Column) -> Column:

@@ -12,8 +12,7 @@ it never pairs a busy host's captures with all of its entries, nor gathers them
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.llm.documents import unused_name
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import union_all, unused_name
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import max_before, min_before, running_totals
 from hearthlake.sources.scratch import frees_scratch, materialize
@@ -22,7 +21,8 @@ from hearthlake.sources.scratch import frees_scratch, materialize
 ACTIONS = ["remove", "allow", "block"]
 
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
-_HOST_AND_PATH = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_USER = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_HOST_AND_PATH = rf"{_SCHEME_AND_USER}(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _OTHER_ESCAPES = r"%(?!3[0-9]|[46][1-9a-f]|[57][0-9a]|2[de]|5f|7e)"
 
 
@@ -94,7 +94,7 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
         probes = probes.withColumn(name, F.explode(counts))
     suffix = F.slice("host", F.size("host") - F.col("labels") + 1, F.col("labels"))
     pattern = _pattern(suffix, F.slice("path", 1, F.col("segments")))
-    probes = probes.where("labels > 0").select("fetch", "labels", "segments", pattern.alias("pattern"))
+    probes = probes.where("labels > 0").withColumn("pattern", pattern).drop("host", "path")
     listed = materialize(intervals.select("pattern", "list_name").distinct())
     return materialize(probes.join(listed, "pattern"))
 
@@ -102,13 +102,9 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The probes that fall within an interval of their pattern and list, with its ``action``."""
     timeline = ["pattern", "list_name"]
-    interval = F.struct("valid_from", "valid_to", "action")
-    events = union_all(
-        [
-            intervals.select(*timeline, F.col("valid_from").alias("time"), interval.alias("opened")),
-            probes.withColumn("time", F.col("fetch.time")),
-        ]
-    )
+    interval = F.struct("valid_from", "valid_to", "action").alias("opened")
+    openings = intervals.select(*timeline, F.col("valid_from").alias("time"), interval)
+    events = union_all([openings, probes.withColumn("time", F.col("fetch.time"))])
     order = [*timeline, "time", F.asc_nulls_first("fetch")]
     swept = running_totals(events, order, latest=max_before(F.col("opened"), timeline))
     return swept.where(

@@ -123,7 +123,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
-def _capture_records(page: dict, content: str, payload: bytes, original: dict | None) -> list[bytes]:
+def _capture_records(
+    page: dict, content: str, payload: bytes, original: dict | None
+) -> list[bytes]:
     uri, main_id = _uri(page), _record_id(page, content, "response")
     host, _, path = uri.partition("//")[2].partition("#")[0].partition("/")
     request = f"GET /{path} HTTP/1.1\r\nHost: {host.rpartition('@')[2]}\r\n\r\n"
