@@ -24,6 +24,9 @@ from hearthlake.sources.scratch import materialize, scratch_scope
 # A word is no cue below this many standard deviations of over-representation.
 MIN_CUE_SCORE = 3.5
 
+# Words are compared by their first bytes, so that the rare forms of one stem add up.
+STEM_BYTES = 6
+
 _RIDGE = 1e-5
 _FIT_STEPS = 400
 _NON_LETTERS = (string.punctuation + string.digits).encode()
@@ -115,7 +118,7 @@ def _cue_words(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> l
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_BLANKS).split()
+    return [word[:STEM_BYTES] for word in text.lower().translate(_BLANKS).split()]
 
 
 def _features(texts: list[bytes], cues: dict[bytes, int]) -> np.ndarray:
