@@ -128,10 +128,10 @@ def decide_handovers(calls: DataFrame, blocked: DataFrame) -> DataFrame:
         if checked.where(eligible & (F.col("passes") == heir_gone)).isEmpty():
             break
         decided_by = F.when(heir_gone, F.col("heir_left_at")).otherwise(F.col("heir_asked_at"))
-        depends = eligible & is_true(decided_by < seq)
-        links = checked.where(depends)
+        depends = F.col("heir_known") & is_true(decided_by < seq)
+        links = checked.where(depends & eligible)
         if not settled:
-            heirs = links.selectExpr("new_agent_id AS agent_id").distinct()
+            heirs = checked.where(depends).selectExpr("new_agent_id AS agent_id").distinct()
             checked = materialize(flag_present(checked, heirs, "decides"))
             entangled = depends | (eligible & F.col("decides"))
             settled, checked = [checked.where(~entangled)], checked.where(entangled)

@@ -1,7 +1,7 @@
 """Plain inserts, updates and column additions on any table, and applying a change with checks."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from hearthlake.changes.audit import log_sales
 from hearthlake.database import Change, Database, Update
 from hearthlake.errors import DataError, require_empty
 from hearthlake.functions.clock import EXPORT_DATE, start_of_day
-from hearthlake.operators.frames import conform, ddl_of, empty_frame, literal_frame, union_all
+from hearthlake.operators.frames import conform, ddl_of, literal_frame
 from hearthlake.operators.ordering import number_rows
 from hearthlake.quality.screening import describe_rows, violations
 from hearthlake.schema import IDENTITY_COLUMNS, SET_NULL, ForeignKey

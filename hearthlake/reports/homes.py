@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.functions.logic import or_zero
-from hearthlake.functions.money import exact, side_of_mean
+from hearthlake.functions.money import side_of_mean
 from hearthlake.operators.frames import distinct_keys, is_small, union_all
 from hearthlake.operators.joins import Skew, join_to_one
 from hearthlake.operators.ordering import first_per_group, number_rows
