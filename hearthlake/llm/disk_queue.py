@@ -71,11 +71,15 @@ class DiskQueue:
 
     Pushed rows are sorted into runs, and runs of one generation are merged into one of the next,
     so a row is written a logarithmic number of times and every file is read front to back.
+
+    Args:
+        presorted: Blocks of rows in order, which count as pushed but are fetched only when due.
     """
 
-    def __init__(self, workspace: Workspace, *sorted_runs: np.ndarray):
-        self._workspace = workspace
-        self._generations: list[list[np.ndarray]] = [[], list(sorted_runs)]
+    def __init__(self, workspace: Workspace, presorted: Iterable[np.ndarray] = ()):
+        self._workspace, self._presorted = workspace, iter(presorted)
+        self._fetched: list[np.ndarray] = []
+        self._generations: list[list[np.ndarray]] = [[]]
         self._pending: list[np.ndarray] = []
         self._pending_rows = 0
 
@@ -89,13 +93,17 @@ class DiskQueue:
     def pop(self, count: int) -> np.ndarray | None:
         """The least rows in order: up to ``count`` of each run. None once the queue is empty."""
         self._seal()
-        longer = (run for runs in self._generations for run in runs if len(run) > count)
+        while sum(map(len, self._fetched)) <= count:
+            if (block := next(self._presorted, None)) is None:
+                break
+            self._fetched = [np.concatenate([*self._fetched, block])]
+        groups, parts = [self._fetched, *self._generations], []
+        longer = (run for runs in groups for run in runs if len(run) > count)
         bound = min((run[count - 1, 0] for run in longer), default=np.iinfo(np.int64).max)
-        parts = []
-        for runs in self._generations:
+        for runs in groups:
             cuts = [run[:count, 0].searchsorted(bound, "right") for run in runs]
             parts += [run[:cut] for run, cut in zip(runs, cuts) if cut]
-            runs[:] = [run[cut:] for run, cut in zip(runs, cuts) if cut < len(run)]
+            runs[:] = [self._trim(run[cut:]) for run, cut in zip(runs, cuts) if cut < len(run)]
         if len(parts) > 1:
             return sort_rows(parts)
         return parts[0].copy() if parts else None
@@ -104,16 +112,22 @@ class DiskQueue:
         while (rows := self.pop(self._workspace.block_rows // 4 + 1)) is not None:
             yield rows
 
+    def _trim(self, rest: np.ndarray) -> np.ndarray:
+        """Copy what is left of a run out of a file that has mostly been read, which frees that."""
+        if rest.base.nbytes <= max(2 * rest.nbytes, self._workspace.spill_bytes):
+            return rest
+        return self._workspace.store(rest[block] for block in self._workspace.blocks(len(rest)))
+
     def _seal(self) -> None:
         if not self._pending:
             return
         self._generations[0].append(sort_rows(self._pending, "quicksort"))
         self._pending, self._pending_rows = [], 0
-        age = 0
-        while len(self._generations[age]) >= FAN_IN:
-            # The runs that the queue started with stay last, and are never rewritten.
-            if age + 2 == len(self._generations):
-                self._generations.insert(-1, [])
-            merged = DiskQueue(self._workspace, *self._generations[age]).drain()
-            self._generations[age] = []
-            self._generations[age := age + 1].append(self._workspace.store(merged))
+        for age, runs in enumerate(self._generations):
+            if len(runs) < FAN_IN:
+                break
+            if runs is self._generations[-1]:
+                self._generations.append([])
+            merger = DiskQueue(self._workspace)
+            merger._generations[0], self._generations[age] = runs, []
+            self._generations[age + 1].append(self._workspace.store(merger.drain()))

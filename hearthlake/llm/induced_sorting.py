@@ -35,11 +35,28 @@ def suffix_array(text: np.ndarray, alphabet: int, cap: int, workspace: Workspace
         text: Fewer than 2**31 symbols below ``alphabet``, of which only the last is 0.
         cap: Longer common prefixes are reported as this, which is below ``MAX_PREFIX``.
     """
+    rows = workspace.store(descending_suffixes(text, alphabet, cap, workspace))
+    return _reverse(rows, workspace)
+
+
+def descending_suffixes(
+    text: np.ndarray, alphabet: int, cap: int, workspace: Workspace
+) -> Iterator[np.ndarray]:
+    """Like ``suffix_array``, but from the largest suffix down, in blocks that are never stored."""
     if len(text) == 1:
-        return np.zeros((1, 2), np.int32)
+        return iter([np.zeros((1, 2), np.int32)])
     return _Level(text, alphabet, cap, workspace).sort()
 
 
+def _reverse(rows: np.ndarray, workspace: Workspace) -> np.ndarray:
+    """Turn rows around, handing each common prefix in the last column to the other of its pair."""
+    lengths, carried = rows[::-1, -1], 0
+    for block in workspace.blocks(len(rows)):
+        prefixes = np.concatenate([[carried], lengths[block] & MAX_PREFIX])
+        lengths[block], carried = lengths[block] & ~MAX_PREFIX | prefixes[:-1], prefixes[-1]
+    return rows[::-1]
+
+
 def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
     """The suffix array of a short text, from the ranks of prefixes of 1, 2, 4... symbols."""
     ranks, different = [names], 0
@@ -72,32 +89,30 @@ class _Level:
     def rank_bits(self) -> int:
         return len(self.text).bit_length()
 
-    def sort(self) -> np.ndarray:
-        store = self.workspace.store
-        upwards = self._induce(DiskQueue(self.workspace, store(self._sorted_valleys())), False)
-        started = 1 << self.rank_bits
-        falling = (rows.compress(rows[:, KEY] & started == 0, axis=0) for rows in upwards)
-        downwards = self._induce(DiskQueue(self.workspace, self._mirror(store(falling))), True)
-        result = store(rows[:, PLACE::2].astype(np.int32) for rows in downwards)[::-1]
-        result[0, 0] = len(self.text) - 1
-        self._shift_prefixes(result[:, 1], keep=0)
-        return result
-
-    def _mirror(self, falling: np.ndarray) -> np.ndarray:
-        """Turn the sorted falling suffixes into the starting tuples of the downward pass."""
-        seeds = falling[::-1]
-        self._shift_prefixes(seeds[:, LENGTHS], keep=~MAX_PREFIX)
-        for block in self.workspace.blocks(len(seeds)):
-            buckets = 2 * self.alphabet - 1 - (seeds[block, KEY] >> self.rank_bits)
-            seeds[block, KEY] = buckets << self.rank_bits | np.arange(block.start, block.stop)
-        return seeds
-
-    def _shift_prefixes(self, lengths: np.ndarray, keep: int) -> None:
-        """After a reversal, hand each common prefix to the other suffix of its pair."""
-        carried = 0
-        for block in self.workspace.blocks(len(lengths)):
-            prefixes = np.concatenate([[carried], lengths[block] & MAX_PREFIX])
-            lengths[block], carried = lengths[block] & keep | prefixes[:-1], prefixes[-1]
+    def sort(self) -> Iterator[np.ndarray]:
+        upwards = self._induce(DiskQueue(self.workspace, self._sorted_valleys()), mirrored=False)
+        falling = _reverse(self.workspace.store(map(self._falling, upwards)), self.workspace)
+        starts = (self._starts(block, *falling[block].T) for block in self._blocks(falling))
+        for rows in self._induce(DiskQueue(self.workspace, starts), mirrored=True):
+            places, prefixes = rows[:, PLACE], rows[:, LENGTHS] & MAX_PREFIX
+            places[-1] %= len(self.text)
+            yield np.column_stack([places, prefixes]).astype(np.int32)
+
+    def _blocks(self, array: np.ndarray) -> Iterator[slice]:
+        return self.workspace.blocks(len(array))
+
+    def _falling(self, rows: np.ndarray) -> np.ndarray:
+        """The induced ones of ``rows``, as narrow rows of mirrored symbol, place and lengths."""
+        rows = rows.compress(rows[:, KEY] & 1 << self.rank_bits == 0, axis=0)
+        symbols = self.alphabet - 1 - (rows[:, KEY] >> self.rank_bits + 1)
+        return np.column_stack([symbols, rows[:, PLACE], rows[:, LENGTHS]]).astype(np.int32)
+
+    def _starts(
+        self, ranks: slice, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Tuples for a pass to start from."""
+        keys = 2 * symbols.astype(np.int64) + 1 << self.rank_bits | np.r_[ranks]
+        return np.column_stack([keys, places, self._preceding(places.astype(np.int64)), lengths])
 
     def _valleys(self) -> Iterator[np.ndarray]:
         turns, rises = np.zeros(0, np.int64), np.zeros(0, bool)
@@ -120,7 +135,7 @@ class _Level:
         while len(unfinished):
             width = (63 - (last.bit_length() if done else 0)) // bits
             queue = DiskQueue(self.workspace)
-            for block in self.workspace.blocks(len(unfinished)):
+            for block in self._blocks(unfinished):
                 chosen = unfinished[block]
                 keys = names[chosen].astype(np.int64)
                 starts, ends = valleys[chosen] + done, valleys[np.minimum(chosen + 1, last)]
@@ -145,27 +160,24 @@ class _Level:
 
     def _sorted_valleys(self) -> Iterator[np.ndarray]:
         """The starting tuples of the upward pass."""
-        valleys = self.workspace.store(self._valleys())
+        valleys = self.workspace.store(block.astype(np.int32) for block in self._valleys())
         names, all_differ = self._names(valleys)
         if all_differ:
             order = self.workspace.zeros(2 * len(names), np.int32).reshape(-1, 2)
-            for block in self.workspace.blocks(len(names)):
+            for block in self._blocks(names):
                 order[names[block], 0] = np.r_[block]
         elif len(names) * _BYTES_PER_DOUBLED_SYMBOL <= self.workspace.spill_bytes:
             order = _sort_by_doubling(names)
         else:
             order = suffix_array(names, len(names), self.cap, self.workspace)
         previous = 0
-        for block in self.workspace.blocks(len(order)):
+        for block in self._blocks(order):
             chosen, equal_names = order[block].T.astype(np.int64)
-            places = valleys[chosen]
+            places = valleys[chosen].astype(np.int64)
             earlier, previous = np.concatenate([[previous], places[:-1]]), places[-1]
             prefixes = self._extend(places, earlier, valleys[chosen + equal_names] - places)
             repeats = self._extend(places, places + 1, np.zeros_like(places)) + 1
-            buckets = 2 * self.text[places].astype(np.int64) + 1
-            keys = buckets << self.rank_bits | np.r_[block]
-            lengths = repeats << _PREFIX_BITS | prefixes
-            yield np.column_stack([keys, places, self._preceding(places), lengths])
+            yield self._starts(block, self.text[places], places, repeats << _PREFIX_BITS | prefixes)
 
     def _extend(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The common prefixes of pairs of suffixes that agree in their first ``known`` symbols."""

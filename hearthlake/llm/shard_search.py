@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from hearthlake.llm.disk_queue import Workspace
 from hearthlake.llm.documents import bounded_slices
-from hearthlake.llm.induced_sorting import suffix_array
+from hearthlake.llm.induced_sorting import descending_suffixes
 from hearthlake.llm.ragged import Ragged, offsets_of
 
 # In a shard a byte is its value plus 1. Segments end with one that UTF-8 never uses.
@@ -65,7 +65,7 @@ def _search(
     offsets, marks = offsets_of(lengths), workspace.zeros(len(text), np.int8)
     for start, end, occurrences in zip(offsets, offsets[1:], np.minimum(copies, _REPEATED)):
         marks[start : end - window] = occurrences
-    _mark_repeats(suffix_array(text, _SEPARATOR + 1, window, workspace), marks, window, workspace)
+    _mark_repeats(descending_suffixes(text, _SEPARATOR + 1, window, workspace), marks, window)
     runs = workspace.store(_run_edges(marks, workspace)).reshape(-1, 2)
     for block in workspace.blocks(len(runs)):
         owners = offsets.searchsorted(runs[block, 0], "right") - 1
@@ -74,13 +74,11 @@ def _search(
         yield pa.record_batch(found)
 
 
-def _mark_repeats(
-    suffixes: np.ndarray, marks: np.ndarray, window: int, workspace: Workspace
-) -> None:
+def _mark_repeats(suffixes: Iterator[np.ndarray], marks: np.ndarray, window: int) -> None:
     """Suffixes that share a whole window lie in a row; mark them where two of them are windows."""
     places, groups, group_count = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
-    for block in workspace.blocks(len(suffixes)):
-        starts, prefixes = suffixes[block].T
+    for block in suffixes:
+        starts, prefixes = block.T
         numbers, is_window = np.cumsum(prefixes < window) + group_count, marks[starts] > 0
         places = np.concatenate([places[-1:], starts[is_window]])
         groups, group_count = np.concatenate([groups[-1:], numbers[is_window]]), numbers[-1]
