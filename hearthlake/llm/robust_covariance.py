@@ -40,7 +40,7 @@ def fit_robust_models(
     Args:
         resolution: Per coordinate, a spread that is added to the measured one. It keeps the model
             defined where most of a group has one and the same value.
-        tolerance: A group is done when a step lowers its log determinant by no more than this.
+        tolerance: A group is done when a step lowers its log determinants by no more than this.
     """
     size, settled = len(resolution), []
     active = materialize(_starting_models(points, resolution))
@@ -49,7 +49,7 @@ def fit_robust_models(
         closest = _closest_half(fits.withColumnsRenamed({"pos": "start", "col": "model"}), size)
         stepped = closest.withColumn("model", _model(resolution, _shrinkage(0.5, size)))
         by_start = F.sort_array(F.collect_list(F.struct("start", "model")))["model"]
-        progress = F.max(F.col("log_det_before") - F.col("model.log_det")) > tolerance
+        progress = F.sum(F.col("log_det_before") - F.col("model.log_det")) > tolerance
         step = materialize(
             stepped.groupBy("group").agg(by_start.alias("models"), progress.alias("progress"))
         )
