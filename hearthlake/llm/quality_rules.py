@@ -94,7 +94,7 @@ def _peer_models(measured: DataFrame, min_peers: int) -> DataFrame:
     points = materialize(pooled.distinct())
     large = points.groupBy("group").count().where(F.col("count") >= min_peers).select("group")
     options = measured.select("peers").distinct().withColumn("group", F.explode(_widening_groups()))
-    usable = options.join(large, "group", "left_semi")
+    usable = join_to_one(options, large, "group", "left_semi")
     chosen = materialize(usable.groupBy("peers").agg(F.min("group").alias("group")))
     needed = join_to_one(points, chosen.select("group").distinct(), "group", "left_semi")
     models = fit_robust_models(materialize(needed), list(FEATURES.values()))

@@ -95,8 +95,9 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     suffix = F.slice("host", F.size("host") - F.col("labels") + 1, F.col("labels"))
     pattern = _pattern(suffix, F.slice("path", 1, F.col("segments")))
     probes = probes.where("labels > 0").withColumn("pattern", pattern).drop("host", "path")
-    listed = materialize(intervals.select("pattern", "list_name").distinct())
-    return materialize(probes.join(listed, "pattern"))
+    listed = intervals.groupBy("pattern").agg(F.collect_set(F.struct("list_name")).alias("lists"))
+    covered = join_to_one(probes, materialize(listed), "pattern", "inner")
+    return materialize(covered.select(*probes.columns, F.inline("lists")))
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
