@@ -133,9 +133,16 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
             places = data.offsets[owners] + starts
             skipped = data.offsets[lone.value_parent_indices()] + lone.flatten().to_numpy()
             keep = ~np.isin(places, skipped)
-            pieces = data.cut(places[keep], windows[keep] + window - 1).to_binary()
-            place = {"offset": starts[keep], "anchor": anchors[keep]}
-            yield _of_owners(batch, owners[keep], **place, segment=_names_of(pieces), bytes=pieces)
+            stretches = zip(places[keep].tolist(), (places + windows + window - 1)[keep].tolist())
+            pieces = [data.values[start:end].tobytes() for start, end in stretches]
+            yield _of_owners(
+                batch,
+                owners[keep],
+                offset=starts[keep],
+                anchor=anchors[keep],
+                segment=_names_of(pieces),
+                bytes=pa.array(pieces, pa.binary()),
+            )
 
     owner = "high bigint, low bigint, copies bigint"
     texts = texts.select(*_NAME, F.col("copies").cast("bigint"), "bytes")
@@ -166,8 +173,8 @@ def _name_parts(digest: Column) -> list[Column]:
     return [half.cast("bigint").alias(name) for half, name in zip(halves, _NAME)]
 
 
-def _names_of(pieces: pa.Array) -> pa.StructArray:
-    digests = b"".join(hashlib.sha256(piece).digest() for piece in pieces.to_pylist())
+def _names_of(pieces: list[bytes]) -> pa.StructArray:
+    digests = b"".join(hashlib.sha256(piece).digest() for piece in pieces)
     words = np.frombuffer(digests, ">i8").astype(np.int64)
     return pa.StructArray.from_arrays([words[0::4], words[1::4]], _NAME)
 

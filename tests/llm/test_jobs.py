@@ -1,9 +1,12 @@
 """The jobs and the pipeline on whole folders."""
 
+from hashlib import sha256
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
 import pytest
+import xxhash
 
 import corpus_pipeline
 from hearthlake.llm import jobs
@@ -15,6 +18,30 @@ from tests.support import assert_rows, frame, rows
 SQL_FILES = sorted(Path(jobs.__file__).parent.glob("sql/*.sql"))
 LABELS = "doc_id bigint, quality int, toxic int"
 
+PERIODIC = "ab" * 150 + "!"
+REPORTS = {
+    "token_count_report": (
+        {"limit": 150},
+        "n_bytes n_tokens over_limit",
+        [(1, 0, 0, False), (2, 301, 151, True)],
+    ),
+    "near_duplicate_report": (
+        {},
+        "fingerprint component_id",
+        [(1, "0" * 16, 1), (2, xxhash.xxh64(PERIODIC.encode(), seed=42).hexdigest(), 2)],
+    ),
+    "repeated_span_report": (
+        {},
+        "n_bytes n_removed n_spans kept_sha256",
+        [(1, 0, 0, 0, sha256().hexdigest()), (2, 301, 300, 1, sha256(b"!").hexdigest())],
+    ),
+    "shard_report": (
+        {"shards": 1},
+        "size text_crc32 law shard slot grown_shard",
+        [(1, 1, 0, "bytes", 0, 0, None), (2, 302, crc32(PERIODIC.encode()), "bytes", 0, 1, None)],
+    ),
+}
+
 
 @pytest.mark.parametrize("file", SQL_FILES, ids=lambda file: file.stem)
 def test_against_sql(spark, data_root, file):
@@ -27,6 +54,18 @@ def test_against_sql(spark, data_root, file):
     assert_rows(actual, expected.fetchall())
 
 
+@pytest.mark.parametrize("job", REPORTS)
+def test_what_the_reports_derive_from_their_operators(spark, tmp_path, together, job):
+    def check(job):
+        (options, columns, expected), folder = REPORTS[job], str(tmp_path / job)
+        documents(spark, [(1, None), (2, PERIODIC)]).write.parquet(f"{folder}/documents.parquet")
+        report = getattr(jobs, job)(spark, folder, **options)
+        assert report.columns == ["doc_id", *columns.split()]
+        assert_rows(report, expected)
+
+    together(check)
+
+
 def test_the_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = jobs.quality_report(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
