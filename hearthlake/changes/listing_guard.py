@@ -8,10 +8,10 @@ from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.logic import is_available, is_outside
 from hearthlake.operators.exclusion import CLAIM, HOLD, PROBE, RELEASE, refused_claims
 from hearthlake.operators.frames import distinct_keys, union_all
-from hearthlake.operators.joins import flag_present, join_to_one
+from hearthlake.operators.joins import Skew, flag_present, join_to_one
 from hearthlake.request_log import INSERTED, PUT_LISTING, UPDATED, rejections
 from hearthlake.schema import STATUSES, TABLES
-from hearthlake.sources.scratch import materialize
+from hearthlake.sources.scratch import materialize, with_known_size
 
 
 @serves(PUT_LISTING)
@@ -35,10 +35,12 @@ def enforce_one_active_listing(db: Database) -> Change:
 
 def decide_listing_requests(db: Database, bound: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``is_final`` to distinct requests that are bound to their homes."""
-    bound = flag_present(bound, db.ids("homes", "home_id"), "home_known")
+    bound = with_known_size(bound)
+    skew = Skew(bound, "home_id", "listing_id")
+    bound = flag_present(bound, db.ids("homes", "home_id"), "home_known", skewed_like=skew)
     has_home = F.col("on_file") | F.col("home_known") | F.col("home_id").isNull()
     bound = materialize(bound.withColumn("homeless", ~has_home))
-    return settle_listing_requests(db, bound, slot_events(bound), ["listing_id"])
+    return settle_listing_requests(db, bound, slot_events(bound), ["listing_id"], skew)
 
 
 def bind_to_homes(db: Database, requests: DataFrame) -> DataFrame:
@@ -83,12 +85,13 @@ def first_holders(db: Database, slots: DataFrame) -> DataFrame:
 
 
 def settle_listing_requests(
-    db: Database, bound: DataFrame, events: DataFrame, identity: list[str]
+    db: Database, bound: DataFrame, events: DataFrame, identity: list[str], skew: Skew | None = None
 ) -> DataFrame:
     """Play ``events`` and add each request's ``outcome`` and whether it ``is_final``.
 
     Args:
         identity: The columns in which all requests for one and the same stored row agree.
+        skew: That of ``bound`` under ``identity``, if it is at hand.
     """
     refused = refused_claims(union_all([events, first_holders(db, events)])).toDF("request_seq")
     error = F.coalesce(
@@ -103,7 +106,7 @@ def settle_listing_requests(
         .agg(F.min("request_seq").alias("first_seq"), F.max("request_seq").alias("last_seq"))
     )
     creates = ~F.col("on_file") & (F.col("request_seq") == F.col("first_seq"))
-    return join_to_one(decided, spans, identity).select(
+    return join_to_one(decided, spans, identity, skewed_like=skew).select(
         *bound.columns,
         F.coalesce("error", F.when(creates, INSERTED).otherwise(UPDATED)).alias("outcome"),
         F.col("request_seq").eqNullSafe(F.col("last_seq")).alias("is_final"),

@@ -91,3 +91,14 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample, plan_of):
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, sample, plan_of, job):
     plan = plan_of(job(spark, sample))
     assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [("record_sales", 33), ("enforce_one_active_listing", 38), ("backfill_neighborhoods", 37)],
+)
+def test_large_tables_take_few_passes(spark, sample, at_scale, job, most):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    JOBS[job](spark, sample).collect()
+    assert scheduler.numTotalJobs() - before <= most
