@@ -41,7 +41,8 @@ def replay_change_log(db: Database) -> Change:
 
     Agents' departures decide which homes are added, and the homes decide which agents may retire.
     That circle is broken by guessing the refused retirements from the tables on file and replaying
-    until the guess proves right. Each replay corrects at least the earliest wrong guess.
+    until the guess proves right. Between two replays, the retirements are corrected until they
+    agree with the market as played, so a chain of them does not cost a replay each.
     """
     calls = agents.handover_calls(db)
     retirements = calls.where(agents.is_retirement() & F.col("heir_known"))
@@ -51,14 +52,16 @@ def replay_change_log(db: Database) -> Change:
         "handovers": partial(agents.settle_handovers, db, calls),
     }
     places, orders, (handovers, _) = run_together(db.spark, preparations).values()
-    while True:
-        departures = materialize(agents.departures(handovers.where(succeeded())))
-        market = play_market(db, orders, places, departures)
-        blocked = refused_retirements(db, retirements, departures, market)
-        if agents.retirements_agree(handovers, blocked):
-            break
-        logger.info("Replaying again with corrected retirements")
-        handovers = agents.decide_handovers(calls, blocked)
+    departures, corrected = materialize(agents.departures(handovers.where(succeeded()))), True
+    while corrected:
+        market, corrected = play_market(db, orders, places, departures), False
+        while True:
+            blocked = refused_retirements(db, retirements, departures, market)
+            if agents.retirements_agree(handovers, blocked):
+                break
+            logger.info("Correcting retirements")
+            handovers, corrected = agents.decide_handovers(calls, blocked), True
+            departures = materialize(agents.departures(handovers.where(succeeded())))
 
     known = [places.decisions, market.decisions, decisions(handovers, "outcome", "agent_id")]
     log = db[REQUEST_LOG.name].dropDuplicates(["request_seq"])

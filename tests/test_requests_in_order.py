@@ -1,11 +1,13 @@
 """Serving requests in bulk leaves the same tables as serving them one at a time."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from hearthlake import open_database
 from hearthlake.jobs import changes
+from hearthlake.plans.replay import log as replay
 from hearthlake.schema import BASE_TABLES, TABLES
 from tests.markets import random_market
 from tests.one_by_one import Office
@@ -189,3 +191,13 @@ def test_replay_of_the_whole_log(spark, data_root, folder, tmp_path, together, m
         assert_same_replay(spark, data_dir, str(tmp_path / market))
 
     together(check)
+
+
+def test_a_chain_of_dependent_retirements_does_not_replay_the_market_for_each(spark, folder, out):
+    calls = [call for i in range(2) for call in ((i, i + 1), (i + 1, i + 1))]
+    market = handover_market(3, [], [(None, None), *calls])
+    opening = {"kind": "put_listing", "listing_id": 1, "property_id": 0, "status": "available"}
+    market["change_requests"][0] |= opening
+    with patch.object(replay, "play_market", wraps=replay.play_market) as play:
+        outcomes = changes.replay_change_log(spark, folder(**market), out_dir=out)
+    assert outcomes.where("outcome = 'active_listings'").count() == 2 and play.call_count == 2
