@@ -50,10 +50,13 @@ def _number_shards(
 def _search(
     shard: Iterator[pa.RecordBatch], window: int, workspace: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    segments = []
+    segments, whole = [], []
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in shard:
+            is_open = _undecided(batch)
+            whole.append(_all_windows(batch.filter(~is_open), window))
+            batch = batch.filter(is_open)
             data = Ragged.of_bytes(batch["bytes"])
             described = [batch[column] for column in ("high", "low", "copies")]
             segments.append(np.column_stack([*described, data.lengths + 1]))
@@ -72,6 +75,21 @@ def _search(
         start, stop = (runs[block].T - offsets[owners]).astype(np.int32)
         found = {"high": high[owners], "low": low[owners], "start": start, "stop": stop}
         yield pa.record_batch(found)
+    yield from whole
+
+
+def _undecided(batch: pa.RecordBatch) -> np.ndarray:
+    """Flag the segments to sort: all but those of anchors whose marks are full from the start."""
+    anchors = batch["anchor"].to_numpy()
+    # The first and the last anchor may have more segments in other batches.
+    single = np.concatenate([anchors[batch["copies"].to_numpy() == 1], anchors[:1], anchors[-1:]])
+    return np.isin(anchors, single)
+
+
+def _all_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    stop = (Ragged.of_bytes(batch["bytes"]).lengths - window + 1).astype(np.int32)
+    names = {column: batch[column] for column in ("high", "low")}
+    return pa.record_batch({**names, "start": np.zeros_like(stop), "stop": stop})
 
 
 def _mark_repeats(suffixes: Iterator[np.ndarray], marks: np.ndarray, window: int) -> None:

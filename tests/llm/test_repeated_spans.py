@@ -15,6 +15,7 @@ from hearthlake.llm.induced_sorting import suffix_array
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.repeated_spans import remove_repeated_spans
 from hearthlake.llm.segments import find_segments
+from hearthlake.llm.shard_search import search_shards
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -85,6 +86,26 @@ def test_segments_hold_each_window_once_and_give_equal_ones_one_anchor(monkeypat
     assert places == [list(range(len(text) - window + 1)) for text in texts]
 
 
+@pytest.mark.parametrize("shard_bytes", [50, 2000, 10**6])
+def test_shards_count_the_copies_of_their_segments(shard_bytes):
+    rng, window, segments, seen = random.Random(3), 5, [], Counter()
+    for number, anchor in enumerate(sorted(rng.choices(range(100), k=250))):
+        data = bytes(rng.choices([2 * anchor, 2 * anchor + 1], k=rng.randint(window, 9)))
+        copies = rng.choice([1, 2, 70_000])
+        segments.append(dict(anchor=anchor, high=number, low=0, copies=copies, bytes=data))
+    windows = {
+        (segment["high"], at): segment["bytes"][at : at + window]
+        for segment in segments
+        for at in range(len(segment["bytes"]) - window + 1)
+    }
+    for (number, _), data in windows.items():
+        seen[data] += segments[number]["copies"]
+    found = search_shards([pa.RecordBatch.from_pylist(segments)], window, shard_bytes, Workspace())
+    runs = [run for batch in found for run in batch.to_pylist()]
+    marked = sorted((run["high"], at) for run in runs for at in range(run["start"], run["stop"]))
+    assert marked == [place for place, data in windows.items() if seen[data] > 1]
+
+
 def test_odd_rows_and_passages_around_the_limit(spark):
     passage = "".join(filter(str.isascii, prose("passage")))
     texts = [f"<{passage[:200]}>", f"({passage[:200]})", f"[{passage[201:400]}]", passage[201:400]]
