@@ -67,7 +67,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_members: int = 2
 
 def _live_pairs(members: DataFrame, depth: int) -> DataFrame:
     """The members of node pairs that can still give a link, with the number of ``members``."""
-    own = F.col("key").bitwiseAND(-1 << 64 - depth)
+    own = F.col("key").bitwiseAND(-1 << (64 - depth))
     members = members.withColumn("lower_node", F.least(own, own.bitwiseXOR(F.col("flips"))))
     sizes = members.groupBy(*_NODE_PAIR).agg(
         F.count("*").alias("members"), F.count_if(own == F.col("lower_node")).alias("lower")
@@ -78,9 +78,9 @@ def _live_pairs(members: DataFrame, depth: int) -> DataFrame:
 
 def _descend(members: DataFrame, depth: int, stride: int, budget: int) -> DataFrame:
     """Pair each member's node at ``depth`` with the other node's descendants within the budget."""
-    turns = [bits for bits in range(1 << stride) if bits.bit_count() <= budget]
+    detours = [bits for bits in range(1 << stride) if bits.bit_count() <= budget]
     flips = F.col("flips").bitwiseOR(F.shiftleft(F.col("bits").cast("bigint"), 64 - depth))
-    children = members.withColumn("bits", F.explode(F.lit(turns))).withColumn("flips", flips)
+    children = members.withColumn("bits", F.explode(F.lit(detours))).withColumn("flips", flips)
     return children.where(F.bit_count("flips") <= budget).select("turn", "key", "flips")
 
 
@@ -94,18 +94,19 @@ def _walk_partition(
     order = np.lexsort(columns[::-1])
     turns, flips, lower_nodes, keys = (column[order] for column in columns)
     is_first = run_starts(turns, flips, lower_nodes)
-    bounds = np.append(np.flatnonzero(is_first | run_starts(keys >> 64 - depth)), len(keys))
+    bounds = np.append(np.flatnonzero(is_first | run_starts(keys >> (64 - depth))), len(keys))
     left = np.flatnonzero(is_first[bounds[:-1]])
     errors = np.bitwise_count(flips[bounds[left]])
     right = left + (errors > 0)
     pairs = np.stack([bounds[left], bounds[left + 1], bounds[right], bounds[right + 1], errors])
     for i, j in _walk(keys, pairs, depth, budget):
         back = turns[i] * block
-        a, b = (keys[side] >> back | keys[side] << (64 - back) % 64 for side in (i, j))
+        a, b = ((keys[side] >> back) | (keys[side] << ((64 - back) % 64)) for side in (i, j))
         # A pair that agrees in several blocks is reported by the trie of the first.
         new = np.ones(len(a), bool)
         for turn in range(budget):
-            new &= (turns[i] <= turn) | ((a ^ b) << turn * block >> 64 - block != 0)
+            differences = ((a ^ b) << (turn * block)) >> (64 - block)
+            new &= (turns[i] <= turn) | (differences != 0)
         distance = np.bitwise_count(a ^ b).astype(np.int32)
         links = {"a": a.view(np.int64), "b": b.view(np.int64), "distance": distance}
         yield pa.record_batch(links).filter(new)
@@ -123,7 +124,7 @@ def _walk(keys: np.ndarray, roots: np.ndarray, depth: int, budget: int) -> Itera
             yield pairs[[0, 2]]
             continue
         if depth not in zeros_before:
-            zeros_before[depth] = offsets_of(keys >> 63 - depth & 1 == 0).astype(np.int32)
+            zeros_before[depth] = offsets_of(((keys >> (63 - depth)) & 1) == 0).astype(np.int32)
         zeros = zeros_before[depth]
         a, a_end, b, b_end, errors = pairs
         a_split, b_split = a + zeros[a_end] - zeros[a], b + zeros[b_end] - zeros[b]

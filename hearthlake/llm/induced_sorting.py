@@ -1,11 +1,12 @@
 """The suffix and common-prefix arrays of a shard, by induced sorting in external memory.
 
 After Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013).
-A suffix is *falling* if it is larger than the one after it, else *rising*; a *valley* is a rising
-suffix right after a falling one. Valleys are sorted by recursion on the names of the stretches
-between them. From the sorted valleys, one pass through a priority queue induces the order of the
-falling suffixes, and from those a mirrored pass that of the rising ones. Each tuple in the queue
-carries its common prefix with the suffix before it, and the symbols that precede it in the text.
+A suffix is *falling* (L-type) if it is larger than the one after it, else *rising* (S-type); a
+*valley* (LMS) is a rising suffix right after a falling one. Valleys are sorted by recursion on the
+names of the stretches between them. From the sorted valleys, one pass through a priority queue
+induces the order of the falling suffixes, and from those a mirrored pass that of the rising ones.
+Each tuple in the queue carries its common prefix with the suffix before it, and the symbols that
+precede it in the text.
 
 Queues, texts and results lie on disk when large, and lookups by position go through memory maps.
 The recursion ends where all names differ, or are few enough to be sorted in memory.
@@ -48,12 +49,16 @@ def descending_suffixes(
     return _Level(text, alphabet, cap, workspace).sort()
 
 
+def _mask(bits: int) -> int:
+    return (1 << bits) - 1
+
+
 def _reverse(rows: np.ndarray, workspace: Workspace) -> np.ndarray:
     """Turn rows around, handing each common prefix in the last column to the other of its pair."""
     lengths, carried = rows[::-1, -1], 0
     for block in workspace.blocks(len(rows)):
         prefixes = np.concatenate([[carried], lengths[block] & MAX_PREFIX])
-        lengths[block], carried = lengths[block] & ~MAX_PREFIX | prefixes[:-1], prefixes[-1]
+        lengths[block], carried = (lengths[block] & ~MAX_PREFIX) | prefixes[:-1], prefixes[-1]
     return rows[::-1]
 
 
@@ -61,7 +66,7 @@ def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
     """The suffix array of a short text, from the ranks of prefixes of 1, 2, 4... symbols."""
     ranks, different = [names], 0
     while different < len(names):
-        pairs = ranks[-1].astype(np.int64) << 32 | np.roll(ranks[-1], -(1 << len(ranks) - 1))
+        pairs = (ranks[-1].astype(np.int64) << 32) | np.roll(ranks[-1], -(2 ** (len(ranks) - 1)))
         values, places = np.unique(pairs, return_inverse=True)
         ranks, different = [*ranks, places.astype(np.int32)], len(values)
     order = np.zeros((2, len(names)), np.int32)
@@ -103,15 +108,15 @@ class _Level:
 
     def _falling(self, rows: np.ndarray) -> np.ndarray:
         """The induced ones of ``rows``, as narrow rows of mirrored symbol, place and lengths."""
-        rows = rows.compress(rows[:, KEY] & 1 << self.rank_bits == 0, axis=0)
-        symbols = self.alphabet - 1 - (rows[:, KEY] >> self.rank_bits + 1)
+        rows = rows.compress((rows[:, KEY] & (1 << self.rank_bits)) == 0, axis=0)
+        symbols = self.alphabet - 1 - (rows[:, KEY] >> (self.rank_bits + 1))
         return np.column_stack([symbols, rows[:, PLACE], rows[:, LENGTHS]]).astype(np.int32)
 
     def _starts(
         self, ranks: slice, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """Tuples for a pass to start from."""
-        keys = 2 * symbols.astype(np.int64) + 1 << self.rank_bits | np.r_[ranks]
+        keys = ((2 * symbols.astype(np.int64) + 1) << self.rank_bits) | np.r_[ranks]
         return np.column_stack([keys, places, self._preceding(places.astype(np.int64)), lengths])
 
     def _valleys(self) -> Iterator[np.ndarray]:
@@ -141,7 +146,7 @@ class _Level:
                 starts, ends = valleys[chosen] + done, valleys[np.minimum(chosen + 1, last)]
                 for step in range(width):
                     symbols = self.text.take(starts + step, mode="clip")
-                    keys = keys << bits | np.where(starts + step > ends, self.alphabet, symbols)
+                    keys = (keys << bits) | np.where(starts + step > ends, self.alphabet, symbols)
                 queue.push(np.column_stack([keys, chosen]))
 
             def rename() -> Iterator[np.ndarray]:
@@ -149,9 +154,9 @@ class _Level:
                 old, new = _GroupStarts(), _GroupStarts()
                 for rows in queue.drain():
                     keys, chosen = rows.T
-                    former, (starts, is_first) = keys >> width * bits, new.of(keys)
+                    former, (starts, is_first) = keys >> (width * bits), new.of(keys)
                     names[chosen] = former + starts - old.of(former)[0]
-                    ended = keys & (1 << bits) - 1 == self.alphabet
+                    ended = (keys & _mask(bits)) == self.alphabet
                     different += np.count_nonzero(ended & is_first)
                     yield chosen.compress(~ended)
 
@@ -194,7 +199,8 @@ class _Level:
         """A few symbols before each place, each plus 1, the nearest in the lowest bits."""
         packed = np.zeros_like(places)
         for back in range(min(4, 63 // self.symbol_bits), 0, -1):
-            packed = packed << self.symbol_bits | self.text.take(places - back, mode="wrap") + 1
+            symbols = self.text.take(places - back, mode="wrap")
+            packed = (packed << self.symbol_bits) | (symbols + 1)
         return packed
 
     def _induce(self, queue: DiskQueue, mirrored: bool) -> Iterator[np.ndarray]:
@@ -227,7 +233,7 @@ class _Level:
         spent = (rows[:, PRECEDING] == 0).nonzero()[0]
         if len(spent):
             rows[spent, PRECEDING] = self._preceding(rows[spent, PLACE])
-        nearest, beyond = rows[:, PRECEDING] & (1 << self.symbol_bits) - 1, 2 * self.alphabet
+        nearest, beyond = rows[:, PRECEDING] & _mask(self.symbol_bits), 2 * self.alphabet
         targets = beyond - 2 * nearest if mirrored else 2 * nearest - 2
         return targets + (targets < buckets) * beyond
 
@@ -255,7 +261,7 @@ class _Induction:
         sources = (targets < self._buckets).nonzero()[0]
         keys = targets[sources] << self._shift | sources
         keys.sort()
-        sources, targets = keys & (1 << self._shift) - 1, keys >> self._shift
+        sources, targets = keys & _mask(self._shift), keys >> self._shift
         runs = (targets == buckets[sources]) * repeats[1:][sources] + 1
         prefixes = self._prefixes(rows[:, LENGTHS] & MAX_PREFIX, sources, targets)
         pushed = rows.take(sources, axis=0)
