@@ -30,21 +30,27 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``document_key`` is in ``chosen.doc``, with all their columns.
+def with_decisions(docs: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
+    """The documents that have a row of ``doc`` key and ``decision``, with the latter as ``name``.
 
-    Rows that agree in id and text are one document and come out once, or ``chosen.copies`` times
-    if there is such a column. Texts are shuffled once.
+    Rows that agree in id and text are one document and come out once. Texts are shuffled once.
     """
-    key, place, copies = (unused_name(docs, name) for name in ("doc", "place", "copies"))
-    times = F.max("copies") if "copies" in chosen.columns else F.lit(1)
-    wanted = chosen.groupBy(F.col("doc").alias(key)).agg(times.alias(copies))
+    key, place = (unused_name(docs, f"{name}_{part}") for part in ("key", "place"))
+    # With the stored key's exact type, the join needs no cast and reuses the window's shuffle.
+    keyed = docs.withColumn(key, document_key().cast(decisions.schema["doc"].dataType))
     # Unlike a distinct, this limit drops a flood of repeats without comparing whole rows.
-    tie_break = [name for name in ("lang", "source") if name in docs.columns] or [key]
-    first = F.row_number().over(Window.partitionBy(key).orderBy(*tie_break))
-    once = docs.withColumn(key, document_key()).withColumn(place, first).where(F.col(place) == 1)
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
-    return once.join(wanted, key).withColumn(place, repeated).drop(key, place, copies)
+    tie_break = [column for column in ("lang", "source") if column in docs.columns] or [key]
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*tie_break))
+    once = keyed.withColumn(place, number).where(F.col(place) == 1)
+    return once.join(decisions.select("doc", "decision").toDF(key, name), key).drop(key, place)
+
+
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose key is in ``chosen.doc``: once, or ``chosen.copies`` times if given."""
+    copies = unused_name(docs, "copies")
+    times = F.max("copies") if "copies" in chosen.columns else F.lit(1)
+    wanted = with_decisions(docs, chosen.groupBy("doc").agg(times.alias("decision")), copies)
+    return wanted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies))).drop(copies)
 
 
 def bounded_slices(

@@ -45,6 +45,9 @@ def test_chunks_spell_the_text_and_survive_an_insertion(spark):
     assert len(chunks[texts[0]]) > 8 and len({*chunks[texts[0]]} - {*chunks[texts[1]]}) <= 2
 
 
-def test_the_filter_keeps_one_whole_row_per_text(spark):
+def test_the_filter_keeps_one_whole_row_per_text_and_shuffles_it_once(spark, at_scale, capsys):
     docs = documents(spark, ODD_ROWS)
-    assert_rows(drop_exact_duplicates(docs), [rows(docs)[i] for i in (1, 2, 3, 6, 7, 8, 9, 11)])
+    kept = drop_exact_duplicates(docs)
+    kept.explain()
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
+    assert_rows(kept, [rows(docs)[i] for i in (1, 2, 3, 6, 7, 8, 9, 11)])
