@@ -3,7 +3,7 @@
 All nodes of a level are split together. A node picks the dimension in which it is widest compared
 with the whole corpus, and is cut at the median by bytes along it, which a distributed running
 total finds exactly. A node that owes an odd number of leaves is cut in that proportion instead.
-Only a few numbers per document take part; texts move once, when the shards are written.
+Only a few numbers per document take part; texts move only when the shards are written.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hearthlake.llm.documents import document_key, keep_documents, whole_text
+from hearthlake.llm.documents import document_key, whole_text, with_decisions
 from hearthlake.operators.frames import unused_name
-from hearthlake.operators.joins import flag_present, join_to_one
+from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import count_before, number_rows, running_totals, sum_before
 from hearthlake.sources.scratch import frees_scratch, materialize
 
-# Equal texts stay in one shard unless together they exceed this share of a shard.
+# Equal texts stay in one shard, unless they exceed this share of one and a median falls among them.
 MAX_GROUP_SHARE = 0.02
 
 
@@ -45,13 +45,12 @@ def write_shards(docs: DataFrame, folder: str, **options) -> None:
 
     The subfolders are named ``shard=N``, with an underscore added if ``docs`` has such a column.
     """
-    key, shard, slot = (unused_name(docs, name) for name in ("doc", "shard", "slot"))
-    first = F.min(F.struct(F.col("shard").alias(shard), F.col("slot").alias(slot)))
-    places = _placements(docs, **options).groupBy("doc").agg(first.alias("place"))
-    keyed = keep_documents(docs, places).withColumn(key, document_key())
-    placed = keyed.join(places.select(F.col("doc").alias(key), "place.*"), key)
-    ordered = placed.repartitionByRange(shard).sortWithinPartitions(shard, slot)
-    ordered.drop(key).write.partitionBy(shard).parquet(folder)
+    place, shard, slot = (unused_name(docs, name) for name in ("place", "shard", "slot"))
+    first = F.min(F.struct("shard", "slot")).alias("decision")
+    placed = with_decisions(docs, _placements(docs, **options).groupBy("doc").agg(first), place)
+    placed = placed.withColumns({shard: F.col(place)["shard"], slot: F.col(place)["slot"]})
+    ordered = placed.drop(place).repartition(shard).sortWithinPartitions(shard, slot)
+    ordered.write.partitionBy(shard).parquet(folder)
 
 
 @frees_scratch
@@ -75,8 +74,9 @@ def _placements(
     total = rows.agg(F.sum("size")).first()[0] or 1
     shards = shards or -(-total // target_bytes)
     axes = [*(f"dimension_{i}" for i in range(len(dimensions))), "size"]
-    rows = materialize(_with_unit(_with_point(rows, axes), rows, MAX_GROUP_SHARE * total / shards))
+    rows = materialize(_with_point(rows, axes))
     spans = rows.agg(*(_width(axis) for axis in range(len(axes)))).first()
+    rows = _with_unit(rows, MAX_GROUP_SHARE * total / shards)
 
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("point"))
     units = units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
@@ -104,14 +104,18 @@ def _with_point(stored: DataFrame, axes: Sequence[str]) -> DataFrame:
     return rows.withColumn("point", F.array(*coordinates))
 
 
-def _with_unit(rows: DataFrame, stored: DataFrame, max_group_bytes: float) -> DataFrame:
-    """Add ``unit``, which is equal in rows that have to stay together."""
-    text = F.col("doc.text_hash")
-    groups = stored.groupBy(text.alias("text_hash")).agg(F.sum("size").alias("size"))
-    heavy = materialize(groups.where(F.col("size") > max_group_bytes).select("text_hash"))
-    flagged = flag_present(rows.select("*", text), heavy, "heavy", skewed_like=stored.select(text))
-    member = F.when(F.col("heavy"), F.struct("doc.doc_id", "row"))
-    return flagged.withColumn("unit", F.struct("text_hash", member.alias("member")))
+def _with_unit(rows: DataFrame, max_group_bytes: float) -> DataFrame:
+    """Add ``unit``, which is equal in rows that have to stay together.
+
+    The rows of a heavy group share a point instead, so only a cut through the group parts them.
+    """
+    rows = rows.withColumn("text_hash", F.col("doc.text_hash"))
+    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("size"), F.min("point").alias("at"))
+    heavy = materialize(groups.where(F.col("size") > max_group_bytes).drop("size"))
+    member = F.when(F.col("at").isNotNull(), F.struct("doc.doc_id", "row")).alias("member")
+    return join_to_one(rows, heavy, "text_hash").withColumns(
+        {"unit": F.struct("text_hash", member), "point": F.coalesce("at", "point")}
+    )
 
 
 def _width(axis: int) -> Column:
