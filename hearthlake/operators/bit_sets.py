@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.frames import is_small
+from hearthlake.operators.frames import is_small, unused_name
 from hearthlake.sources.scratch import materialize
 
 # A key sets three bits of one 64-bit word. With four keys to a word, 1% of the strangers pass;
@@ -35,19 +35,25 @@ class BitSet:
 
     def thin(self, rows: DataFrame, hash_column: str) -> DataFrame:
         """Every row whose hash is in the set, and some of the others."""
-        if self.words is None:
-            return rows
-        probed = rows.select("*", _word(hash_column, self.size))
-        probed = probed.join(F.broadcast(self.words), "_word")
-        is_set = F.col("_bits").bitwiseAND(_bits(hash_column)) == _bits(hash_column)
-        return probed.where(is_set).select(*rows.columns)
+        return rows if self.words is None else self._probe(rows, hash_column, found=True)
+
+    def outside(self, rows: DataFrame, hash_column: str) -> DataFrame:
+        """Exactly the rows that ``thin`` leaves out, whose hashes are certainly not in the set."""
+        return rows.limit(0) if self.words is None else self._probe(rows, hash_column, found=False)
+
+    def _probe(self, rows: DataFrame, hash_column: str, found: bool) -> DataFrame:
+        word, bits = (unused_name(rows, name) for name in self.words.columns)
+        probed = rows.withColumn(word, _word(hash_column, self.size))
+        probed = probed.join(F.broadcast(self.words.toDF(word, bits)), word, "left")
+        is_set = F.col(bits).bitwiseAND(_bits(hash_column)).eqNullSafe(_bits(hash_column))
+        return probed.where(is_set == found).drop(word, bits)
 
 
 def thin_to(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     """At least the rows that have one of the stored ``hashes``, found without a shuffle."""
     (column,) = hashes.columns
     if is_small(hashes):
-        return rows.join(F.broadcast(hashes), column, "left_semi").select(*rows.columns)
+        return rows.join(F.broadcast(hashes), rows[column] == hashes[column], "left_semi")
     return BitSet.of(hashes, column, hashes.count()).thin(rows, column)
 
 
