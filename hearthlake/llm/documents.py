@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthlake.operators.bit_sets import BitSet, thin_to
 from hearthlake.operators.frames import unused_name
+from hearthlake.sources.scratch import frees_scratch, materialize
 
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -45,12 +47,30 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, name: str) -> DataFram
     return once.join(decisions.select("doc", "decision").toDF(key, name), key).drop(key, place)
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose key is in ``chosen.doc``: once, or ``chosen.copies`` times if given."""
-    copies = unused_name(docs, "copies")
-    times = F.max("copies") if "copies" in chosen.columns else F.lit(1)
-    wanted = with_decisions(docs, chosen.groupBy("doc").agg(times.alias("decision")), copies)
-    return wanted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies))).drop(copies)
+@frees_scratch
+def keep_documents(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
+    """Each document, with all its columns, as often as its verdicts allow at most.
+
+    Few texts are shuffled. A Bloom filter holds the documents that go, repeat or are multiplied,
+    and all rows outside it stay where they are. Of those inside it, only the ones to keep are
+    looked up, by their exact key. If there are too many for a filter, all texts move once.
+
+    Args:
+        verdicts: A row with the ``doc`` key for every row of ``docs``.
+        copies: Computed from a verdict: how often to keep the document, or whether to.
+    """
+    hash_name, times = unused_name(docs, "key_hash"), unused_name(docs, "copies")
+    decision = F.max(copies.cast("int")).alias("decision")
+    decisions = verdicts.groupBy("doc").agg(decision, F.count("*").alias("rows"))
+    decisions = materialize(decisions.withColumn(hash_name, F.xxhash64("doc")))
+    changing = decisions.where((F.col("decision") != 1) | (F.col("rows") != 1))
+    affected = BitSet.of(changing, hash_name, changing.count())
+    wanted = materialize(affected.thin(decisions.where(F.col("decision") > 0), hash_name))
+
+    hashed = docs.withColumn(hash_name, F.xxhash64(document_key()))
+    found = with_decisions(thin_to(hashed, wanted.select(hash_name)), wanted, times)
+    repeated = found.withColumn(times, F.explode(F.array_repeat(F.lit(0), times))).drop(times)
+    return affected.outside(hashed, hash_name).union(repeated).drop(hash_name)
 
 
 def bounded_slices(

@@ -33,9 +33,10 @@ def exact_duplicates(docs: DataFrame, *, chunk_bytes: int = 1024, id_bits: int =
     return _verdicts(docs, chunk_bytes, id_bits).drop("doc")
 
 
+@frees_scratch
 def drop_exact_duplicates(docs: DataFrame, *, chunk_bytes: int = 1024) -> DataFrame:
     """One row, with all its columns, for each different text: the one with the largest id."""
-    return keep_documents(docs, _verdicts(docs, chunk_bytes, 64).where("kept"))
+    return keep_documents(docs, _verdicts(docs, chunk_bytes, 64), F.col("kept"))
 
 
 @frees_scratch

@@ -48,15 +48,15 @@ def mixing_rates(
     """
     rates = _rates(docs, classifier, weights, **options)
     posterior = F.map_from_arrays(F.lit(classifier.domains).cast("array<string>"), "posterior")
-    each_row = rates.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
-    return each_row.select("doc.doc_id", "n_tokens", posterior.alias("posterior"), "rate", "copies")
+    return rates.select("doc.doc_id", "n_tokens", posterior.alias("posterior"), "rate", "copies")
 
 
+@frees_scratch
 def mix_documents(
     docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float], **options
 ) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as ``mixing_rates`` says."""
-    return keep_documents(docs, _rates(docs, classifier, weights, **options).where("copies > 0"))
+    return keep_documents(docs, _rates(docs, classifier, weights, **options), F.col("copies"))
 
 
 @frees_scratch
@@ -79,7 +79,8 @@ def _rates(
     shares = [weights.get(domain, 0.0) for domain in classifier.domains]
     fitted = fit_rates(materialize(members), shares, **options)
     draw = F.shiftrightunsigned(F.xxhash64("doc", F.lit(seed)), 11) / 2.0**53
-    return fitted.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    each_row = fitted.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+    return each_row.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def fit_rates(

@@ -49,9 +49,10 @@ def judge_quality(docs: DataFrame, **options) -> DataFrame:
     return _verdicts(docs, **options).drop("doc")
 
 
+@frees_scratch
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``judge_quality`` keeps, each once and with all its columns."""
-    return keep_documents(docs, _verdicts(docs, **options).where("kept"))
+    return keep_documents(docs, _verdicts(docs, **options), F.col("kept"))
 
 
 @frees_scratch

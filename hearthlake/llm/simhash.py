@@ -36,11 +36,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
+@frees_scratch
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """One row, with all its columns, for each component: the one with the smallest id."""
-    return keep_documents(docs, _components(docs, shingle_words, max_distance).where("doc = first"))
+    components = _components(docs, shingle_words, max_distance)
+    return keep_documents(docs, components, F.col("doc") == F.col("first"))
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
