@@ -2,8 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the corpus
 folder. All but the last return rows of ``documents`` unchanged, extra columns included. Null texts
-count as empty, rows that repeat an id and its text count as one document, null ids and metadata
-are passed on, and an empty table stays empty.
+count as empty, texts of any length are processed whole, and rows that repeat an id and its text
+count as one document. Ties are settled by id, null ids and metadata are passed on, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
