@@ -1,5 +1,6 @@
 """Small corpora. All texts are made up for the tests, from random syllables."""
 
+import math
 import random
 from collections.abc import Iterable
 
@@ -14,6 +15,7 @@ SYLLABLES = "ta re mi on el us ka po li an é ver st in da".split()
 CLASHING_NAMES = """
     doc place copies rate size row point group peers kept words chunk hash bytes high low anchor
     fingerprint root key shard slot unit payload content page fetch ruling time _salt _place
+    word n leaf vector cell bits block reach rank score whitened
 """.split()
 
 
@@ -54,3 +56,16 @@ def documents(spark, values: Iterable[tuple]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     return rows.withColumns(extras | {"a.b": F.create_map(F.lit("k"), F.lit(1))})
+
+
+def embeddings(spark, values: Iterable[tuple]) -> DataFrame:
+    """Rows of id and vector, with extra columns under clashing names."""
+    rows = [(key, None if vector is None else list(vector)) for key, vector in values]
+    vectors = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    return with_clashing_columns(vectors.coalesce(3))
+
+
+def unusable_vectors(dimensions: int) -> list[tuple]:
+    """Rows with negative ids whose vector is null, empty, too long, or has a bad entry."""
+    spoilt = [[bad] + [1.0] * (dimensions - 1) for bad in (None, math.nan, math.inf, -math.inf)]
+    return list(enumerate([None, [], [1.0] * 5000, *spoilt], start=-100))
