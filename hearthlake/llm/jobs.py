@@ -1,11 +1,12 @@
 """The operators applied to the tables of a corpus folder, with their production settings.
 
-A folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and
-``labels`` (doc_id, quality, toxic) as Parquet. Each job reports on every row of its table, with
-digests in place of long values, so that two runs are cheap to compare.
+A folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Each job
+reports on all of its table, with digests in place of long values, so that two runs are cheap to
+compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.llm import bpe
@@ -14,12 +15,15 @@ from hearthlake.llm.documents import read_table
 from hearthlake.llm.domains import DomainClassifier, fit_domain_classifier
 from hearthlake.llm.exact_dedup import exact_duplicates
 from hearthlake.llm.mixing import mixing_rates
+from hearthlake.llm.neighbors import build_index, nearest_neighbors
 from hearthlake.llm.quality_rules import judge_quality
 from hearthlake.llm.repeated_spans import remove_repeated_spans
 from hearthlake.llm.sharding import assign_shards
 from hearthlake.llm.simhash import near_duplicates
+from hearthlake.llm.spelling import spelling_variants, word_occurrences
 from hearthlake.llm.token_counts import count_tokens
 from hearthlake.llm.warc import read_records, write_archives
+from hearthlake.llm.whitening import Whitening, fit_whitening, whiten
 from hearthlake.operators.frames import union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.sources.scratch import frees_scratch, materialize, output_folder
@@ -154,3 +158,40 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each long word of the documents to the far more common spelling next to it, if any."""
+    return spelling_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def neighbor_report(spark: SparkSession, data_dir: str, every: int = 100, k: int = 10) -> DataFrame:
+    """Search all embeddings for the ``k`` nearest to each whose id is a multiple of ``every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % every == 0)
+    return nearest_neighbors(build_index(embeddings), queries, k)
+
+
+def whitening_report(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Whiten each embedding along the leading principal axes of all of them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return whitened_components(embeddings, fit_whitening(embeddings, components))
+
+
+def whitened_components(embeddings: DataFrame, whitening: Whitening, **extras: Column) -> DataFrame:
+    """A row per embedding and ``component``, from 1 on, with the figures of the fit.
+
+    Args:
+        extras: Further columns, computed once per row from ``embedding``.
+    """
+    rows = whiten(embeddings, whitening).withColumns(extras)
+    shares = F.lit(whitening.variances / (whitening.total_variance or 1))
+    return rows.select("vec_id", *extras, F.posexplode("whitened").alias("axis", "value")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        *extras,
+        F.col("value").alias("whitened"),
+        shares[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
