@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes.serving import serves
-from hearthlake.database import Change, Database
+from hearthlake.database import Change, Database, Edit
 from hearthlake.errors import require_empty
 from hearthlake.functions.logic import is_true, or_zero
 from hearthlake.operators.frames import distinct_keys, union_all
@@ -33,16 +33,16 @@ def reassign_agents(db: Database) -> Change:
     The outcomes say how many homes each request moved, inherited ones included.
     """
     decided, successions = settle_handovers(db, handover_calls(db))
-    homes = with_final_agents(db["homes"], successions)
+    ends = successions.select("agent_id", "final_agent_id")
     require_empty(
-        distinct_keys(homes, "agent_id").join(successions, "agent_id", "left_semi"),
-        "Homes still belong to a removed agent",
+        distinct_keys(ends, "final_agent_id").toDF("agent_id").join(ends, "agent_id", "left_semi"),
+        "Homes would pass to a removed agent",
     )
+    handover = Edit(assignments={"agent_id": F.col("final_agent_id")}, using=ends)
     moved = successions.selectExpr("left_at AS request_seq", "home_cnt AS homes_moved")
     outcomes = decided.join(moved, "request_seq", "left")
-    remaining = db["agents"].join(successions, "agent_id", "left_anti")
     return Change(
-        replaced={"homes": homes, "agents": remaining},
+        edited={"homes": [handover], "agents": [Edit(using=ends.select("agent_id"))]},
         outcomes=outcomes.select("request_seq", "outcome", or_zero("homes_moved")),
         rejected=rejections(decided),
         decided=decided,

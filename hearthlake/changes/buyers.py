@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.database import Change, Database
+from hearthlake.database import Change, Database, Edit
 from hearthlake.errors import require_empty
 from hearthlake.operators.frames import union_all
-from hearthlake.operators.joins import Skew, join_to_one
+from hearthlake.operators.joins import join_to_one
 from hearthlake.quality.screening import reference_counts
 from hearthlake.sources.scratch import materialize
 
@@ -29,31 +29,27 @@ def merge_duplicate_buyers(db: Database) -> Change:
     members = materialize(join_to_one(_emails(db), survivors, "email", "inner").drop("email"))
     removed = members.where(F.col("buyer_id") != F.col("kept_buyer_id"))
 
-    by_buyer = Skew(db["favorites"], "buyer_id")
     passed = materialize(
-        join_to_one(db["favorites"].dropna(), members, "buyer_id", "inner", skewed_like=by_buyer)
+        join_to_one(db["favorites"].dropna(), members, "buyer_id", "inner")
         .groupBy("kept_buyer_id", "property_id")
         .agg(F.min("buyer_id").alias("buyer_id"))
         .where(F.col("buyer_id") != F.col("kept_buyer_id"))
     )
-    staying = join_to_one(db["favorites"], removed, "buyer_id", "left_anti", skewed_like=by_buyer)
-    inherited = passed.selectExpr("kept_buyer_id AS buyer_id", "property_id")
-    tables = {
-        "buyers": db["buyers"].join(removed, "buyer_id", "left_anti"),
-        "favorites": union_all([staying, inherited]),
-    }
-    for name in _HANDED_OVER:
-        owned = join_to_one(db[name], removed, "buyer_id")
-        owned = owned.withColumn("buyer_id", F.coalesce("kept_buyer_id", "buyer_id"))
-        tables[name] = owned.select(*db[name].columns)
+    handover = Edit(assignments={"buyer_id": F.col("kept_buyer_id")}, using=removed)
+    change = Change(
+        edited={name: [Edit(using=removed)] for name in ("buyers", "favorites")}
+        | {name: [handover] for name in _HANDED_OVER},
+        inserted={"favorites": passed.selectExpr("kept_buyer_id AS buyer_id", "property_id")},
+        counters=db.last_ids("buyers"),
+        outcomes=_receipts(db, removed, passed),
+        screened=True,
+    )
 
-    merged = db.with_tables(**tables)
+    merged = db.apply(change)
     require_empty(_shared_emails(merged), "An email is still shared")
     dangling = reference_counts(merged, "buyers").join(removed, "buyer_id", "left_semi")
     require_empty(dangling, "Rows still refer to a removed buyer")
-    return Change(
-        replaced=tables, counters=db.last_ids("buyers"), outcomes=_receipts(db, removed, passed)
-    )
+    return change
 
 
 def _emails(db: Database) -> DataFrame:

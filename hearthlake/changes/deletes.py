@@ -4,16 +4,16 @@ The foreign keys say what happens to a deleted row's children: they go too, or l
 such child is itself a parent, so one level is enough. The audit trail is never touched.
 """
 
+from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes.serving import serves
-from hearthlake.database import Change, Database
-from hearthlake.functions.logic import is_true, or_zero
+from hearthlake.database import Change, Database, Edit
+from hearthlake.functions.logic import or_zero
 from hearthlake.operators.frames import is_small, union_all
-from hearthlake.operators.joins import flag_present
 from hearthlake.request_log import (
     ACCEPTED,
     DELETE_BUYER,
@@ -57,12 +57,12 @@ def delete_cascade(db: Database, table: str, keys: DataFrame) -> Change:
     """
     key = IDENTITY_COLUMNS[table]
     doomed = materialize(db.ids(table).join(keys.select(key).distinct(), key, "left_semi"))
-    remaining = db[table].join(doomed, key, "left_anti")
     return Change(
-        replaced={table: remaining, **_children_after_delete(db, table, doomed)},
+        edited={table: [Edit(using=doomed)], **_delete_rules(db, table, doomed)},
         counters=_counters_before_delete(db, table),
         outcomes=_count_children(db, table, doomed),
         affected=doomed,
+        screened=True,
     )
 
 
@@ -71,18 +71,19 @@ def delete_where(db: Database, table: str, condition: Column) -> Change:
     deleted = db[table].where(condition)
     children = {}
     if db.links(parent=table):
-        doomed = materialize(deleted.select(IDENTITY_COLUMNS[table]))
-        children = _children_after_delete(db, table, doomed)
+        doomed = materialize(deleted.select(IDENTITY_COLUMNS[table]).distinct())
+        children = _delete_rules(db, table, doomed)
     return Change(
-        replaced={table: db[table].where(~is_true(condition)), **children},
+        edited={table: [Edit(condition)], **children},
         counters=_counters_before_delete(db, table),
         affected=deleted,
+        screened=True,
     )
 
 
 def truncate_table(db: Database, table: str) -> Change:
     """Empty a table. It keeps its columns, and its ids go on from where they were."""
-    return delete_where(db, table, F.lit(True))
+    return replace(delete_where(db, table, F.lit(True)), replaced={table: db[table].limit(0)})
 
 
 def orphan(rows: DataFrame, link: ForeignKey, parent_is_gone: Column) -> DataFrame:
@@ -92,13 +93,13 @@ def orphan(rows: DataFrame, link: ForeignKey, parent_is_gone: Column) -> DataFra
     return rows.withColumn(link.column, F.when(~parent_is_gone, F.col(link.column)))
 
 
-def _children_after_delete(db: Database, table: str, doomed: DataFrame) -> dict[str, DataFrame]:
-    children = {}
+def _delete_rules(db: Database, table: str, doomed: DataFrame) -> dict[str, list[Edit]]:
+    """What deleting the rows with the stored, distinct ids in ``doomed`` does to other tables."""
+    edits = defaultdict(list)
     for link in db.links(parent=table):
-        rows = children.get(link.table, db[link.table])
-        flagged = flag_present(rows, doomed.toDF(link.column), "_orphaned")
-        children[link.table] = orphan(flagged, link, F.col("_orphaned")).drop("_orphaned")
-    return children
+        assignments = {} if link.on_delete == CASCADE else {link.column: F.lit(None)}
+        edits[link.table].append(Edit(assignments=assignments, using=doomed.toDF(link.column)))
+    return edits
 
 
 def _counters_before_delete(db: Database, table: str) -> dict[str, int]:

@@ -48,6 +48,7 @@ def update_parent_keys(db: Database, tables: Sequence[str] = PARENT_TABLES) -> C
         replaced={name: rows.select(*db[name].columns) for name, rows in moves.items()},
         inserted={REFUSED_ROWS: union_all(refused).withColumn("step", F.lit("update_parent_keys"))},
         outcomes=union_all(outcomes),
+        screened=True,
     )
 
 

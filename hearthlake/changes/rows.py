@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.changes.audit import log_sales
-from hearthlake.database import Change, Database, Update
+from hearthlake.database import Change, Database, Edit
 from hearthlake.errors import DataError, require_empty
 from hearthlake.functions.clock import EXPORT_DATE, start_of_day
 from hearthlake.operators.frames import conform, ddl_of, literal_frame
 from hearthlake.operators.ordering import number_rows
-from hearthlake.quality.screening import describe_rows, violations
+from hearthlake.quality.screening import REFUSED_ROWS, describe_rows, violations
 from hearthlake.schema import IDENTITY_COLUMNS, SET_NULL, ForeignKey
 from hearthlake.sources.scratch import materialize
 
@@ -36,7 +36,10 @@ def assign_missing_ids(
     completed = assign_ids(db[table].distinct(), key, last + 1, order_by)
     assigned = completed.where(F.col(key) > last).select(key)
     return Change(
-        replaced={table: completed}, counters={table: last + assigned.count()}, outcomes=assigned
+        replaced={table: completed},
+        counters={table: last + assigned.count()},
+        outcomes=assigned,
+        screened=True,
     )
 
 
@@ -56,11 +59,24 @@ def insert_select(
     Args:
         logged_at: The time of the audit rows; by default the start of the export's day.
     """
-    _require_columns(db, table, rows.columns)
-    rows = conform(rows, dict(db[table].dtypes))
-    if table in IDENTITY_COLUMNS:
-        last = db.apply(Change(inserted={table: rows})).last_id(table)
-        rows = assign_ids(rows, IDENTITY_COLUMNS[table], last + 1, rows.columns)
+    return insert_complete(db, table, complete_rows(db, table, rows), logged_at)
+
+
+def complete_rows(db: Database, table: str, rows: DataFrame, *carried: str) -> DataFrame:
+    """The rows with all of the table's columns and the ``carried`` ones, and each with an id."""
+    _require_columns(db, table, [column for column in rows.columns if column not in carried])
+    types, given = dict(db[table].dtypes), dict(rows.dtypes)
+    rows = conform(rows, types | {name: given[name] for name in carried if name not in types})
+    if table not in IDENTITY_COLUMNS:
+        return rows
+    last = db.apply(Change(inserted={table: rows.select(*types)})).last_id(table)
+    return assign_ids(rows, IDENTITY_COLUMNS[table], last + 1, [*carried, *types])
+
+
+def insert_complete(
+    db: Database, table: str, rows: DataFrame, logged_at: datetime | None = None
+) -> Change:
+    """What ``insert_select`` does, for rows that need no completing."""
     inserted = {table: rows}
     if table == "sale_transactions":
         moment = F.lit(logged_at) if logged_at else start_of_day(EXPORT_DATE)
@@ -72,18 +88,12 @@ def update_where(
     db: Database, table: str, condition: Column, assignments: Mapping[str, Column]
 ) -> Change:
     """Give new values, all computed from the old row, to the rows where ``condition`` is true."""
+    if not assignments:
+        raise ValueError("An update must set at least one column")
     _require_columns(db, table, list(assignments))
     types = dict(db[table].dtypes)
-    values = {
-        column: F.when(condition, value.cast(types[column])).otherwise(F.col(column))
-        for column, value in assignments.items()
-    }
-    changed = db[table].where(condition).withColumns(values)
-    return Change(
-        replaced={table: db[table].withColumns(values)},
-        updated={table: Update(changed, list(assignments))},
-        affected=changed,
-    )
+    edit = Edit(condition, {name: value.cast(types[name]) for name, value in assignments.items()})
+    return Change(edited={table: [edit]}, affected=edit.touched(db[table]))
 
 
 def add_column(
@@ -102,6 +112,7 @@ def add_column(
     return Change(
         replaced={table: db[table].withColumn(column, F.lit(None).cast(data_type))},
         foreign_keys=[ForeignKey(table, column, parent, on_delete)] if parent else [],
+        screened=True,
     )
 
 
@@ -124,7 +135,7 @@ def apply_checked(db: Database, change: Change, on_error: str = "raise") -> Chec
     Args:
         on_error: With ``raise``, a bad row or a rejected request raises ``DataError``. With
             ``reject``, a bad row voids the change, a rejected request is merely left out, and
-            both are returned as errors.
+            both are returned as errors. So are the rows that ``insert_each`` went on without.
     """
     if on_error not in ("raise", "reject"):
         raise ValueError(f"on_error must be 'raise' or 'reject', not {on_error!r}")
@@ -133,6 +144,8 @@ def apply_checked(db: Database, change: Change, on_error: str = "raise") -> Chec
     if change.rejected is not None:
         refused = change.rejected.withColumn("reasons", F.array("reason")).drop("reason")
         errors = errors.unionByName(describe_rows("change_requests", refused))
+    if REFUSED_ROWS in change.inserted:
+        errors = errors.unionByName(change.inserted[REFUSED_ROWS].drop("step"))
     if on_error == "raise":
         require_empty(errors, "The change was not applied", DataError)
     return Checked(db.apply(change) if bad_rows.isEmpty() else db, errors)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthlake.changes.audit import audit_note, audit_rows
 from hearthlake.changes.serving import serves
-from hearthlake.database import Change, Database, Upsert
+from hearthlake.database import Change, Database, Edit
 from hearthlake.functions.clock import utc_day
-from hearthlake.functions.logic import or_zero
-from hearthlake.operators.frames import distinct_keys, union_all
+from hearthlake.operators.frames import union_all
 from hearthlake.operators.joins import Skew, flag_present, join_to_one
 from hearthlake.operators.ordering import Numbered, number_and_count
 from hearthlake.request_log import ACCEPTED, FINANCED_SALE, SALE, rejections, succeeded
@@ -36,29 +35,17 @@ def record_sales(db: Database) -> Change:
     so it is rejected if a mortgage already has that id. Availability and budget are not checked.
     """
     change = serve_sales(db, SALE)
-    still_open = db["listings"].where(~F.col("status").eqNullSafe(SOLD)).select("property_id")
-    closed = (
-        union_all([change.outcomes.select("property_id", "request_seq"), still_open])
-        .groupBy("property_id")
-        .agg(
-            F.min("request_seq").alias("request_seq"),
-            F.count_if(F.isnull("request_seq")).alias("listings_closed"),
-        )
-        .dropna()
-        .drop("property_id")
-    )
-    receipts = change.outcomes.join(closed, "request_seq", "left").select(
-        "request_seq",
-        "outcome",
-        "transaction_id",
-        "sale_date",
-        "loan_amount",
-        "interest_rate",
-        "term_years",
-        or_zero("listings_closed"),
+    closings = _closings(db, change.outcomes)
+    terms = ["outcome", "transaction_id", "sale_date", "loan_amount", "interest_rate", "term_years"]
+    receipts = (
+        union_all([change.outcomes, closings])
+        .groupBy("request_seq")
+        .agg(*(F.max(name).alias(name) for name in (*terms, "listings_closed")))
+        .fillna(0, ["listings_closed"])
     )
     refusals = change.rejected.selectExpr("request_seq", "reason AS outcome")
-    return replace(change, outcomes=union_all([receipts, refusals]))
+    edited = {"listings": [_closing_edit(closings)]}
+    return replace(change, edited=edited, outcomes=union_all([receipts, refusals]))
 
 
 @serves(FINANCED_SALE)
@@ -84,7 +71,9 @@ def record_financed_sales(db: Database) -> Change:
 
 
 def serve_sales(db: Database, kind: str, skip_taken_ids: bool = False) -> Change:
-    """Serve one kind of sale request. The outcomes are the accepted ones with ids and terms.
+    """Add the rows of one kind of sale request, leaving the listings as they are.
+
+    The outcomes are the accepted requests with their ids and terms.
 
     Args:
         skip_taken_ids: Start above the mortgages' ids as well, so that no id can be taken.
@@ -98,7 +87,6 @@ def serve_sales(db: Database, kind: str, skip_taken_ids: bool = False) -> Change
     accepted = with_terms(decided.where(succeeded()))
     return Change(
         inserted=_new_rows(accepted),
-        upserted={"listings": _close_listings(db, accepted)} if kind == SALE else {},
         counters=last | {"sale_transactions": numbered.last},
         outcomes=accepted,
         rejected=rejections(decided),
@@ -129,7 +117,7 @@ def commit_sale_batches(db: Database) -> Change:
     receipts = accepted.select("request_seq", "batch_id", "transaction_id", "amount")
     return Change(
         inserted={**_new_rows(accepted), COMMITTED_SALES: receipts},
-        upserted={"listings": _close_listings(db, accepted)},
+        edited={"listings": [close_listings(db, accepted)]},
         counters=last,
         outcomes=batches.withColumn("is_committed", succeeded()).drop("outcome"),
         rejected=rejections(decided),
@@ -139,6 +127,11 @@ def commit_sale_batches(db: Database) -> Change:
     )
 
 
+def close_listings(db: Database, accepted: DataFrame) -> Edit:
+    """Mark every listing of the homes in accepted ``sale`` requests as sold."""
+    return _closing_edit(_closings(db, accepted))
+
+
 def batch_receipts(db: Database, batches: DataFrame) -> DataFrame:
     """The outcomes of ``commit_sale_batches`` with what ``db`` holds for each upload."""
     written = (
@@ -212,11 +205,24 @@ def _screen(db: Database, requests: DataFrame, id_taken: Column, stored: DataFra
     return flagged.select(*requests.columns, outcome.alias("outcome"))
 
 
-def _close_listings(db: Database, accepted: DataFrame) -> Upsert:
-    """One flagged pass gives the closed listings or the whole table, whichever gets written."""
-    sold = distinct_keys(accepted.where(F.col("kind") == SALE), "property_id")
-    flagged = flag_present(db["listings"], sold, "sold")
-    closing = flagged.where(F.col("sold") & ~F.col("status").eqNullSafe(SOLD))
-    status = F.when(F.col("sold"), SOLD).otherwise(F.col("status"))
-    closed, merged = (rows.withColumn("status", status).drop("sold") for rows in (closing, flagged))
-    return Upsert(closed, ["listing_id"], merged)
+def _closings(db: Database, accepted: DataFrame) -> DataFrame:
+    """For each sold home with open listings: its first ``request_seq`` and ``listings_closed``."""
+    sold = accepted.where(F.col("kind") == SALE).select("property_id", "request_seq")
+    still_open = db["listings"].where(_is_open()).select("property_id")
+    counted = (
+        union_all([sold, still_open])
+        .groupBy("property_id")
+        .agg(
+            F.min("request_seq").alias("request_seq"),
+            F.count_if(F.isnull("request_seq")).alias("listings_closed"),
+        )
+    )
+    return materialize(counted.dropna().where(F.col("listings_closed") > 0))
+
+
+def _closing_edit(closings: DataFrame) -> Edit:
+    return Edit(_is_open(), {"status": F.lit(SOLD)}, closings.select("property_id"))
+
+
+def _is_open() -> Column:
+    return ~F.col("status").eqNullSafe(SOLD)

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.functions.logic import is_true
 from hearthlake.operators.frames import conform, empty_frame, union_all
 from hearthlake.request_log import distinct_requests
 from hearthlake.schema import (
@@ -22,17 +25,58 @@ from hearthlake.schema import (
 DELETED = "_deleted"
 
 
+@dataclass(frozen=True)
+class Edit:
+    """An update or delete that treats each row without regard to the others.
+
+    It can therefore be applied file by file, and a file in which it touches no row stays as it is.
+
+    Attributes:
+        where: True for the rows that it touches; by default, for all.
+        assignments: The new values, all computed from the old row. Without any, rows are deleted.
+        using: Rows to join to the table on the columns that both have, at most one to each. Only
+            rows with a partner are touched, and the two expressions may use its other columns.
+            Store them first, so that Spark knows their size and can split the table's hot keys.
+    """
+
+    where: Column = field(default_factory=lambda: F.lit(True))
+    assignments: Mapping[str, Column] = field(default_factory=dict)
+    using: DataFrame | None = None
+
+    def touched(self, table: DataFrame) -> DataFrame:
+        """The rows that it touches, with their new values if it is an update."""
+        found = self._joined(table, "inner").where(self._touches)
+        return found.withColumns(dict(self.assignments)).select(*table.columns)
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        values = {
+            column: F.when(self._touches, value).otherwise(F.col(column))
+            for column, value in self.assignments.items()
+        }
+        joined = self._joined(table, "left")
+        changed = joined.withColumns(values) if values else joined.where(~is_true(self._touches))
+        return changed.select(*table.columns)
+
+    @property
+    def _touches(self) -> Column:
+        return self.where if self.using is None else self.where & F.col("_partner")
+
+    def _joined(self, table: DataFrame, how: str) -> DataFrame:
+        if self.using is None:
+            return table
+        shared = [column for column in self.using.columns if column in table.columns]
+        return table.join(self.using.withColumn("_partner", F.lit(True)), shared, how)
+
+
 @dataclass(frozen=True)
 class Upsert:
     """Rows, at most one per non-null key, that replace a table's rows with the same key.
 
-    A row whose optional ``_deleted`` column is true removes its key instead. ``merged`` is the
-    whole table afterwards, where the operation has a cheaper way to it than a join by key.
+    A row whose optional ``_deleted`` column is true removes its key instead.
     """
 
     rows: DataFrame
     key: Sequence[str]
-    merged: DataFrame | None = None
 
     @property
     def flagged_rows(self) -> DataFrame:
@@ -44,32 +88,56 @@ class Upsert:
     def live_rows(self) -> DataFrame:
         return self.flagged_rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def touched(self, table: DataFrame) -> DataFrame:
+        """The rows that it replaces or removes."""
+        return table.join(self.rows.select(*self.key), list(self.key), "left_semi")
+
     def applied_to(self, table: DataFrame) -> DataFrame:
-        if self.merged is not None:
-            return self.merged
         untouched = table.join(self.rows.select(*self.key), list(self.key), "left_anti")
         return untouched.select(*table.columns).unionByName(self.live_rows)
 
 
 @dataclass(frozen=True)
-class Update:
-    """Rows as they are after ``columns`` got new values."""
+class Layout:
+    """How a table is stored. Every later change to the table keeps it that way.
 
-    rows: DataFrame
-    columns: Sequence[str]
+    Attributes:
+        partition_by: A column with a folder for each of its values, or for each month of a date.
+        statistics: Whether column statistics are published with the rows.
+    """
+
+    partition_by: str | None = None
+    statistics: bool = False
+
+
+class Span(NamedTuple):
+    """The values of a column from ``low`` to ``high``, both included; None sets no upper bound."""
+
+    column: str
+    low: object
+    high: object
+
+    def holds(self, value: Column, scale: Callable[[object], Column] = F.lit) -> Column:
+        """Whether ``value`` lies between the bounds, once ``scale`` has been applied to them."""
+        if self.high is None:
+            return value >= scale(self.low)
+        if self.high == self.low:
+            return value == scale(self.low)
+        return value.between(scale(self.low), scale(self.high))
 
 
 @dataclass(frozen=True)
 class Change:
     """Everything that one operation does, to be applied as a whole or not at all.
 
-    A table is named in at most one of ``inserted``, ``upserted`` and ``replaced``.
+    A table that is named several times is first replaced, then edited, upserted and inserted into.
 
     Attributes:
         inserted: New rows per table.
+        edited: Updates and deletes per table, in their order.
         upserted: Rows that replace or remove rows by key, per table.
         replaced: The whole new content per table.
-        updated: The rows of a replaced table that got new values, for checking them.
+        layouts: How to store some of the replaced tables from now on.
         counters: Per table, an id up to which none may be generated again, even after a delete.
         foreign_keys: Foreign keys that the change declares.
         outcomes: What the operation reports, usually one row per request.
@@ -81,9 +149,10 @@ class Change:
     """
 
     inserted: Mapping[str, DataFrame] = field(default_factory=dict)
+    edited: Mapping[str, Sequence[Edit]] = field(default_factory=dict)
     upserted: Mapping[str, Upsert] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
-    updated: Mapping[str, Update] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
     counters: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Sequence[ForeignKey] = ()
     outcomes: DataFrame | None = None
@@ -93,11 +162,18 @@ class Change:
     screened: bool = False
 
     @property
-    def needs_check(self) -> bool:
-        written = {*self.inserted, *self.upserted, *self.updated}
-        return not self.screened and self.decided is None and not written.isdisjoint(BASE_TABLES)
+    def tables(self) -> list[str]:
+        """The names of the tables that it writes to."""
+        logged = [] if self.rejected is None else [REJECTED.name]
+        named = [*self.replaced, *self.edited, *self.upserted, *self.inserted, *logged]
+        return list(dict.fromkeys(named))
 
     @property
+    def needs_check(self) -> bool:
+        unscreened = not self.screened and self.decided is None
+        return unscreened and any(name in BASE_TABLES for name in self.tables)
+
+    @cached_property
     def appended(self) -> dict[str, DataFrame]:
         """The inserted rows, with the rejected requests as new rows of their own table."""
         if self.rejected is None:
@@ -105,17 +181,29 @@ class Change:
         return {**self.inserted, REJECTED.name: conform(self.rejected, REJECTED.types)}
 
 
+def after_edits(table: DataFrame, edits: Sequence[Edit | Upsert]) -> DataFrame:
+    for edit in edits:
+        table = edit.applied_to(table)
+    return table
+
+
 @dataclass(frozen=True)
 class Database:
     """An immutable set of named tables; ``db["homes"]`` is a DataFrame.
 
     A table may be given as a function that opens it, so that a job lists only the files it reads.
+    Given a ``Span``, that function may leave out rows that lie outside it.
+
+    Attributes:
+        colocated: Per column, databases that hold copies of some tables between them, such that
+            all rows with one value of the column lie together.
     """
 
     spark: SparkSession
-    tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
+    tables: Mapping[str, DataFrame | Callable[..., DataFrame]]
     counters: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS
+    colocated: Mapping[str, Sequence["Database"]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -124,8 +212,18 @@ class Database:
         table = self.tables[name]
         return table if isinstance(table, DataFrame) else table()
 
+    def between(self, name: str, column: str, low: object, high: object = None) -> DataFrame:
+        """The rows with ``column`` from ``low`` up to ``high``, opening no other partition."""
+        table, span = self.tables[name], Span(column, low, high)
+        rows = table if isinstance(table, DataFrame) else table(span)
+        return rows.where(span.holds(F.col(column)))
+
+    def per_key(self, key: str, compute: Callable[["Database"], DataFrame]) -> DataFrame:
+        """Run a computation that groups and joins only by ``key``, on colocated copies if any."""
+        return union_all(map(compute, self.colocated.get(key, [self])))
+
     def with_tables(self, **tables: DataFrame) -> "Database":
-        return replace(self, tables={**self.tables, **tables})
+        return replace(self, tables={**self.tables, **tables}, colocated={})
 
     def narrowed(self, column: str, value: object, *names: str) -> "Database":
         """Cut tables down to the rows with a value, or one of a list; None leaves them whole."""
@@ -176,14 +274,17 @@ class Database:
 
     def apply(self, change: Change) -> "Database":
         """The tables after ``change``. Nothing is written and this database stays as it is."""
-        tables = dict(change.replaced)
-        for name, rows in change.appended.items():
-            tables[name] = self[name].unionByName(rows) if name in self else rows
+        db = self.with_tables(**change.replaced)
+        for name, edits in change.edited.items():
+            db = db.with_tables(**{name: after_edits(db[name], edits)})
         for name, upsert in change.upserted.items():
-            tables[name] = upsert.applied_to(self[name]) if name in self else upsert.live_rows
+            rows = upsert.applied_to(db[name]) if name in db else upsert.live_rows
+            db = db.with_tables(**{name: rows})
+        for name, rows in change.appended.items():
+            db = db.with_tables(**{name: db[name].unionByName(rows) if name in db else rows})
         return Database(
             self.spark,
-            {**self.tables, **tables},
+            db.tables,
             {**self.counters, **change.counters},
             (*self.foreign_keys, *change.foreign_keys),
         )

@@ -68,7 +68,7 @@ def load_csv(
 
     Args:
         strict: Raise ``DataError`` at the first file with a bad row, and publish nothing.
-        multiline: Whether quoted text may hold line breaks; without them, large files are split.
+        multiline: Whether quoted text may hold line breaks; without them, large files load faster.
     """
     require_apart(spark, out_dir, csv_dir)
     warehouse = Warehouse(spark, out_dir)
@@ -98,6 +98,7 @@ def _load(previous: Database, csv_dir: str, strict: bool, multiline: bool) -> Ch
             if name in IDENTITY_COLUMNS
         },
         outcomes=literal_frame(db.spark, [table.summary for table in loaded.values()], _SUMMARY),
+        screened=True,
     )
 
 

@@ -1,14 +1,14 @@
 """Checking single rows against the schema's rules, before they are loaded or written."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.database import Change, Database
+from hearthlake.database import DELETED, Change, Database
 from hearthlake.functions.logic import is_available, is_outside
-from hearthlake.operators.frames import distinct_keys, empty_frame, union_all
+from hearthlake.operators.frames import conform, distinct_keys, empty_frame, union_all
 from hearthlake.operators.joins import Skew, flag_present
 from hearthlake.reports.summaries import active_listings_by_home
 from hearthlake.schema import BASE_TABLES, DOMAINS, IDENTITY_COLUMNS, TABLES
@@ -24,26 +24,51 @@ REFUSED_ROWS = "refused_rows"
 def violations(db: Database, change: Change) -> DataFrame:
     """The rows written by a change that break a rule, as JSON, with their table and reasons.
 
-    An update answers only for the rules on the columns that it sets. If it takes away a key that
-    other rows still refer to, that key is reported.
+    An update answers only for the rules on the columns that it sets, and a replaced table for the
+    rows that it did not hold before. If the change takes away a key that other rows still refer to,
+    that key is reported.
     """
     after = db.apply(replace(change, rejected=None))
-    upserted = {name: upsert.live_rows for name, upsert in change.upserted.items()}
-    written = {name: (rows, rows.columns) for name, rows in {**change.inserted, **upserted}.items()}
-    written |= {name: (update.rows, update.columns) for name, update in change.updated.items()}
     found = [empty_frame(db.spark, "table_name string, row string, reasons array<string>")]
-    for name, (rows, columns) in written.items():
+    for name in change.tables:
         if name not in BASE_TABLES:
             continue
-        screened = with_violations(after, name, rows, columns)
-        if name == "listings" and {"status", "property_id"} & set(columns):
-            screened = _with_second_active(after, screened)
-        found.append(describe_rows(name, screened.where(F.size("reasons") > 0)))
-        if name in change.updated and IDENTITY_COLUMNS.get(name) in columns:
+        for rows, columns in _written_rows(db, change, name):
+            screened = with_violations(after, name, rows, columns)
+            if name == "listings" and {"status", "property_id"} & set(columns):
+                screened = _with_second_active(after, screened)
+            found.append(describe_rows(name, screened.where(F.size("reasons") > 0)))
+        if after.links(parent=name) and _may_lose_keys(change, name):
             found.append(describe_rows(name, _abandoned_keys(db, after, name)))
     return union_all(found)
 
 
+def _written_rows(
+    db: Database, change: Change, name: str
+) -> Iterator[tuple[DataFrame, Collection[str]]]:
+    """Each set of rows that a change writes to a table, with the columns that it sets in them."""
+    table = change.replaced.get(name, db[name])
+    if name in change.replaced:
+        yield table.exceptAll(conform(db[name], dict(table.dtypes))), table.columns
+    for edit in change.edited.get(name, ()):
+        if edit.assignments:
+            yield edit.touched(table), edit.assignments
+        table = edit.applied_to(table)
+    if name in change.upserted:
+        yield change.upserted[name].live_rows, table.columns
+    if name in change.inserted:
+        yield change.inserted[name], table.columns
+
+
+def _may_lose_keys(change: Change, name: str) -> bool:
+    settings = (edit.assignments for edit in change.edited.get(name, ()))
+    return (
+        name in change.replaced
+        or any(not columns or IDENTITY_COLUMNS[name] in columns for columns in settings)
+        or (name in change.upserted and DELETED in change.upserted[name].rows.columns)
+    )
+
+
 def with_violations(
     db: Database, name: str, rows: DataFrame, columns: Collection[str] | None = None
 ) -> DataFrame:

@@ -71,10 +71,9 @@ def recent_large_sales(
     db: Database, as_of: date = EXPORT_DATE, days: int = 30, min_amount: float = LARGE_SALE
 ) -> DataFrame:
     """Sales above ``min_amount`` from ``days`` before ``as_of`` onwards, newest first."""
-    recent = F.col("sale_date") >= as_of - timedelta(days=days)
     return (
-        db["sale_transactions"]
-        .where(recent & (F.col("amount") > min_amount))
+        db.between("sale_transactions", "sale_date", as_of - timedelta(days=days))
+        .where(F.col("amount") > min_amount)
         .select("transaction_id", "buyer_id", "amount", "sale_date")
         .orderBy(F.desc("sale_date"), "transaction_id")
     )

@@ -11,18 +11,21 @@ from hearthlake.database import Database
 from hearthlake.functions.logic import is_available
 from hearthlake.functions.money import exact
 from hearthlake.operators.frames import distinct_keys
-from hearthlake.schema import SOLD
+from hearthlake.schema import AVAILABLE, SOLD
+
+
+def available_listings(db: Database) -> DataFrame:
+    return db.between("listings", "status", AVAILABLE, AVAILABLE)
 
 
 def on_market(db: Database) -> DataFrame:
     """The ``property_id`` of everything that has an available listing."""
-    return distinct_keys(db["listings"].where(is_available()), "property_id")
+    return distinct_keys(available_listings(db), "property_id")
 
 
 def active_listings_by_home(db: Database) -> DataFrame:
     """``active_cnt`` for each property that has an available listing."""
-    available = db["listings"].where(is_available())
-    return available.groupBy("property_id").agg(F.count("*").alias("active_cnt"))
+    return available_listings(db).groupBy("property_id").agg(F.count("*").alias("active_cnt"))
 
 
 def listings_by_home(db: Database) -> DataFrame:

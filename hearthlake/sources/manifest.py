@@ -1,40 +1,116 @@
-"""Which Parquet folders make up each table at one point in time."""
+"""Which Parquet files make up each table at one point in time."""
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence, Set
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache, partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlake.database import DELETED, Database, Upsert
-from hearthlake.operators.frames import empty_frame
+from hearthlake.database import DELETED, Database, Layout, Span, Upsert
+from hearthlake.operators.frames import empty_frame, union_all
 from hearthlake.operators.ordering import first_per_group
 from hearthlake.schema import FOREIGN_KEYS, ForeignKey
+from hearthlake.sources.partitions import Partitioning
 
 PATCH_NUMBER = "_patch"
+FILE = "_file"
+
+
+@dataclass(frozen=True)
+class Part:
+    """What one write added to a table.
+
+    Attributes:
+        files: Those under ``path`` that still count, once others have been rewritten.
+        summaries: Where the column summaries of its files are, if the table keeps statistics.
+    """
+
+    path: str
+    files: Sequence[str] | None = None
+    summaries: str | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows of all ``parts``, overridden by ``key`` with the latest row in the ``patches``."""
+    """The rows of all ``parts``, overridden by ``key`` with the latest row in the ``patches``.
+
+    Attributes:
+        statistics: Where the summaries of all its rows are, if its layout asks for them.
+    """
 
     ddl: str
-    parts: Sequence[str] = ()
+    parts: Sequence[Part] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    layout: Layout = Layout()
+    statistics: str | None = None
+
+    @property
+    def partitioning(self) -> Partitioning | None:
+        column = self.layout.partition_by
+        return Partitioning.of(self.ddl, column) if column else None
+
+    def read(self, spark: SparkSession, span: Span | None = None) -> DataFrame:
+        """The table's rows, except for those in partitions that lie outside ``span``."""
+        rows = self.scan(spark, span)
+        return self.pending_upsert(spark).applied_to(rows) if self.patches else rows
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def scan(
+        self, spark: SparkSession, span: Span | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """The rows of the parts alone, optionally with the URL of their file in ``FILE``."""
         if not self.parts:
-            return empty_frame(spark, self.ddl)
-        rows = spark.read.schema(self.ddl).parquet(*self.parts)
-        if not self.patches:
-            return rows
+            return empty_frame(spark, f"{self.ddl}, {FILE} string" if with_file else self.ddl)
+        columns = ["*", f"_metadata.file_path AS {FILE}"] if with_file else ["*"]
+        partitioning = self.partitioning
+        ddl = f"{self.ddl}, {partitioning.ddl}" if partitioning else self.ddl
+
+        # Spark takes columns from the names of folders only below a single base path.
+        flat = [part.path for part in self.parts if not (partitioning or part.files)]
+        scans = [spark.read.schema(ddl).parquet(*flat)] if flat else []
+        for part in self.parts:
+            if partitioning or part.files:
+                reader = spark.read.schema(ddl).option("basePath", part.path)
+                scans.append(reader.parquet(*part.files or [part.path]))
+        rows = union_all(scan.selectExpr(*columns) for scan in scans)
+        return partitioning.pruned(rows, span) if partitioning else rows
+
+    def pending_upsert(self, spark: SparkSession) -> Upsert:
+        """All patches as one."""
         patch_ddl = f"{self.ddl}, {DELETED} boolean, {PATCH_NUMBER} int"
         patches = spark.read.schema(patch_ddl).parquet(*self.patches)
         latest = first_per_group(patches, self.key, [F.desc(PATCH_NUMBER)])
-        return Upsert(latest.drop(PATCH_NUMBER), self.key).applied_to(rows)
+        return Upsert(latest.drop(PATCH_NUMBER), self.key)
+
+    def files(self, spark: SparkSession) -> set[str]:
+        """The paths of the parts' data files, spelled as ``file_path`` spells them."""
+        return {unquote(url).replace(":///", ":/", 1) for url in self.scan(spark).inputFiles()}
+
+    def split(self, spark: SparkSession, chosen: Set[str]) -> tuple["StoredTable", "StoredTable"]:
+        """The table cut down to the ``chosen`` files, and to all its others."""
+        inside, outside, missing = [], [], set(chosen)
+        for part in self.parts:
+            files = replace(self, parts=[part]).files(spark)
+            for side, own in ((inside, files & chosen), (outside, files - chosen)):
+                if own:
+                    side.append(part if own == files else replace(part, files=sorted(own)))
+            missing -= files
+        if missing:
+            raise FileNotFoundError(f"{min(missing)} is no longer part of its table")
+        return replace(self, parts=inside), replace(self, parts=outside)
+
+    @classmethod
+    def from_fields(cls, fields: dict) -> "StoredTable":
+        parts = [Part(**part) for part in fields["parts"]]
+        return cls(**fields | {"parts": parts, "layout": Layout(**fields["layout"])})
+
+
+def file_path() -> Column:
+    """The URL in ``FILE`` as a path that can be read."""
+    return F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B"))).alias(FILE)
 
 
 @dataclass(frozen=True)
@@ -58,7 +134,8 @@ class Manifest:
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
         fields = json.loads(text)
-        fields["tables"] = {name: StoredTable(**table) for name, table in fields["tables"].items()}
+        tables = fields["tables"]
+        fields["tables"] = {name: StoredTable.from_fields(table) for name, table in tables.items()}
         fields["foreign_keys"] = [ForeignKey(**link) for link in fields["foreign_keys"]]
-        fields["outcomes"] = fields["outcomes"] and StoredTable(**fields["outcomes"])
+        fields["outcomes"] = fields["outcomes"] and StoredTable.from_fields(fields["outcomes"])
         return cls(**fields)

@@ -42,9 +42,10 @@ def output_folder(spark: SparkSession, requested: str | None, label: str) -> str
     return requested or PrivateFolder(spark, shared_folder(spark), label).path
 
 
-def write_unmarked(df: DataFrame, path: str) -> None:
+def write_unmarked(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet without a ``_SUCCESS`` file, where readers learn the path only afterwards."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:

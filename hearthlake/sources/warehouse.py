@@ -8,37 +8,42 @@ manifests, so a step that stops half-way has no effect, and no file is ever over
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthlake.database import Change, Database, Upsert
+from hearthlake.database import Change, Database
 from hearthlake.errors import DataError, require_empty
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import ddl_of
 from hearthlake.quality.screening import violations
 from hearthlake.schema import AUDIT, DECISIONS, REJECTED, REQUEST_LOG, TABLES
 from hearthlake.sources import filesystem
-from hearthlake.sources.manifest import PATCH_NUMBER, Manifest, StoredTable
+from hearthlake.sources.manifest import Manifest, Part, StoredTable
 from hearthlake.sources.scratch import scratch_scope, write_unmarked
+from hearthlake.sources.table_writer import TableWriter
 
 logger = logging.getLogger(__name__)
 
-# Beyond this many parts, the ones appended to a table are merged into one.
+# Beyond this many parts, the smaller half of them is merged into one.
 MAX_PARTS = 64
 
 
 def open_database(spark: SparkSession, folder: str, step: str | None = None) -> Database:
     """The tables in a folder of ``<table>.parquet``, or in a warehouse after ``step`` or by now."""
+    return read_manifest(spark, folder, step).database(spark)
+
+
+def read_manifest(spark: SparkSession, folder: str, step: str | None = None) -> Manifest:
+    """Where the tables of ``open_database`` are stored."""
     if step is None:
-        return _read_folder(spark, folder).database(spark)
+        return _read_folder(spark, folder)
     if step not in (commits := _list_commits(spark, folder)):
         raise ValueError(f"{folder} has no step {step}, only {list(commits)}")
-    return Manifest.from_json(filesystem.read_text(spark, commits[step])).database(spark)
+    return Manifest.from_json(filesystem.read_text(spark, commits[step]))
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,7 @@ class Published:
     """A finished step, read back from storage."""
 
     db: Database
+    stored: Mapping[str, StoredTable]
     outcomes: DataFrame | None
     rows_affected: int | None
 
@@ -141,7 +147,8 @@ class Warehouse:
 
     def _published(self, manifest: Manifest) -> Published:
         outcomes = manifest.outcomes and manifest.outcomes.read(self.spark)
-        return Published(manifest.database(self.spark), outcomes, manifest.rows_affected)
+        db = manifest.database(self.spark)
+        return Published(db, manifest.tables, outcomes, manifest.rows_affected)
 
     def _first_manifest(self) -> Manifest:
         if "source" in self._inputs:
@@ -155,7 +162,7 @@ class Warehouse:
         manifest = self._step(steps[-1]) if steps else self._first_manifest()
         if "request_log" not in self._inputs:
             return manifest
-        log = StoredTable(REQUEST_LOG.ddl, [self._inputs["request_log"]])
+        log = StoredTable(REQUEST_LOG.ddl, [Part(self._inputs["request_log"])])
         return replace(manifest, tables={**manifest.tables, REQUEST_LOG.name: log})
 
     def _step(self, step: str) -> Manifest:
@@ -164,15 +171,11 @@ class Warehouse:
     def _commit(self, step: str, change: Change, arguments: dict[str, str]) -> None:
         label = f"{len(self._commits) + 1:08d}-{step}"
         folder = f"{self.root}/data/{label}-{uuid4().hex[:12]}"
-        actions = {}
-        for name, rows in change.replaced.items():
-            actions[name] = partial(_write_table, rows, f"{folder}/{name}")
-        for name, rows in change.appended.items():
-            actions[name] = partial(self._append, name, rows, f"{folder}/{name}")
-        for name, upsert in change.upserted.items():
-            actions[name] = partial(self._upsert, name, upsert, f"{folder}/{name}")
+        actions = {
+            name: partial(self._write, name, change, f"{folder}/{name}") for name in change.tables
+        }
         if change.outcomes is not None:
-            actions["_outcomes"] = partial(_write_table, change.outcomes, f"{folder}/outcomes")
+            actions["_outcomes"] = partial(_write_outcomes, change.outcomes, f"{folder}/outcomes")
         if change.affected is not None:
             actions["_affected"] = change.affected.count
 
@@ -193,33 +196,23 @@ class Warehouse:
         if rows_affected is not None:
             logger.info("%s: %d rows affected", step, rows_affected)
 
-    def _append(self, name: str, rows: DataFrame, path: str) -> StoredTable:
-        stored = self._manifest.tables.get(name, StoredTable(ddl_of(rows)))
-        if stored.patches:
-            # A patch would override a new row with its key, so the patches are folded in first.
-            return _write_table(stored.read(self.spark).unionByName(rows), path)
-        kept = stored.parts
-        if len(kept) >= MAX_PARTS:
-            rows = replace(stored, parts=kept[1:]).read(self.spark).unionByName(rows)
-            kept = kept[:1]
-        write_unmarked(rows, path)
-        return replace(stored, parts=[*kept, path])
-
-    def _upsert(self, name: str, upsert: Upsert, path: str) -> StoredTable:
-        stored = self._manifest.tables.get(name)
-        if stored is None or not stored.parts:
-            return _write_table(upsert.live_rows, path)
-        other_key = stored.patches and list(stored.key) != list(upsert.key)
-        if other_key or len(stored.patches) >= self._max_patches:
-            return _write_table(upsert.applied_to(stored.read(self.spark)), path)
-        patch = upsert.flagged_rows.withColumn(PATCH_NUMBER, F.lit(len(stored.patches)))
-        write_unmarked(patch, path)
-        return replace(stored, patches=[*stored.patches, path], key=list(upsert.key))
-
-
-def _write_table(rows: DataFrame, path: str) -> StoredTable:
+    def _write(self, name: str, change: Change, path: str) -> StoredTable:
+        """Do to one table all that ``change`` does to it."""
+        writer = TableWriter(self.spark, path, self._manifest.tables.get(name))
+        if name in change.replaced:
+            writer.replace(change.replaced[name], change.layouts.get(name))
+        if name in change.edited:
+            writer.rewrite(change.edited[name])
+        if name in change.upserted:
+            writer.upsert(change.upserted[name], self._max_patches)
+        if name in change.appended:
+            writer.append(change.appended[name])
+        return writer.finish(MAX_PARTS)
+
+
+def _write_outcomes(rows: DataFrame, path: str) -> StoredTable:
     write_unmarked(rows, path)
-    return StoredTable(ddl_of(rows), [path])
+    return StoredTable(ddl_of(rows), [Part(path)])
 
 
 def _list_commits(spark: SparkSession, root: str) -> dict[str, str]:
@@ -238,5 +231,5 @@ def _read_folder(spark: SparkSession, folder: str) -> Manifest:
     for name, table in TABLES.items():
         path = f"{folder}/{name}.parquet"
         starts_empty = table in (AUDIT, REJECTED, DECISIONS) and not filesystem.exists(spark, path)
-        tables[name] = StoredTable(table.ddl, [] if starts_empty else [path])
+        tables[name] = StoredTable(table.ddl, [] if starts_empty else [Part(path)])
     return Manifest(tables)

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.changes.audit import log_sales
 from hearthlake.changes.homes import onboard_properties
-from hearthlake.changes.sales import serve_sales
+from hearthlake.changes.sales import close_listings, serve_sales
 from hearthlake.changes.serving import serves
-from hearthlake.database import Change, Database
+from hearthlake.database import Change, Database, Upsert
 from hearthlake.functions.logic import or_zero
 from hearthlake.operators.joins import join_to_one
 from hearthlake.reports.summaries import listings_by_home
@@ -42,8 +42,7 @@ def start_sale_recording(
     requests: DataFrame, warehouse: Warehouse, trigger: Mapping | None = None
 ) -> StreamingQuery:
     """Record each arriving ``sale`` request once, with its mortgage, listings and audit row."""
-    job = serves(SALE)(partial(serve_sales, kind=SALE, skip_taken_ids=True))
-    plan = partial(_serve, job, RECORDED_SALES, ["transaction_id"])
+    plan = partial(_serve, _record_sales, RECORDED_SALES, ["transaction_id"])
     return publish_batches(distinct_requests(requests, SALE), warehouse, plan, trigger=trigger)
 
 
@@ -56,6 +55,14 @@ def start_onboarding(
     return publish_batches(distinct, warehouse, plan, trigger=trigger)
 
 
+@serves(SALE)
+def _record_sales(db: Database) -> Change:
+    """As an upsert, the closed listings are stored as a patch and no file is rewritten."""
+    change = serve_sales(db, SALE, skip_taken_ids=True)
+    closed = close_listings(db, change.outcomes).touched(db["listings"])
+    return replace(change, upserted={"listings": Upsert(closed, ["listing_id"])})
+
+
 def _serve(
     job: Callable[[Database], Change], receipts: str, ids: list[str], db: Database, batch: DataFrame
 ) -> Change:

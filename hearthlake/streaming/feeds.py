@@ -48,8 +48,9 @@ def replay_table(warehouse: Warehouse, table: str, batches: int, max_batch_bytes
     rows = stored.read(spark)
     size = max(input_bytes(rows), 1)
     batches = max(batches, math.ceil(size / max_batch_bytes))
-    locations = [*stored.parts, *stored.patches]
-    in_place = len(locations) == 1 and filesystem.is_folder(spark, locations[0])
+    locations = [*(part.path for part in stored.parts), *stored.patches]
+    is_plain = not (stored.partitioning or any(part.files for part in stored.parts))
+    in_place = is_plain and len(locations) == 1 and filesystem.is_folder(spark, locations[0])
     origin = " ".join(locations if in_place else [*locations, f"({size} bytes)"])
 
     pointer = f"{warehouse.root}/_feeds/{table}.txt"

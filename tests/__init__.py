@@ -1,0 +1,4 @@
+import os
+
+# On the tests' small matrices, threads only wait for each other and for Spark's.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

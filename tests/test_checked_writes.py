@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlake import Change, Warehouse, open_database
 from hearthlake.changes.deletes import delete_where
 from hearthlake.changes.rows import insert_rows, update_where
-from hearthlake.database import Upsert
+from hearthlake.database import DELETED, Edit, Upsert
 from hearthlake.errors import DataError
 from hearthlake.jobs import changes
 from hearthlake.plans.statements import publish_statement
@@ -50,6 +50,28 @@ def test_a_step_that_breaks_a_rule_publishes_nothing(spark, folder, tmp_path, to
     together(check)
 
 
+RAW_CHANGES = {
+    "deleting upsert": lambda db: Change(
+        upserted={"agents": Upsert(db["agents"].withColumn(DELETED, F.lit(True)), ["agent_id"])}
+    ),
+    "bare delete": lambda db: Change(edited={"agents": [Edit()]}),
+    "emptied parent": lambda db: Change(replaced={"agents": db["agents"].limit(0)}),
+    "doubled table": lambda db: Change(replaced={"agents": db["agents"].union(db["agents"])}),
+}
+
+
+@pytest.mark.parametrize("kind", RAW_CHANGES)
+def test_no_kind_of_write_skips_the_rules(spark, folder, tmp_path, together, kind):
+    def check(kind):
+        warehouse = Warehouse(spark, str(tmp_path / kind), folder(**MARKET))
+        reason = "duplicate_key" if kind == "doubled table" else "still_referenced"
+        with pytest.raises(DataError, match=reason):
+            warehouse.run("write", RAW_CHANGES[kind])
+        assert not (tmp_path / kind).exists()
+
+    together(check)
+
+
 def test_an_update_answers_only_for_the_columns_that_it_sets(spark, folder, out):
     warehouse = Warehouse(spark, out, folder(**MARKET))
     price = {"table": "homes", "condition": F.lit(True), "assignments": {"price": F.lit(1)}}

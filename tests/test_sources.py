@@ -149,7 +149,7 @@ def test_a_warehouse_takes_new_requests_but_no_other_source(spark, folder, out):
 def test_a_failed_write_publishes_none_of_the_tables(spark, folder, out):
     def half_broken(db):
         broken = db["homes"].withColumn("address", F.raise_error("disk full").cast("string"))
-        return Change(replaced={"agents": db["agents"].limit(0), "homes": broken})
+        return Change(replaced={"agents": db["agents"].limit(0), "homes": broken}, screened=True)
 
     source = folder(agents=[(1,)], homes=[HOME])
     with pytest.raises(Exception, match="disk full"):
