@@ -10,6 +10,7 @@ from hearthlake.jobs import changes, models, quality, reports, streams
 from hearthlake.plans import (
     business_cycle,
     extracts,
+    layouts,
     load,
     report_suite,
     serving,
@@ -21,7 +22,7 @@ _MODULES = {
     "reports": [reports],
     "quality": [quality],
     "changes": [changes],
-    "plans": [load, report_suite, business_cycle, serving, versions, extracts, year_end],
+    "plans": [load, report_suite, business_cycle, serving, versions, extracts, layouts, year_end],
     "streams": [streams],
     "models": [models],
 }

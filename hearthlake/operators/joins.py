@@ -31,17 +31,23 @@ class Skew:
 
     A key is hot if it fills over half a partition, so there are at most two per partition. One
     pass with bounded memory finds them.
+
+    Args:
+        partitions: Into how many the rows are to be dealt, if not the session's usual number.
     """
 
-    def __init__(self, rows: DataFrame, *join_keys: str | Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, *join_keys: str | Sequence[str], partitions: int | None = None
+    ):
         self._rows, self._join_keys = rows, [_as_tuple(on) for on in join_keys]
+        self._partitions = partitions
 
     def hot_keys(self, on: str | Sequence[str]) -> HotKeys:
         return self._found[_as_tuple(on)]
 
     @cached_property
     def _found(self) -> dict[tuple[str, ...], HotKeys]:
-        partitions = shuffle_partitions(self._rows.sparkSession)
+        partitions = self._partitions or shuffle_partitions(self._rows.sparkSession)
         tracked = min(64 * partitions, MAX_TRACKED_KEYS)
         hashes = (", ".join(f"`{key}`" for key in keys) for keys in self._join_keys)
         sketches = (f"approx_top_k(xxhash64({of}), {tracked // 32}, {tracked})" for of in hashes)

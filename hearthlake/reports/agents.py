@@ -16,9 +16,7 @@ from hearthlake.schema import REQUEST_LOG
 def holdings(db: Database) -> DataFrame:
     """For each agent that homes name: their homes, those on the market, and active listings."""
     return (
-        db["homes"]
-        .where(F.col("agent_id").isNotNull())
-        .join(summaries.active_listings_by_home(db), "property_id", "left")
+        db.per_key("property_id", _agents_homes)
         .groupBy("agent_id")
         .agg(
             F.count("*").alias("home_cnt"),
@@ -28,6 +26,11 @@ def holdings(db: Database) -> DataFrame:
     )
 
 
+def _agents_homes(db: Database) -> DataFrame:
+    homes = db["homes"].where(F.col("agent_id").isNotNull())
+    return homes.join(summaries.active_listings_by_home(db), "property_id", "left")
+
+
 def idle_agents(db: Database) -> DataFrame:
     """Agents with room for more work: they have no homes, or a home that is off the market."""
     fully_listed = holdings(db).where(F.col("on_market_cnt") == F.col("home_cnt"))

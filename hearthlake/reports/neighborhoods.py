@@ -20,8 +20,7 @@ def expensive_neighborhoods(db: Database, min_avg: float = 500_000) -> DataFrame
     """
     total, count = F.col("price_sum"), F.col("price_cnt")
     return (
-        summaries.prices_by_neighborhood(db)
-        .join(db["neighborhoods"], "neighborhood_id")
+        db.per_key("neighborhood_id", _named_prices)
         .groupBy("name")
         .agg(
             F.sum("home_cnt").alias("listing_cnt"),
@@ -40,19 +39,19 @@ def neighborhood_price_rank(db: Database) -> DataFrame:
     Equal means share a rank and leave a gap. A neighborhood without any price ranks first.
     """
     total, count = F.col("price_sum"), F.col("price_cnt")
-    means = (
-        summaries.prices_by_neighborhood(db)
-        .join(db["neighborhoods"], "neighborhood_id")
-        .select(
-            "neighborhood_id",
-            "name",
-            rounded_ratio(total, count, 0).alias("avg_price"),
-            mean_sort_key(total, count).alias("mean"),
-        )
+    means = db.per_key("neighborhood_id", _named_prices).select(
+        "neighborhood_id",
+        "name",
+        rounded_ratio(total, count, 0).alias("avg_price"),
+        mean_sort_key(total, count).alias("mean"),
     )
     return rank_descending(means, "mean", "price_rank", identity="neighborhood_id").drop("mean")
 
 
+def _named_prices(db: Database) -> DataFrame:
+    return summaries.prices_by_neighborhood(db).join(db["neighborhoods"], "neighborhood_id")
+
+
 def neighborhood_scorecard(db: Database) -> DataFrame:
     """Supply, demand, price level and school quality for every neighborhood.
 

@@ -18,6 +18,7 @@ ROW_COUNTS = {
     "run_report_suite": 14,
     "run_business_cycle": 9,
     "report_extracts": 6,
+    "maintain_stored_stats": 68,
 }
 
 
