@@ -9,6 +9,7 @@ from hearthlake.functions.logic import is_available, is_outside
 from hearthlake.operators.exclusion import CLAIM, HOLD, PROBE, RELEASE, refused_claims
 from hearthlake.operators.frames import distinct_keys, union_all
 from hearthlake.operators.joins import Skew, flag_present, join_to_one
+from hearthlake.reports.summaries import available_listings
 from hearthlake.request_log import INSERTED, PUT_LISTING, UPDATED, rejections
 from hearthlake.schema import STATUSES, TABLES
 from hearthlake.sources.scratch import materialize, with_known_size
@@ -68,7 +69,7 @@ def slot_events(bound: DataFrame) -> DataFrame:
     A ``homeless`` request would insert a listing for a home that does not exist.
     """
     action = F.when(~is_available(), RELEASE).when(F.col("homeless"), PROBE).otherwise(CLAIM)
-    return bound.where(_flaw().isNull() & F.col("home_id").isNotNull()).select(
+    return bound.where(request_flaw().isNull() & F.col("home_id").isNotNull()).select(
         F.col("home_id").alias("slot"),
         F.col("listing_id").alias("member"),
         F.col("request_seq").alias("seq"),
@@ -78,8 +79,7 @@ def slot_events(bound: DataFrame) -> DataFrame:
 
 def first_holders(db: Database, slots: DataFrame) -> DataFrame:
     """The available listings on file of the homes that are named in ``slots.slot``."""
-    holders = db["listings"].where(is_available())
-    holders = holders.selectExpr("property_id AS slot", "listing_id AS member")
+    holders = available_listings(db).selectExpr("property_id AS slot", "listing_id AS member")
     named = join_to_one(holders, distinct_keys(slots, "slot"), "slot", "left_semi")
     return named.withColumn("action", F.lit(HOLD))
 
@@ -95,7 +95,7 @@ def settle_listing_requests(
     """
     refused = refused_claims(union_all([events, first_holders(db, events)])).toDF("request_seq")
     error = F.coalesce(
-        _flaw(),
+        request_flaw(),
         F.when(F.col("refused"), "second_active").when(F.col("homeless"), "unknown_property"),
     )
     flagged = flag_present(bound, refused, "refused", unique=True)
@@ -119,7 +119,8 @@ def as_listings(requests: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*TABLES["listings"].columns, *kept)
 
 
-def _flaw() -> Column:
+def request_flaw() -> Column:
+    """What is wrong with a listing request in itself; null if nothing is."""
     return F.when(F.col("listing_id").isNull(), "null_id").when(
         is_outside("status", STATUSES), "bad_status"
     )

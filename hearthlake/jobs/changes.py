@@ -25,8 +25,10 @@ from hearthlake.changes import (
     homes,
     keys,
     listing_guard,
+    listing_moves,
     listings,
     neighborhoods,
+    row_by_row,
     rows,
     sales,
 )
@@ -111,6 +113,11 @@ def enforce_one_active_listing(spark: SparkSession, data_dir: str, **options) ->
     return _publish(spark, data_dir, listing_guard.enforce_one_active_listing, **options).outcomes
 
 
+def move_listings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Upsert the requested listings, which may change homes, keeping one available per home."""
+    return _publish(spark, data_dir, listing_moves.move_listings, **options).outcomes
+
+
 def purge_stale_listings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Delete old sold listings, and return the listings that remain."""
     return _publish(spark, data_dir, listings.purge_stale_listings, **options).db["listings"]
@@ -150,6 +157,11 @@ def assign_missing_ids(
     return flag_present(step.db[table], step.outcomes, "assigned")
 
 
+def register_sellers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Keep the rows of the hand-kept seller file that obey all rules, and say why others go."""
+    return _publish(spark, data_dir, row_by_row.register_sellers, **options).outcomes
+
+
 def update_parent_keys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Move the parent tables to a new id range, except for rows that others still refer to."""
     return _publish(spark, data_dir, keys.update_parent_keys, **options).outcomes

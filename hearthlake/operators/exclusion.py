@@ -1,7 +1,7 @@
 """Deciding an ordered log of claims on slots that admit one holder at a time.
 
-Events have the columns ``slot``, ``member``, ``seq`` and ``action``. ``seq`` is unique and gives
-their order; it is null for ``HOLD``, which comes before everything else.
+Events have the columns ``slot``, ``member``, ``seq`` and ``action``. ``seq`` gives their order,
+and is unique within a slot and among claims and probes. It is null for ``HOLD``, which comes first.
 
 ======= ==============================================================================
 HOLD    The member holds the slot from the start. Several members may.
@@ -136,10 +136,10 @@ def _taking_claims(timed: DataFrame, last_to_leave: DataFrame) -> DataFrame:
     the claims into chains, and the takers are the chain that starts when the slot is first free.
     """
     successors = timed.where(_does(RELEASE, CLEAR)).select(
-        F.col("seq").alias("until"), F.col("next_claim").alias("parent")
+        "slot", F.col("seq").alias("until"), F.col("next_claim").alias("parent")
     )
     claims = timed.where(_does(CLAIM)).select("slot", "member", "until", F.col("seq").alias("node"))
-    vacated = last_to_leave.select("slot", "until").join(successors, "until", "left")
+    vacated = last_to_leave.select("slot", "until").join(successors, ["slot", "until"], "left")
     was_held = F.col("until").isNotNull()
     first_takers = (
         claims.groupBy("slot")
@@ -148,7 +148,7 @@ def _taking_claims(timed: DataFrame, last_to_leave: DataFrame) -> DataFrame:
         .select(F.when(was_held, F.col("parent")).otherwise(F.col("node")).alias("node"))
         .dropna()
     )
-    linked = join_to_one(claims, successors, "until")
+    linked = join_to_one(claims, successors, ["slot", "until"])
     marked = flag_present(linked, first_takers, "weight", skewed_like=claims)
     chains = climb(marked.withColumn("weight", F.col("weight").cast("bigint")), ["weight"])
     return chains.where(F.col("weight") > 0).withColumnRenamed("node", "seq")

@@ -54,8 +54,9 @@ ARGUMENTS = {
 ACCEPTED = "accepted"
 INSERTED = "inserted"
 UPDATED = "updated"
+MOVED = "moved"
 REMOVED = "deleted"
-SUCCESSES = (ACCEPTED, INSERTED, UPDATED, REMOVED)
+SUCCESSES = (ACCEPTED, INSERTED, UPDATED, MOVED, REMOVED)
 
 
 def columns_of(*kinds: str) -> list[str]:

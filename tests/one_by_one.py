@@ -187,6 +187,35 @@ class Office:
         self.insert("listings", new)
         return "inserted"
 
+    def move_listings(self) -> list[tuple]:
+        """Serve the listing requests so that they may change homes, and report on each."""
+        requests = {r["request_seq"]: r for r in self.find("change_requests", kind="put_listing")}
+        report = []
+        for seq, request in sorted(requests.items()):
+            (old,) = self.find("listings", listing_id=request["listing_id"]) or [{}]
+            found = (seq, request["listing_id"], request["property_id"], old.get("property_id"))
+            self.outcomes[seq] = self._move_listing(request, old)
+            report.append((*found, self.outcomes[seq]))
+        return report
+
+    def _move_listing(self, request: dict, old: dict) -> str:
+        home, status = request["property_id"], request["status"]
+        if request["listing_id"] is None:
+            return "null_id"
+        if status not in (None, "available", "sold"):
+            return "bad_status"
+        active = self.find("listings", property_id=home, status="available")
+        if status == "available" and any(row is not old for row in active):
+            return "second_active"
+        stays = old and old["property_id"] == home
+        if self.dangles("homes", request) and not stays:
+            return "unknown_property"
+        if not old:
+            self.insert("listings", request)
+            return "inserted"
+        old.update(property_id=home, listing_date=request["listing_date"], status=status)
+        return "updated" if stays else "moved"
+
     def reassign_agent(self, request: dict) -> str:
         leaver, heir = request["agent_id"], request["new_agent_id"]
         if not self.find("agents", agent_id=heir):
@@ -224,7 +253,7 @@ class Office:
 
     @property
     def rejected(self) -> list[tuple[int, str]]:
-        fine = ("accepted", "inserted", "updated", "deleted")
+        fine = ("accepted", "inserted", "updated", "moved", "deleted")
         return [(seq, outcome) for seq, outcome in self.outcomes.items() if outcome not in fine]
 
 
