@@ -5,6 +5,10 @@ is the empty string. Spark's defaults differ on each of these points and also tr
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthlake.operators.frames import input_bytes
+from hearthlake.sources.csv_splitting import split_records
 
 MALFORMED_RECORD = "malformed_record"
 
@@ -35,14 +39,23 @@ def read_csv(
     Args:
         strict: Fail on a record that does not fit ``ddl``. Otherwise its text is kept in an
             additional column, ``malformed_record``, which is null for the other records.
-        multiline: Allow line breaks inside quotes. Each file is then read by one task, so deliver
-            large tables as many files, or turn this off to let Spark split them.
+        multiline: Allow line breaks inside quotes. Files too large for one task are then searched
+            for the ends of their records first, which this saves if it is turned off.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        nullValue=_NO_NULL_MARKER,
-        multiLine=multiline,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-        columnNameOfCorruptRecord=MALFORMED_RECORD,
-    )
-    return reader.schema(ddl if strict else f"{ddl}, {MALFORMED_RECORD} string").csv(path)
+    schema = ddl if strict else f"{ddl}, {MALFORMED_RECORD} string"
+    options = _DIALECT | {
+        "nullValue": _NO_NULL_MARKER,
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED_RECORD,
+    }
+    reader = spark.read.options(**options, multiLine=multiline).schema(schema)
+    whole, task_bytes = reader.csv(path), spark._jconf.filesMaxPartitionBytes()
+    if not multiline or input_bytes(whole) <= task_bytes:
+        return whole
+    sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+    small = [file for file, size in sizes.items() if size <= task_bytes]
+    if len(small) == len(sizes):
+        return whole
+    records = split_records(spark, sorted(sizes.keys() - small))
+    parsed = records.select(F.inline(F.array(F.from_csv("record", schema, options))))
+    return parsed.union(reader.csv(small)) if small else parsed
