@@ -83,9 +83,13 @@ def _items(sequence) -> list:
     return [sequence.apply(i) for i in range(sequence.size())]
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the input of ``df``, or its estimated size, is within Spark's broadcast threshold."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(df: DataFrame, copies: int = 1) -> bool:
+    """Whether the input of ``df``, or its estimated size, is within Spark's broadcast threshold.
+
+    Args:
+        copies: How many times over it has to fit.
+    """
+    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold() // copies
     if input_bytes(df) <= limit:
         return True
     return _planned_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit

@@ -1,10 +1,11 @@
 """Joining texts to the LIKE patterns they match, without trying every pair.
 
-Each pattern is anchored at one of its literal pieces. Every position of a text is looked up among
-the anchors' first few characters, which tells the lengths worth trying there. The text is cut to
-those lengths and equi-joined to the anchors. Both sides may be large, and the work per text does
-not grow with the number of patterns that begin alike. Positions count bytes, because finding the
-n-th character of a string takes n steps.
+Each pattern is anchored at one of its literal pieces. An anchor is indexed by the short grams that
+start at its first k bytes, so it is enough to look up every k-th position of a text: one of them
+falls on such a gram wherever the anchor occurs. A hit tells the offsets and lengths worth trying,
+and the text is cut there and equi-joined to the anchors. Both sides may be large, and the work per
+text does not grow with the number of patterns that begin alike. Positions count bytes, because
+finding the n-th character of a string takes n steps.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group
 from hearthlake.sources.scratch import materialize
 
-# An anchor is found by the longest of these prefixes that it has.
-_PREFIX_WIDTHS = (8, 4, 2, 1, 0)
-# The share of the texts that is searched in advance, only to learn which prefixes are hot.
+# The stride k for anchors of at least so many bytes. Their grams are as wide as that length allows.
+STRIDES = {15: 8, 8: 5, 4: 3, 2: 2, 1: 1, 0: 1}
+
+# The share of the texts that is searched in advance, only to learn which grams are hot.
 _SKEW_SAMPLE = 0.02
 
 
@@ -32,13 +34,7 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     anchored = materialize(_anchor(patterns))
     texts = spread(texts.where("text IS NOT NULL").selectExpr("text_id", "binary(text) AS text"))
-    starts = _possible_starts(texts, anchored).withColumn("length", F.explode("lengths"))
-    cuts = starts.select(
-        "text_id",
-        F.when(F.col("needs_text"), F.col("text")).alias("text"),
-        F.substring("text", F.col("position"), F.col("length")).alias("anchor"),
-    )
-    found = join_to_one(cuts, anchored, "anchor", "inner")
+    found = join_to_one(_possible_cuts(texts, anchored), anchored, "anchor", "inner")
     holds = matches(F.col("text").cast("string"), F.col("pattern"))
     confirmed = found.where(F.col("anchor_suffices") | holds)
     return confirmed.select("text_id", *patterns.columns).distinct()
@@ -62,40 +58,57 @@ def _anchor(patterns: DataFrame) -> DataFrame:
     return anchored.withColumn("anchor", F.col("anchor").cast("binary"))
 
 
-def _possible_starts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The positions in each text where an anchor's prefix stands, with those anchors' lengths.
-
-    A position ``needs_text`` if one of their patterns has wildcards and must be tried on it.
-    """
+def _possible_cuts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The stretches of each text that may be an ``anchor``; only wildcards get the ``text``."""
     length = F.length("anchor")
-    width = F.coalesce(*(F.when(length >= width, width) for width in _PREFIX_WIDTHS))
-    widths, anchors = anchored.agg(F.collect_set(width), F.count("*")).first()
-    widths = widths or [0]
-    prefixes = anchored.groupBy(_prefix_hash("anchor", F.lit(1), width)).agg(
-        F.collect_set(length).alias("lengths"), (~F.every("anchor_suffices")).alias("needs_text")
-    )
-    if is_small(prefixes):
-        return _positions(texts, widths).join(F.broadcast(prefixes), "prefix")
-
-    # Too many prefixes to broadcast: shuffle only likely positions, and without their texts.
-    bits = BitSet.of(anchored.select(_prefix_hash("anchor", F.lit(1), width)), "prefix", anchors)
+    reach = F.coalesce(*(F.when(length >= least, least) for least in STRIDES))
+    reaches, anchors = anchored.agg(F.collect_set(reach), F.count("*")).first()
+    reaches = reaches or [0]
+    offsets = F.explode(F.sequence(F.lit(0), _stride() - 1))
+    indexed = anchored.withColumn("reach", reach).withColumn("offset", offsets)
+    indexed = indexed.withColumn("gram", _gram("anchor", F.col("offset") + 1))
+    shape = F.struct("offset", length.alias("length"), "anchor_suffices")
+    grams = indexed.groupBy("gram").agg(F.collect_set(shape).alias("shapes"))
+    most_grams = STRIDES[max(reaches)]
+    if is_small(anchored, copies=most_grams):
+        return _cut(probes(texts, reaches).join(F.broadcast(grams), "gram"))
+
+    # Too many grams to broadcast: shuffle only likely positions and cuts, and without their texts.
+    hashes = indexed.select("gram").union(anchored.select(F.xxhash64("anchor")))
+    bits = BitSet.of(hashes, "gram", anchors * (most_grams + 1))
     likely, sampled = (
-        bits.thin(_positions(some, widths).drop("text"), "prefix")
+        bits.thin(probes(some, reaches).drop("text"), "gram")
         for some in (texts, texts.sample(_SKEW_SAMPLE, seed=0))
     )
-    starts = join_to_one(likely, prefixes, "prefix", "inner", skewed_like=sampled)
-    return materialize(starts.join(texts, "text_id"))
+    hits = join_to_one(likely, grams, "gram", "inner", skewed_like=sampled)
+    cuts = _cut(hits.join(texts, "text_id")).withColumn("gram", F.xxhash64("anchor"))
+    return materialize(bits.thin(cuts, "gram").drop("gram"))
 
 
-def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each text once per position and width, with the hash of the ``prefix`` that stands there."""
-    last = F.when(F.col("width") > 0, F.length("text") - F.col("width") + 1)
+def probes(texts: DataFrame, reaches: list[int]) -> DataFrame:
+    """Each text with each ``position`` and ``gram`` to look up for some keys of ``STRIDES``."""
+    stride, reach = _stride(), F.col("reach")
+    last = F.when(reach > 0, F.length("text") - reach + stride)
     return (
-        texts.withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.greatest(last, F.lit(1)))))
-        .select(*texts.columns, "position", _prefix_hash("text", F.col("position"), F.col("width")))
+        texts.withColumn("reach", F.explode(F.lit(reaches)))
+        .withColumn("position", F.explode(F.sequence(stride, F.greatest(last, stride), stride)))
+        .select(*texts.columns, "position", _gram("text", F.col("position")).alias("gram"))
     )
 
 
-def _prefix_hash(text: str, position: Column, width: Column) -> Column:
-    return F.xxhash64(F.substring(text, position, width)).alias("prefix")
+def _cut(hits: DataFrame) -> DataFrame:
+    start = F.col("position") - F.col("offset")
+    return hits.select("text_id", "text", "position", F.inline("shapes")).select(
+        "text_id",
+        F.when(~F.col("anchor_suffices"), F.col("text")).alias("text"),
+        F.substring("text", start, F.col("length")).alias("anchor"),
+    )
+
+
+def _stride() -> Column:
+    cases = " ".join(f"WHEN {reach} THEN {stride}" for reach, stride in STRIDES.items())
+    return F.expr(f"CASE reach {cases} END")
+
+
+def _gram(text: str, position: Column) -> Column:
+    return F.xxhash64("reach", F.substring(text, position, F.col("reach") - _stride() + 1))

@@ -18,7 +18,7 @@ from hearthlake.operators.ordering import (
     running_totals,
     sum_before,
 )
-from hearthlake.operators.substrings import like_join
+from hearthlake.operators.substrings import STRIDES, like_join, probes
 from tests.one_by_one import name_occurs
 from tests.support import assert_rows, frame, rows, settings
 
@@ -198,3 +198,20 @@ def test_free_positions_skip_a_run_longer_than_one_block(spark):
         positions.first_free_positions(starts, taken, "owner", 2, "pick"),
         [(1, 7, 1), (1, 25_000, 2), (2, 5, 1), (2, 6, 2)],
     )
+
+
+def test_strided_probes_find_a_name_at_every_offset(spark, either_size):
+    names = ["Lower Ridge Crossing"[:length] for length in (1, 2, 3, 4, 7, 8, 14, 15, 16, 20)]
+    texts = ["." * shift + name for name in names for shift in range(10)]
+    named = frame(spark, "name string", zip(names))
+    patterns = named.withColumn("pattern", containing(F.col("name")))
+    found = like_join(frame(spark, "text_id int, text string", enumerate(texts)), patterns)
+    assert_rows(
+        found.select("text_id", "name"),
+        [(i, name) for i, text in enumerate(texts) for name in names if name in text],
+    )
+
+
+def test_names_of_eight_bytes_or_more_need_a_probe_at_a_third_of_the_positions(spark):
+    texts = frame(spark, "text string", [("x" * 1200,)])
+    assert probes(texts, [reach for reach in STRIDES if reach >= 8]).count() <= 400
