@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.reports import (
     agents,
     buyers,
+    comparables,
     estimates,
     homes,
     kpis,
@@ -31,6 +32,12 @@ def priciest_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.priciest_per_neighborhood(open_database(spark, data_dir))
 
 
+@frees_scratch
+def comparable_sales(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The most similar recent sales for each home on the market, and the prices they imply."""
+    return comparables.comparable_sales(open_database(spark, data_dir), **options)
+
+
 def most_favorited(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The homes that the most buyers have saved, for marketing highlights."""
     return homes.most_favorited(open_database(spark, data_dir), **options)
