@@ -1,9 +1,11 @@
 """The one-active-listing rule on a stream of listing requests that may arrive out of order.
 
-A late request can overturn decisions that were given before it arrived, but only later ones for
-the same home. All requests are therefore kept, and a batch decides each home that it touches anew
-from its earliest new request on. After every batch, the table is what serving the requests so far
-in their order would give.
+After every batch, the table is what serving the requests so far in their order would give. A home's
+state is that of its listings, and requests that come in order are decided from that alone.
+
+A late request can overturn earlier decisions, but only later ones for the same home. Each request
+is therefore logged with a snapshot of its listing from just before it. A late one rolls its home
+back to those snapshots, and reads the log only from its own ``request_seq`` on.
 """
 
 from collections.abc import Mapping
@@ -13,21 +15,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.changes.listing_guard import as_listings, bind_to_homes, decide_listing_requests
+from hearthlake.changes.listing_guard import as_listings, decide_listing_requests
 from hearthlake.changes.serving import decision_rows, pending_requests
 from hearthlake.database import DELETED, Change, Database, Upsert
-from hearthlake.operators.frames import conform, distinct_keys, union_all
-from hearthlake.operators.joins import flag_present, join_to_one
-from hearthlake.operators.ordering import first_per_group
-from hearthlake.request_log import PUT_LISTING, distinct_requests, succeeded
+from hearthlake.operators.frames import conform, distinct_keys, empty_frame, union_all
+from hearthlake.operators.joins import join_to_one
+from hearthlake.operators.ordering import first_per_group, max_before, running_totals
+from hearthlake.request_log import BEGINNING, PUT_LISTING, distinct_requests, succeeded
 from hearthlake.schema import DECISIONS, REJECTED
 from hearthlake.sources.scratch import materialize
 from hearthlake.sources.warehouse import Warehouse
 from hearthlake.streaming.runner import publish_batches
 
-# Every request so far with its present decision.
+# Every request with the ``snapshot`` before it, once for each ``batch_no`` that decided it.
 LISTING_REQUESTS = "listing_requests"
 
+# Every listing that a request has named. Its ``binding`` is the earliest mention of its home, its
+# ``snapshot`` its last accepted version (null if it has none), and ``latest_seq`` its last request.
+LISTING_STATES = "listing_states"
+
+_STATE = (
+    "listing_id bigint, binding struct<seq: bigint, home_id: bigint>, "
+    "snapshot struct<seq: bigint, listing_date: date, status: string>, latest_seq bigint"
+)
+
 
 def start_listing_guard(
     requests: DataFrame, warehouse: Warehouse, trigger: Mapping | None = None
@@ -40,66 +51,110 @@ def start_listing_guard(
 
 def guarded_listings(db: Database) -> DataFrame:
     """All listings with ``last_seq``, their last accepted request; null if there is none."""
-    accepted = db[LISTING_REQUESTS].where(succeeded())
-    last = accepted.groupBy("listing_id").agg(F.max("request_seq").alias("last_seq"))
+    last = _states(db).select("listing_id", F.col("snapshot.seq").alias("last_seq"))
     return db["listings"].join(last, "listing_id", "left")
 
 
 def _merge_batch(start: Database, db: Database, batch: DataFrame) -> Change:
     batch = pending_requests(start.with_tables(change_requests=batch), (PUT_LISTING,))
-    if LISTING_REQUESTS in db:
-        before, open_requests = _rewind(start, batch, db[LISTING_REQUESTS])
-    else:
-        before, open_requests = start, bind_to_homes(start, batch)
-    decided = materialize(decide_listing_requests(before, open_requests))
-
-    # A listing whose open requests all fail returns to its earlier state, or vanishes without one.
-    written = as_listings(decided.where("is_final")).withColumn(DELETED, F.lit(False))
-    unwritten = distinct_keys(decided, "listing_id").join(written, "listing_id", "left_anti")
-    originals = before["listings"].withColumn(DELETED, F.lit(False))
-    restored = join_to_one(unwritten, originals, "listing_id", unique=True).fillna(True, [DELETED])
-
+    states, requests = _rewind(db, materialize(_states_in_reach(start, db, batch)), batch)
+    bound = join_to_one(requests, states, "listing_id").withColumns(
+        {"home_id": F.col("binding.home_id"), "on_file": F.col("snapshot").isNotNull()}
+    )
+    before = start.apply(Change(upserted={"listings": _listings_in(states)}))
+    written = F.when(succeeded(), _snapshot(F.col("request_seq")))
+    decided = running_totals(
+        materialize(decide_listing_requests(before, bound)),
+        ["listing_id", "request_seq"],
+        earlier=max_before(written, ["listing_id"]),
+    ).withColumn("snapshot", F.coalesce("earlier", "snapshot"))
+
+    named = decided.where(F.col("listing_id").isNotNull())
+    new_states = materialize(
+        named.groupBy("listing_id").agg(
+            F.min("binding").alias("binding"),
+            F.max(F.coalesce(written, "snapshot")).alias("snapshot"),
+            F.max("request_seq").alias("latest_seq"),
+        )
+    )
+    batch_no = db.counters.get(LISTING_REQUESTS, 0) + 1
+    logged = named.select(*batch.columns, "snapshot", F.lit(batch_no).alias("batch_no"))
     decisions = decided.withColumns({"reason": F.col("outcome"), DELETED: succeeded()})
     rejected = conform(decisions, REJECTED.types | {DELETED: "boolean"})
-    kept = decided.select(*open_requests.columns, "outcome")
     return Change(
+        inserted={LISTING_REQUESTS: logged},
         upserted={
-            LISTING_REQUESTS: Upsert(kept, ["request_seq"]),
-            "listings": Upsert(written.unionByName(restored), ["listing_id"]),
+            LISTING_STATES: Upsert(new_states, ["listing_id"]),
+            "listings": _listings_in(new_states),
             REJECTED.name: Upsert(rejected, ["request_seq"]),
             DECISIONS.name: Upsert(decision_rows(db, decided), ["request_seq"]),
         },
+        counters={LISTING_REQUESTS: batch_no},
         screened=True,
     )
 
 
+def _states(db: Database) -> DataFrame:
+    return db[LISTING_STATES] if LISTING_STATES in db else empty_frame(db.spark, _STATE)
+
+
+def _states_in_reach(start: Database, db: Database, batch: DataFrame) -> DataFrame:
+    """The states of the batch's listings and of all others in their homes, each with a ``cutoff``.
+
+    That is the earliest new request for the home. A late first request can bind a new listing to
+    another home than before, and then counts for both.
+    """
+
+    def binding(seq: Column) -> Column:
+        return F.struct(seq.alias("seq"), F.col("property_id").alias("home_id")).alias("binding")
+
+    def merged(*mentions: DataFrame) -> DataFrame:
+        earliest = (F.min(name).alias(name) for name in ("binding", "cutoff"))
+        latest = (F.max(name).alias(name) for name in ("snapshot", "latest_seq", "lane"))
+        return union_all(mentions).groupBy("listing_id").agg(*earliest, *latest)
+
+    seq, kept = F.col("request_seq"), _states(db).withColumn("lane", _lane())
+    as_filed = _snapshot(F.lit(None).cast("bigint")).alias("snapshot")
+    filed = start["listings"].select("listing_id", binding(F.lit(BEGINNING)), as_filed)
+    known = union_all([kept, filed]).join(distinct_keys(batch, "listing_id"), "listing_id", "semi")
+    arrivals = batch.select("listing_id", binding(seq), seq.alias("cutoff"))
+    named = materialize(merged(known, arrivals.where(F.col("listing_id").isNotNull())))
+
+    lanes = named.select("cutoff", F.explode(F.array("lane", _lane())).alias("lane"))
+    cutoffs = lanes.groupBy("lane").agg(F.min("cutoff").alias("cutoff"))
+    placed = union_all([kept, named.drop("cutoff").withColumn("lane", _lane())])
+    return merged(join_to_one(placed, cutoffs, "lane", "inner")).drop("lane")
+
+
+def _rewind(db: Database, states: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The states as they were at their cutoffs, and all requests from there on."""
+    ahead = states.where(F.col("latest_seq") > F.col("cutoff")).select("listing_id", "cutoff")
+    (earliest,) = ahead.agg(F.min("cutoff")).first()
+    if earliest is None:
+        return states, batch
+    seq = F.col("request_seq")
+    recent = join_to_one(db[LISTING_REQUESTS].where(seq > earliest), ahead, "listing_id", "inner")
+    overtaken = recent.where(seq > F.col("cutoff"))
+    reopened = materialize(first_per_group(overtaken, ["request_seq"], [F.desc("batch_no")]))
+    first = F.min(F.struct(seq, "snapshot")).alias("reopened")
+    rewound = states.join(reopened.groupBy("listing_id").agg(first), "listing_id", "left")
+    snapshot = F.expr("if(reopened IS NULL, snapshot, reopened.snapshot)")
+    requests = batch.unionByName(reopened.select(*batch.columns))
+    return rewound.withColumn("snapshot", snapshot).drop("reopened"), requests
+
+
 def _lane() -> Column:
     """What requests must share to affect each other: the home or, without one, the listing."""
-    alone = F.when(F.col("home_id").isNull(), F.col("listing_id"))
-    return F.struct("home_id", alone.alias("listing_id"))
+    alone = F.when(F.col("binding.home_id").isNull(), F.col("listing_id"))
+    return F.struct(F.col("binding.home_id").alias("home_id"), alone.alias("listing_id"))
 
 
-def _rewind(start: Database, batch: DataFrame, earlier: DataFrame) -> tuple[Database, DataFrame]:
-    """The requests whose decision the batch opens, and the listings as they were before those.
+def _snapshot(seq: Column) -> Column:
+    return F.struct(seq.alias("seq"), "listing_date", "status")
 
-    A late first request can move a new listing to another home, which reopens both homes.
-    """
-    earlier = earlier.withColumn("lane", _lane())
-    siblings = join_to_one(earlier, distinct_keys(batch, "listing_id"), "listing_id", "left_semi")
-    rebound = bind_to_homes(start, union_all([batch, siblings.select(*batch.columns, "lane")]))
-    arrivals = materialize(rebound.where(~F.col("lane").eqNullSafe(_lane())))
-    cutoffs = (
-        arrivals.select("request_seq", F.explode(F.array("lane", _lane())).alias("lane"))
-        .groupBy("lane")
-        .agg(F.min("request_seq").alias("cutoff"))
-    )
-    touched = join_to_one(earlier, cutoffs, "lane", "inner")
-    is_settled = F.col("request_seq") < F.col("cutoff")
-    reopened = touched.where(~is_settled).join(arrivals, "request_seq", "left_anti")
-
-    settled = touched.where(is_settled & succeeded())
-    states = materialize(first_per_group(settled, ["listing_id"], [F.desc("request_seq")]))
-    before = start.apply(Change(upserted={"listings": Upsert(as_listings(states), ["listing_id"])}))
-    flagged = flag_present(union_all([arrivals, reopened]), states.select("listing_id"), "written")
-    on_file = (F.col("on_file") | F.col("written")).alias("on_file")
-    return before, flagged.select(*batch.columns, "home_id", on_file)
+
+def _listings_in(states: DataFrame) -> Upsert:
+    """Bring the listings table to the given states; a listing without a snapshot vanishes."""
+    rows = states.select("*", "binding.home_id", "snapshot.listing_date", "snapshot.status")
+    flagged = rows.withColumn(DELETED, F.col("snapshot").isNull())
+    return Upsert(as_listings(flagged, DELETED), ["listing_id"])

@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from hearthlake import open_database
+from hearthlake import Database, open_database
 from hearthlake.jobs import streams
 from hearthlake.streaming.feeds import read_feed
-from hearthlake.streaming.listing_guard import start_listing_guard
+from hearthlake.streaming.listing_guard import LISTING_REQUESTS, start_listing_guard
 from hearthlake.streaming.runner import stream_warehouse
 from tests.markets import random_market
 from tests.one_by_one import Office
@@ -118,3 +118,35 @@ def test_a_late_request_overturns_earlier_decisions(spark, folder, out, tmp_path
         db = warehouse.database()
         assert_rows(db["listings"].select("listing_id", "property_id"), listings)
         assert rows(db["rejected_requests"], "request_seq") == [(rejected,)]
+
+
+def test_only_a_late_request_reads_earlier_ones(spark, folder, out, tmp_path, monkeypatch):
+    def put(listing, home, status):
+        return "put_listing", {"listing_id": listing, "property_id": home, "status": status}
+
+    first, elsewhere, late, refused, last = log(
+        put(10, 1, "available"),
+        put(20, 2, "available"),
+        put(10, 1, "sold"),
+        put(11, 1, "available"),
+        put(12, 1, "available"),
+    )
+    opened, open_table = [], Database.__getitem__
+    monkeypatch.setattr(
+        Database, "__getitem__", lambda db, name: opened.append(name) or open_table(db, name)
+    )
+    warehouse = stream_warehouse(spark, out, folder(homes=[(1,), (2,)]))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, arrivals, available, reads_log in [
+        ("first", [first, refused], [10], False),
+        ("in order for each home", [elsewhere, last], [10, 20], False),
+        ("late", [late], [11, 20], True),
+    ]:
+        delivery = Path(folder(change_requests=arrivals), "change_requests.parquet")
+        (landing / f"{name}.parquet").write_bytes(delivery.read_bytes())
+        feed = read_feed(spark, str(landing), "change_requests", files_per_batch=1)
+        start_listing_guard(feed, warehouse).awaitTermination()
+        listed = warehouse.database()["listings"].where("status = 'available'")
+        assert_rows(listed.select("listing_id"), zip(available))
+        assert (LISTING_REQUESTS in opened) == reads_log
