@@ -52,12 +52,16 @@ def write_archives(
 
     A null html is empty, a null url ``about:blank``, and a null id is left out and sorts lowest.
     Record ids follow from the row, so a retried task writes the same bytes, and repeated rows are
-    read back as one capture. Other columns are ignored; an empty table gives no records.
+    read back as one capture. Other columns are ignored; an empty table gives no records. Pages of
+    any length are stored whole. The folder appears only once it is complete, so a write that was
+    stopped can simply be run again.
 
     Args:
         fetched_at: A timestamp column for the records' date. Without a value it is the epoch.
     """
-    spark, payload = pages.sparkSession, F.coalesce("html", F.lit("")).cast("binary")
+    if filesystem.exists(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists already")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
     micros = F.unix_micros(fetched_at) if fetched_at else F.lit(None).cast("bigint")
     rows = pages.select(
         F.struct(
@@ -89,25 +93,40 @@ def write_archives(
         # the last byte of the metadata's gzip trailer, which is 0 for a record under 16 MiB.
         packed = join_to_one(rows, originals, "content", skewed_like=seen)
         packed = packed.mapInArrow(serialize, "value binary")
-        packed.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
-    for name in filesystem.list_names(spark, folder):
-        if name.endswith(".txt"):
-            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name[:-4]}.warc.gz")
+        _publish_files(packed, folder)
+
+
+def _publish_files(packed: DataFrame, folder: str) -> None:
+    """Write and name the files beside ``folder``, and then put them in its place in one step."""
+    spark = packed.sparkSession
+    parent = filesystem.qualified(spark, folder).rpartition("/")[0]
+    staging = filesystem.PrivateFolder(spark, parent, "_unfinished-archives")
+    try:
+        packed.select(F.col("value").cast("string")).write.text(staging.path, "none", lineSep="\0")
+        for name in filesystem.list_names(spark, staging.path):
+            if (path := f"{staging.path}/{name}").endswith(".txt"):
+                filesystem.rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
+        filesystem.rename(spark, staging.path, folder)
+    finally:
+        staging.remove()
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row with the columns ``RECORDS`` for each record of the ``.warc.gz`` and ``.warc`` files.
 
     For HTTP records, ``payload`` is what follows ``http_head``; for others it is the whole block.
-    A file is read by one task: streamed if it is compressed, else whole and up to 2 GB. A damaged
-    or cut-off record fails the job with the name of its file.
+    A file of any size is streamed through one task. A damaged or cut-off record fails the job with
+    the name of its file.
     """
-    file = F.col("_metadata.file_path").alias("file")
-    pieces = spark.read.text(folder, lineSep=_VERSION_PREFIX, pathGlobFilter="*.warc.gz")
-    pieces = pieces.select(file, F.col("value").cast("binary").alias("piece"))
-    whole = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
+    def pieces(pattern: str) -> DataFrame:
+        return spark.read.text(folder, lineSep=_VERSION_PREFIX, pathGlobFilter=pattern).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").cast("binary").alias("piece"),
+        )
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in bounded_slices(batches, "piece") for row in batch.to_pylist())
         records, size = [], 0
@@ -119,7 +138,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    records = pieces.union(whole.select(file, "content")).mapInArrow(parse, RECORDS)
+    # Spark splits plain files among tasks, so their pieces have to be put back in order.
+    plain = pieces("*.warc").repartition("file").sortWithinPartitions("file", "place")
+    records = pieces("*.warc.gz").union(plain).drop("place").mapInArrow(parse, RECORDS)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 

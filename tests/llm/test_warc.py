@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from hearthlake.llm.captures import assemble_captures
 from hearthlake.llm.jobs import archive_report
 from hearthlake.llm.warc import read_records, write_archives
+from hearthlake.sources import filesystem
 from tests.llm.corpora import LONG_TEXT, with_clashing_columns
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, settings
 
 # The pages are made up for the test; one imitates a record, and one url a header.
 TRAP = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0é😀WARC/1.WARC/1."
@@ -54,6 +56,42 @@ def test_each_page_is_read_back_as_a_response_or_a_revisit(spark, tmp_path, valu
     assert_rows(archive_report(spark, str(tmp_path)), expected)
 
 
+def test_many_revisits_against_brute_force(spark, tmp_path):
+    rng = random.Random(4)
+    bodies = [letter * size for letter in "aé" for size in (499, 500, 999, 1000, 1001)]
+    html_of = {key: rng.choice(bodies) for key in rng.sample(range(-99, 999), 120)}
+    values = [(key, f"https://a.example/{key % 7}", html) for key, html in html_of.items()]
+    pages(spark, values).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for key, html in html_of.items():
+        payload, owner = html.encode(), max(other for other in html_of if html_of[other] == html)
+        kind = ("revisit", owner) if len(payload) >= 1000 and key != owner else ("response", None)
+        expected.append((key, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_rows(archive_report(spark, str(tmp_path)), expected)
+
+
+def test_a_stopped_write_leaves_no_archive_and_can_be_run_again(spark, out, monkeypatch):
+    def stop_after_one(*arguments, rename=filesystem.rename):
+        rename(*arguments)
+        raise OSError("simulated stop")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated stop"):
+        patched.setattr(filesystem, "rename", stop_after_one)
+        write_archives(pages(spark, PAGES), out)
+    assert not Path(out).exists()
+    write_archives(pages(spark, PAGES), out)
+    assert read_records(spark, out).count() == 3 * len(PAGES)
+
+
+def test_a_plain_file_that_spans_many_splits(spark, tmp_path):
+    blocks = {f"r{number}": "WARC/1.0\r\n" * number for number in range(60)}
+    records = (record("resource", name, block=block) for name, block in blocks.items())
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        found = rows(read_records(spark, str(tmp_path)), "record_id", "payload")
+    assert found == [(name, block.encode()) for name, block in blocks.items()]
+
+
 def test_files_hold_one_gzip_member_per_record_with_true_headers(spark, out):
     moment = datetime(2024, 2, 29, 23, 59, 59, 7, UTC)
     write_archives(pages(spark, PAGES[6:7]).withColumn("at", F.lit(moment)), out, fetched_at="at")
