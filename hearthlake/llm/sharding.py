@@ -18,18 +18,16 @@ from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import count_before, number_rows, running_totals, sum_before
 from hearthlake.sources.scratch import frees_scratch, materialize
 
-# Equal texts stay in one shard, unless they exceed this share of one and a median falls among them.
-MAX_GROUP_SHARE = 0.02
-
 
 def assign_shards(docs: DataFrame, **options) -> DataFrame:
     """For each row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` from 0 on.
 
     The size is the text's bytes plus 1, so null and empty texts weigh 1. Each cut misses the
     balance by at most half the document or group of copies at the median; a document larger than
-    a shard can leave others empty. Null metadata sorts first. Ties are broken by the text and then
-    the id, so a hot source or a flood of copies spreads over as many shards as it fills. Repeated
-    rows and null ids each get a slot. Other columns are ignored; an empty table gives no rows.
+    a shard can leave others empty. Equal texts stay together if they fit in an average shard; a
+    larger flood of copies is parted by id. Null metadata sorts first, and ties are broken by the
+    text, so a hot source spreads over as many shards as it fills. Repeated rows and null ids each
+    get a slot. Other columns are ignored; an empty table gives no rows.
 
     Options:
         target_bytes (1 GiB): Nodes are split until their leaves average no more than this.
@@ -76,7 +74,7 @@ def _placements(
     axes = [*(f"dimension_{i}" for i in range(len(dimensions))), "size"]
     rows = materialize(_with_point(rows, axes))
     spans = rows.agg(*(_width(axis) for axis in range(len(axes)))).first()
-    rows = _with_unit(rows, MAX_GROUP_SHARE * total / shards)
+    rows = _with_unit(rows, total / shards)
 
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("point"))
     units = units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})

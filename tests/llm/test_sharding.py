@@ -1,9 +1,13 @@
 """Shards are balanced, gapless and local in their metadata."""
 
+import math
 import zlib
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
+import xxhash
+
 from hearthlake.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows
@@ -26,6 +30,31 @@ def test_a_hot_source_and_a_flood_of_copies_are_balanced(spark):
     assert all(shard_of[key] == shard_of[key + 1] for key in range(0, 600, 2))
 
 
+def plain_tree(groups: list[tuple], spans: np.ndarray, first: int, leaves: int) -> dict[str, int]:
+    """The shard of each text, from groups of equal texts given as (point, hash, bytes, text)."""
+    if leaves == 1 or not groups:
+        return {text: first for *_, text in groups}
+    axis = np.argmax(np.ptp([point for point, *_ in groups], axis=0) / spans)
+    groups, lower = sorted(groups, key=lambda group: (group[0][axis], group[1])), leaves // 2
+    sizes = np.array([size for _, _, size, _ in groups])
+    cut = np.count_nonzero((sizes.cumsum() - sizes / 2) / sizes.sum() < lower / leaves)
+    below = plain_tree(groups[:cut], spans, first, lower)
+    return below | plain_tree(groups[cut:], spans, first + lower, leaves - lower)
+
+
+def test_against_a_plain_tree_that_keeps_copies_together(spark):
+    values, groups = [], []
+    for number in range(60):
+        text, copies = prose(number, 10 + number % 23), 12 if number % 4 == 0 else 1
+        lang, source, size = number % 3, number % 5, len(text.encode()) + 1
+        values += [(100 * number + copy, text, f"l{lang}", f"s{source}") for copy in range(copies)]
+        tie = int.from_bytes(xxhash.xxh64(text.encode(), seed=42).digest(), signed=True)
+        groups.append(((lang, source, math.log1p(size)), tie, size * copies, text))
+    shard_of = plain_tree(groups, np.ptp([point for point, *_ in groups], axis=0), 0, 5)
+    placed = assign_shards(documents(spark, values), shards=5).select("doc_id", "shard")
+    assert_rows(placed, [(key, shard_of[text]) for key, text, *_ in values])
+
+
 def test_nodes_are_cut_along_their_widest_dimension(spark, out):
     # The first cut parts the languages. One of them varies in source alone, the other in size.
     values = [(key, f"{key:030}", "de", "ab"[key % 2]) for key in range(8)]
