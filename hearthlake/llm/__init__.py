@@ -4,6 +4,8 @@ Unless an operator says otherwise, it reads the columns ``doc_id`` and ``text``,
 
 * a null text counts as empty, and a text of any length is processed whole;
 * a null or repeated ``doc_id`` is accepted, and every input row gets its own result row;
+* a filter keeps one of the rows that agree in id and text: whatever their order, the one whose
+  other columns come first in JSON;
 * an empty table gives an empty result with the usual columns;
 * other columns are ignored whatever their names, or carried along unchanged by the filters.
 """

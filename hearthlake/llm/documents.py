@@ -18,6 +18,12 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # Python steps work on slices of about this many bytes of text, which bounds their memory.
 SLICE_BYTES = 2 << 20
 
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -35,14 +41,16 @@ def document_key() -> Column:
 def with_decisions(docs: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
     """The documents that have a row of ``doc`` key and ``decision``, with the latter as ``name``.
 
-    Rows that agree in id and text are one document and come out once. Texts are shuffled once.
+    Rows that agree in id and text are one document and come out once, as the row whose other
+    columns come first in JSON. Texts are shuffled once.
     """
     key, place = (unused_name(docs, f"{name}_{part}") for part in ("key", "place"))
     # With the stored key's exact type, the join needs no cast and reuses the window's shuffle.
     keyed = docs.withColumn(key, document_key().cast(decisions.schema["doc"].dataType))
     # Unlike a distinct, this limit drops a flood of repeats without comparing whole rows.
-    tie_break = [column for column in ("lang", "source") if column in docs.columns] or [key]
-    number = F.row_number().over(Window.partitionBy(key).orderBy(*tie_break))
+    others = F.struct(*(f"`{column.replace('`', '``')}`" for column in docs.drop("text").columns))
+    tie_break = F.to_json(others, _EXACT_JSON)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(tie_break))
     once = keyed.withColumn(place, number).where(F.col(place) == 1)
     return once.join(decisions.select("doc", "decision").toDF(key, name), key).drop(key, place)
 

@@ -7,7 +7,7 @@ from hearthlake.llm import documents as applying
 from hearthlake.llm.documents import document_key, keep_documents, with_decisions
 from hearthlake.operators import bit_sets
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, frame, rows
 
 
 @pytest.mark.parametrize("words", [1 << 22, 6, 1], ids=["sharp", "crowded", "no filter"])
@@ -35,3 +35,11 @@ def test_hardly_any_text_is_joined_to_its_verdict(spark, monkeypatch):
     verdicts = docs.select(document_key().alias("doc"))
     assert keep_documents(docs, verdicts, F.col("doc.doc_id") % 3 > 0).count() == 6000
     assert sum(joined) < 120
+
+
+def test_the_row_that_stays_does_not_depend_on_their_order(spark):
+    twins = [(1, "same", "b.example"), (1, "same", "a.example")]
+    for values in (twins, twins[::-1]):
+        docs = frame(spark, "doc_id bigint, text string, url string", values).coalesce(1)
+        kept = keep_documents(docs, docs.select(document_key().alias("doc")), F.lit(True))
+        assert rows(kept) == [twins[1]]
