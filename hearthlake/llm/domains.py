@@ -1,46 +1,42 @@
 """A classifier that learns from labelled documents how likely a text is to be of each domain.
 
-It is a softmax regression on the shape of a text and on its counts of cue words: those that
-are most over-represented in each domain. It is fitted on a bounded sample and applied to all.
+It is a softmax regression on the shape of a text and the hashed counts of all its words. A word is
+scaled by how surely it is over-represented in some domain, so that thousands of chance words cannot
+drown the few telling ones. It is fitted on a bounded sample and applied to all.
 """
 
-import math
-import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import bounded_slices, document_key, whole_text
-from hearthlake.llm.ragged import Ragged
+from hearthlake.llm.ragged import Ragged, offsets_of
+from hearthlake.llm.vectors import to_lists
+from hearthlake.llm.word_features import FEATURES, SHAPE_FEATURES, SparseRows, describe_texts
 from hearthlake.operators.frames import ddl_of
 from hearthlake.operators.ordering import first_per_group
-from hearthlake.sources.scratch import materialize, scratch_scope
 
-# A word is no cue below this many standard deviations of over-representation.
-MIN_CUE_SCORE = 3.5
+# A word that is over-represented by this many standard deviations gets half the full scale.
+HALF_SCALE_SCORE = 3.5
 
-# Words are compared by their first bytes, so that the rare forms of one stem add up.
-STEM_BYTES = 6
+_RIDGE = 1e-4
+_FIT_STEPS = 80
+_STEP_SIZE = 2.0
+_MOMENTUM = 0.9
 
-_RIDGE = 1e-5
-_FIT_STEPS = 400
-_NON_LETTERS = (string.punctuation + string.digits).encode()
-_BLANKS = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
-_SYMBOLS = string.punctuation.encode().translate(None, b".,'-")
-_SHAPE_FEATURES = 6
+# Describing a text takes some fifty times its size in memory.
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` has a row per feature and a column per domain; ``cues`` names the words' rows."""
+    """``weights`` has a row per feature and a column per domain."""
 
     domains: list[str]
-    cues: dict[bytes, int]
     weights: np.ndarray
 
 
@@ -48,21 +44,20 @@ def predict_domains(texts: DataFrame, classifier: DomainClassifier) -> DataFrame
     """Replace the binary ``text`` by ``n_words`` and ``posterior``, one chance per domain."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, "text"):
-            texts = batch["text"].to_pylist()
-            words = pa.array([len(text.split()) for text in texts], pa.int64())
-            chances = _softmax(_features(texts, classifier.cues) @ classifier.weights)
-            others = batch.append_column("n_words", words).drop_columns("text")
-            yield others.append_column("posterior", _to_lists(chances))
+        for batch in bounded_slices(batches, "text", _SLICE_BYTES):
+            words, features = describe_texts(Ragged.of_bytes(batch["text"]))
+            chances = _softmax(features.times(classifier.weights))
+            others = batch.append_column("n_words", pa.array(words)).drop_columns("text")
+            yield others.append_column("posterior", to_lists(chances))
 
     ddl = f"{ddl_of(texts.drop('text'))}, n_words bigint, posterior array<double>"
     return texts.mapInArrow(predict, ddl)
 
 
 def fit_domain_classifier(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000, cues_per_domain: int = 64
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000
 ) -> DomainClassifier:
-    """Learn the ``domain`` that ``labels`` gives to some ``doc_id``.
+    """Learn the ``domain`` that ``labels`` gives to some ``doc_id``, from their whole texts.
 
     Labels with a null or without a document are ignored, and a document with several labels is an
     example of each. Without any example the classifier knows no domains.
@@ -70,72 +65,34 @@ def fit_domain_classifier(
     Args:
         max_examples: The most labelled documents to fit on, chosen by a hash of their ids.
     """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, "text", _SLICE_BYTES):
+            _, (offsets, columns, values) = describe_texts(Ragged.of_bytes(batch["text"]))
+            entries = {"columns": columns.astype(np.int32), "values": values.astype(np.float32)}
+            lists = {name: Ragged(flat, offsets).to_lists() for name, flat in entries.items()}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "domain")} | lists)
+
     named = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
     chosen = named.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = first_per_group(texts, ["doc_id", "domain"], [document_key()])
-    with scratch_scope():
-        examples = materialize(texts.withColumn("text", F.col("text").cast("binary")))
-        sizes = dict(sorted(examples.groupBy("domain").count().collect()))
-        if not sizes:
-            return DomainClassifier([], {}, np.zeros((_SHAPE_FEATURES, 0)))
-        words = _cue_words(examples, sizes, cues_per_domain)
-        cues = {word: row for row, word in enumerate(words, _SHAPE_FEATURES)}
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_slices(batches, "text"):
-                features = _to_lists(_features(batch["text"].to_pylist(), cues))
-                yield batch.drop_columns("text").append_column("features", features)
-
-        ddl = f"{ddl_of(examples.drop('text'))}, features array<float>"
-        sample = examples.mapInArrow(describe, ddl).toArrow()
+    examples = first_per_group(texts, ["doc_id", "domain"], [document_key()])
+    examples = examples.withColumn("text", F.col("text").cast("binary"))
+    ddl = f"{ddl_of(examples.drop('text'))}, columns array<int>, values array<float>"
+    sample = examples.mapInArrow(describe, ddl).toArrow()
+    if not sample.num_rows:
+        return DomainClassifier([], np.zeros((FEATURES, 0)))
+
     sample = sample.sort_by([("doc_id", "ascending"), ("domain", "ascending")])
-    is_of = np.equal.outer(sample["domain"].to_numpy(), np.array(list(sizes), object))
-    weights = _fit_softmax(np.stack(sample["features"].to_numpy()), is_of)
-    return DomainClassifier(list(sizes), cues, weights)
-
-
-def _cue_words(examples: DataFrame, sizes: dict[str, int], per_domain: int) -> list[bytes]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, "text"):
-            counts = {domain: Counter() for domain in sizes}
-            for domain, text in zip(batch["domain"].to_pylist(), batch["text"].to_pylist()):
-                counts[domain].update(set(_words(text)))
-            for domain, seen in counts.items():
-                columns = {"domain": domain, "size": sizes[domain]}
-                columns = {name: pa.repeat(value, len(seen)) for name, value in columns.items()}
-                words, hits = pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())
-                yield pa.record_batch({**columns, "word": words, "hits": hits})
-
-    counts = examples.mapInArrow(count, "domain string, size bigint, word binary, hits bigint")
-    counts = counts.groupBy("word", "domain", "size").agg(F.sum("hits").alias("hits"))
-    expected = F.sum("hits").over(Window.partitionBy("word")) * F.col("size") / sum(sizes.values())
-    scored = counts.withColumn("score", (F.col("hits") - expected) / F.sqrt(expected + 1))
-    telling = scored.where(F.col("score") >= MIN_CUE_SCORE)
-    best = first_per_group(telling, ["domain"], [F.desc("score"), "word"], per_domain)
-    return sorted({bytes(row.word) for row in best.collect()})
-
-
-def _words(text: bytes) -> list[bytes]:
-    return [word[:STEM_BYTES] for word in text.lower().translate(_BLANKS).split()]
-
-
-def _features(texts: list[bytes], cues: dict[bytes, int]) -> np.ndarray:
-    """Per text: a constant, length, shortness, variety, non-letters and symbols; then the cues."""
-    features = np.zeros((len(texts), _SHAPE_FEATURES + len(cues)), np.float32)
-    for row, text in zip(features, texts):
-        counts = Counter(words := _words(text))
-        size = len(words) + 1
-        non_letters, symbols = (
-            1 - (len(text.translate(None, marks)) + 1) / (len(text) + 1)
-            for marks in (_NON_LETTERS, _SYMBOLS)
-        )
-        lengths = np.log(size) / 4 - 1, 8 / size**0.5, 4 * len(counts) / size - 2
-        row[:_SHAPE_FEATURES] = 1, *lengths, 16 * non_letters, 8 * symbols**0.5
-        for word in counts.keys() & cues.keys():
-            row[cues[word]] = math.log2(1 + counts[word])
-    return features
+    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
+    used, columns_used = np.unique(columns.flatten().to_numpy(), return_inverse=True)
+    offsets = offsets_of(columns.value_lengths().to_numpy())
+    features = SparseRows(offsets, columns_used, values.flatten().to_numpy())
+    domains, truth = np.unique(sample["domain"].to_numpy(), return_inverse=True)
+    weights = np.zeros((FEATURES, len(domains)), np.float32)
+    weights[used] = _fit_softmax(features, np.eye(len(domains))[truth], len(used))
+    return DomainClassifier(list(domains), weights)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -143,17 +100,18 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fit_softmax(features: np.ndarray, is_of: np.ndarray) -> np.ndarray:
-    """Ridge regression by accelerated steps under Böhning's fixed bound on the curvature."""
-    count, width = features.shape
-    inverse = np.linalg.inv(features.T @ features / (2 * count) + _RIDGE * np.eye(width))
-    weights = ahead = np.zeros((width, is_of.shape[1]))
-    for step in range(_FIT_STEPS):
-        errors = _softmax(features @ ahead.astype(np.float32)) - is_of
-        moved = ahead - inverse @ (features.T @ errors / count + _RIDGE * ahead)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights
-
-
-def _to_lists(matrix: np.ndarray) -> pa.Array:
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()
+def _fit_softmax(features: SparseRows, is_of: np.ndarray, width: int) -> np.ndarray:
+    """Ridge regression on the scaled features, by AdaGrad steps with momentum."""
+    hits = features._replace(values=1.0).transposed_times(is_of, width)
+    expected = hits.sum(axis=1, keepdims=True) * is_of.mean(axis=0)
+    sureness = (((hits - expected) / np.sqrt(expected + 1)).max(axis=1) / HALF_SCALE_SCORE) ** 4
+    scales = np.where(np.arange(width) < SHAPE_FEATURES, 1, sureness / (1 + sureness))
+    scaled = features._replace(values=features.values * scales[features.columns])
+
+    weights, drift, squares = np.zeros_like(hits), 0.0, _RIDGE**2
+    for _ in range(_FIT_STEPS):
+        errors = (_softmax(scaled.times(weights)) - is_of) / len(is_of)
+        gradient = scaled.transposed_times(errors, width) + _RIDGE * weights
+        drift, squares = _MOMENTUM * drift + (1 - _MOMENTUM) * gradient, squares + gradient**2
+        weights -= _STEP_SIZE * drift / np.sqrt(squares)
+    return weights * scales[:, None]

@@ -1,28 +1,27 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
-A document with ``n`` tokens, posterior ``p`` and sampling rate ``r`` adds ``r * n * p[k]`` expected
-tokens to domain ``k``. The rates are fitted by projected gradient descent on the squared distance
-between those totals and the targets. Rates stay in the table of documents; each step sends one
-number per domain to the submitting machine and back.
+A classifier gives each document a posterior over the domains, and ``rate_fitting`` finds the
+sampling rates whose expected token totals per domain are closest to the targets.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import document_key, keep_documents, whole_text
 from hearthlake.llm.domains import DomainClassifier, predict_domains
+from hearthlake.llm.rate_fitting import fit_pull
+from hearthlake.llm.vectors import sum_over_batches, to_matrix
 from hearthlake.sources.scratch import frees_scratch, materialize
 
 logger = logging.getLogger(__name__)
 
-_STEPS_BETWEEN_WRITES = 8
-
-# Keeps a domain that the corpus hardly has from dominating the fit, as a share of all tokens.
-_DAMPING = 1e-4
+# A total that differs from its target by more than this share of it is reported.
+REPORTED_MISS = 0.01
 
 
 def mixing_rates(
@@ -33,17 +32,18 @@ def mixing_rates(
     ``copies`` is the rate rounded up or down by a hash of the document, so it is right on average
     and the same on every run. Null and empty texts have no tokens and the rate 0, as has a null
     or negative token count. Repeated rows are one document: they count once and get the same
-    result. Null ids are passed on, other columns are ignored, and an empty table gives no rows.
+    result. Texts of any length are read whole, and equal posteriors get equal rates. Null ids are
+    passed on, other columns are ignored, and an empty table gives no rows.
 
     A domain without a weight has the target 0. The weights of domains that the classifier does not
     know are shared among the others; if no weight is left, documents keep the rate 1. Targets that
-    the corpus cannot supply are met as closely as it allows.
+    the corpus cannot supply get the least-squares fit, and a warning with the totals is logged.
 
     Options:
         total_tokens: The size of the mix. By default the heaviest domain is used once over.
         max_rate (4): The most times that a document is used; with 1 none is repeated.
         tokens: A column with token counts, such as ``count_tokens`` gives; by default, words.
-        tolerance (1e-4): The fit ends when no total moves by this share of the mix in a step.
+        tolerance (1e-4): How closely each total is fitted, as a share of its target.
         seed (0): Varies the rounding.
     """
     rates = _rates(docs, classifier, weights, **options)
@@ -90,41 +90,26 @@ def fit_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
 ) -> DataFrame:
-    """Add ``rate`` to rows with ``n_tokens`` and an array ``posterior`` in the order of weights.
-
-    Distances between totals are measured by the inverse of the domains' overlap. In that measure a
-    gradient step of length 1 is exact unless a rate meets a bound, so few passes are needed.
-    """
+    """Add ``rate`` to rows with ``n_tokens`` and an array ``posterior`` in the order of weights."""
     if min(weights, default=0) < 0 or max_rate <= 0 or tolerance <= 0:
         raise ValueError("Weights must not be negative; max_rate and tolerance must be positive")
-    rate, size = F.col("rate"), len(weights)
+    size, wish = len(weights), F.lit(1.0)
+
+    def summed(term: Callable[..., np.ndarray], shape: tuple) -> np.ndarray:
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return term(batch["n_tokens"].to_numpy(), to_matrix(batch["posterior"], size))
+
+        return sum_over_batches(members.select("n_tokens", "posterior"), of_batch, shape)
+
+    if any(weights) and (supply := summed(np.matmul, (size,))).any():
+        shares = np.array(weights) / sum(weights)
+        if total_tokens is None:
+            total_tokens = supply[shares.argmax()] / shares.max()
+        targets = shares * total_tokens
+        pull, totals, passes = fit_pull(summed, supply, targets, max_rate, tolerance)
+        is_met = np.allclose(totals, targets, rtol=REPORTED_MISS, atol=tolerance * total_tokens)
+        report = logger.info if is_met else logger.warning
+        report("The closest totals to %s are %s (%d passes)", targets, totals, passes)
+        wish = sum((F.col("posterior")[k] * float(force) for k, force in enumerate(pull)), wish)
     ceiling = F.when(F.col("n_tokens") > 0, float(max_rate)).otherwise(0.0)
-    members = members.withColumn("rate", F.least(F.lit(1.0), ceiling))
-    if not any(weights):
-        return members
-    chances = [F.col("posterior")[k] for k in range(size)]
-    overlap = _token_sums(members, [a * b for a in chances for b in chances]).reshape(size, size)
-    supply, shares = overlap.sum(axis=1), np.array(weights) / sum(weights)
-    if not supply.any():
-        return members
-    if total_tokens is None:
-        total_tokens = supply[shares.argmax()] / shares.max()
-    targets = np.minimum(shares * total_tokens, supply * max_rate)
-    measure = np.linalg.inv(overlap + _DAMPING * supply.sum() * np.eye(size))
-
-    totals, moved, steps = supply * min(1.0, max_rate), np.inf, 0
-    while moved > tolerance * max(total_tokens, 1):
-        pull = measure @ (targets - totals)
-        stepped = sum((chance * float(force) for chance, force in zip(chances, pull)), rate)
-        members = members.withColumn("rate", F.least(F.greatest(stepped, F.lit(0.0)), ceiling))
-        if (steps := steps + 1) % _STEPS_BETWEEN_WRITES == 0:
-            members = materialize(members)
-        before, totals = totals, _token_sums(members, [rate * chance for chance in chances])
-        moved = np.abs(totals - before).max()
-    logger.info("%d steps gave the token totals %s for the targets %s", steps, totals, targets)
-    return members.withColumn("rate", F.round(rate, 9))
-
-
-def _token_sums(members: DataFrame, factors: list[Column]) -> np.ndarray:
-    sums = members.agg(*(F.sum(F.col("n_tokens") * factor) for factor in factors)).first()
-    return np.array([value or 0.0 for value in sums])
+    return members.withColumn("rate", F.round(F.least(F.greatest(wish, F.lit(0.0)), ceiling), 9))

@@ -1,13 +1,16 @@
 """Rates meet their targets, and the classifier behind them holds on rows that it has not seen."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import read_table
 from hearthlake.llm.domains import fit_domain_classifier
-from hearthlake.llm.jobs import MIX_WEIGHTS, fit_grader
+from hearthlake.llm.jobs import MIX_WEIGHTS, fit_grader, mixing_report
 from hearthlake.llm.mixing import fit_rates, mix_documents, mixing_rates
+from hearthlake.llm.rate_fitting import fit_pull
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame, rows
 
@@ -26,10 +29,45 @@ def test_soft_members_meet_their_targets_with_rates_at_the_bound(spark):
     assert rates.min() == 0 and rates.max() <= 4
 
 
-def test_a_scarce_domain_is_used_up_and_no_more(spark):
+def exact_totals(amounts: np.ndarray, targets: np.ndarray, max_rate: float) -> np.ndarray:
+    """Bounded least squares by trying each rate at zero, at the maximum and free."""
+    best = np.zeros(len(targets))
+    for choice in map(np.array, product([0, max_rate, np.nan], repeat=len(amounts))):
+        free, rates = np.isnan(choice), np.nan_to_num(choice)
+        rates[free] = np.linalg.lstsq(amounts[free].T, targets - rates @ amounts)[0]
+        totals = rates.clip(0, max_rate) @ amounts
+        best = min(best, totals, key=lambda found: np.linalg.norm(found - targets))
+    return best
+
+
+@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("reachable", [True, False])
+def test_the_fit_equals_an_exact_bounded_solver(seed, reachable):
+    rng, max_rate = np.random.default_rng(seed), [1.0, 4.0][seed % 2]
+    tokens, posteriors = rng.integers(1, 500, 7), rng.dirichlet([0.3] * 3, 7)
+    amounts = tokens[:, None] * posteriors
+    targets = np.array([0.96, 0.03, 0.01]) * tokens.sum()
+    if reachable:
+        targets = rng.choice([0, 0.5, max_rate], 7) @ amounts
+    supply = amounts.sum(axis=0)
+    fit = fit_pull(lambda term, _: term(tokens, posteriors), supply, targets, max_rate, 1e-4)
+    scales = np.sqrt(targets)
+    expected = exact_totals(amounts / scales, targets / scales, max_rate) * scales
+    assert fit.totals == pytest.approx(expected, rel=1e-3, abs=0.1)
+    assert fit.passes <= 30
+
+
+def test_every_domain_of_the_sample_meets_its_own_target(spark, data_root):
+    report = mixing_report(spark, str(data_root / "sf0.01"))
+    sums = (f"sum(rate * n_tokens * p_{name}) / sum(rate * n_tokens)" for name in MIX_WEIGHTS)
+    assert rows(report.selectExpr(*sums))[0] == pytest.approx(list(MIX_WEIGHTS.values()), rel=1e-3)
+
+
+def test_a_scarce_domain_is_used_up_and_no_more(spark, caplog):
     values = [(100, [1.0, 0.0])] * 9 + [(100, [0.0, 1.0])]
     totals, _ = fitted_totals(spark, values, [1, 1], 1000, 2.0)
     assert totals == pytest.approx([500, 200], rel=0.01)
+    assert "closest totals" in caplog.text
 
 
 def test_the_grader_on_held_out_labels_and_the_mix_that_it_gives(spark, data_root):
