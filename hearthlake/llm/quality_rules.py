@@ -5,28 +5,26 @@ language and source. What is usual there, such as long words, passes; a combinat
 from usual does not. Everything runs in Spark's built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import document_key, keep_documents
-from hearthlake.llm.robust_covariance import (
-    chi_square_quantile,
-    fit_robust_models,
-    squared_distance,
-)
+from hearthlake.llm.robust_covariance import fit_robust_models, squared_distance
 from hearthlake.llm.text_statistics import text_statistics
 from hearthlake.operators.joins import join_to_one
 from hearthlake.sources.scratch import frees_scratch, materialize
 
-# The transformed statistics, each with the difference that is too small to say anything about
-# quality. Most prose has no symbols and no repeats at all, and would else tolerate none.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.06,
-    "log1p(n_symbols / n_words)": 0.02,
-    "log1p(n_non_letters / word_chars)": 0.05,
-    "log1p(n_dup_lines / n_lines)": 0.12,
-    "log1p(n_repeat_words / n_words)": 0.12,
-}
+# The transformed statistics: word length, punctuation per letter with symbols counting twice, and
+# the share of short words. All vary from one sound text to the next, whatever its length. Symbols
+# or repeats alone would not do: they are 0 in most prose, whose model would then tolerate none.
+FEATURES = (
+    "ln(word_chars / n_words)",
+    "sqrt((n_non_letters - n_digits + n_symbols + 1) / (word_chars - n_non_letters + 1))",
+    "n_short_words / n_words",
+)
+
+# The columns that narrow the whole corpus down to a document's peers, one after the other.
+PEERS = ("lang", "source")
 
 
 def judge_quality(docs: DataFrame, **options) -> DataFrame:
@@ -35,16 +33,16 @@ def judge_quality(docs: DataFrame, **options) -> DataFrame:
     Null and empty texts have no words and fail the fixed rules; such rows have no ``distance``
     and shape no model. A null ``lang`` or ``source`` is a value like any other. Documents with the
     same statistics count once in a model, so no flood of copies or repeated rows can become the
-    norm, and they get the same verdict. Null ids are passed on, other columns are ignored, and an
-    empty table gives no rows.
+    norm, and they get the same verdict. Texts of any length are measured whole. Null ids are passed
+    on, other columns are ignored, and an empty table gives no rows.
 
     Options:
         min_words (50): Fewer words fail; it must be at least 1.
         max_repeat_percent (50): A larger share of words in repeated windows fails.
-        min_peers (30): A language and source with fewer different documents is judged by the
-            model of its language, or else of the whole corpus. In a smaller corpus only the fixed
-            rules apply.
-        false_alarm_rate (1e-5): The share of a normally distributed group that would be rejected.
+        prior_documents (10): A source's model is shrunk towards that of its language, and that
+            towards the corpus's. The wider one counts as this many documents; it must be positive.
+        max_distance (15): A larger Mahalanobis distance fails. The statistics of sound prose have
+            long tails, so this lies far beyond what a normal distribution would need.
     """
     return _verdicts(docs, **options).drop("doc")
 
@@ -60,54 +58,37 @@ def _verdicts(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_peers: int = 30,
-    false_alarm_rate: float = 1e-5,
+    prior_documents: float = 10,
+    max_distance: float = 15,
 ) -> DataFrame:
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    peers = F.struct(F.col("lang").cast("string"), F.col("source").cast("string"))
-    peers = peers.cast("struct<lang: string, source: string>")
+    if min_words < 1 or prior_documents <= 0:
+        raise ValueError("min_words and prior_documents must be positive")
+    peers = F.array(*(F.col(column).cast("string") for column in PEERS))
     counted = text_statistics(docs, document_key().alias("doc"), peers.alias("peers"))
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     point = F.when(~failed, F.array(*map(F.expr, FEATURES)))
     measured = materialize(counted).withColumns({"base_failed": failed, "point": point})
 
-    scored = join_to_one(measured, _peer_models(measured.where(~failed), min_peers), "peers")
-    squared = squared_distance(len(FEATURES))
-    is_outlier = F.coalesce(squared > _cutoff(false_alarm_rate), F.lit(False))
+    scored = join_to_one(measured, _peer_models(measured.where(~failed), prior_documents), "peers")
+    distance = F.round(F.sqrt(F.abs(squared_distance(len(FEATURES)))), 6)
     return scored.select(
         "doc.doc_id",
         *counted.drop("peers").columns,
         "base_failed",
-        F.round(F.sqrt(F.abs(squared)), 6).alias("distance"),
-        (~F.col("base_failed") & ~is_outlier).alias("kept"),
+        distance.alias("distance"),
+        (~F.col("base_failed") & (distance <= max_distance)).alias("kept"),
     )
 
 
-def _cutoff(false_alarm_rate: float) -> float:
-    return chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
-
-
-def _peer_models(measured: DataFrame, min_peers: int) -> DataFrame:
-    """For each value of ``peers``, the ``model`` of the narrowest group that is large enough."""
-    pooled = measured.select(F.explode(_widening_groups()).alias("group"), "point")
-    points = materialize(pooled.distinct())
-    large = points.groupBy("group").count().where(F.col("count") >= min_peers).select("group")
-    options = measured.select("peers").distinct().withColumn("group", F.explode(_widening_groups()))
-    usable = join_to_one(options, large, "group", "left_semi")
-    chosen = materialize(usable.groupBy("peers").agg(F.min("group").alias("group")))
-    needed = join_to_one(points, chosen.select("group").distinct(), "group", "left_semi")
-    models = fit_robust_models(materialize(needed), list(FEATURES.values()))
-    return materialize(join_to_one(chosen, models, "group", "inner").drop("group"))
-
-
-def _widening_groups() -> Column:
-    lang, source, anything = F.col("peers.lang"), F.col("peers.source"), F.lit(None).cast("string")
-    groups = [(lang, source), (lang, anything), (anything, anything)]
-    return F.array(
-        *(
-            F.struct(F.lit(width).alias("width"), lang.alias("lang"), source.alias("source"))
-            for width, (lang, source) in enumerate(groups)
-        )
-    )
+def _peer_models(measured: DataFrame, prior_documents: float) -> DataFrame:
+    """The ``model`` for each value of ``peers``. A ``group`` is a leading part of such a value."""
+    widening = F.array(*(F.slice("peers", 1, depth) for depth in range(len(PEERS) + 1)))
+    points = materialize(measured.select(F.explode(widening).alias("group"), "point").distinct())
+    models = fit_robust_models(points.where(F.size("group") == 0))
+    for depth in range(len(PEERS)):
+        members = points.where(F.size("group") == depth + 1)
+        groups = members.select("group").distinct().withColumn("wider", F.slice("group", 1, depth))
+        priors = join_to_one(groups, models.toDF("wider", "prior"), "wider").drop("wider")
+        models = fit_robust_models(members, priors, prior_documents)
+    return models.withColumnRenamed("group", "peers")

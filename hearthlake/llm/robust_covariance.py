@@ -7,12 +7,12 @@ present estimate, estimate again, and repeat. A step is one aggregation over all
 are summed per narrow ring of distance, so no group is sorted or gathered in a task, and the ring
 in which the half ends counts in part, which also settles ties.
 
-A model has a ``center``, a row-major inverse covariance ``precision`` and the ``log_det`` of the
-covariance.
+Every estimate is shrunk towards a prior model, the less the larger the group is, so that a group of
+any size has one. A model has a ``center``, a row-major ``covariance``, its inverse ``precision``
+and its ``log_det``.
 """
 
 import math
-from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,40 +28,47 @@ RINGS = 32
 # The share of a normal group that the final, reweighted estimate rests on.
 REWEIGHTED_SHARE = 0.975
 
+# Keeps a prior invertible where a coordinate has the same value in all points.
+_LEAST_VARIANCE = 1e-6
+
 
 @frees_scratch
 def fit_robust_models(
-    points: DataFrame, resolution: Sequence[float], tolerance: float = 0.01
+    points: DataFrame,
+    priors: DataFrame | None = None,
+    prior_weight: float = 1.0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """One ``model`` for each ``group`` of points, whose coordinates are the array ``point``.
 
-    Each group starts twice, from its mean and from its median, and keeps the better result.
-
     Args:
-        resolution: Per coordinate, a spread that is added to the measured one. It keeps the model
-            defined where most of a group has one and the same value.
-        tolerance: A group is done when a step lowers its log determinants by no more than this.
+        priors: Each group's ``prior`` model, from which its search also starts. By default, the
+            medians and variances of its coordinates.
+        prior_weight: As how many points the prior's covariance counts. Its center counts as one.
+        tolerance: A group is done when a step lowers its log determinant by no more than this.
     """
-    size, settled = len(resolution), []
-    active = materialize(_starting_models(points, resolution))
+    size, settled = (points.select(F.size("point")).first() or [1])[0], []
+    priors = materialize(priors or _rough_priors(points, size))
+
+    def estimates(moments: DataFrame, share: float) -> DataFrame:
+        model = _model(size, _shrinkage(share, size), prior_weight)
+        return moments.join(priors, "group").withColumn("model", model)
+
+    # A start describes no half of its group, so any first step counts as progress.
+    start = F.col("prior").withField("log_det", F.lit(math.inf))
+    active = priors.select("group", start.alias("model"))
     while True:
-        fits = join_to_one(points, active, "group", "inner").select("*", F.posexplode("models"))
-        closest = _closest_half(fits.withColumnsRenamed({"pos": "start", "col": "model"}), size)
-        stepped = closest.withColumn("model", _model(resolution, _shrinkage(0.5, size)))
-        by_start = F.sort_array(F.collect_list(F.struct("start", "model")))["model"]
-        progress = F.sum(F.col("log_det_before") - F.col("model.log_det")) > tolerance
-        step = materialize(
-            stepped.groupBy("group").agg(by_start.alias("models"), progress.alias("progress"))
-        )
+        stepped = estimates(_closest_half(join_to_one(points, active, "group", "inner"), size), 0.5)
+        progress = F.col("log_det_before") - F.col("model.log_det") > tolerance
+        step = materialize(stepped.select("group", "model", progress.alias("progress")))
         settled.append(step.where(~F.col("progress")))
         if (active := step.where("progress").drop("progress")).isEmpty():
             break
-    best = union_all(settled).select("group", F.array_min("models").alias("model"))
-    limit = chi_square_quantile(REWEIGHTED_SHARE, size)
-    inliers = join_to_one(points, best, "group", "inner").where(squared_distance(size) <= limit)
-    moments = inliers.groupBy("group").agg(*_moment_sums(size))
-    model = _model(resolution, _shrinkage(REWEIGHTED_SHARE, size))
-    return materialize(moments.select("group", model.alias("model")))
+    is_inlier = squared_distance(size) <= chi_square_quantile(REWEIGHTED_SHARE, size)
+    fits = join_to_one(points, union_all(settled), "group", "inner")
+    moments = fits.withColumn("share", is_inlier.cast("double")).groupBy("group")
+    moments = moments.agg(*_moment_sums(size, "share"))
+    return materialize(estimates(moments, REWEIGHTED_SHARE).select("group", "model"))
 
 
 def squared_distance(size: int) -> Column:
@@ -93,18 +100,14 @@ def _shrinkage(share: float, size: int) -> float:
     return _chi_square(chi_square_quantile(share, size), size + 2) / share
 
 
-def _starting_models(points: DataFrame, resolution: Sequence[float]) -> DataFrame:
-    size = len(resolution)
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(size)))
-    moments = points.groupBy("group").agg(*_moment_sums(size), medians.alias("medians"))
-    ball = [(i == j) / resolution[i] ** 2 for i in range(size) for j in range(size)]
-    # A start describes no half of its group, so any first step counts as progress.
-    unknown = F.lit(math.inf)
-    around_median = F.struct(
-        unknown.alias("log_det"), F.col("medians").alias("center"), F.lit(ball).alias("precision")
+def _rough_priors(points: DataFrame, size: int) -> DataFrame:
+    axes = range(size)
+    summary = points.groupBy("group").agg(
+        *(F.expr(f"percentile_approx(point[{i}], 0.5, 1000) AS median_{i}") for i in axes),
+        *(F.expr(f"var_pop(point[{i}]) + {_LEAST_VARIANCE}D AS variance_{i}") for i in axes),
     )
-    around_mean = _model(resolution, 1.0).withField("log_det", unknown)
-    return moments.select("group", F.array(around_mean, around_median).alias("models"))
+    diagonal = [f"variance_{i}" if i == j else "0D" for i in axes for j in axes]
+    return summary.select("group", _invert([f"median_{i}" for i in axes], diagonal).alias("prior"))
 
 
 def _moments(size: int) -> dict[str, str]:
@@ -114,39 +117,44 @@ def _moments(size: int) -> dict[str, str]:
     return {"weight": "1D", **first, **second}
 
 
-def _moment_sums(size: int) -> list[Column]:
-    return [F.expr(f"sum({value}) AS {name}") for name, value in _moments(size).items()]
+def _moment_sums(size: int, share: str = "1") -> list[Column]:
+    return [F.expr(f"sum({share} * {value}) AS {name}") for name, value in _moments(size).items()]
 
 
 def _closest_half(fits: DataFrame, size: int) -> DataFrame:
-    """Per ``group`` and ``start``, the moments of the half that is closest under ``model``."""
+    """Per ``group``, the moments of the half that is closest under ``model``."""
     ring = F.floor(F.log(F.greatest(squared_distance(size), F.lit(1e-6))) * RINGS)
-    rings = fits.groupBy("group", "start", ring.alias("ring")).agg(
+    rings = fits.groupBy("group", ring.alias("ring")).agg(
         *_moment_sums(size), F.max("model.log_det").alias("log_det_before")
     )
-    fit = Window.partitionBy("group", "start")
-    half = F.floor((F.sum("weight").over(fit) + size + 1) / 2)
-    inside = F.sum("weight").over(fit.orderBy("ring")) - F.col("weight")
+    group = Window.partitionBy("group")
+    half = F.ceil(F.sum("weight").over(group) / 2)
+    inside = F.sum("weight").over(group.orderBy("ring")) - F.col("weight")
     share = F.least(F.greatest((half - inside) / F.col("weight"), F.lit(0.0)), F.lit(1.0))
     sums = (F.expr(f"sum(share * {name}) AS {name}") for name in _moments(size))
     return (
         rings.repartition("group")
         .withColumn("share", share)
-        .groupBy("group", "start")
+        .groupBy("group")
         .agg(*sums, F.max("log_det_before").alias("log_det_before"))
     )
 
 
-def _model(resolution: Sequence[float], shrinkage: float) -> Column:
-    """The model for a row of moments."""
-    size = len(resolution)
+def _model(size: int, shrinkage: float, prior_weight: float) -> Column:
+    """The model for a row of moments, which may be those of no point at all, and its ``prior``."""
 
     def covariance(i: int, j: int) -> str:
-        measured = f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j} / weight) / weight"
-        return f"{measured} / {shrinkage}D + {(i == j) * resolution[i] ** 2}D"
+        scatter = f"(sum_{min(i, j)}_{max(i, j)} - sum_{i} * sum_{j} / greatest(weight, 1))"
+        assumed = f"{prior_weight}D * prior.covariance[{i * size + j}]"
+        return f"({scatter} / {shrinkage}D + {assumed}) / (weight + {prior_weight}D)"
+
+    center = [f"(sum_{i} + prior.center[{i}]) / (weight + 1)" for i in range(size)]
+    return _invert(center, [covariance(i, j) for i in range(size) for j in range(size)])
+
 
-    center = ", ".join(f"sum_{i} / weight" for i in range(size))
-    matrix = ", ".join(covariance(i, j) for i in range(size) for j in range(size))
+def _invert(center: list[str], covariance: list[str]) -> Column:
+    """The model whose center and covariance are given as SQL."""
+    size, matrix = len(center), ", ".join(covariance)
     # Sweeping every pivot negates and inverts the matrix; the pivots multiply to its determinant.
     return F.expr(f"""
         aggregate(
@@ -162,6 +170,7 @@ def _model(resolution: Sequence[float], shrinkage: float) -> Column:
                 END)),
             swept -> named_struct(
                 'log_det', swept.log_det,
-                'center', array({center}),
+                'center', array({", ".join(center)}),
+                'covariance', array({matrix}),
                 'precision', transform(swept.cells, cell -> -cell)))
     """)

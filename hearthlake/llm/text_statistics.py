@@ -11,15 +11,16 @@ from hearthlake.llm.documents import WHITE_SPACE, whole_text
 SYMBOLS = "[#*$%&|<>]"
 
 WINDOW_WORDS = 3
+SHORT_WORD = 3
 
 
 def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
     """The ``carried`` columns and these counts for each row; all are 0 for a null or empty text.
 
-    n_words, word_chars:
-        The words, and the code points in them.
-    n_non_letters, n_symbols:
-        Those code points that are no letters, and that are ``SYMBOLS``.
+    n_words, n_short_words, word_chars:
+        The words, those of at most ``SHORT_WORD`` code points, and the code points in all.
+    n_non_letters, n_symbols, n_digits:
+        Those code points that are no letters, that are ``SYMBOLS``, and that are digits.
     n_lines, n_dup_lines:
         The lines with a word, and those of them that equal an earlier one.
     n_repeat_words:
@@ -30,9 +31,11 @@ def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
     non_letters = F.regexp_replace("text", rf"[\p{{L}}{WHITE_SPACE}\p{{M}}]+", "")
     counts = {
         "n_words": F.size("words"),
+        "n_short_words": F.size(F.filter("words", lambda word: F.length(word) <= SHORT_WORD)),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_non_letters": F.length("non_letters"),
         "n_symbols": F.regexp_count("non_letters", F.lit(SYMBOLS)),
+        "n_digits": F.regexp_count("non_letters", F.lit(r"\p{Nd}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_equal_windows(F.col("suspects")),

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.llm.quality_rules import judge_quality
-from hearthlake.llm.robust_covariance import chi_square_quantile, fit_robust_models
+from hearthlake.llm.robust_covariance import (
+    chi_square_quantile,
+    fit_robust_models,
+    squared_distance,
+)
 from hearthlake.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame, rows
@@ -23,7 +27,9 @@ def plain_statistics(text: str | None) -> tuple:
     seen = Counter(windows)
     repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
     marks = sum(not c.isalpha() for c in letters), sum(c in "#*$%&|<>" for c in letters)
-    return len(words), len(letters), *marks, len(lines), len(lines) - len(set(lines)), len(repeated)
+    marks += (sum(c.isdecimal() for c in letters),)
+    sizes = len(words), sum(len(word) <= 3 for word in words), len(letters)
+    return *sizes, *marks, len(lines), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_of_odd_and_repetitive_texts(spark):
@@ -47,7 +53,7 @@ def test_a_third_of_outliers_does_not_bend_a_model(spark):
     clouds = {"clean": normal[0], "spoilt": [*normal[1], *rng.normal([9, 1], 0.5, (1000, 2))]}
     values = [(group, list(point)) for group, cloud in clouds.items() for point in cloud]
     points = frame(spark, "group string, point array<double>", values)
-    models = rows(fit_robust_models(points, resolution=[1e-3] * 2))
+    models = rows(fit_robust_models(points))
     assert len(models) == 2
     for _, model in models:
         estimate = np.linalg.inv(np.reshape(model["precision"], (2, 2)))
@@ -56,6 +62,31 @@ def test_a_third_of_outliers_does_not_bend_a_model(spark):
         assert model["log_det"] == pytest.approx(np.log(np.linalg.det(estimate)))
 
 
+def plain_distances(cloud: np.ndarray) -> np.ndarray:
+    """Squared distances of points in a plane under their reweighted estimate, found by sorting."""
+
+    def under(chosen: np.ndarray, share: float) -> np.ndarray:
+        too_small_by = 1 + (1 - share) * np.log(1 - share) / share
+        offsets, covariance = cloud - chosen.mean(axis=0), np.cov(chosen.T) / too_small_by
+        return (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+
+    squared = np.square(cloud - np.median(cloud, axis=0)).sum(axis=1)
+    for _ in range(50):
+        squared = under(cloud[squared.argsort()[: len(cloud) // 2]], 0.5)
+    return under(cloud[squared <= -2 * np.log(0.025)], 0.975)
+
+
+def test_distances_match_numpy_and_reveal_an_outlier_that_no_coordinate_shows(spark):
+    cloud = np.random.default_rng(1).multivariate_normal([0, 0], [[1, 0.95], [0.95, 1]], 4000)
+    cloud[0] = [1, -1]
+    values = [("all", number, list(point)) for number, point in enumerate(cloud)]
+    points = frame(spark, "group string, number int, point array<double>", values)
+    scored = points.join(fit_robust_models(points), "group").orderBy("number")
+    squared = np.ravel(rows(scored.select(squared_distance(2))))
+    assert np.sqrt(squared) == pytest.approx(np.sqrt(plain_distances(cloud)), rel=0.03, abs=0.03)
+    assert squared.argmax() == 0 and np.square(cloud[0] / cloud.std(axis=0)).sum() < 3
+
+
 def test_documents_are_judged_among_their_peers(spark):
     def wordy(seed) -> str:
         return prose(seed, 100, syllables=(4, 6))
@@ -78,8 +109,9 @@ def test_documents_are_judged_among_their_peers(spark):
 
 
 @pytest.mark.parametrize("values", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_without_enough_peers_only_the_fixed_rules_apply(spark, values):
+def test_the_smallest_corpus_is_measured_too_and_keeps_its_prose(spark, values):
+    judged = judge_quality(documents(spark, values))
     assert_rows(
-        judge_quality(documents(spark, values)).select("doc_id", "kept", "distance"),
-        [(key, plain_statistics(text)[0] >= 50, None) for key, text, *_ in values],
+        judged.select("doc_id", "kept", F.col("distance").isNotNull()),
+        [(key, *[plain_statistics(text)[0] >= 50] * 2) for key, text, *_ in values],
     )
