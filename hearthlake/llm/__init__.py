@@ -1,5 +1,7 @@
 """Preparing text corpora for training language models: filter, deduplicate, mix, encode, shard.
 
+There are also operators that group spelling variants, and that search and whiten embeddings.
+
 Unless an operator says otherwise, it reads the columns ``doc_id`` and ``text``, and:
 
 * a null text counts as empty, and a text of any length is processed whole;

@@ -22,6 +22,7 @@ from hearthlake.llm.sharding import assign_shards
 from hearthlake.llm.simhash import near_duplicates
 from hearthlake.llm.spelling import spelling_variants, word_occurrences
 from hearthlake.llm.token_counts import count_tokens
+from hearthlake.llm.url_filters import judge_captures
 from hearthlake.llm.warc import read_records, write_archives
 from hearthlake.llm.whitening import Whitening, fit_whitening, whiten
 from hearthlake.operators.frames import union_all
@@ -91,6 +92,16 @@ def _describe_captures(captures: DataFrame) -> DataFrame:
     return union_all([responses, revisits]).drop("stored_in")
 
 
+def capture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge a crawl's ``captures`` (page_id, url, fetched_at) by its dated ``url_lists``."""
+    return url_verdicts(*(read_table(spark, data_dir, name) for name in ("captures", "url_lists")))
+
+
+def url_verdicts(captures: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every capture with the verdict of the lists as they stood when it was fetched."""
+    return judge_captures(captures.select("page_id", "url", "fetched_at"), lists)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the id of its group of near copies."""
     components = near_duplicates(read_table(spark, data_dir, "documents"))

@@ -23,7 +23,11 @@ ACTIONS = ["remove", "allow", "block"]
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 _SCHEME_AND_USER = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 _HOST_AND_PATH = rf"{_SCHEME_AND_USER}(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
-_OTHER_ESCAPES = r"%(?!3[0-9]|[46][1-9a-f]|[57][0-9a]|2[de]|5f|7e)"
+
+# The escapes that say no more than their character: all but those of controls and delimiters.
+_PLAIN_ASCII = "2[02de]|3[0-9ce]|[46][1-9a-f]|5[0-9aef]|60|7[0-9a-e]"
+_UTF8_BYTE = "[c-f][0-9a-f]%[89ab]|(?<=%[89a-f][0-9a-f]%)[89ab][0-9a-f]"
+_OTHER_ESCAPES = f"%(?!{_PLAIN_ASCII}|{_UTF8_BYTE})"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -63,10 +67,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Of the entries in force at ``fetched_at`` that cover ``url``, the one with the longest host
     decides, then the longest path, then a block before an allow. Scheme, user, port, query, case
-    and needless escapes play no part. A capture that no entry covers is kept, with nulls for the
-    entry; so is a null or hostless url. A null ``fetched_at`` is judged by the entries that never
-    end. Every row comes out once, repeated ones too, with its other columns; those with one of the
-    four new names are replaced. With no entries all is kept, and no captures give no rows.
+    and needless escapes play no part, a backslash is a slash, and a host equals its punycode. URLs
+    may have any length. A capture that no entry covers is kept, with nulls for the entry; so is a
+    null or hostless url. A null ``fetched_at`` is judged by the entries that never end. Every row
+    comes out once, repeated ones too, with its other columns; those with one of the four new names
+    are replaced. With no entries all is kept, and no captures give no rows.
     """
     intervals = materialize(validity_intervals(entries))
     key, ruling = unused_name(captures, "fetch"), unused_name(captures, "ruling")
@@ -124,8 +129,7 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 def _url_parts(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path, in their canonical spelling."""
-    url = F.lower(F.coalesce(url, F.lit("")))
-    # Escapes of letters, digits and "-._~" are undone; everything else is shielded from that.
+    url = F.lower(F.replace(F.coalesce(url, F.lit("")), F.lit("\\"), F.lit("/")))
     shielded = F.replace(F.regexp_replace(url, _OTHER_ESCAPES, "%25"), F.lit("+"), F.lit("%2b"))
     plain = F.lower(F.url_decode(shielded))
     host, path = (F.regexp_extract(plain, _HOST_AND_PATH, group) for group in (1, 2))
@@ -136,5 +140,18 @@ def _url_parts(url: Column) -> tuple[Column, Column]:
         return F.when(segment == "..", parent).otherwise(F.array_append(walked, segment))
 
     resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    host = F.udf(_ascii_host, "string", useArrow=True)(host)
     labels = F.filter(F.split(host, r"\."), lambda label: ~label.isin("", "*"))
     return labels, F.when(path.contains(".."), resolved).otherwise(segments)
+
+
+def _ascii_host(host: str) -> str:
+    """The name under which a host is looked up. A label that has none stays as it is."""
+
+    def encoded(label: str) -> str:
+        try:
+            return label.encode("idna").decode()
+        except UnicodeError:
+            return label
+
+    return host if host.isascii() else ".".join(map(encoded, host.split(".")))

@@ -1,21 +1,27 @@
 """The jobs and the pipeline on whole folders."""
 
+import random
+from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
 import corpus_pipeline
 from hearthlake.llm import jobs
 from hearthlake.llm.documents import read_table
+from hearthlake.llm.mixing import mixing_rates
 from hearthlake.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame, rows
 
-SQL_FILES = sorted(Path(jobs.__file__).parent.glob("sql/*.sql"))
+SQL_FOLDER = Path(jobs.__file__).parent / "sql"
+SQL_FILES = sorted(set(SQL_FOLDER.iterdir()) - {SQL_FOLDER / "capture_report.sql"})
 LABELS = "doc_id bigint, quality int, toxic int"
 
 PERIODIC = "ab" * 150 + "!"
@@ -54,6 +60,30 @@ def test_against_sql(spark, data_root, file):
     assert_rows(actual, expected.fetchall())
 
 
+def test_the_capture_report_against_sql(spark, tmp_path):
+    rng = random.Random(2)
+
+    def place() -> str:
+        return rng.choice(["", "www.", "w.www."]) + "a.example" + rng.choice(["", "/x", "/x/y"])
+
+    def day(*others):
+        return rng.choice([datetime(2024, 1, rng.randint(1, 9)), *others])
+
+    entries = [
+        {"list_name": name, "pattern": place(), "action": action}
+        | {"effective_at": day(), "expires_at": day(None)}
+        for name in "ab" * 5
+        for action in ("block", "allow", "remove")
+    ]
+    captures = [{"page_id": i, "url": f"http://{place()}", "fetched_at": day()} for i in range(90)]
+    connection = duckdb.connect()
+    for name, values in (("captures", captures), ("url_lists", entries)):
+        pq.write_table(pa.Table.from_pylist(values), tmp_path / f"{name}.parquet")
+        connection.execute(f"CREATE VIEW {name} AS FROM '{tmp_path}/{name}.parquet'")
+    expected = connection.execute((SQL_FOLDER / "capture_report.sql").read_text()).fetchall()
+    assert_rows(jobs.capture_report(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("job", REPORTS)
 def test_what_the_reports_derive_from_their_operators(spark, tmp_path, together, job):
     def check(job):
@@ -81,6 +111,7 @@ def test_each_stage_takes_out_its_own_and_passes_whole_rows_on(spark, tmp_path):
     labels = [(key, 1, int(key >= 200)) for key, *_ in clean + rude] + [(None, 0, 1), (4,)]
     frame(spark, LABELS, labels).write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, ODD_ROWS + clean + rude + others)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     given, dropped = rows(docs), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = rows(docs), materialize(stage(spark, docs, str(tmp_path)))
@@ -94,6 +125,20 @@ def test_each_stage_takes_out_its_own_and_passes_whole_rows_on(spark, tmp_path):
     assert_rows(encoded.select("doc_id", "decoded_sha256"), digests)
 
 
+def test_the_mix_holds_its_toxic_share_after_the_poor_texts_are_gone(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    filtered = materialize(docs.join(labels.where("quality = 0"), "doc_id", "left_anti"))
+    mixed = materialize(corpus_pipeline.mix_domains(spark, filtered, folder))
+    scored = mixing_rates(mixed, jobs.fit_grader(docs, labels), {})
+    ((domains, share),) = rows(
+        scored.selectExpr("max(size(posterior))", "sum(n_tokens * posterior.toxic) / sum(n_tokens)")
+    )
+    assert domains == 3 and share == pytest.approx(jobs.MIX_WEIGHTS["toxic"], abs=0.001)
+    clean = labels.where("quality = 1 AND toxic = 0")
+    assert clean.join(mixed, "doc_id", "left_anti").count() < 0.002 * clean.count()
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

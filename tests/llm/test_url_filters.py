@@ -66,6 +66,9 @@ def test_disguised_urls_and_nulls(spark):
         ("L", None, "block", 0),
         ("L", "/private", "block", 0),
         ("L", "ok.example", None, 0),
+        ("L", "a.example/über uns", "block", 0),
+        ("L", "a.example/%fc", "block", 0),
+        ("L", "Bücher.example", "block", 0),
     ]
     blocked = [
         " HTTP://user:pw@WWW.bad.example.:8080?q",
@@ -73,9 +76,14 @@ def test_disguised_urls_and_nulls(spark):
         "bad.example/" + "a/" * 50_000,
         "https://ok.example//x/../%50rivate/./page#top",
         "https://ok.example/private",
+        "http://a.example/%C3%9Cber%20uns",
+        "http://xn--bcher-kva.example",
+        "http://www.b%C3%BCcher.example",
+        "http://bad.example\\@ok.example/",
     ]
     kept = [None, "", "/private", "http://[::1]/", "http://notbad.example", "http://old.example"]
     kept += ["http://bad.example@ok.example/privateer?u=bad.example", "ok.example/private%2Fx"]
+    kept += ["http://a.example/%e4", f"http://{'ü' * 70}.example"]
     fetches = [(url, at) for url in blocked + kept for at in (5, None)]
     judged = judge_captures(*tables(spark, fetches, entries))
     assert_rows(judged.select("url", "kept"), [(url, url in kept) for url, _ in fetches])
