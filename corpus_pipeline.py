@@ -34,8 +34,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their share. Nothing is repeated, to undo no dedup."""
-    grader = fit_grader(docs, read_table(spark, sf_dir, "labels"))
+    """Thin out the domains that exceed their share. Nothing is repeated, to undo no dedup.
+
+    The domains are learnt from the folder's documents, since the filters took the poor examples.
+    """
+    grader = fit_grader(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return mix_documents(docs, grader, MIX_WEIGHTS, max_rate=1.0)
 
 
