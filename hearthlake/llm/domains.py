@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ _MOMENTUM = 0.9
 # Describing a text takes some fifty times its size in memory.
 _SLICE_BYTES = 1 << 18
 
+# The fit takes the sample in blocks of this many, so that it needs little memory besides.
+_BLOCK_EXAMPLES = 1000
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -84,15 +88,21 @@ def fit_domain_classifier(
     if not sample.num_rows:
         return DomainClassifier([], np.zeros((FEATURES, 0)))
 
-    sample = sample.sort_by([("doc_id", "ascending"), ("domain", "ascending")])
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    used, columns_used = np.unique(columns.flatten().to_numpy(), return_inverse=True)
-    offsets = offsets_of(columns.value_lengths().to_numpy())
-    features = SparseRows(offsets, columns_used, values.flatten().to_numpy())
+    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("domain", "ascending")]).to_numpy()
     domains, truth = np.unique(sample["domain"].to_numpy(), return_inverse=True)
-    weights = np.zeros((FEATURES, len(domains)), np.float32)
-    weights[used] = _fit_softmax(features, np.eye(len(domains))[truth], len(used))
-    return DomainClassifier(list(domains), weights)
+    blocks = [
+        (_sparse_rows(sample, rows), np.eye(len(domains))[truth[rows]])
+        for rows in np.array_split(order, len(order) // _BLOCK_EXAMPLES + 1)
+    ]
+    return DomainClassifier(list(domains), _fit_softmax(blocks).astype(np.float32))
+
+
+def _sparse_rows(sample: pa.Table, rows: np.ndarray) -> SparseRows:
+    columns, values = (
+        [sample[name][row].values.to_numpy() for row in rows] for name in ("columns", "values")
+    )
+    offsets = offsets_of(list(map(len, columns)))
+    return SparseRows(offsets, np.concatenate(columns), np.concatenate(values))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -100,18 +110,23 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fit_softmax(features: SparseRows, is_of: np.ndarray, width: int) -> np.ndarray:
-    """Ridge regression on the scaled features, by AdaGrad steps with momentum."""
-    hits = features._replace(values=1.0).transposed_times(is_of, width)
-    expected = hits.sum(axis=1, keepdims=True) * is_of.mean(axis=0)
+def _fit_softmax(blocks: list[tuple[SparseRows, np.ndarray]]) -> np.ndarray:
+    """Ridge regression on the scaled features, by AdaGrad steps with momentum.
+
+    Args:
+        blocks: The features of some examples, each with a row that flags its domain.
+    """
+    sizes = sum(is_of.sum(axis=0) for _, is_of in blocks)
+    hits = sum(features._replace(values=1.0).transposed_times(is_of) for features, is_of in blocks)
+    expected = hits.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     sureness = (((hits - expected) / np.sqrt(expected + 1)).max(axis=1) / HALF_SCALE_SCORE) ** 4
-    scales = np.where(np.arange(width) < SHAPE_FEATURES, 1, sureness / (1 + sureness))
-    scaled = features._replace(values=features.values * scales[features.columns])
+    scales = np.where(np.arange(FEATURES) < SHAPE_FEATURES, 1, sureness / (1 + sureness))[:, None]
 
     weights, drift, squares = np.zeros_like(hits), 0.0, _RIDGE**2
     for _ in range(_FIT_STEPS):
-        errors = (_softmax(scaled.times(weights)) - is_of) / len(is_of)
-        gradient = scaled.transposed_times(errors, width) + _RIDGE * weights
+        scaled = weights * scales
+        slopes = (x.transposed_times(_softmax(x.times(scaled)) - is_of) for x, is_of in blocks)
+        gradient = sum(slopes) * scales / sizes.sum() + _RIDGE * weights
         drift, squares = _MOMENTUM * drift + (1 - _MOMENTUM) * gradient, squares + gradient**2
         weights -= _STEP_SIZE * drift / np.sqrt(squares)
-    return weights * scales[:, None]
+    return weights * scales

@@ -38,9 +38,9 @@ class SparseRows(NamedTuple):
         sums = [np.add.reduceat(column, self.offsets[:-1]) for column in terms]
         return np.reshape(sums, (len(sums), len(self.offsets) - 1)).T
 
-    def transposed_times(self, factors: np.ndarray, width: int) -> np.ndarray:
+    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
         terms = (np.repeat(column, np.diff(self.offsets)) * self.values for column in factors.T)
-        return np.array([np.bincount(self.columns, column, width) for column in terms]).T
+        return np.array([np.bincount(self.columns, column, FEATURES) for column in terms]).T
 
 
 def describe_texts(texts: Ragged) -> tuple[np.ndarray, SparseRows]:
