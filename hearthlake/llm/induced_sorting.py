@@ -9,7 +9,7 @@ Each tuple in the queue carries its common prefix with the suffix before it, and
 precede it in the text.
 
 Queues, texts and results lie on disk when large, and lookups by position go through memory maps.
-The recursion ends where all names differ, or are few enough to be sorted in memory.
+The recursion ends where all names differ.
 """
 
 from collections.abc import Iterator
@@ -26,8 +26,6 @@ KEY, PLACE, PRECEDING, LENGTHS = range(4)
 _PREFIX_BITS = 15
 MAX_PREFIX = (1 << _PREFIX_BITS) - 1
 
-_BYTES_PER_DOUBLED_SYMBOL = 16
-
 
 def suffix_array(text: np.ndarray, alphabet: int, cap: int, workspace: Workspace) -> np.ndarray:
     """A row per suffix, ascending: its place and its common prefix with the one before.
@@ -62,21 +60,6 @@ def _reverse(rows: np.ndarray, workspace: Workspace) -> np.ndarray:
     return rows[::-1]
 
 
-def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
-    """The suffix array of a short text, from the ranks of prefixes of 1, 2, 4... symbols."""
-    ranks, different = [names], 0
-    while different < len(names):
-        pairs = (ranks[-1].astype(np.int64) << 32) | np.roll(ranks[-1], -(2 ** (len(ranks) - 1)))
-        values, places = np.unique(pairs, return_inverse=True)
-        ranks, different = [*ranks, places.astype(np.int32)], len(values)
-    order = np.zeros((2, len(names)), np.int32)
-    order[0, ranks.pop()] = np.arange(len(names))
-    for power, rank in reversed(list(enumerate(ranks))):
-        reached = order[1, 1:]
-        reached += (rank[order[0, 1:] + reached] == rank[order[0, :-1] + reached]) << power
-    return order.T
-
-
 @dataclass(frozen=True)
 class _Level:
     """One level of the recursion."""
@@ -171,8 +154,6 @@ class _Level:
             order = self.workspace.zeros(2 * len(names), np.int32).reshape(-1, 2)
             for block in self._blocks(names):
                 order[names[block], 0] = np.r_[block]
-        elif len(names) * _BYTES_PER_DOUBLED_SYMBOL <= self.workspace.spill_bytes:
-            order = _sort_by_doubling(names)
         else:
             order = suffix_array(names, len(names), self.cap, self.workspace)
         previous = 0

@@ -8,7 +8,9 @@ occurrences of a window of bytes meet in the same one:
 2. Equal texts and equal segments are merged into one with a number of copies, so a passage that is
    in a third of all documents costs no more than any other.
 3. Segments are sharded by anchor. An anchor with too many different segments is cut again with
-   longer grams, in the end with the window itself, which leaves nothing to crowd a shard.
+   longer grams, in the end with the window itself, which leaves nothing to crowd a shard. A
+   segment that has its anchor to itself goes with its neighbors in the text, so that the bytes in
+   which they overlap are sorted once.
 4. Each shard's suffix array is built by external induced sorting. A window is repeated if the
    suffixes that have it as their common prefix stand for two or more copies between them.
 
@@ -30,6 +32,7 @@ from hearthlake.llm.induced_sorting import MAX_PREFIX
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.segments import find_segments
 from hearthlake.llm.shard_search import search_shards
+from hearthlake.operators.bit_sets import BitSet
 from hearthlake.operators.frames import ddl_of, shuffle_partitions, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.session import temporary_settings
@@ -42,6 +45,9 @@ _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SHARDS_PER_TASK = 8
 
+# A route is what has to go to one shard together. Each is kept to about this fraction of one.
+_ROUTES_PER_SHARD = 64
+
 
 @frees_scratch
 def remove_repeated_spans(
@@ -73,13 +79,18 @@ def remove_repeated_spans(
         texts = named.where(F.length("bytes") >= min_bytes).withColumn("copies", F.lit(1))
         windows = _repeated_windows(texts, grams, shard_bytes, workspace)
         spans = materialize(_merge_spans(windows, min_bytes))
-    marked = join_to_one(named, spans, _NAME).select(
+    # Only the texts that may lose something are joined; all others stay where they are.
+    affected = BitSet.of(spans, "high", spans.count())
+    described = (
         "doc_id",
         F.length("bytes").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.col("bytes").alias("kept"),
     )
-    return marked.mapInArrow(_cut_spans, ddl_of(marked))
+    marked = join_to_one(affected.thin(named, "high"), spans, _NAME).select(*described)
+    no_spans = F.lit(None).cast(spans.schema["spans"].dataType)
+    untouched = affected.outside(named, "high").withColumn("spans", no_spans).select(*described)
+    return marked.mapInArrow(_cut_spans, ddl_of(marked)).union(untouched)
 
 
 @frees_scratch
@@ -89,23 +100,30 @@ def _repeated_windows(
     """Per name of a text, the runs of repeated windows, from ``start`` up to ``stop``."""
     window = grams[-1]
     candidates = materialize(_shared_segments(texts, window, grams[0]))
-    segments = materialize(
-        candidates.groupBy("anchor", "bytes", "segment")
-        .agg(F.sum("copies").alias("copies"))
-        .select("anchor", "bytes", "copies", "segment.*")
-    )
-    loads = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
-    is_crowded = (F.col("load") > shard_bytes // 2) & F.lit(len(grams) > 1)
-    total, crowds = loads.agg(F.sum("load"), F.count_if(is_crowded)).first()
+    segments = materialize(_different_segments(candidates))
+    route_bytes = shard_bytes // _ROUTES_PER_SHARD + 1
+    loads = segments.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("size").alias("load"))
+    is_crowded = (F.col("load") > route_bytes) & F.lit(len(grams) > 1)
+    mixed = materialize(loads.where("count > 1").select("anchor", is_crowded.alias("is_crowded")))
+    by_origin = F.expr(f"origin div {route_bytes}")
+    route = F.when(F.col("is_crowded").isNull(), by_origin).otherwise(F.col("anchor"))
+    routes = join_to_one(segments, mixed, "anchor").withColumn("route", route)
+    contents = candidates.groupBy("segment").agg(F.first("bytes").alias("bytes"))
+
     found = []
-    if crowds:
-        crowded = materialize(loads.where(is_crowded).select("anchor"))
-        recut = materialize(join_to_one(segments, crowded, "anchor", "left_semi"))
+    if not mixed.where("is_crowded").isEmpty():
+        crowded = materialize(routes.where("is_crowded").select("segment", "copies"))
+        recut = join_to_one(candidates.select("segment", "bytes"), crowded, "segment", "inner")
+        recut = materialize(recut.select("segment.*", "copies", "bytes").distinct())
         found.append(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
-        segments = join_to_one(segments, crowded, "anchor", "left_anti")
-    shards = (total or 0) // shard_bytes
+    shards = (segments.agg(F.sum("size")).first()[0] or 0) // shard_bytes
     tasks = max(shuffle_partitions(texts.sparkSession), shards // _SHARDS_PER_TASK)
-    sharded = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    sharded = (
+        contents.join(routes.where("is_crowded IS NOT TRUE").hint("merge"), "segment")
+        .select("route", "origin", "segment.*", "copies", "bytes")
+        .repartition(tasks, "route")
+        .sortWithinPartitions("route", "origin")
+    )
     search = partial(search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
     found.append(sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int"))
 
@@ -118,6 +136,17 @@ def _repeated_windows(
     )
 
 
+def _different_segments(candidates: DataFrame) -> DataFrame:
+    """Each ``segment`` once and without its bytes: ``anchor``, ``size``, ``copies``, ``origin``.
+
+    The origin is its offset in one of its texts, added to a number for that text. Segments that
+    follow each other in the same texts therefore have origins that follow each other.
+    """
+    origin = F.min(F.shiftright("high", 1) + F.col("offset")).alias("origin")
+    described = candidates.groupBy("segment", "anchor", F.length("bytes").alias("size"))
+    return described.agg(F.sum("copies").alias("copies"), origin)
+
+
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with their bytes."""
 

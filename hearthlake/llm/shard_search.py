@@ -1,7 +1,7 @@
 """Finding the repeated windows within each shard of segments, from the shard's suffix array."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -10,13 +10,11 @@ import pyarrow as pa
 from hearthlake.llm.disk_queue import Workspace
 from hearthlake.llm.documents import bounded_slices
 from hearthlake.llm.induced_sorting import descending_suffixes
-from hearthlake.llm.ragged import Ragged, offsets_of
 
-# In a shard a byte is its value plus 1. Segments end with one that UTF-8 never uses.
-_SEPARATOR = 256
+# In a shard a byte is its value plus 1, and 0 ends the text.
+_ALPHABET = 257
 
-# Each place of a shard is marked with the occurrences of its window, counted up to this number.
-# The mark is 0 where a window would cross the end of its segment.
+# Copies are counted up to this number, from which a window is repeated.
 _REPEATED = 2
 
 
@@ -26,7 +24,7 @@ def search_shards(
     """The runs of repeated windows in each segment, from ``start`` up to ``stop``.
 
     Args:
-        batches: Segments in the order of ``anchor``, with ``high``, ``low``, ``copies``, ``bytes``.
+        batches: Segments in the order of ``route``, with ``high``, ``low``, ``copies``, ``bytes``.
     """
     for _, shard in groupby(_number_shards(batches, shard_bytes), itemgetter(0)):
         yield from _search(map(itemgetter(1), shard), window, workspace)
@@ -35,77 +33,80 @@ def search_shards(
 def _number_shards(
     batches: Iterator[pa.RecordBatch], shard_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Slices of sorted segments with the number of their shard, which ends only with an anchor."""
-    number, size, last_anchor = 0, 0, None
+    """Slices of sorted segments with the number of their shard, which ends only with a route."""
+    number, size, last_route = 0, 0, None
     for batch in bounded_slices(batches, "bytes", shard_bytes // 8 + 1):
-        anchors = batch["anchor"].to_numpy()
-        if size >= shard_bytes and anchors[-1] != last_anchor:
-            going_on = anchors.searchsorted(last_anchor, "right")
+        routes = batch["route"].to_numpy()
+        if size >= shard_bytes and routes[-1] != last_route:
+            going_on = routes.searchsorted(last_route, "right")
             yield number, batch.slice(0, going_on)
             number, size, batch = number + 1, 0, batch.slice(going_on)
         yield number, batch
-        size, last_anchor = size + batch["bytes"].nbytes, anchors[-1]
+        size, last_route = size + batch["bytes"].nbytes, routes[-1]
 
 
 def _search(
     shard: Iterator[pa.RecordBatch], window: int, workspace: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    segments, whole = [], []
+    segments = []
 
     def symbols() -> Iterator[np.ndarray]:
-        for batch in shard:
-            is_open = _undecided(batch)
-            whole.append(_all_windows(batch.filter(~is_open), window))
-            batch = batch.filter(is_open)
-            data = Ragged.of_bytes(batch["bytes"])
+        for batch in filter(len, shard):
+            whole = batch["bytes"].to_pylist()
+            added = _without_overlaps(whole, window - 1)
             described = [batch[column] for column in ("high", "low", "copies")]
-            segments.append(np.column_stack([*described, data.lengths + 1]))
-            yield np.insert(data.values + np.uint16(1), data.offsets[1:], _SEPARATOR)
+            segments.append(np.column_stack([*described, [*map(len, whole)], [*map(len, added)]]))
+            yield np.frombuffer(b"".join(added), np.uint8) + np.uint16(1)
         yield np.zeros(1, np.uint16)
 
     text = workspace.store(symbols())
-    high, low, copies, lengths = np.concatenate(segments).T
-    offsets, marks = offsets_of(lengths), workspace.zeros(len(text), np.int8)
-    for start, end, occurrences in zip(offsets, offsets[1:], np.minimum(copies, _REPEATED)):
-        marks[start : end - window] = occurrences
-    _mark_repeats(descending_suffixes(text, _SEPARATOR + 1, window, workspace), marks, window)
-    runs = workspace.store(_run_edges(marks, workspace)).reshape(-1, 2)
+    high, low, copies, lengths, added = np.concatenate(segments).T
+    starts = np.cumsum(added) - lengths
+    # A place weighs as many copies as its window stands for: none if that lies in no segment.
+    weights = workspace.zeros(len(text), np.int8)
+    for start, length, weight in zip(starts, lengths, np.minimum(copies, _REPEATED)):
+        weights[start : start + length - window + 1] = weight
+    suffixes = descending_suffixes(text, _ALPHABET, window, workspace)
+    repeated = workspace.zeros(len(text), bool)
+    for places in _repeated_places(suffixes, weights, window):
+        repeated[places] = True
+    runs = workspace.store(_run_edges(repeated, starts, workspace)).reshape(-1, 2)
     for block in workspace.blocks(len(runs)):
-        owners = offsets.searchsorted(runs[block, 0], "right") - 1
-        start, stop = (runs[block].T - offsets[owners]).astype(np.int32)
+        owners = starts.searchsorted(runs[block, 0], "right") - 1
+        start, stop = (runs[block].T - starts[owners]).astype(np.int32)
         found = {"high": high[owners], "low": low[owners], "start": start, "stop": stop}
         yield pa.record_batch(found)
-    yield from whole
 
 
-def _undecided(batch: pa.RecordBatch) -> np.ndarray:
-    """Flag the segments to sort: all but those of anchors whose marks are full from the start."""
-    anchors = batch["anchor"].to_numpy()
-    # The first and the last anchor may have more segments in other batches.
-    single = np.concatenate([anchors[batch["copies"].to_numpy() == 1], anchors[:1], anchors[-1:]])
-    return np.isin(anchors, single)
+def _without_overlaps(segments: list[bytes], overlap: int) -> list[bytes]:
+    """What each segment adds to the shard's text, which may end with its beginning already."""
+    return [
+        segment[overlap:] if before.endswith(segment[:overlap]) else segment
+        for before, segment in pairwise([b"", *segments])
+    ]
 
 
-def _all_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    stop = (Ragged.of_bytes(batch["bytes"]).lengths - window + 1).astype(np.int32)
-    names = {column: batch[column] for column in ("high", "low")}
-    return pa.record_batch({**names, "start": np.zeros_like(stop), "stop": stop})
-
-
-def _mark_repeats(suffixes: Iterator[np.ndarray], marks: np.ndarray, window: int) -> None:
-    """Suffixes that share a whole window lie in a row; mark them where two of them are windows."""
+def _repeated_places(
+    suffixes: Iterator[np.ndarray], weights: np.ndarray, window: int
+) -> Iterator[np.ndarray]:
+    """Suffixes that share a whole window lie in a row; yield the groups that weigh enough."""
     places, groups, group_count = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
     for block in suffixes:
         starts, prefixes = block.T
-        numbers, is_window = np.cumsum(prefixes < window) + group_count, marks[starts] > 0
+        numbers, is_window = np.cumsum(prefixes < window) + group_count, weights[starts] > 0
+        # The last group may go on in the next block, where one of its members is proof enough.
         places = np.concatenate([places[-1:], starts[is_window]])
         groups, group_count = np.concatenate([groups[-1:], numbers[is_window]]), numbers[-1]
-        equal = np.flatnonzero(groups[1:] == groups[:-1])
-        marks[places[equal]] = marks[places[equal + 1]] = _REPEATED
-
-
-def _run_edges(marks: np.ndarray, workspace: Workspace) -> Iterator[np.ndarray]:
-    """The places where runs of repeated windows start and stop, in turn."""
-    for block in workspace.blocks(len(marks)):
-        repeated, before = marks[block] == _REPEATED, marks[block.start - 1] == _REPEATED
-        yield np.flatnonzero(np.diff(repeated, prepend=before)) + block.start
+        members = np.cumsum(np.diff(groups, prepend=-1) > 0)
+        yield places[np.bincount(members, weights[places])[members] >= _REPEATED]
+
+
+def _run_edges(
+    repeated: np.ndarray, starts: np.ndarray, workspace: Workspace
+) -> Iterator[np.ndarray]:
+    """The places where runs of repeated windows start and stop, in turn; none leaves a segment."""
+    seams = starts[repeated[starts] & repeated[starts - 1]]
+    for block in workspace.blocks(len(repeated)):
+        edges = np.flatnonzero(np.diff(repeated[block], prepend=repeated[block.start - 1]))
+        cuts = seams[slice(*seams.searchsorted([block.start, block.stop]))]
+        yield np.sort(np.concatenate([edges + block.start, cuts, cuts]))

@@ -5,13 +5,14 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hearthlake.llm.disk_queue import DiskQueue, Workspace
-from hearthlake.llm.induced_sorting import suffix_array
+from hearthlake.llm.induced_sorting import descending_suffixes, suffix_array
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.repeated_spans import remove_repeated_spans
 from hearthlake.llm.segments import find_segments
@@ -19,7 +20,7 @@ from hearthlake.llm.shard_search import search_shards
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
-# Nothing fits, so that every array goes to disk and the recursion runs to its end.
+# Nothing fits, so that every array goes to disk.
 CRAMPED = Workspace(block_rows=5, spill_bytes=16)
 
 
@@ -92,7 +93,7 @@ def test_shards_count_the_copies_of_their_segments(shard_bytes):
     for number, anchor in enumerate(sorted(rng.choices(range(100), k=250))):
         data = bytes(rng.choices([2 * anchor, 2 * anchor + 1], k=rng.randint(window, 9)))
         copies = rng.choice([1, 2, 70_000])
-        segments.append(dict(anchor=anchor, high=number, low=0, copies=copies, bytes=data))
+        segments.append(dict(route=anchor, high=number, low=0, copies=copies, bytes=data))
     windows = {
         (segment["high"], at): segment["bytes"][at : at + window]
         for segment in segments
@@ -106,6 +107,26 @@ def test_shards_count_the_copies_of_their_segments(shard_bytes):
     assert marked == [place for place, data in windows.items() if seen[data] > 1]
 
 
+@pytest.mark.parametrize("workspace", [CRAMPED, Workspace()], ids=["disk", "memory"])
+def test_neighbors_are_sorted_without_overlap_and_only_the_suffixes_decide(workspace):
+    text, window, copies = bytes(range(24)), 5, [2, 2, 1, 9, 2]
+    segments = [
+        dict(route=0, high=number, low=0, copies=count, bytes=text[4 * number : 4 * number + 8])
+        for number, count in enumerate(copies)
+    ]
+
+    def runs() -> list[tuple]:
+        found = search_shards([pa.RecordBatch.from_pylist(segments)], window, 10**6, workspace)
+        return [(r["high"], r["start"], r["stop"]) for batch in found for r in batch.to_pylist()]
+
+    sorter = "hearthlake.llm.shard_search.descending_suffixes"
+    with patch(sorter, wraps=descending_suffixes) as sort:
+        assert runs() == [(number, 0, 4) for number in (0, 1, 3, 4)]
+    assert sort.call_args.args[0].tolist() == [*(byte + 1 for byte in text), 0]
+    with patch(sorter, return_value=[]):
+        assert runs() == []
+
+
 def test_odd_rows_and_passages_around_the_limit(spark):
     passage = "".join(filter(str.isascii, prose("passage")))
     texts = [f"<{passage[:200]}>", f"({passage[:200]})", f"[{passage[201:400]}]", passage[201:400]]
