@@ -1,9 +1,10 @@
 """Shards of equal size and similar metadata, cut by a k-d tree in built-in functions alone.
 
 All nodes of a level are split together. A node picks the dimension in which it is widest compared
-with the whole corpus, and is cut at the median by bytes along it, which a distributed running
-total finds exactly. A node that owes an odd number of leaves is cut in that proportion instead.
-Only a few numbers per document take part; texts move only when the shards are written.
+with the whole corpus, and is cut at the exact median by bytes along it: a weighted histogram finds
+the bin that holds the median, and only that bin is sorted. A node that owes an odd number of leaves
+is cut in that proportion instead. Only a few numbers per document take part; texts move only when
+the shards are written.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,11 @@ from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import count_before, number_rows, running_totals, sum_before
 from hearthlake.sources.scratch import frees_scratch, materialize
 
+# A histogram has this many bins per step of a coordinate. Each whole coordinate, such as one
+# source, is divided further by the first bits of the hash that breaks ties.
+_BINS_PER_STEP = 64
+_TIE_BITS = 6
+
 
 def assign_shards(docs: DataFrame, **options) -> DataFrame:
     """For each row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` from 0 on.
@@ -125,17 +131,41 @@ def _split_nodes(units: DataFrame, spans: Sequence[float | None]) -> DataFrame:
     widths = F.array(*(_width(axis) / (span or 1) for axis, span in enumerate(spans)))
     widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     nodes = units.groupBy("shard").agg(F.sum("size").alias("total"), widest.alias("axis"))
-    along = join_to_one(units, materialize(nodes), "shard", "inner")
-    along = along.withColumn("along", F.col("point")[F.col("axis")])
-    weighed = running_totals(
-        along, ["shard", "along", "unit"], before=sum_before(F.col("size"), ["shard"])
-    )
-    leaves, lower = F.col("leaves"), F.shiftright("leaves", 1)
-    is_upper = (F.col("before") + F.col("size") / 2) / F.col("total") >= lower / leaves
-    return weighed.select(
+    position = F.struct(F.col("point")[F.col("axis")].alias("along"), "unit")
+    lined_up = join_to_one(units, materialize(nodes), "shard", "inner")
+    medians = _medians(lined_up.withColumn("position", position))
+    leaves, lower, median = F.col("leaves"), F.shiftright("leaves", 1), F.col("median")
+    is_upper = F.when(F.col("goes_up"), position >= median).otherwise(position > median)
+    return join_to_one(units, medians, "shard", "inner").select(
         "unit",
         "size",
         "point",
         (F.col("shard") + F.when(is_upper, lower).otherwise(0)).alias("shard"),
         F.when(is_upper, leaves - lower).otherwise(lower).alias("leaves"),
     )
+
+
+def _medians(units: DataFrame) -> DataFrame:
+    """Per node, its ``axis``, the position of the ``median`` unit and whether that ``goes_up``."""
+    share, before = F.shiftright("leaves", 1) / F.col("leaves"), F.col("before")
+    size, total = F.col("size"), F.col("total")
+    holds_cut = (before / total <= share) & (share < (before + size) / total)
+    in_node = sum_before(size, ["shard"])
+
+    binned = units.withColumn("bin", _bin(F.col("position")))
+    histogram = binned.groupBy("shard", "leaves", "total", "bin").agg(F.sum(size).alias("size"))
+    bins = running_totals(histogram, ["shard", "bin"], before=in_node).where(holds_cut)
+    bins = materialize(bins.select("shard", "bin", before.alias("below")))
+    near = materialize(join_to_one(binned.drop("unit", "point"), bins, ["shard", "bin"], "inner"))
+    weighed = running_totals(near, ["shard", "position"], in_bin=in_node)
+    found = weighed.withColumn("before", F.col("below") + F.col("in_bin")).where(holds_cut)
+    goes_up = ((before + size / 2) / total >= share).alias("goes_up")
+    return materialize(found.select("shard", "axis", F.col("position").alias("median"), goes_up))
+
+
+def _bin(position: Column) -> Column:
+    """A number that never falls as the position rises."""
+    along, ties = position["along"], 1 << _TIE_BITS
+    by_hash = F.shiftright(position["unit"]["text_hash"], 64 - _TIE_BITS) + ties // 2
+    part = F.when(along == F.floor(along), by_hash).otherwise(ties)
+    return F.floor(along * _BINS_PER_STEP) * (ties + 1) + part
