@@ -2,13 +2,20 @@
 
 A handover fails if the replacement is unknown or has left already. An agent who names themselves
 retires and leaves their homes without an agent, which is refused while any of them is on the
-market. Handovers form chains, since a replacement may leave in turn; chains are followed by
-pointer doubling instead of request by request.
+market. Handovers form chains, since a replacement may leave in turn. Groups of connected calls that
+fit in a task are settled in one pass; in larger ones, chains are followed by pointer doubling.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.changes.handover_groups import (
+    ACTIVE_LISTINGS,
+    COUNTS,
+    UNKNOWN_REPLACEMENT,
+    settle_groups,
+    split_by_group_size,
+)
 from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database, Edit
 from hearthlake.errors import require_empty
@@ -20,11 +27,6 @@ from hearthlake.reports.agents import holdings
 from hearthlake.request_log import ACCEPTED, BEGINNING, REASSIGN_AGENT, rejections, succeeded
 from hearthlake.sources.scratch import materialize
 
-UNKNOWN_REPLACEMENT = "unknown_replacement"
-ACTIVE_LISTINGS = "active_listings"
-
-_COUNTS = ["home_cnt", "on_market_cnt"]
-
 
 @serves(REASSIGN_AGENT)
 def reassign_agents(db: Database) -> Change:
@@ -60,26 +62,36 @@ def agent_succession(db: Database) -> DataFrame:
 
 
 def settle_handovers(db: Database, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The decided calls, and the succession of every agent who leaves.
+    """The decided calls, and the succession of every agent who leaves."""
+    held = holdings(db).select("agent_id", *COUNTS)
+    small, large = split_by_group_size(calls)
+    if large is None:
+        return settle_groups(small, held)
+    held = materialize(held)
+    decided, successions = zip(settle_groups(small, held), _settle_by_doubling(large, held))
+    return union_all(decided), union_all(successions)
+
+
+def _settle_by_doubling(calls: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle groups of any size, with no task holding one.
 
     Whether a retirement is refused depends on the homes inherited before it, and so on earlier
     decisions. The refusals are guessed from direct handovers and then checked. Each repetition
     corrects at least the earliest wrong guess, and one pass is usually enough.
     """
-    held = materialize(holdings(db).select("agent_id", *_COUNTS))
 
     def leaving(accepted: DataFrame) -> DataFrame:
-        return departures(accepted).join(held, "agent_id", "left").fillna(0, _COUNTS)
+        return departures(accepted).join(held, "agent_id", "left").fillna(0, COUNTS)
 
     flow = leaving(calls.where("heir_known"))
     while True:
         decided = decide_handovers(calls, _blocked(calls, held, flow))
-        successions = follow_successions(leaving(decided.where(succeeded())), _COUNTS)
+        successions = follow_successions(leaving(decided.where(succeeded())), COUNTS)
         if retirements_agree(decided, _blocked(calls, held, successions)):
             return decided, successions
         # Letting listed homes pass through all retirements corrects a whole chain of them at once.
         handovers = decided.where(succeeded() & ~is_retirement())
-        flow = follow_successions(leaving(handovers), _COUNTS)
+        flow = follow_successions(leaving(handovers), COUNTS)
 
 
 def _blocked(calls: DataFrame, held: DataFrame, leaving: DataFrame) -> DataFrame:

@@ -102,3 +102,10 @@ def test_large_tables_take_few_passes(spark, sample, at_scale, job, most):
     before = scheduler.numTotalJobs()
     JOBS[job](spark, sample).collect()
     assert scheduler.numTotalJobs() - before <= most
+
+
+def test_a_month_of_handovers_takes_few_passes(spark, data_root):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    JOBS["reassign_agents"](spark, str(data_root / "sf0.1")).collect()
+    assert scheduler.numTotalJobs() - before <= 41

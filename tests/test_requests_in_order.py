@@ -75,7 +75,12 @@ def assert_same_handovers(spark, data_dir: str) -> Office:
     return office
 
 
-def test_handovers_on_the_sample_market(spark, data_root):
+@pytest.fixture(params=[20_000, 5], ids=["groups_fit", "groups_overflow"])
+def group_limit(request, monkeypatch):
+    monkeypatch.setattr("hearthlake.changes.handover_groups.MAX_GROUP_CALLS", request.param)
+
+
+def test_handovers_on_the_sample_market(spark, data_root, group_limit):
     data_dir = str(data_root / "sf0.01")
     office = assert_same_handovers(spark, data_dir)
     first = {home["property_id"]: home["agent_id"] for home in read_tables(data_dir)["homes"]}
@@ -98,13 +103,13 @@ def handover_market(agents: int, listed: list[int], calls: list[tuple]) -> dict:
     }
 
 
-def test_long_chains_of_handovers_in_both_directions(spark, folder):
+def test_long_chains_of_handovers_in_both_directions(spark, folder, group_limit):
     forwards = [(i, i + 1) for i in range(300)]
     backwards = [(i, i + 1) for i in reversed(range(400, 700))]
     assert_same_handovers(spark, folder(**handover_market(701, [], forwards + backwards)))
 
 
-def test_an_inherited_listing_keeps_an_agent_from_retiring(spark, folder):
+def test_an_inherited_listing_keeps_an_agent_from_retiring(spark, folder, group_limit):
     calls = [(0, 1), (1, 2), (2, 2), (3, 2), (2, 4), (4, 4), (5, 5), (6, 5)]
     office = assert_same_handovers(spark, folder(**handover_market(7, [0], calls)))
     assert office.rejected == [
@@ -114,13 +119,13 @@ def test_an_inherited_listing_keeps_an_agent_from_retiring(spark, folder):
     ]
 
 
-def test_one_listing_keeps_a_whole_chain_of_heirs_from_retiring(spark, folder):
+def test_one_listing_keeps_a_whole_chain_of_heirs_from_retiring(spark, folder, group_limit):
     calls = [call for i in range(60) for call in ((i, i + 1), (i + 1, i + 1))]
     office = assert_same_handovers(spark, folder(**handover_market(61, [0], calls)))
     assert len(office.rejected) == 60
 
 
-def test_densely_entangled_handovers(spark, folder):
+def test_densely_entangled_handovers(spark, folder, group_limit):
     rng = random.Random(3)
     leavers = [rng.randrange(150) for _ in range(300)]
     calls = [(a, a + rng.randint(-3, 3)) for a in leavers]
