@@ -31,7 +31,8 @@ def find_segments(texts: Ragged, window: int, gram: int) -> Segments:
     """The segments of byte strings: in which ``text``, from which ``start``, how many ``windows``.
 
     Where an anchor ``recurs``, as in periodic text, a segment may hold the same window twice. Such
-    a run is cut so that no segment is longer than two windows.
+    a run is cut so that no segment is longer than two windows, and after whole periods, so that
+    its segments are equal.
     """
     changes, anchors, recurs = _anchor_changes(texts.values, window, gram)
     stops = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
@@ -41,18 +42,26 @@ def find_segments(texts: Ragged, window: int, gram: int) -> Segments:
     owners, starts, ends = owners[inside], cuts[:-1][inside], cuts[1:][inside]
 
     most = window - gram + 1
-    parts = -((starts - ends) // most)
+    steps = np.where(ends - starts > most, _whole_periods(recurs, starts, most), most)
+    parts = -((starts - ends) // steps)
     run = np.repeat(np.arange(len(parts)), parts)
-    first = starts[run] + (np.arange(len(run)) - offsets_of(parts)[run]) * most
+    first = starts[run] + (np.arange(len(run)) - offsets_of(parts)[run]) * steps[run]
     return Segments(
         owners[run],
         (first - texts.offsets[owners[run]]).astype(np.int32),
-        np.minimum(ends[run] - first, most).astype(np.int32),
+        np.minimum(ends[run] - first, steps[run]).astype(np.int32),
         anchors[changes.searchsorted(first, "right") - 1].view(np.int64),
         np.logical_or.reduceat(recurs, first),
     )
 
 
+def _whole_periods(recurs: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+    """Per start, the largest multiple up to ``most`` of the gap between its next recurrences."""
+    places = np.append(np.flatnonzero(recurs), len(recurs) + np.arange(2))
+    periods = np.minimum(np.diff(places)[places.searchsorted(starts)], most)
+    return most - most % periods
+
+
 def _anchor_changes(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """The windows whose anchor differs from that of the window before, and their anchors.
 

@@ -87,6 +87,14 @@ def test_segments_hold_each_window_once_and_give_equal_ones_one_anchor(monkeypat
     assert places == [list(range(len(text) - window + 1)) for text in texts]
 
 
+@pytest.mark.parametrize("period", [1, 6, 40, 150])
+def test_periodic_text_is_cut_into_equal_segments(period):
+    text = bytes(range(period)) * (5000 // period)
+    found = find_segments(Ragged.of_bytes(pa.array([text])), 200, gram=40)
+    assert found.windows.sum() == len(text) - 199
+    assert len({text[at : at + count + 199] for at, count in zip(found.start, found.windows)}) <= 2
+
+
 @pytest.mark.parametrize("shard_bytes", [50, 2000, 10**6])
 def test_shards_count_the_copies_of_their_segments(shard_bytes):
     rng, window, segments, seen = random.Random(3), 5, [], Counter()
