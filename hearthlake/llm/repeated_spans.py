@@ -32,7 +32,7 @@ from hearthlake.llm.induced_sorting import MAX_PREFIX
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.segments import find_segments
 from hearthlake.llm.shard_search import search_shards
-from hearthlake.operators.bit_sets import BitSet
+from hearthlake.operators.bit_sets import BitSet, thin_to
 from hearthlake.operators.frames import ddl_of, shuffle_partitions, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.session import temporary_settings
@@ -112,9 +112,9 @@ def _repeated_windows(
 
     found = []
     if not mixed.where("is_crowded").isEmpty():
-        crowded = materialize(routes.where("is_crowded").select("segment", "copies"))
-        recut = join_to_one(candidates.select("segment", "bytes"), crowded, "segment", "inner")
-        recut = materialize(recut.select("segment.*", "copies", "bytes").distinct())
+        crowded = materialize(routes.where("is_crowded").select("anchor", "segment", "copies"))
+        likely = thin_to(candidates, crowded.select("anchor")).select("segment", "bytes").distinct()
+        recut = materialize(likely.join(crowded, "segment").select("segment.*", "copies", "bytes"))
         found.append(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
     shards = (segments.agg(F.sum("size")).first()[0] or 0) // shard_bytes
     tasks = max(shuffle_partitions(texts.sparkSession), shards // _SHARDS_PER_TASK)
