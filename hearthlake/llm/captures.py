@@ -19,7 +19,7 @@ ATTACHED_TYPES = ("request", "metadata")
 
 
 @frees_scratch
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
     """A row per capture: ``capture_id``, ``response``, ``original``, ``requests``, ``metadata``.
 
     Each holds whole records, with all the columns of ``records`` whatever their names; drop the
@@ -31,7 +31,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Args:
         records: With ``record_id``, ``record_type``, ``concurrent_to`` and ``refers_to``.
+        records_per_row: A capture with more requests and metadata than this goes on in further
+            rows of about as many, so that a flood of them fills no row or task and none is lost.
+            ``part`` numbers its rows. The response is in part 0, the only one of other captures.
     """
+    if records_per_row < 1:
+        raise ValueError("records_per_row must be at least 1")
     record = F.struct("*")
     named = records.where(F.col("record_type").isin(*MAIN_TYPES, *ATTACHED_TYPES)).select(
         F.coalesce("record_id", F.sha2(F.to_json(record), 256)).alias("id"), record.alias("record")
@@ -40,20 +45,25 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_main = F.col("record.record_type").isin(*MAIN_TYPES)
     mains, attached = stored.where(is_main), stored.where(~is_main)
 
-    placed = _once_each(attached).join(_capture_ids(stored, mains, attached), "id", "left")
-    attachments = placed.groupBy(F.coalesce("capture_id", "id").alias("id")).agg(
-        *(_all_of_type(kind).alias(kind) for kind in ATTACHED_TYPES)
+    places = _with_parts(_capture_ids(stored, mains, attached), records_per_row)
+    placed = _once_each(attached).join(places, "id", "left")
+    # No record id holds a line break, so a further part meets no main record.
+    row_id = F.concat_ws("\n", F.coalesce("capture_id", "id"), F.nullif("part", F.lit(0)))
+    attachments = placed.groupBy(row_id.alias("id")).agg(
+        *(F.min(name).alias(name) for name in ("capture_id", "part")),
+        *(_all_of_type(kind).alias(kind) for kind in ATTACHED_TYPES),
     )
     return (
         _once_each(mains)
         .join(_originals(mains), "id", "left")
         .join(attachments, "id", "full")
         .select(
-            F.col("id").alias("capture_id"),
+            F.coalesce("capture_id", "id").alias("capture_id"),
             F.col("record").alias("response"),
             "original",
             F.coalesce("request", F.array()).alias("requests"),
             F.coalesce("metadata", F.array()).alias("metadata"),
+            F.coalesce("part", F.lit(0)).alias("part"),
         )
     )
 
@@ -80,6 +90,14 @@ def _capture_ids(stored: DataFrame, mains: DataFrame, attached: DataFrame) -> Da
     return direct.union(onward.groupBy("id").agg(F.min("capture_id")))
 
 
+def _with_parts(capture_ids: DataFrame, records_per_row: int) -> DataFrame:
+    """Deal the records of each crowded capture into a ``part``, which is null for all others."""
+    parts = F.ceil(F.count("*") / records_per_row).alias("parts")
+    crowded = materialize(capture_ids.groupBy("capture_id").agg(parts).where("parts > 1"))
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")
+    return join_to_one(capture_ids, crowded, "capture_id").select("id", "capture_id", part)
+
+
 def _originals(mains: DataFrame) -> DataFrame:
     """The ``original`` response of each revisit, by the revisit's ``id``."""
     kind = F.col("record.record_type")

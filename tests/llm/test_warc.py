@@ -129,6 +129,20 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     )
 
 
+def test_a_flood_of_records_for_one_capture_goes_on_in_further_rows(spark, tmp_path):
+    notes = [f"m{number}" for number in range(400)]
+    flood = [record("response", "busy"), *(record("metadata", name, "busy") for name in notes)]
+    calm = [record("response", "calm"), record("request", "q", "calm")]
+    (tmp_path / "a.warc").write_bytes(b"".join(flood + calm))
+    captures = assemble_captures(read_records(spark, str(tmp_path)), records_per_row=50)
+    *busy, last = captures.orderBy("capture_id", "part").collect()
+    assert (last.part, last.response.record_id, last.requests[0].record_id) == (0, "calm", "q")
+    assert [(row.capture_id, row.part) for row in busy] == [("busy", part) for part in range(8)]
+    assert [row.part for row in busy if row.response] == [0]
+    assert sorted(note.record_id for row in busy for note in row.metadata) == sorted(notes)
+    assert max(len(row.metadata) for row in busy) < 75
+
+
 def test_a_file_that_was_cut_off_is_named(spark, tmp_path):
     # The record is made up for the test, and cut short on purpose.
     (tmp_path / "cut.warc").write_bytes(record("response", "r", block="0123456789")[:-9])
