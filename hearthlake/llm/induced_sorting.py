@@ -60,6 +60,18 @@ def _reverse(rows: np.ndarray, workspace: Workspace) -> np.ndarray:
     return rows[::-1]
 
 
+def _predecessors(
+    rows: np.ndarray, sources: np.ndarray, same_symbol: np.ndarray, symbol_bits: int
+) -> np.ndarray:
+    """The tuples one place before those at ``sources``, still without key and common prefix."""
+    found = rows.take(sources, axis=0)
+    found[:, PLACE] -= 1
+    found[:, PRECEDING] >>= symbol_bits
+    repeats = same_symbol * np.minimum(found[:, LENGTHS] >> _PREFIX_BITS, MAX_PREFIX) + 1
+    found[:, LENGTHS] = repeats << _PREFIX_BITS
+    return found
+
+
 @dataclass(frozen=True)
 class _Level:
     """One level of the recursion."""
@@ -162,19 +174,24 @@ class _Level:
             places = valleys[chosen].astype(np.int64)
             earlier, previous = np.concatenate([[previous], places[:-1]]), places[-1]
             prefixes = self._extend(places, earlier, valleys[chosen + equal_names] - places)
-            repeats = self._extend(places, places + 1, np.zeros_like(places)) + 1
+            repeats = self._extend(places, places + 1) + 1
             yield self._starts(block, self.text[places], places, repeats << _PREFIX_BITS | prefixes)
 
-    def _extend(self, left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The common prefixes of pairs of suffixes that agree in their first ``known`` symbols."""
-        lengths = np.minimum(known, self.cap)
-        growing = np.flatnonzero(lengths < self.cap)
+    def _extend(
+        self, left: np.ndarray, right: np.ndarray, known: np.ndarray | int = 0, direction: int = 1
+    ) -> np.ndarray:
+        """For how many symbols the text agrees from pairs of places on, at least ``known``."""
+        lengths = np.minimum(known, np.full(len(left), self.cap))
+        growing, width = (lengths < self.cap).nonzero()[0], 0
         while len(growing):
-            reached = lengths[growing]
+            room = self.workspace.block_rows // (8 * len(growing)) + 1
+            width = min(8 * width + 4, self.cap, room)
+            reached = direction * (lengths[growing] + np.arange(width)[:, None])
             a, b = (self.text.take(side[growing] + reached, mode="wrap") for side in (left, right))
-            growing = growing.compress((a == b) & (reached < self.cap))
-            lengths[growing] += 1
-        return lengths
+            agree = np.logical_and.accumulate(a == b) if width > 1 else a == b
+            lengths[growing] += agree.sum(axis=0)
+            growing = growing.compress(agree[-1] & (lengths[growing] < self.cap))
+        return np.minimum(lengths, self.cap)
 
     def _preceding(self, places: np.ndarray) -> np.ndarray:
         """A few symbols before each place, each plus 1, the nearest in the lowest bits."""
@@ -187,17 +204,16 @@ class _Level:
     def _induce(self, queue: DiskQueue, mirrored: bool) -> Iterator[np.ndarray]:
         """Pop suffixes in order, pushing each one's predecessor if that sorts after it.
 
-        Tuples are taken together up to the first that an earlier one's push overtakes. The text is
-        read as a circle, so the mirrored pass ends with the last suffix, at place -1.
+        The text is read as a circle, so the mirrored pass ends with the last suffix, at place -1.
         """
         induction, stride = _Induction(self), self.workspace.block_rows
         while (head := queue.pop(stride)) is not None:
             while len(head):
-                buckets = head[:stride, KEY] >> self.rank_bits
-                targets = self._targets(head[:stride], buckets, mirrored)
-                count = int((buckets > np.minimum.accumulate(targets)).argmax()) or len(buckets)
-                rows, rest = head[:count].copy(), head[count:]
-                pushed = induction.step(rows, buckets[:count], targets[:count])
+                offered = min(stride, len(head))
+                rows, targets, count = self._stretch(head[:offered], mirrored)
+                pushed = induction.step(rows, rows[:, KEY] >> self.rank_bits, targets)
+                # The least pushes are among the rows already.
+                pushed, rest = pushed[len(rows) - count :], head[count:]
                 # Pushes that fall among the tuples at hand take the room that was just freed.
                 soon = pushed[:, KEY].searchsorted(rest[-1, KEY]) if len(rest) else 0
                 head = head[count - soon :]
@@ -205,10 +221,67 @@ class _Level:
                     passed = rest[:, KEY].searchsorted(pushed[soon - 1, KEY])
                     head[: soon + passed] = sort_rows([rest[:passed], pushed[:soon]])
                 queue.push(pushed[soon:])
-                stride = stride // 2 + 256 if count < len(buckets) else stride
-                stride = min(stride + count, self.workspace.block_rows)
+                stride = stride // 4 + 256 if count < offered else stride
+                stride = min(stride + count // 2 + 1, self.workspace.block_rows)
                 yield rows
 
+    def _stretch(self, head: np.ndarray, mirrored: bool) -> tuple[np.ndarray, np.ndarray, int]:
+        """The tuples that can be popped together, their targets, and how many are from ``head``.
+
+        The others are pushes that overtake part of ``head``. They skip the queue, and the stretch
+        ends only at the first bucket that one of them pushes into. Ending it at every overtaking
+        would take many times the steps with a large alphabet, and one per symbol of a run.
+        """
+        buckets = head[:, KEY] >> self.rank_bits
+        targets = self._targets(head, buckets, mirrored)
+        sources = (targets < buckets[-1]).nonzero()[0]
+        if not len(sources):
+            return head.copy(), targets, len(head)
+        into = targets[sources]
+        stays = into == buckets[sources]
+        early = _predecessors(head, sources, stays, self.symbol_bits)
+        early[:, KEY] = into << self.rank_bits
+        early, turns, is_last = self._unroll_runs(early, stays, mirrored)
+        into = early[:, KEY] >> self.rank_bits
+        onward = self._targets(early, into, mirrored)
+
+        # A run that goes on comes after the early tuples of its bucket; another push may not.
+        limit, goes_on = divmod(int((2 * onward + (onward == into))[is_last].min()), 2)
+        order = np.lexsort((turns, into))[: np.count_nonzero(into < limit + goes_on)]
+        count = int(buckets.searchsorted(limit, "right"))
+        slots = buckets.searchsorted(into[order], "right") + np.arange(len(order))
+        advance = np.ones(count + len(order), np.int64)
+        advance[0] = advance[slots] = 0
+        spread = advance.cumsum()
+        rows, targets = head.take(spread, axis=0), targets.take(spread)
+        rows[slots], targets[slots] = early.take(order, axis=0), onward[order]
+        rows[slots, LENGTHS] |= self._extend(rows[slots, PLACE], rows[slots - 1, PLACE])
+        return rows, targets, count
+
+    def _unroll_runs(
+        self, early: np.ndarray, stays: np.ndarray, mirrored: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add to each tuple those before it that begin with the same symbol, a block in all.
+
+        Also gives each one's turn in its bucket, and whether it is the last of its run. Runs take
+        turns, and one that ``stays`` in the bucket of its source has had the first already.
+        """
+        into, turns = early[:, KEY] >> self.rank_bits, stays.astype(np.int64)
+        runs = (self._targets(early, into, mirrored) == into).nonzero()[0]
+        if not len(runs):
+            return early, turns, np.ones(len(early), bool)
+        depth, places = min(self.cap, self.workspace.block_rows // len(runs)), early[runs, PLACE]
+        lengths = self._extend(places, places - 1, direction=-1)
+        sizes = np.ones(len(early), np.int64)
+        sizes[runs] += np.minimum(lengths, depth - turns[runs])
+        origins = np.repeat(np.arange(len(early)), sizes)
+        back = np.arange(len(origins)) - (sizes.cumsum() - sizes)[origins]
+        unrolled = early.take(origins, axis=0)
+        unrolled[:, PLACE] -= back
+        unrolled[:, PRECEDING] *= back == 0
+        unrolled[:, LENGTHS] += back << _PREFIX_BITS
+        return unrolled, turns[origins] + 2 * back, back == sizes[origins] - 1
+
     def _targets(self, rows: np.ndarray, buckets: np.ndarray, mirrored: bool) -> np.ndarray:
         """The bucket that each tuple pushes into; one beyond the last if it pushes nothing."""
         spent = (rows[:, PRECEDING] == 0).nonzero()[0]
@@ -243,12 +316,9 @@ class _Induction:
         keys = targets[sources] << self._shift | sources
         keys.sort()
         sources, targets = keys & _mask(self._shift), keys >> self._shift
-        runs = (targets == buckets[sources]) * repeats[1:][sources] + 1
-        prefixes = self._prefixes(rows[:, LENGTHS] & MAX_PREFIX, sources, targets)
-        pushed = rows.take(sources, axis=0)
-        pushed[:, KEY], pushed[:, LENGTHS] = keys + self._rank, runs << _PREFIX_BITS | prefixes
-        pushed[:, PLACE] -= 1
-        pushed[:, PRECEDING] >>= self._symbol_bits
+        pushed = _predecessors(rows, sources, targets == buckets[sources], self._symbol_bits)
+        pushed[:, KEY] = keys + self._rank
+        pushed[:, LENGTHS] |= self._prefixes(rows[:, LENGTHS] & MAX_PREFIX, sources, targets)
         self._rank, self._bucket, self._repeats = self._rank + len(rows), buckets[-1], repeats[-1]
         return pushed
 

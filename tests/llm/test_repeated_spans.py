@@ -5,6 +5,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from itertools import chain
 from unittest.mock import patch
 
 import numpy as np
@@ -39,6 +40,12 @@ def plain_removal(values: list[tuple], size: int) -> list[tuple]:
     return result
 
 
+def plain_suffix_array(text: list[int], cap: int) -> list[list[int]]:
+    order = sorted(range(len(text)), key=lambda place: text[place:])
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
+    return [[place, min(cap, length)] for place, length in zip(order, [0, *shared])]
+
+
 def test_the_queue_pops_in_order_across_generations():
     rng, queue = np.random.default_rng(0), DiskQueue(CRAMPED)
     pushed = rng.permutation(4000).reshape(-1, 20, 1)
@@ -54,11 +61,28 @@ def test_suffixes_and_common_prefixes(workspace):
         symbols, cap = rng.choice([1, 2, 3, 20]), rng.choice([1, 3, 200])
         unit = [rng.randint(1, symbols) for _ in range(rng.choice([0, 1, 2, 5, 30, 90]))]
         text = [*unit * rng.randint(1, 4), *unit[:7], 0]
-        order = sorted(range(len(text)), key=lambda place: text[place:])
-        shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
-        expected = [[place, min(cap, length)] for place, length in zip(order, [0, *shared])]
         result = suffix_array(np.array(text, np.uint16), symbols + 1, cap, workspace)
-        assert result.tolist() == expected
+        assert result.tolist() == plain_suffix_array(text, cap)
+
+
+@pytest.mark.parametrize("block_rows", [7, 64, 1 << 15])
+def test_runs_of_one_symbol_take_turns_in_their_bucket(block_rows):
+    rng = random.Random(block_rows)
+    for _ in range(25):
+        symbols, cap = rng.choice([2, 5, 40]), rng.choice([1, 4, 200])
+        runs = ([rng.randint(1, symbols)] * rng.choice([1, 1, 2, 3, 9, 30]) for _ in range(50))
+        text = [*chain.from_iterable(runs), 0]
+        result = suffix_array(np.array(text, np.uint16), symbols + 1, cap, Workspace(block_rows))
+        assert result.tolist() == plain_suffix_array(text, cap)
+
+
+def test_a_run_does_not_take_a_step_per_symbol():
+    text = np.array([*[2] * 70_000, 3, *[2] * 70_000, 1, 0], np.uint16)
+    blocks = list(descending_suffixes(text, 4, 200, Workspace()))
+    places, prefixes = np.concatenate(blocks).T
+    assert places.tolist() == [*range(70_000, -1, -1), *range(70_001, len(text))]
+    assert set(prefixes[300:-300]) == {200}
+    assert len(blocks) < 1000
 
 
 def test_sorting_needs_less_memory_than_its_result():
