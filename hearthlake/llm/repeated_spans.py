@@ -32,7 +32,7 @@ from hearthlake.llm.induced_sorting import MAX_PREFIX
 from hearthlake.llm.ragged import Ragged
 from hearthlake.llm.segments import find_segments
 from hearthlake.llm.shard_search import search_shards
-from hearthlake.operators.bit_sets import BitSet, thin_to
+from hearthlake.operators.bit_sets import BitSet
 from hearthlake.operators.frames import ddl_of, shuffle_partitions, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.session import temporary_settings
@@ -110,10 +110,11 @@ def _repeated_windows(
     routes = join_to_one(segments, mixed, "anchor").withColumn("route", route)
     contents = candidates.groupBy("segment").agg(F.first("bytes").alias("bytes"))
 
-    found = []
-    if not mixed.where("is_crowded").isEmpty():
+    found, busy_anchors = [], mixed.where("is_crowded")
+    if busy_count := busy_anchors.count():
         crowded = materialize(routes.where("is_crowded").select("anchor", "segment", "copies"))
-        likely = thin_to(candidates, crowded.select("anchor")).select("segment", "bytes").distinct()
+        likely = BitSet.of(busy_anchors, "anchor", busy_count).thin(candidates, "anchor")
+        likely = likely.select("segment", "bytes").distinct()
         recut = materialize(likely.join(crowded, "segment").select("segment.*", "copies", "bytes"))
         found.append(_repeated_windows(recut, grams[1:], shard_bytes, workspace))
     shards = (segments.agg(F.sum("size")).first()[0] or 0) // shard_bytes
