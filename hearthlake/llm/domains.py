@@ -2,7 +2,8 @@
 
 It is a softmax regression on the shape of a text and the hashed counts of all its words. A word is
 scaled by how surely it is over-represented in some domain, so that thousands of chance words cannot
-drown the few telling ones. It is fitted on a bounded sample and applied to all.
+drown the few telling ones. It is fitted on a bounded sample and applied to all. The sample stays
+on the executors; only the fitted weights are collected.
 """
 
 from collections.abc import Iterator
@@ -84,17 +85,28 @@ def fit_domain_classifier(
     examples = first_per_group(texts, ["doc_id", "domain"], [document_key()])
     examples = examples.withColumn("text", F.col("text").cast("binary"))
     ddl = f"{ddl_of(examples.drop('text'))}, columns array<int>, values array<float>"
-    sample = examples.mapInArrow(describe, ddl).toArrow()
-    if not sample.num_rows:
+    sample = examples.mapInArrow(describe, ddl).repartition(1)
+    fitted = sample.mapInArrow(_fit_sample, "domain string, weights binary").collect()
+    if not fitted:
         return DomainClassifier([], np.zeros((FEATURES, 0)))
+    weights = np.array([np.frombuffer(row.weights, np.float32) for row in fitted]).T
+    return DomainClassifier([row.domain for row in fitted], weights)
 
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``domain`` of the described examples, in order, with its ``weights`` as float32."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    sample = pa.Table.from_batches(batches)
     order = pc.sort_indices(sample, [("doc_id", "ascending"), ("domain", "ascending")]).to_numpy()
     domains, truth = np.unique(sample["domain"].to_numpy(), return_inverse=True)
     blocks = [
         (_sparse_rows(sample, rows), np.eye(len(domains))[truth[rows]])
         for rows in np.array_split(order, len(order) // _BLOCK_EXAMPLES + 1)
     ]
-    return DomainClassifier(list(domains), _fit_softmax(blocks).astype(np.float32))
+    for domain, weights in zip(domains, _fit_softmax(blocks).astype(np.float32).T):
+        yield pa.record_batch({"domain": [domain], "weights": [weights.tobytes()]})
 
 
 def _sparse_rows(sample: pa.Table, rows: np.ndarray) -> SparseRows:

@@ -109,3 +109,21 @@ def test_without_a_choice_each_text_is_used_once(spark, values, labelled):
         mixing_rates(docs, classifier, {"only": 1}).select("doc_id", "n_tokens", "copies"),
         [(key, count, min(count, 1)) for key, count in words],
     )
+
+
+def test_only_the_weights_of_a_fit_leave_the_executors(spark, monkeypatch):
+    docs = documents(spark, [(i, ["red apple", "blue whale"][i % 2]) for i in range(200)])
+    named = [(i, ["fruit", "animal"][i % 2]) for i in range(200)]
+    labels, fetched = frame(spark, "doc_id bigint, domain string", named), []
+
+    def recording(fetch):
+        def record(df):
+            fetched.append(len(result := fetch(df)))
+            return result
+
+        return record
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, recording(getattr(type(docs), name)))
+    assert fit_domain_classifier(docs, labels).domains == ["animal", "fruit"]
+    assert fetched == [2]
