@@ -128,13 +128,13 @@ def _repeated_windows(
     search = partial(search_shards, window=window, shard_bytes=shard_bytes, workspace=workspace)
     found.append(sharded.mapInArrow(search, "high bigint, low bigint, start int, stop int"))
 
-    runs = F.collect_list(F.struct("start", "stop")).alias("runs")
-    by_segment = materialize(union_all(found).groupBy(F.struct(*_NAME).alias("segment")).agg(runs))
+    # A segment that was cut again comes back in many short runs, which all its uses would inherit.
+    merged = _merge_spans(union_all(found), window=1)
+    by_segment = materialize(merged.select(F.struct(*_NAME).alias("segment"), "spans"))
     uses = candidates.select(*_NAME, "offset", "segment")
     placed = join_to_one(uses, by_segment, "segment", "inner")
-    return placed.select(*_NAME, "offset", F.inline("runs")).select(
-        *_NAME, *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
-    )
+    runs = placed.select(*_NAME, "offset", F.inline("spans"))
+    return runs.selectExpr(*_NAME, "offset + start AS start", "offset + `end` AS stop")
 
 
 def _different_segments(candidates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthlake.llm import repeated_spans
 from hearthlake.llm.disk_queue import DiskQueue, Workspace
 from hearthlake.llm.induced_sorting import descending_suffixes, suffix_array
 from hearthlake.llm.ragged import Ragged
@@ -178,3 +179,25 @@ def test_a_line_in_every_text_is_cut_again_and_sorted_in_many_shards(spark):
 
 def test_an_empty_table(spark):
     assert_rows(remove_repeated_spans(documents(spark, [])), [])
+
+
+def test_uses_of_a_crowded_segment_get_its_runs_in_one_piece(spark):
+    # The texts are made up for the test: one passage between random letters.
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh", k=150))
+    ends = ["".join(rng.choices("stuvwxyz", k=20)) for _ in range(30)]
+    values = [(i, end + passage + end) for i, end in enumerate(ends)]
+    join, touching = repeated_spans.join_to_one, []
+
+    def recording_join(uses, table, on, *how):
+        if on == "segment":
+            for _, runs in table.collect():
+                touching.append({start for start, _ in runs} & {stop for _, stop in runs})
+        return join(uses, table, on, *how)
+
+    with patch.object(repeated_spans, "join_to_one", recording_join):
+        result = remove_repeated_spans(documents(spark, values), 40, shard_bytes=4096)
+    assert sorted((row.doc_id, bytes(row.kept)) for row in result.collect()) == [
+        (row[0], row[-1]) for row in plain_removal(values, 40)
+    ]
+    assert touching and not any(touching)
