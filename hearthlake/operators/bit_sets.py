@@ -41,12 +41,32 @@ class BitSet:
         """Exactly the rows that ``thin`` leaves out, whose hashes are certainly not in the set."""
         return rows.limit(0) if self.words is None else self._probe(rows, hash_column, found=False)
 
+    def with_tags(self, rows: DataFrame, hash_column: str, tags: Column, name: str) -> DataFrame:
+        """Repeat each row for those of its ``tags`` whose ``tagged`` hash may be in the set.
+
+        All tags of a hash share a word, so a row takes one lookup however many it has.
+        """
+        if self.words is None:
+            return rows.withColumn(name, F.explode(tags))
+        probed, bits = self._with_word(rows, hash_column)
+        wanted = _bits(tagged(hash_column, name))
+        tried = probed.withColumn(name, F.explode(tags))
+        return tried.where(F.col(bits).bitwiseAND(wanted).eqNullSafe(wanted)).drop(bits)
+
     def _probe(self, rows: DataFrame, hash_column: str, found: bool) -> DataFrame:
+        probed, bits = self._with_word(rows, hash_column)
+        is_set = F.col(bits).bitwiseAND(_bits(hash_column)).eqNullSafe(_bits(hash_column))
+        return probed.where(is_set == found).drop(bits)
+
+    def _with_word(self, rows: DataFrame, hash_column: str) -> tuple[DataFrame, str]:
         word, bits = (unused_name(rows, name) for name in self.words.columns)
         probed = rows.withColumn(word, _word(hash_column, self.size))
-        probed = probed.join(F.broadcast(self.words.toDF(word, bits)), word, "left")
-        is_set = F.col(bits).bitwiseAND(_bits(hash_column)).eqNullSafe(_bits(hash_column))
-        return probed.where(is_set == found).drop(word, bits)
+        return probed.join(F.broadcast(self.words.toDF(word, bits)), word, "left").drop(word), bits
+
+
+def tagged(hash_column: str, tag: str) -> str:
+    """SQL for the hash of a key together with an int ``tag``. The tag alters only the low bits."""
+    return f"({hash_column} ^ (shiftright(({tag} + 1L) * 2654435761L, 11) & {(1 << 18) - 1}))"
 
 
 def thin_to(rows: DataFrame, hashes: DataFrame) -> DataFrame:

@@ -6,13 +6,19 @@ falls on such a gram wherever the anchor occurs. A hit tells the offsets and len
 and the text is cut there and equi-joined to the anchors. Both sides may be large, and the work per
 text does not grow with the number of patterns that begin alike. Positions count bytes, because
 finding the n-th character of a string takes n steps.
+
+An index that is too large to broadcast is replaced by a Bloom filter. Either way the texts are
+searched where they lie, and about one row per occurrence of an anchor is shuffled.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.patterns import literal_pieces, matches
-from hearthlake.operators.bit_sets import BitSet
+from hearthlake.operators.bit_sets import BitSet, tagged
 from hearthlake.operators.frames import is_small, spread
 from hearthlake.operators.joins import join_to_one
 from hearthlake.operators.ordering import first_per_group
@@ -21,7 +27,7 @@ from hearthlake.sources.scratch import materialize
 # The stride k for anchors of at least so many bytes. Their grams are as wide as that length allows.
 STRIDES = {15: 8, 8: 5, 4: 3, 2: 2, 1: 1, 0: 1}
 
-# The share of the texts that is searched in advance, only to learn which grams are hot.
+# The share of the texts that is searched in advance, only to learn which anchors are hot.
 _SKEW_SAMPLE = 0.02
 
 
@@ -34,10 +40,13 @@ def like_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     anchored = materialize(_anchor(patterns))
     texts = spread(texts.where("text IS NOT NULL").selectExpr("text_id", "binary(text) AS text"))
-    found = join_to_one(_possible_cuts(texts, anchored), anchored, "anchor", "inner")
+    cut = _cutter(anchored)
+    sampled = None if is_small(anchored) else cut(texts.sample(_SKEW_SAMPLE, seed=0))
+    found = join_to_one(cut(texts), anchored, "anchor", "inner", skewed_like=sampled)
     holds = matches(F.col("text").cast("string"), F.col("pattern"))
     confirmed = found.where(F.col("anchor_suffices") | holds)
-    return confirmed.select("text_id", *patterns.columns).distinct()
+    # Dealt by text, the matches can be grouped or joined by it without another shuffle.
+    return confirmed.select("text_id", *patterns.columns).repartition("text_id").distinct()
 
 
 def _anchor(patterns: DataFrame) -> DataFrame:
@@ -58,41 +67,54 @@ def _anchor(patterns: DataFrame) -> DataFrame:
     return anchored.withColumn("anchor", F.col("anchor").cast("binary"))
 
 
-def _possible_cuts(texts: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The stretches of each text that may be an ``anchor``; only wildcards get the ``text``."""
+def _cutter(anchored: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A search for the stretches that may be an ``anchor``; only wildcards get the ``text``."""
     length = F.length("anchor")
     reach = F.coalesce(*(F.when(length >= least, least) for least in STRIDES))
-    reaches, anchors = anchored.agg(F.collect_set(reach), F.count("*")).first()
-    reaches = reaches or [0]
-    offsets = F.explode(F.sequence(F.lit(0), _stride() - 1))
-    indexed = anchored.withColumn("reach", reach).withColumn("offset", offsets)
+    sized = anchored.withColumns({"reach": reach, "length": length})
+    (sizes,) = sized.agg(F.collect_set(F.struct("reach", _form()))).first()
+    forms = {reach: sorted(form for of, form in sizes if of == reach) for reach in dict(sizes)}
+    reaches = sorted(forms) or [0]
+    indexed = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), _stride() - 1)))
     indexed = indexed.withColumn("gram", _gram("anchor", F.col("offset") + 1))
-    shape = F.struct("offset", length.alias("length"), "anchor_suffices")
-    grams = indexed.groupBy("gram").agg(F.collect_set(shape).alias("shapes"))
-    most_grams = STRIDES[max(reaches)]
-    if is_small(anchored, copies=most_grams):
-        return _cut(probes(texts, reaches).join(F.broadcast(grams), "gram"))
-
-    # Too many grams to broadcast: shuffle only likely positions and cuts, and without their texts.
-    hashes = indexed.select("gram").union(anchored.select(F.xxhash64("anchor")))
-    bits = BitSet.of(hashes, "gram", anchors * (most_grams + 1))
-    likely, sampled = (
-        bits.thin(probes(some, reaches).drop("text"), "gram")
-        for some in (texts, texts.sample(_SKEW_SAMPLE, seed=0))
+    if not forms or is_small(anchored, copies=STRIDES[max(reaches)]):
+        shape = F.struct("offset", "length", "anchor_suffices")
+        grams = indexed.groupBy("gram").agg(F.collect_set(shape).alias("shapes"))
+        return lambda texts: _cut(probes(texts, reaches).join(F.broadcast(grams), "gram"))
+
+    heads = sized.select(_head("anchor", F.lit(1)), _form())
+    hashes = (
+        indexed.selectExpr(f"{tagged('gram', 'offset')} AS key")
+        .union(heads.selectExpr(tagged("head", "form")))
+        .union(anchored.select(_whole()))
     )
-    hits = join_to_one(likely, grams, "gram", "inner", skewed_like=sampled)
-    cuts = _cut(hits.join(texts, "text_id")).withColumn("gram", F.xxhash64("anchor"))
-    return materialize(bits.thin(cuts, "gram").drop("gram"))
+    bits = BitSet.of(hashes, "key", hashes.agg(F.approx_count_distinct("key")).first()[0])
+    return partial(_filtered_cuts, bits=bits, forms=forms)
+
+
+def _filtered_cuts(texts: DataFrame, bits: BitSet, forms: Mapping[int, list[int]]) -> DataFrame:
+    """Ask the filter where an anchor may start, how long it may be there, and if it may be one."""
+    offsets = _by_reach({reach: list(range(STRIDES[reach])) for reach in forms})
+    hits = bits.with_tags(probes(texts, sorted(forms)), "gram", offsets, "offset")
+    start, form = F.col("position") - F.col("offset"), F.col("form")
+    heads = hits.select("text_id", "text", "reach", start.alias("start"), _head("text", start))
+    cuts = bits.with_tags(heads, "head", _by_reach(forms), "form").select(
+        "text_id",
+        F.when(form % 2 == 0, F.col("text")).alias("text"),
+        F.substring("text", F.col("start"), F.shiftright(form, 1)).alias("anchor"),
+        (form % 2 == 1).alias("anchor_suffices"),
+    )
+    return bits.thin(cuts.withColumn("key", _whole()), "key").select("text_id", "text", "anchor")
 
 
 def probes(texts: DataFrame, reaches: list[int]) -> DataFrame:
-    """Each text with each ``position`` and ``gram`` to look up for some keys of ``STRIDES``."""
+    """Each text with each ``position`` and ``gram`` to look up for a ``reach`` of ``STRIDES``."""
     stride, reach = _stride(), F.col("reach")
     last = F.when(reach > 0, F.length("text") - reach + stride)
     return (
         texts.withColumn("reach", F.explode(F.lit(reaches)))
         .withColumn("position", F.explode(F.sequence(stride, F.greatest(last, stride), stride)))
-        .select(*texts.columns, "position", _gram("text", F.col("position")).alias("gram"))
+        .withColumn("gram", _gram("text", F.col("position")))
     )
 
 
@@ -112,3 +134,21 @@ def _stride() -> Column:
 
 def _gram(text: str, position: Column) -> Column:
     return F.xxhash64("reach", F.substring(text, position, F.col("reach") - _stride() + 1))
+
+
+def _head(text: str, start: Column) -> Column:
+    """The hash of the first bytes from ``start``, as many as all anchors of the reach have."""
+    return F.xxhash64(F.substring(text, start, F.col("reach"))).alias("head")
+
+
+def _form() -> Column:
+    """An anchor's length and, in the lowest bit, whether finding it suffices."""
+    return (2 * F.col("length") + F.col("anchor_suffices").cast("int")).alias("form")
+
+
+def _whole() -> Column:
+    return F.xxhash64("anchor", "anchor_suffices")
+
+
+def _by_reach(lists: Mapping[int, list[int]]) -> Column:
+    return F.coalesce(*(F.when(F.col("reach") == of, F.lit(some)) for of, some in lists.items()))

@@ -215,3 +215,29 @@ def test_strided_probes_find_a_name_at_every_offset(spark, either_size):
 def test_names_of_eight_bytes_or_more_need_a_probe_at_a_third_of_the_positions(spark):
     texts = frame(spark, "text string", [("x" * 1200,)])
     assert probes(texts, [reach for reach in STRIDES if reach >= 8]).count() <= 400
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows all tasks write to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
+def test_common_syllables_of_many_names_shuffle_no_positions(spark, at_scale):
+    names = ["anab", "banana hill", "nanaba crossing", "ba_ana vale"]
+    texts = ["banana " * 50 + ("hill" if i < 3 else "road") for i in range(100)]
+    patterns = frame(spark, "name string", zip(names)).select(
+        containing(F.col("name")).alias("pattern")
+    )
+
+    def search():
+        found = like_join(frame(spark, "text_id int, text string", enumerate(texts)), patterns)
+        assert_rows(found, [(i, "%banana hill%") for i in range(3)])
+
+    assert shuffled_rows(spark, search) < 1000
