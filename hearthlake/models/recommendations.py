@@ -38,15 +38,17 @@ def recommend_homes(db: Database, n: int = 10, holdout_every: int | None = 5) ->
     order = ["area", F.desc("score"), "property_id"]
     lists = number_rows(_score_homes(db, members, saved, n), order, "position")
 
-    tops = lists.groupBy("area").agg(F.min("position").alias("position"))
-    picks = first_free_positions(
-        join_to_one(members, tops, "area", "inner").drop("saves"),
-        join_to_one(saved, lists, ["area", "property_id"], "inner"),
-        "buyer_id",
-        n,
-        "pick_no",
+    tops = lists.groupBy("area").agg(
+        F.min("position").alias("position"), F.max("position").alias("last")
     )
-    chosen = join_to_one(picks, lists, ["area", "position"], "inner")
+    starts = materialize(join_to_one(members.drop("saves"), tops, "area", "inner").drop("area"))
+    taken = join_to_one(saved, lists, ["area", "property_id"], "inner")
+    position = F.col("position")
+    picks = first_free_positions(starts, taken, "buyer_id", n, "pick_no")
+    picks = picks.where(position <= F.col("last")).drop("last")
+    # Most picks lie at the top of a list, which tells the hot ones without picking twice.
+    likely = starts.select(F.explode(F.sequence(position, position + n)).alias("position"))
+    chosen = join_to_one(picks, lists.drop("area"), "position", "inner", skewed_like=likely)
     return chosen.select("buyer_id", "pick_no", "property_id", "score")
 
 

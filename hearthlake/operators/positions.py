@@ -1,9 +1,10 @@
 """Reading ranked lists by position, so that a reader meets only the entries it needs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.operators.ordering import first_per_group
+from hearthlake.sources.scratch import with_known_size
 
 # The most positions that one row is expanded to in one task.
 _BLOCK = 10_000
@@ -28,16 +29,33 @@ def first_free_positions(
 ) -> DataFrame:
     """For each owner, the first ``n`` positions from its start that it has not taken.
 
-    The work is linear in the taken positions, however many of them one owner has.
+    The work is linear in the taken positions, however many of them one owner has. Positions are
+    shuffled as the bits of 64-bit words, and become rows only at the end.
 
     Args:
         starts: One row per ``owner`` with its first ``position``; other columns are kept.
         taken: Distinct pairs of ``owner`` and ``position``.
         name: The column that numbers an owner's positions from 1.
     """
-    taken = taken.select(owner, "position")
-    counts = taken.groupBy(owner).agg(F.count("*").alias("_taken"))
-    enough = F.coalesce("_taken", F.lit(0)) + n
-    candidates = expand_positions(starts.join(counts, owner, "left"), owner, enough).drop("_taken")
-    free = candidates.join(taken, [owner, "position"], "left_anti")
-    return first_per_group(free, [owner], ["position"], n, name)
+    word = F.shiftright("position", 6)
+    bits = F.expr("bit_or(shiftleft(1L, int(position & 63)))").alias("_bits")
+    held = with_known_size(taken.groupBy(owner, word.alias("position")).agg(bits))
+    counts = held.groupBy(owner).agg(F.sum(F.bit_count("_bits")).alias("_taken"))
+    spans = starts.join(counts, owner, "left")
+    spans = spans.withColumns({"_start": F.col("position"), "position": word})
+    last_word = F.shiftright(F.col("_start") + F.coalesce("_taken", F.lit(0)) + n, 6)
+    words = expand_positions(spans, owner, last_word - F.col("position") + 1)
+    from_start = "shiftleft(-1L, int(greatest(_start - 64 * position, 0)))"
+    unheld = F.expr(f"~coalesce(_bits, 0L) & {from_start}")
+    free = words.join(held, [owner, "position"], "left").withColumn("_free", unheld)
+    first = first_per_group(free.where("_free != 0"), [owner], ["position"], n)
+    so_far = Window.partitionBy(owner).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    counted = first.withColumn("_so_far", F.sum(F.bit_count("_free")).over(so_far))
+    onward = F.expr("shiftrightunsigned(_free, _bit)")
+    number = (F.col("_so_far") - F.bit_count(onward) + 1).cast("int")
+    return (
+        counted.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where((onward.bitwiseAND(1) == 1) & (number <= n))
+        .withColumn("position", 64 * F.col("position") + F.col("_bit"))
+        .select(owner, *starts.drop(owner).columns, number.alias(name))
+    )

@@ -241,3 +241,22 @@ def test_common_syllables_of_many_names_shuffle_no_positions(spark, at_scale):
         assert_rows(found, [(i, "%banana hill%") for i in range(3)])
 
     assert shuffled_rows(spark, search) < 1000
+
+
+def test_free_positions_are_not_shuffled_one_by_one(spark, at_scale):
+    rng = random.Random(2)
+    starts = [(owner, rng.randrange(200)) for owner in range(50)]
+    taken = {(owner, position) for owner in range(45) for position in rng.sample(range(300), 90)}
+    expected = [
+        (owner, position, pick)
+        for owner, start in starts
+        for pick, position in enumerate(
+            [p for p in range(start, 500) if (owner, p) not in taken][:70], 1
+        )
+    ]
+
+    def pick():
+        given = (frame(spark, "owner int, position bigint", sorted(of)) for of in (starts, taken))
+        assert_rows(positions.first_free_positions(*given, "owner", 70, "pick"), expected)
+
+    assert shuffled_rows(spark, pick) < len(expected) / 2
