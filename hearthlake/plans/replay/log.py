@@ -12,7 +12,7 @@ from hearthlake.changes.serving import serves
 from hearthlake.database import Change, Database
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import union_all
-from hearthlake.plans.replay.market import Market, play_market, prepare_orders
+from hearthlake.plans.replay.market import Market, market_decisions, play_market, prepare_orders
 from hearthlake.plans.replay.places import settle_places
 from hearthlake.plans.replay.retirements import refused_retirements
 from hearthlake.plans.replay.tables import final_tables
@@ -42,7 +42,8 @@ def replay_change_log(db: Database) -> Change:
     Agents' departures decide which homes are added, and the homes decide which agents may retire.
     That circle is broken by guessing the refused retirements from the tables on file and replaying
     until the guess proves right. Between two replays, the retirements are corrected until they
-    agree with the market as played, so a chain of them does not cost a replay each.
+    agree with the market as played, so a chain of them does not cost a replay each. Every replay
+    after the first covers only the homes that the corrections affect.
     """
     calls = agents.handover_calls(db)
     retirements = calls.where(agents.is_retirement() & F.col("heir_known"))
@@ -52,25 +53,33 @@ def replay_change_log(db: Database) -> Change:
         "handovers": partial(agents.settle_handovers, db, calls),
     }
     places, orders, (handovers, _) = run_together(db.spark, preparations).values()
-    departures, corrected = materialize(agents.departures(handovers.where(succeeded()))), True
+    departures = materialize(agents.departures(handovers.where(succeeded())))
+    market, corrected = None, True
     while corrected:
-        market, corrected = play_market(db, orders, places, departures), False
+        market, corrected = play_market(db, orders, places, departures, market), False
         while True:
-            blocked = refused_retirements(db, retirements, departures, market)
+            blocked = materialize(refused_retirements(db, retirements, departures, market))
             if agents.retirements_agree(handovers, blocked):
                 break
             logger.info("Correcting retirements")
             handovers, corrected = agents.decide_handovers(calls, blocked), True
             departures = materialize(agents.departures(handovers.where(succeeded())))
 
-    known = [places.decisions, market.decisions, decisions(handovers, "outcome", "agent_id")]
+    known = [
+        places.decisions,
+        market_decisions(db, orders, market),
+        decisions(handovers, "outcome", "agent_id"),
+    ]
     log = db[REQUEST_LOG.name].dropDuplicates(["request_seq"])
-    decided = materialize(
-        log.join(union_all(known), "request_seq", "left").fillna("unknown_kind", ["outcome"])
-    )
+    decided = log.join(union_all(known), "request_seq", "left").fillna("unknown_kind", ["outcome"])
+    results = {
+        "decided": partial(materialize, decided),
+        "tables": partial(final_tables, db, places, orders, market, departures),
+    }
+    decided, tables = run_together(db.spark, results).values()
     adds_with_new_id = succeeded() & is_kind(SALE, FINANCED_SALE, ADD_PROPERTY)
     return Change(
-        replaced=final_tables(db, places, orders, market, departures),
+        replaced=tables,
         inserted={AUDIT.name: audit_rows(market.sales.where(succeeded()), F.col("requested_at"))},
         counters=_highest_ids(db, decided, market),
         outcomes=decided.select(

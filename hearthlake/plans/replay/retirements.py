@@ -17,7 +17,7 @@ from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import max_before, running_totals, sum_before
 from hearthlake.plans.replay.market import Market
 from hearthlake.request_log import BEGINNING, succeeded
-from hearthlake.sources.scratch import materialize
+from hearthlake.sources.scratch import materialize, with_known_size
 
 
 def refused_retirements(
@@ -27,7 +27,7 @@ def refused_retirements(
     if retirements.isEmpty():
         return retirements.select("request_seq")
     retirees = distinct_keys(retirements, "agent_id")
-    routes = _routes(departures, retirees)
+    routes = materialize(_routes(departures, retirees))
     concerned = union_all([retirees, routes.select("agent_id")]).distinct()
 
     moving = materialize(_bookings(db, market, concerned))
@@ -74,7 +74,7 @@ def _bookings(db: Database, market: Market, agents: DataFrame) -> DataFrame:
         "slot", "seq", F.struct("seq", "agent_id").alias("assigned")
     )
     history = running_totals(
-        union_all([assigned, _listing_changes(db, market, slots)]),
+        with_known_size(union_all([assigned, _listing_changes(db, market, slots)])),
         ["slot", "seq", F.asc_nulls_first("delta")],
         open_before=sum_before(F.col("delta"), ["slot"]),
         holder=max_before(F.col("assigned"), ["slot"]),
@@ -95,7 +95,7 @@ def _listing_changes(db: Database, market: Market, slots: DataFrame) -> DataFram
     """+1 whenever a listing is made available and -1 when that ends."""
     events = slot_events(market.puts.where(succeeded())).unionByName(market.side_events)
     events = union_all([join_to_one(events, slots, "slot", "left_semi"), first_holders(db, slots)])
-    tenures = with_release_times(events).where(F.col("action").isin(HOLD, CLAIM))
+    tenures = with_release_times(with_known_size(events)).where(F.col("action").isin(HOLD, CLAIM))
     ends = F.stack(F.lit(2), F.coalesce("seq", F.lit(BEGINNING)), F.lit(1), "until", F.lit(-1))
     return _net(tenures.select("slot", ends.alias("seq", "delta")), "slot")
 

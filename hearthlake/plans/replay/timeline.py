@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.logic import is_true
-from hearthlake.operators.joins import flag_present
+from hearthlake.operators.frames import union_all
+from hearthlake.operators.joins import flag_present, join_to_one
 from hearthlake.operators.ordering import max_before, running_totals
 from hearthlake.request_log import BEGINNING
 from hearthlake.sources.scratch import materialize
 
+# The most writes and deletes of one row that are handed to each of its requests as arrays.
+HISTORY_LIMIT = 100
+
 
 def track_presence(
     requests: DataFrame, on_file: DataFrame, writes: Column, deletes: Column
@@ -17,7 +21,7 @@ def track_presence(
 
     ``present`` says whether the row exists, and ``removes`` whether this request deletes it.
     ``era`` is the last earlier request to delete it, which is the same throughout one life of the
-    row and differs between lives.
+    row and differs between lives. Only requests for a row with a long history are sorted.
 
     Args:
         on_file: The one key column, holding the keys that exist at the beginning.
@@ -26,12 +30,21 @@ def track_presence(
     """
     (key,) = on_file.columns
     seq = F.col("request_seq")
-    tracked = running_totals(
-        flag_present(requests, on_file, "_on_file"),
-        [key, seq],
-        _written=max_before(F.when(writes, seq), [key]),
-        _deleted=max_before(F.when(deletes, seq), [key]),
-    )
+    moments = {"_written": F.when(writes, seq), "_deleted": F.when(deletes, seq)}
+    events = requests.where(writes | deletes).withColumns(moments).select(key, *moments)
+    # Requests without a key share one history too, which a join would not find.
+    is_busy = (F.col("count") > HISTORY_LIMIT) | F.col(key).isNull()
+    busy = events.groupBy(key).count().where(is_busy)
+    busy = materialize(busy.select(F.struct(key).alias("_key")))
+    if busy.isEmpty():
+        tracked = _looked_up(requests, events, on_file)
+    else:
+        keyed, events = (rows.withColumn("_key", F.struct(key)) for rows in (requests, events))
+        quiet = (join_to_one(of, busy, "_key", "left_anti").drop("_key") for of in (keyed, events))
+        crowd = materialize(join_to_one(keyed, busy, "_key", "left_semi").drop("_key"))
+        latest = {name: max_before(moment, [key]) for name, moment in moments.items()}
+        in_order = running_totals(flag_present(crowd, on_file, "_on_file"), [key, seq], **latest)
+        tracked = _looked_up(*quiet, on_file).unionByName(in_order)
     written = F.coalesce("_written", F.when(F.col("_on_file"), BEGINNING))
     present = written.isNotNull() & ~is_true(F.col("_deleted") > written)
     return materialize(
@@ -44,6 +57,19 @@ def track_presence(
     )
 
 
+def _looked_up(requests: DataFrame, events: DataFrame, on_file: DataFrame) -> DataFrame:
+    """Add ``_on_file`` and the latest earlier one of each kind of ``events``, with one join."""
+    key, *kinds = events.columns
+    histories = (
+        union_all([events, on_file.withColumn("_on_file", F.lit(True))])
+        .repartition(key)
+        .groupBy(key)
+        .agg(F.max("_on_file").alias("_on_file"), *(F.collect_list(k).alias(k) for k in kinds))
+    )
+    latest = {k: F.expr(f"array_max(filter({k}, seq -> seq < request_seq))") for k in kinds}
+    return join_to_one(requests, histories, key).withColumns(latest)
+
+
 def removals(tracked: DataFrame, key: str) -> DataFrame:
     """For each key that was ever deleted, the first and the last request that did so."""
     seq = F.col("request_seq")

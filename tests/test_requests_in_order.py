@@ -8,6 +8,7 @@ import pytest
 from hearthlake import open_database
 from hearthlake.jobs import changes
 from hearthlake.plans.replay import log as replay
+from hearthlake.plans.replay import market as replayed_market
 from hearthlake.schema import BASE_TABLES, TABLES
 from tests.markets import random_market
 from tests.one_by_one import Office
@@ -206,3 +207,26 @@ def test_a_chain_of_dependent_retirements_does_not_replay_the_market_for_each(sp
     with patch.object(replay, "play_market", wraps=replay.play_market) as play:
         outcomes = changes.replay_change_log(spark, folder(**market), out_dir=out)
     assert outcomes.where("outcome = 'active_listings'").count() == 2 and play.call_count == 2
+
+
+def test_a_corrected_retirement_replays_only_the_homes_that_it_affects(spark, folder, out):
+    calls = [
+        ("sale", {"property_id": 0}),
+        ("reassign_agent", {"agent_id": 0, "new_agent_id": 0}),
+        ("import_property", {"csv_line": "9,,,,,,0"}),
+        ("delete_property", {"property_id": 9}),
+        ("sale", {"property_id": 1}),
+        ("put_listing", {"listing_id": 7, "property_id": 1, "status": "available"}),
+        ("sale", {"property_id": 2}),
+    ]
+    loans = [{"mortgage_id": 2, "property_id": 9}]
+    market = handover_market(3, [0, 1], []) | {"change_requests": log(*calls), "mortgages": loans}
+    track, homes = replayed_market.track_presence, []
+
+    def recording_track(requests, *arguments):
+        homes.append({home for (home,) in requests.select("property_id").collect()})
+        return track(requests, *arguments)
+
+    with patch.object(replayed_market, "track_presence", recording_track):
+        assert_same_replay(spark, folder(**market), out)
+    assert homes == [{0, 1, 2, 9}, {1, 9}]
