@@ -22,13 +22,17 @@ def backfill_neighborhoods(db: Database) -> Change:
     if "neighborhood_id" not in db["homes"].columns:
         db = db.apply(add_column(db, "homes", "neighborhood_id", "bigint"))
     homes = db["homes"]
-    old, new = F.col("neighborhood_id"), F.coalesce("detected_id", "neighborhood_id")
-    detected = homes.join(detect_neighborhoods(db, homes, "property_id"), "property_id", "left")
-    placed = materialize(detected.withColumns({"old_neighborhood_id": old, "neighborhood_id": new}))
-    moves = placed.where(~F.col("neighborhood_id").eqNullSafe(F.col("old_neighborhood_id")))
+    filed = homes.selectExpr("property_id", "neighborhood_id AS old_neighborhood_id")
+    detected = filed.join(detect_neighborhoods(db, homes, "property_id"), "property_id")
+    old = F.col("old_neighborhood_id")
+    moves = materialize(detected.where(~F.coalesce("detected_id", old).eqNullSafe(old)))
+    targets = moves.select("property_id", "detected_id").distinct()
+    placed = homes.join(targets, "property_id", "left").withColumn(
+        "neighborhood_id", F.coalesce("detected_id", "neighborhood_id")
+    )
     return Change(
         replaced={"homes": placed.select(*homes.columns)},
-        outcomes=moves.select("property_id", "old_neighborhood_id", "neighborhood_id"),
+        outcomes=moves.withColumnRenamed("detected_id", "neighborhood_id"),
         affected=moves,
         screened=True,
     )

@@ -1,8 +1,9 @@
 """The business cycle: all change jobs in turn, each on the tables that the last one left."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import wraps
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +80,18 @@ def _with_fresh_counters(job: Callable[..., Change]) -> Callable[..., Change]:
 
 
 def _market_size(spark: SparkSession, states: list[Database]) -> DataFrame:
-    def marks(stage: int, table: str) -> DataFrame:
-        tests = (f"{test} AS {name}" for name, (of, test) in _FIGURES.items() if of == table)
-        return states[stage][table].selectExpr(f"{stage} AS stage", *tests)
+    """The figures of each state. A table that several states share is counted once."""
+
+    def marks(table: str) -> Iterator[DataFrame]:
+        tests = [f"{test} AS {name}" for name, (of, test) in _FIGURES.items() if of == table]
+        versions = enumerate(state[table] for state in states)
+        for _, alike in groupby(versions, lambda version: set(version[1].inputFiles())):
+            stages, (rows, *_) = zip(*alike)
+            yield rows.selectExpr(f"{stages[0]} AS since", f"{stages[-1]} AS until", *tests)
 
-    stages = range(len(states))
     tables = dict.fromkeys(table for table, _ in _FIGURES.values())
-    every_stage = literal_frame(spark, [{"stage": stage} for stage in stages], "stage int")
-    rows = union_all([every_stage, *(marks(stage, table) for stage in stages for table in tables)])
-    return rows.groupBy("stage").agg(*(F.count_if(name).alias(name) for name in _FIGURES))
+    always = literal_frame(spark, [{"since": 0, "until": len(states) - 1}], "since int, until int")
+    rows = union_all([always, *(version for table in tables for version in marks(table))])
+    counts = rows.groupBy("since", "until").agg(*(F.count_if(of).alias(of) for of in _FIGURES))
+    by_stage = counts.withColumn("stage", F.explode(F.sequence("since", "until"))).groupBy("stage")
+    return by_stage.agg(*(F.sum(name).alias(name) for name in _FIGURES))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from hearthlake.jobs import reports
 from hearthlake.jobs.catalog import JOBS
+from hearthlake.plans import business_cycle
 
 PAIRWISE_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -109,3 +110,21 @@ def test_a_month_of_handovers_takes_few_passes(spark, data_root):
     before = scheduler.numTotalJobs()
     JOBS["reassign_agents"](spark, str(data_root / "sf0.1")).collect()
     assert scheduler.numTotalJobs() - before <= 41
+
+
+def test_a_backfill_writes_whole_homes_once(spark, sample, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        written.extend(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    JOBS["backfill_neighborhoods"](spark, sample)
+    assert written.count("address") == 1
+
+
+def test_stages_that_share_a_table_count_it_once(spark, database, plan_of):
+    sizes = business_cycle._market_size(spark, [database(agents=[(1,), (2,)])] * 3)
+    assert plan_of(sizes).count("Location: ") <= 6
+    assert dict(sizes.select("stage", "total_agents").collect()) == {0: 2, 1: 2, 2: 2}
