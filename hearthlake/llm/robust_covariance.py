@@ -18,8 +18,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.operators.frames import union_all
+from hearthlake.operators.frames import input_bytes, shuffle_partitions, union_all
 from hearthlake.operators.joins import join_to_one
+from hearthlake.session import temporary_settings
 from hearthlake.sources.scratch import frees_scratch, materialize
 
 # Rings per unit of log squared distance; each is about 3% wider than the one inside it.
@@ -31,6 +32,13 @@ REWEIGHTED_SHARE = 0.975
 # Keeps a prior invertible where a coordinate has the same value in all points.
 _LEAST_VARIANCE = 1e-6
 
+# One task merges the partial sums of this many bytes of stored points.
+_BYTES_PER_MERGE = 16 << 20
+
+# The steps are many and short, and the sizes of their inputs are known. Planning them anew after
+# every stage, and generating Java for it, gains nothing and takes much of the coordinator's memory.
+_PLANNED_ONCE = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+
 
 @frees_scratch
 def fit_robust_models(
@@ -47,28 +55,42 @@ def fit_robust_models(
         prior_weight: As how many points the prior's covariance counts. Its center counts as one.
         tolerance: A group is done when a step lowers its log determinant by no more than this.
     """
-    size, settled = (points.select(F.size("point")).first() or [1])[0], []
-    priors = materialize(priors or _rough_priors(points, size))
-
-    def estimates(moments: DataFrame, share: float) -> DataFrame:
-        model = _model(size, _shrinkage(share, size), prior_weight)
-        return moments.join(priors, "group").withColumn("model", model)
-
+    with temporary_settings(points.sparkSession, _PLANNED_ONCE):
+        size = (points.select(F.size("point")).first() or [1])[0]
+        tasks = input_bytes(points) // _BYTES_PER_MERGE + 1
+        tasks = min(tasks, shuffle_partitions(points.sparkSession))
+        priors = materialize((priors or _rough_priors(points, size)).coalesce(tasks))
+        settled = _concentrate(points, priors, size, tasks, prior_weight, tolerance)
+
+        is_inlier = squared_distance(size) <= chi_square_quantile(REWEIGHTED_SHARE, size)
+        fits = join_to_one(points, settled, "group", "inner")
+        inliers = fits.withColumn("share", is_inlier.cast("double")).groupBy("group")
+        parts = union_all([inliers.agg(*_moment_sums(size, "share")), priors]).coalesce(tasks)
+        model = _model(size, _shrinkage(REWEIGHTED_SHARE, size), prior_weight).alias("model")
+        return materialize(_totals(parts, size, "1", "prior").select("group", model))
+
+
+def _concentrate(
+    points: DataFrame,
+    priors: DataFrame,
+    size: int,
+    tasks: int,
+    prior_weight: float,
+    tolerance: float,
+) -> DataFrame:
+    """Each group's ``model`` after the first step that makes no progress."""
+    model, settled = _model(size, _shrinkage(0.5, size), prior_weight).alias("model"), []
+    progress = (F.col("log_det_before") - F.col("model.log_det") > tolerance).alias("progress")
     # A start describes no half of its group, so any first step counts as progress.
     start = F.col("prior").withField("log_det", F.lit(math.inf))
-    active = priors.select("group", start.alias("model"))
+    active = priors.select("group", "prior", start.alias("model"))
     while True:
-        stepped = estimates(_closest_half(join_to_one(points, active, "group", "inner"), size), 0.5)
-        progress = F.col("log_det_before") - F.col("model.log_det") > tolerance
-        step = materialize(stepped.select("group", "model", progress.alias("progress")))
-        settled.append(step.where(~F.col("progress")))
-        if (active := step.where("progress").drop("progress")).isEmpty():
-            break
-    is_inlier = squared_distance(size) <= chi_square_quantile(REWEIGHTED_SHARE, size)
-    fits = join_to_one(points, union_all(settled), "group", "inner")
-    moments = fits.withColumn("share", is_inlier.cast("double")).groupBy("group")
-    moments = moments.agg(*_moment_sums(size, "share"))
-    return materialize(estimates(moments, REWEIGHTED_SHARE).select("group", "model"))
+        halves = _closest_half(points, active, size, tasks)
+        stepped = halves.select("group", "prior", "log_det_before", model)
+        step = materialize(stepped.select("group", "prior", "model", progress))
+        settled.append(step.where(~F.col("progress")).select("group", "model"))
+        if (active := step.where("progress")).isEmpty():
+            return union_all(settled)
 
 
 def squared_distance(size: int) -> Column:
@@ -121,23 +143,25 @@ def _moment_sums(size: int, share: str = "1") -> list[Column]:
     return [F.expr(f"sum({share} * {value}) AS {name}") for name, value in _moments(size).items()]
 
 
-def _closest_half(fits: DataFrame, size: int) -> DataFrame:
-    """Per ``group``, the moments of the half that is closest under ``model``."""
+def _closest_half(points: DataFrame, active: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Per ``active`` group, its ``prior`` and the moments of the half closest to its ``model``."""
+    fits = join_to_one(points, active.select("group", "model"), "group", "inner")
     ring = F.floor(F.log(F.greatest(squared_distance(size), F.lit(1e-6))) * RINGS)
-    rings = fits.groupBy("group", ring.alias("ring")).agg(
-        *_moment_sums(size), F.max("model.log_det").alias("log_det_before")
-    )
+    rings = fits.groupBy("group", ring.alias("ring")).agg(*_moment_sums(size))
+    before = active.selectExpr("group", "prior", "model.log_det AS log_det_before")
     group = Window.partitionBy("group")
     half = F.ceil(F.sum("weight").over(group) / 2)
     inside = F.sum("weight").over(group.orderBy("ring")) - F.col("weight")
     share = F.least(F.greatest((half - inside) / F.col("weight"), F.lit(0.0)), F.lit(1.0))
-    sums = (F.expr(f"sum(share * {name}) AS {name}") for name in _moments(size))
-    return (
-        rings.repartition("group")
-        .withColumn("share", share)
-        .groupBy("group")
-        .agg(*sums, F.max("log_det_before").alias("log_det_before"))
-    )
+    parts = union_all([rings, before]).coalesce(tasks).withColumn("share", share)
+    return _totals(parts, size, "share", "prior", "log_det_before").coalesce(tasks)
+
+
+def _totals(parts: DataFrame, size: int, share: str, *carried: str) -> DataFrame:
+    """The moments of each group that has any. One further row of it holds the ``carried``."""
+    sums = (F.expr(f"sum({share} * {name}) AS {name}") for name in _moments(size))
+    values = (F.any_value(name, True).alias(name) for name in carried)
+    return parts.groupBy("group").agg(*sums, *values).where(F.col("weight").isNotNull())
 
 
 def _model(size: int, shrinkage: float, prior_weight: float) -> Column:

@@ -62,6 +62,19 @@ def test_a_third_of_outliers_does_not_bend_a_model(spark):
         assert model["log_det"] == pytest.approx(np.log(np.linalg.det(estimate)))
 
 
+def test_a_fit_takes_few_jobs_and_leaves_the_settings_as_they_were(spark):
+    cloud = np.random.default_rng(2).normal(size=(300, 2))
+    values = [(number % 3, list(point)) for number, point in enumerate(cloud)]
+    points = frame(spark, "group int, point array<double>", values)
+    scheduler, settings = spark.sparkContext._jsc.sc().dagScheduler(), spark.conf.getAll
+    before = scheduler.numTotalJobs()
+    # No step but the first can gain this much, so there are exactly two.
+    models = fit_robust_models(points, tolerance=1e9)
+    assert scheduler.numTotalJobs() - before <= 12
+    assert sorted(rows(models, "group")) == [(0,), (1,), (2,)]
+    assert spark.conf.getAll == settings
+
+
 def plain_distances(cloud: np.ndarray) -> np.ndarray:
     """Squared distances of points in a plane under their reweighted estimate, found by sorting."""
 
