@@ -18,6 +18,7 @@ from hearthlake.database import Change, Database
 from hearthlake.functions.clock import EXPORT_DATE
 from hearthlake.operators.frames import literal_frame, union_all
 from hearthlake.schema import AUDIT, AVAILABLE
+from hearthlake.session import hashed_joins
 from hearthlake.sources.scratch import output_folder
 from hearthlake.sources.warehouse import Warehouse
 
@@ -62,10 +63,11 @@ def run_business_cycle(
         (reassign_agents, {}),
     ):
         stage = _with_fresh_counters(job)
-        if hasattr(job, "pending"):
-            states.append(warehouse.serve(stage).db)
-        else:
-            states.append(warehouse.run(job.__name__, stage, **options).db)
+        with hashed_joins(spark):
+            if hasattr(job, "pending"):
+                states.append(warehouse.serve(stage).db)
+            else:
+                states.append(warehouse.run(job.__name__, stage, **options).db)
     return _market_size(spark, states)
 
 

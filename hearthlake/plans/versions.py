@@ -10,10 +10,12 @@ from hearthlake.errors import VerificationError
 from hearthlake.operators.concurrency import run_together
 from hearthlake.operators.frames import union_all
 from hearthlake.quality.differences import diff_table
+from hearthlake.session import hashed_joins
 from hearthlake.sources.filesystem import require_apart
+from hearthlake.sources.manifest import StoredTable
 from hearthlake.sources.scratch import output_folder
 from hearthlake.sources.sinks import write_report
-from hearthlake.sources.warehouse import open_database
+from hearthlake.sources.warehouse import read_manifest
 
 # The tables whose first column identifies a row even before validation.
 KEYED_TABLES = (
@@ -40,23 +42,50 @@ def diff_versions(
 
     A version is a folder of tables or a warehouse, the latter optionally as of one of its steps.
     The differing rows go to ``<out_dir>/<table>`` with their old and new values, and the tables'
-    sizes are checked against them.
+    sizes are checked against them. Rows in files that both versions share need no comparison.
     """
     root = output_folder(spark, out_dir, "diff")
     require_apart(spark, root, data_dir, new_dir)
-    old, new = open_database(spark, data_dir, old_step), open_database(spark, new_dir, new_step)
-    comparisons = {name: partial(_compare, old[name], new[name], root, name) for name in tables}
-    return union_all(run_together(spark, comparisons).values())
+    old = read_manifest(spark, data_dir, old_step).tables
+    new = read_manifest(spark, new_dir, new_step).tables
+    actions = {name: partial(_compare, spark, old[name], new[name], root, name) for name in tables}
+    with hashed_joins(spark):
+        return union_all(run_together(spark, actions).values())
 
 
-def _compare(old: DataFrame, new: DataFrame, root: str, name: str) -> DataFrame:
-    written = write_report(diff_table(old, new), f"{root}/{name}")
+def _compare(
+    spark: SparkSession, old: StoredTable, new: StoredTable, root: str, name: str
+) -> DataFrame:
+    written = write_report(diff_table(*_rows_to_pair(spark, old, new)), f"{root}/{name}")
     kind = F.col("change_type")
     signs = [
-        old.select(F.lit(1).alias("sign")),
+        old.read(spark).select(F.lit(1).alias("sign")),
         written.select(F.when(kind == "inserted", 1).when(kind == "deleted", -1).alias("sign")),
-        new.select(F.lit(-1).alias("sign")),
+        new.read(spark).select(F.lit(-1).alias("sign")),
     ]
     if surplus := union_all(signs).agg(F.sum("sign")).first()[0]:
         raise VerificationError(f"The differences in {name} leave {surplus} rows unexplained")
     return written.select(F.lit(name).alias("table_name"), "row_id", kind, "changed_columns")
+
+
+def _rows_to_pair(
+    spark: SparkSession, old: StoredTable, new: StoredTable
+) -> tuple[DataFrame, DataFrame]:
+    """Both versions, less the files they share if each row there would only meet itself."""
+    read_alike = (old.ddl, old.layout) == (new.ddl, new.layout) and not (old.patches or new.patches)
+    if read_alike and (files := old.files(spark) & new.files(spark)):
+        shared, before = (table.read(spark) for table in old.split(spark, files))
+        after = new.split(spark, files)[1].read(spark)
+        if _ids_stand_alone(shared, before.union(after)):
+            return before, after
+    return old.read(spark), new.read(spark)
+
+
+def _ids_stand_alone(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether each of ``rows`` has an id that occurs nowhere else, there or among ``others``."""
+    row_id = F.col(rows.columns[0]).alias("row_id")
+    ids = rows.select(row_id, F.lit(True).alias("own")).union(others.select(row_id, F.lit(False)))
+    # Ids hardly ever repeat, so counting them ahead of the shuffle would save nothing.
+    uses = ids.repartition("row_id").groupBy("row_id")
+    clashes = F.expr("any(own) AND (count(*) > 1 OR row_id IS NULL) AS clashes")
+    return uses.agg(clashes).where("clashes").isEmpty()

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit the jobs. Results are the same on any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import RLock
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most shuffled bytes from which a task builds a hash table, which cannot spill.
+MAX_HASHED_BYTES = 16 << 20
+
 _settings_lock = RLock()
 
 
@@ -50,3 +53,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def hashed_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block, a join sorts neither side if all partitions of one prove small enough to hash.
+
+    Partitions are not merged beyond that size. Other joins sort and spill as usual.
+    """
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(merged))
+    limits = {
+        merged: str(min(usual, MAX_HASHED_BYTES)),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(MAX_HASHED_BYTES),
+    }
+    return temporary_settings(spark, limits)

@@ -10,10 +10,11 @@ from hearthlake import Change, Warehouse, open_database
 from hearthlake.changes.deletes import delete_where
 from hearthlake.changes.rows import insert_rows, update_where
 from hearthlake.database import DELETED, Edit, Upsert
-from hearthlake.errors import DataError
+from hearthlake.errors import DataError, VerificationError
 from hearthlake.jobs import changes
 from hearthlake.plans.statements import publish_statement
 from hearthlake.plans.versions import diff_versions
+from hearthlake.quality.differences import diff_table
 from hearthlake.sources.sinks import read_report
 from tests.support import assert_rows, frame, rows
 
@@ -120,6 +121,38 @@ def test_versions_differ_only_in_what_stayed_changed(spark, folder, out, tmp_pat
     assert diff_versions(spark, out, out, old_step="empty", tables=["agents"]).count() == 3
 
 
+def test_versions_pair_no_rows_of_files_that_they_share(spark, folder, out, monkeypatch):
+    source, paired = folder(agents=[(1, "Ada"), (2, "Bo")]), []
+    Warehouse(spark, out, source).run("add", inserting({"name": "Cy"}), table="agents")
+
+    def recording_diff(old, new):
+        paired.append((rows(old, "agent_id"), rows(new, "agent_id")))
+        return diff_table(old, new)
+
+    monkeypatch.setattr("hearthlake.plans.versions.diff_table", recording_diff)
+    found = diff_versions(spark, source, out, tables=["agents"])
+    assert_rows(found, [("agents", 3, "inserted", None)])
+    assert paired == [([], [(3,)])]
+
+
+def test_versions_notice_an_id_that_a_shared_file_has_too(spark, out):
+    warehouse = Warehouse(spark, out)
+    first, again = (frame(spark, "key int, step int", [(1, step)]) for step in range(2))
+    warehouse.run("first", lambda _: Change(inserted={"state": first}))
+    warehouse.run("again", lambda _: Change(inserted={"state": again}))
+    with pytest.raises(VerificationError, match="unexplained"):
+        diff_versions(spark, out, out, old_step="first", tables=["state"])
+
+
+def test_versions_differ_by_a_patch_over_shared_files(spark, out):
+    warehouse = Warehouse(spark, out, max_patches=1)
+    first, patch = (frame(spark, "key int, step int", [(1, step)]) for step in range(2))
+    warehouse.run("first", lambda _: Change(inserted={"state": first}))
+    warehouse.run("patch", lambda _: Change(upserted={"state": Upsert(patch, ["key"])}))
+    found = diff_versions(spark, out, out, old_step="first", tables=["state"])
+    assert_rows(found, [("state", 1, "updated", "step")])
+
+
 def test_merged_buyers_lose_no_record_and_free_no_id(spark, folder, out):
     source = folder(
         buyers=[(1, "", "a"), (2, "", "A")],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from hearthlake.jobs import reports
 from hearthlake.jobs.catalog import JOBS
 from hearthlake.plans import business_cycle
+from hearthlake.session import hashed_joins
 
 PAIRWISE_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -128,3 +129,12 @@ def test_stages_that_share_a_table_count_it_once(spark, database, plan_of):
     sizes = business_cycle._market_size(spark, [database(agents=[(1,), (2,)])] * 3)
     assert plan_of(sizes).count("Location: ") <= 6
     assert dict(sizes.select("stage", "total_agents").collect()) == {0: 2, 1: 2, 2: 2}
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "ShuffledHashJoin"), (100, "SortMergeJoin")])
+def test_joins_are_hashed_only_if_a_side_fits(spark, at_scale, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr("hearthlake.session.MAX_HASHED_BYTES", limit)
+    with hashed_joins(spark):
+        joined = spark.range(2000).join(spark.range(0, 2000, 2), "id")
+        assert len(joined.collect()) == 1000
+    assert join in plan_of(joined).partition("== Initial Plan ==")[0]
