discover_dependencies: bound what each task has to count

Symptom: On large tables the search spilled, because each task counted value pairs in a hash table that grew with the input.
Evidence: On 1 million homes the two pair-counting stages held 256 MB in a task, with up to 21 nine-column pairs per row and a fixed number of partitions.
Fix: Deal rows out by the pairs they yield and scale the partitions to match; keep pairs to five columns, and leave out those with a text that occurs only once.
Effect: at 1 GB of input CPU 2115 -> 858 s, shuffle 4.84 -> 4.35 GB, spill 2.10 -> 0.00 GB, read 1.59 -> 1.10 GB, longest task 83 -> 11 s, peak JVM execution memory of a task 1078 -> 369 MB; at 6 GB of input CPU 12185 -> 4929 s, shuffle 28.42 -> 31.82 GB, spill 26.95 -> 0.00 GB, read 9.55 -> 7.72 GB, longest task 88 -> 26 s, peak JVM execution memory of a task 1443 -> 1409 MB; with hot keys, at 1 GB of input CPU 1341 -> 952 s, shuffle 4.70 -> 4.17 GB, spill 1.93 -> 0.00 GB, read 1.59 -> 1.10 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 1141 -> 369 MB.

@@ -3,19 +3,30 @@
 A table is in Boyce-Codd normal form if every set of columns that determines another is a key.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import combinations, count, permutations
+from math import ceil, comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.database import Database
 from hearthlake.operators.bit_sets import thin_to
-from hearthlake.operators.frames import distinct_keys, empty_frame, spread, union_all
+from hearthlake.operators.frames import (
+    distinct_keys,
+    empty_frame,
+    input_bytes,
+    shuffle_partitions,
+    spread,
+    union_all,
+)
 from hearthlake.operators.joins import Skew, join_to_one
 from hearthlake.quality.groups import fingerprint, stack_values, with_labels
 from hearthlake.quality.profile import table_stats
 from hearthlake.schema import BASE_TABLES
+from hearthlake.session import hashed_joins, temporary_settings
 from hearthlake.sources.scratch import materialize
 
 # Besides the primary keys, the column sets on which the design takes a position.
@@ -33,6 +44,11 @@ DETERMINANTS = {
 
 _FIGURES = ("group_cnt", "repeated_groups", "conflicting_groups")
 
+# A task counts in a hash table, with about 100 bytes for each different value or pair of values.
+# It is given the values of so many stored bytes, or so many pairs.
+PROFILED_BYTES_PER_TASK = 4 << 20
+COUNTED_PAIRS_PER_TASK = 1_000_000
+
 
 def check_dependencies(
     db: Database, determinants: Mapping[str, Sequence[Sequence[str]]] = DETERMINANTS
@@ -112,11 +128,21 @@ def discover_dependencies(
         group_cnt.alias("group_cnt"),
         (F.col("row_cnt") - group_cnt).alias("repeats"),
     )
-    columns = materialize(columns)
-    repeating = {(name, column) for name, column, *_ in columns.where("repeats > 0").collect()}
+    stored_bytes = sum(input_bytes(db[name]) for name in tables)
+    with _shuffled_into(db.spark, ceil(stored_bytes / PROFILED_BYTES_PER_TASK)):
+        columns = materialize(columns)
+    found = columns.where("repeats > 0").collect()
+    repeating = {(row.table_name, row.determinant) for row in found}
+    row_counts = {row.table_name: row.group_cnt + row.repeats for row in found}
+    widths = Counter(name for name, _ in repeating)
+    tasks = {
+        name: ceil(row_counts[name] * comb(width, 2) / COUNTED_PAIRS_PER_TASK)
+        for name, width in widths.items()
+    }
+    with _shuffled_into(db.spark, sum(tasks.values())):
+        agreeing = materialize(_agreeing_repeats(db, tables, repeating, tasks))
     rows_to_remove = F.col("repeats") - F.col("agreeing_repeats")
-    pairs = _agreeing_repeats(db, tables, repeating).join(columns, ["table_name", "determinant"])
-    return pairs.select(
+    return agreeing.join(columns, ["table_name", "determinant"]).select(
         "table_name",
         "determinant",
         "dependent",
@@ -126,13 +152,28 @@ def discover_dependencies(
     )
 
 
+@contextmanager
+def _shuffled_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Shuffle into at least so many partitions, merged only while they are small enough to hash."""
+    with hashed_joins(spark):
+        partitions = max(partitions, shuffle_partitions(spark))
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            yield
+
+
 def _agreeing_repeats(
-    db: Database, tables: Sequence[str], repeating: Collection[tuple[str, str]]
+    db: Database,
+    tables: Sequence[str],
+    repeating: Collection[tuple[str, str]],
+    tasks: Mapping[str, int],
 ) -> DataFrame:
     """Per ordered pair, the rows beyond the first that hold their group's commonest dependent.
 
     Two values that occur together only once add nothing. Only pairs of ``repeating`` columns are
-    therefore counted, and single occurrences are dropped after the first shuffle.
+    therefore counted, and single occurrences are dropped once their counts have been shuffled.
+
+    Args:
+        tasks: How many of them share the counting of each table's pairs.
     """
     pairs = [(name, pair) for name in tables for pair in combinations(db[name].columns, 2)]
     stacks = [empty_frame(db.spark, "set_no int, bigint_0 bigint")]
@@ -140,7 +181,7 @@ def _agreeing_repeats(
         columns = [column for column in db[name].columns if (name, column) in repeating]
         sets = {n: pair for n, pair in _numbered_sets(pairs, name).items() if {*pair} <= {*columns}}
         if sets:
-            stacks.append(stack_values(spread(_texts_as_ids(db[name].select(*columns))), sets))
+            stacks.append(_value_pairs(db[name].select(*columns), sets, tasks[name]))
     together = union_all(stacks)
     joint = together.groupBy(*together.columns).count().where(F.col("count") > 1)
 
@@ -164,14 +205,41 @@ def _agreeing_repeats(
     return with_labels(measured, labels, "table_name", "determinant", "dependent").fillna(0)
 
 
-def _texts_as_ids(rows: DataFrame) -> DataFrame:
-    """Replace each text by a number of its own, since every pair would else shuffle it anew."""
+def _value_pairs(rows: DataFrame, sets: Mapping[int, Sequence[str]], tasks: int) -> DataFrame:
+    """Each row's values for each pair of columns, unless one is a text that no other row has."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    coded = spread(_texts_as_ids(_widened(rows), texts))
+    if tasks > 1:
+        # The partition id spreads rows that are alike.
+        coded = coded.repartition(tasks, *coded.columns, F.spark_partition_id())
+    stacked = stack_values(coded, sets)
+    for side in (0, 1):
+        if with_text := [number for number, pair in sets.items() if pair[side] in texts]:
+            is_lone_text = F.col("set_no").isin(with_text) & F.col(f"bigint_{side}").isNull()
+            stacked = stacked.where(~is_lone_text)
+    return stacked
+
+
+def _widened(rows: DataFrame) -> DataFrame:
+    """Integers and dates as bigint, since each further type adds two columns to every pair."""
+    numbers = {"int": F.col, "date": F.unix_date}
+    return rows.withColumns(
+        {name: numbers[kind](name).cast("bigint") for name, kind in rows.dtypes if kind in numbers}
+    )
+
+
+def _texts_as_ids(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Replace each text by a number of its own, since every pair would else shuffle it anew.
+
+    A null becomes -1, and a text that occurs only once becomes null.
+    """
     coded, skew = rows, Skew(rows, *texts)
     for name in texts:
-        ids = distinct_keys(rows, name).withColumn("_id", F.monotonically_increasing_id())
+        repeated = rows.groupBy(name).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        ids = distinct_keys(repeated, name).withColumn("_id", F.monotonically_increasing_id())
         coded = join_to_one(coded, materialize(ids), name, skewed_like=skew)
-        coded = coded.withColumn(name, F.col("_id")).drop("_id")
+        coded = coded.withColumn(name, F.when(F.isnull(name), -1).otherwise(F.col("_id")))
+        coded = coded.drop("_id")
     return coded
 
 

@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -129,6 +129,21 @@ def settings(spark, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def stages_of(spark, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets skipped stages first, however recent they are.
+    known = (stage for stage in sorted(stages) if tracker.getStageInfo(stage))
+    attempts = map(context.statusStore().lastStageAttempt, known)
+    return [attempt for attempt in attempts if attempt.numCompleteTasks()]
+
+
 @contextmanager
 def interrupted_at(step: str, published: bool = False):
     """Expect the block to stop at a warehouse step, just before or just after it is published."""

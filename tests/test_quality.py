@@ -1,14 +1,19 @@
 """Profiles and sketches against exact figures from DuckDB."""
 
+from collections import Counter, defaultdict
+from datetime import date
+from itertools import permutations
+
 import pytest
 
+from hearthlake.database import Database
 from hearthlake.jobs import quality, reports
-from hearthlake.quality.dependencies import check_dependency
+from hearthlake.quality.dependencies import check_dependency, discover_dependencies
 from hearthlake.quality.groups import fingerprint
 from hearthlake.quality.profile import MAIN_TABLES, SKEW_PRONE_COLUMNS
 from hearthlake.schema import BASE_TABLES
 from tests.markets import random_market
-from tests.support import assert_rows, duckdb_over, frame, rows
+from tests.support import assert_rows, duckdb_over, frame, rows, stages_of
 
 
 @pytest.fixture(params=["large", "messy"])
@@ -110,3 +115,54 @@ def test_a_hash_collision_hides_no_conflict(spark, monkeypatch):
     monkeypatch.setattr("hearthlake.quality.dependencies.fingerprint", weak_at_first)
     table = frame(spark, "x int, y int", [(1, 1), (1, 2), (2, 3), (2, 3)])
     assert rows(check_dependency(table, ["x"], ["y"]), "conflicting_groups") == [(1,)]
+
+
+def discovered(spark, ddl: str, values: list[tuple]) -> list[tuple]:
+    db = Database(spark, {"given": frame(spark, ddl, values)})
+    found = discover_dependencies(db, ["given"])
+    return rows(found, "determinant", "dependent", "group_cnt", "rows_to_remove")
+
+
+@pytest.mark.parametrize("pairs_per_task", [50, 1_000_000])
+def test_discovery_tells_nulls_from_lone_texts(spark, at_scale, monkeypatch, pairs_per_task):
+    limit = "hearthlake.quality.dependencies.COUNTED_PAIRS_PER_TASK"
+    monkeypatch.setattr(limit, pairs_per_task)
+    values = [
+        (
+            [None, "", "a", "A", f"lone {i}"][i % 5],
+            [None, -1, 0][i % 3],
+            [None, date(1969, 12, 31), date(1970, 1, 1), date(2025, 1, 1)][i % 4],
+            [None, 0.0, -0.0, 1.5][i // 10],
+            [None, "b", f"lone {i}"][i // 15],
+        )
+        for i in range(40)
+    ]
+    values += values[:3]
+    expected = []
+    for (left, determinant), (right, dependent) in permutations(enumerate("snedt"), 2):
+        groups = defaultdict(Counter)
+        for row in values:
+            groups[row[left]][row[right]] += 1
+        kept = sum(max(group.values()) for group in groups.values())
+        expected.append((determinant, dependent, len(groups), len(values) - kept))
+    ddl = "s string, n int, e date, d double, t string"
+    assert sorted(discovered(spark, ddl, values)) == sorted(expected)
+
+
+def test_discovery_gives_no_task_more_pairs_as_tables_grow(spark, at_scale, monkeypatch):
+    limit = "hearthlake.quality.dependencies.COUNTED_PAIRS_PER_TASK"
+    monkeypatch.setattr(limit, 1000, raising=False)
+    ddl = ", ".join(f"c{column} bigint" for column in range(8))
+    values = [(i % 999,) * 8 for i in range(1000)]
+    stages = stages_of(spark, lambda: discovered(spark, ddl, values))
+    counting = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+    merging = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert 20_000 < counting.shuffleWriteRecords() <= 1000 * counting.numTasks()
+    assert 20_000 < merging.shuffleReadRecords() <= 1000 * merging.numTasks()
+
+
+def test_discovery_pairs_no_text_that_occurs_once(spark, at_scale):
+    ddl = "name string, " + ", ".join(f"c{column} int" for column in range(8))
+    values = [(f"name {i % 999}", *[i % 2] * 8) for i in range(1000)]
+    stages = stages_of(spark, lambda: discovered(spark, ddl, values))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(values)
