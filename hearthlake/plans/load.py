@@ -1,19 +1,21 @@
 """Building the database from CSV exports."""
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.database import Change, Database, create_tables
 from hearthlake.errors import DataError, require_empty
 from hearthlake.operators.concurrency import run_together
-from hearthlake.operators.frames import literal_frame, union_all
+from hearthlake.operators.frames import is_small, literal_frame, union_all
 from hearthlake.operators.joins import join_to_one
 from hearthlake.quality.screening import with_violations
-from hearthlake.schema import BASE_TABLES, HOME_RECORD, IDENTITY_COLUMNS, Table
+from hearthlake.schema import BASE_TABLES, HOME_RECORD, IDENTITY_COLUMNS, ForeignKey, Table
 from hearthlake.sources.csv_files import MALFORMED_RECORD, read_csv, write_csv
 from hearthlake.sources.filesystem import PrivateFolder, require_apart
 from hearthlake.sources.scratch import materialize, output_folder, shared_folder
@@ -27,6 +29,17 @@ _SUMMARY = (
 )
 
 
+@dataclass(frozen=True)
+class _File:
+    """The different records of one file, and the counts taken while they were stored."""
+
+    path: str
+    parsed: DataFrame
+    malformed: DataFrame
+    rows_read: int
+    distinct_rows: int
+
+
 @dataclass(frozen=True)
 class _Loaded:
     rows: DataFrame
@@ -82,8 +95,15 @@ def _load(previous: Database, csv_dir: str, strict: bool, multiline: bool) -> Ch
     order = TopologicalSorter({n: [link.parent for link in db.links(table=n)] for n in CSV_TABLES})
     order.prepare()
     while wave := order.get_ready():
+        reads = {
+            name: partial(_read_file, db.spark, CSV_TABLES[name], csv_dir, multiline)
+            for name in wave
+        }
+        files = run_together(db.spark, reads)
+        db = db.with_tables(**{name: file.parsed for name, file in files.items()})
+        unknown = _unknown_references(db, wave)
         loads = {
-            name: partial(_load_table, db, CSV_TABLES[name], csv_dir, strict, multiline)
+            name: partial(_load_table, db, CSV_TABLES[name], files[name], unknown[name], strict)
             for name in wave
         }
         loaded |= run_together(db.spark, loads)
@@ -102,40 +122,96 @@ def _load(previous: Database, csv_dir: str, strict: bool, multiline: bool) -> Ch
     )
 
 
-def _load_table(db: Database, table: Table, csv_dir: str, strict: bool, multiline: bool) -> _Loaded:
+def _read_file(spark: SparkSession, table: Table, csv_dir: str, multiline: bool) -> _File:
     path = f"{csv_dir}/{table.name}.csv"
     has_text = "string" in table.types.values()
-    records = read_csv(db.spark, path, table.ddl, strict=False, multiline=multiline and has_text)
-    distinct = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
+    records = read_csv(spark, path, table.ddl, strict=False, multiline=multiline and has_text)
+    counted, sizes = records.groupBy(*records.columns).count(), Observation()
+    counted = counted.observe(sizes, F.sum("count").alias("read"), F.count("*").alias("distinct"))
+    distinct = materialize(counted.drop("count"))
 
     parses = F.col(MALFORMED_RECORD).isNull()
-    candidates = distinct.where(parses).select(*table.columns)
-    screened = with_violations(db.with_tables(**{table.name: candidates}), table.name, candidates)
-    malformed = distinct.where(~parses).drop("copies").withColumn("reasons", F.lit(["malformed"]))
-    quarantined = materialize(union_all([screened.where(F.size("reasons") > 0), malformed]))
+    parsed, malformed = distinct.where(parses).select(*table.columns), distinct.where(~parses)
+    return _File(path, parsed, malformed, sizes.get["read"] or 0, sizes.get["distinct"])
+
+
+def _unknown_references(db: Database, names: Sequence[str]) -> dict[str, dict[str, DataFrame]]:
+    """Per table and reason, the ids that have no parent, where several tables refer to one."""
+    links = [link for name in names for link in db.links(table=name)]
+    searches = {
+        parent: partial(_unknown_ids, db, parent, [link for link in links if link.parent == parent])
+        for parent, children in Counter(link.parent for link in links).items()
+        if children > 1
+    }
+    unknown = {name: {} for name in names}
+    for found in run_together(db.spark, searches).values():
+        for link, ids in found.items():
+            unknown[link.table][f"unknown_{link.column}"] = ids
+    return unknown
+
+
+def _unknown_ids(
+    db: Database, parent: str, links: Sequence[ForeignKey]
+) -> dict[ForeignKey, DataFrame]:
+    """Each link's ids that ``parent`` lacks. The parent is read and shuffled once for all."""
+    sources = [db[link.table].select(F.col(link.column).alias("id")) for link in links]
+    sources.append(db.ids(parent, "id"))
+    mentions = union_all(ids.withColumn("source", F.lit(1 << n)) for n, ids in enumerate(sources))
+    seen = mentions.dropna().groupBy("id").agg(F.bit_or("source").alias("sources"))
+
+    def occurs_in(number: int) -> Column:
+        return F.bit_get("sources", F.lit(number)) == 1
+
+    missing, found = materialize(seen.where(~occurs_in(len(links)))), {}
+    for number, link in enumerate(links):
+        ids = missing.where(occurs_in(number)).select(F.col("id").alias(link.column))
+        # Stored apart, one link's ids may be few enough to broadcast when all together are not.
+        found[link] = ids if is_small(missing) else materialize(ids)
+    return found
+
+
+def _load_table(
+    db: Database, table: Table, file: _File, known: Mapping[str, DataFrame], strict: bool
+) -> _Loaded:
+    if table.key == table.columns:
+        # Different rows cannot share a key that is the whole row.
+        known = {**known, "duplicate_key": file.parsed.limit(0)}
+    screened, observed = with_violations(db, table.name, file.parsed, known=known), Observation()
+    bad = screened.observe(observed, *_figures(table)).where(F.size("reasons") > 0)
+    malformed = file.malformed.withColumn("reasons", F.lit(["malformed"]))
+    quarantined = materialize(union_all([bad, malformed]))
     if strict:
-        require_empty(quarantined, f"{path} has bad rows", DataError)
+        require_empty(quarantined, f"{file.path} has bad rows", DataError)
 
     # Rows that share a key are all quarantined, so the key tells the loaded rows from the others.
-    bad_keys = quarantined.where(parses).select(*table.key).distinct()
-    rows = join_to_one(candidates.dropna(subset=table.key), bad_keys, table.key, "left_anti")
-    return _Loaded(rows, quarantined, _summarize(table, distinct, rows))
+    bad_keys = quarantined.where(F.isnull(MALFORMED_RECORD)).select(*table.key).distinct()
+    keyed, figures = file.parsed.dropna(subset=table.key), observed.get
+    rows = join_to_one(keyed, bad_keys, table.key, "left_anti", unique=not figures["shared_keys"])
+    return _Loaded(rows, quarantined, _summarize(table, file, figures))
 
 
-def _summarize(table: Table, distinct: DataFrame, rows: DataFrame) -> dict:
+def _figures(table: Table) -> list[Column]:
+    """What to count while the rows pass by with their reasons; those without any are loaded."""
     texts = [name for name, data_type in table.types.items() if data_type == "string"]
     nulls = " + ".join(f"int({name} IS NULL)" for name in table.columns)
     chars = " + ".join(f"coalesce(length({name}), 0)" for name in texts) or "0"
-    read, different = distinct.agg(F.sum("copies"), F.count("*")).first()
-    loaded, null_cells, text_chars, largest = rows.selectExpr(
-        "count(*)", f"sum({nulls})", f"sum({chars})", f"max({table.key[0]})"
-    ).first()
+    is_loaded = F.size("reasons") == 0
+    return [
+        F.count_if(is_loaded).alias("rows_loaded"),
+        F.sum(F.when(is_loaded, F.expr(nulls))).alias("null_cells"),
+        F.sum(F.when(is_loaded, F.expr(chars))).alias("text_chars"),
+        F.max(F.when(is_loaded, F.col(table.key[0]))).alias("largest_id"),
+        F.count_if(F.array_contains("reasons", "duplicate_key")).alias("shared_keys"),
+    ]
+
+
+def _summarize(table: Table, file: _File, figures: Mapping[str, int | None]) -> dict:
     return {
         "table_name": table.name,
-        "rows_read": read or 0,
-        "rows_loaded": loaded,
-        "rows_quarantined": different - loaded,
-        "null_cells": null_cells or 0,
-        "text_chars": text_chars or 0,
-        "next_id": (largest or 0) + 1 if table.name in IDENTITY_COLUMNS else None,
+        "rows_read": file.rows_read,
+        "rows_loaded": figures["rows_loaded"],
+        "rows_quarantined": file.distinct_rows - figures["rows_loaded"],
+        "null_cells": figures["null_cells"] or 0,
+        "text_chars": figures["text_chars"] or 0,
+        "next_id": (figures["largest_id"] or 0) + 1 if table.name in IDENTITY_COLUMNS else None,
     }

@@ -1,6 +1,6 @@
 """Checking single rows against the schema's rules, before they are loaded or written."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,11 @@ def _may_lose_keys(change: Change, name: str) -> bool:
 
 
 def with_violations(
-    db: Database, name: str, rows: DataFrame, columns: Collection[str] | None = None
+    db: Database,
+    name: str,
+    rows: DataFrame,
+    columns: Collection[str] | None = None,
+    known: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``reasons``, the rules that each row breaks, to some rows of the table ``db[name]``.
 
@@ -80,6 +84,7 @@ def with_violations(
 
     Args:
         columns: Check only the rules that involve one of these.
+        known: For some reasons, the offending values, which then need no search.
     """
     table, offenders = TABLES[name], {}
     checked = set(rows.columns if columns is None else columns)
@@ -92,19 +97,22 @@ def with_violations(
         if link.column in checked:
             named, parents = distinct_keys(rows, link.column), db.ids(link.parent, link.column)
             offenders[f"unknown_{link.column}"] = named.join(parents, link.column, "left_anti")
+    offenders |= known or {}
 
     screened, skew = rows, Skew(rows, *(values.columns for values in offenders.values()))
     for reason, values in offenders.items():
         screened = flag_present(screened, with_known_size(values), reason, skewed_like=skew)
 
-    has_null_key = F.exists(F.array(*table.key), F.isnull) & F.lit("duplicate_key" in distinctive)
-    broken = {"null_key": has_null_key} | {reason: F.col(reason) for reason in distinctive}
+    has_null_key = F.expr(" OR ".join(f"{column} IS NULL" for column in table.key))
+    broken = {"null_key": has_null_key & F.lit("duplicate_key" in distinctive)}
+    broken |= {reason: F.col(reason) for reason in distinctive}
     for domain in DOMAINS:
         if domain.table == name and domain.column in checked:
             broken[f"bad_{domain.column}"] = is_outside(domain.column, domain.allowed)
     broken |= {reason: F.col(reason) for reason in offenders if reason not in distinctive}
-    reasons = F.array_compact(F.array(*(F.when(test, reason) for reason, test in broken.items())))
-    return screened.select(*rows.columns, reasons.alias("reasons"))
+    # Spark generates code for array_remove, whereas it would interpret array_compact for each row.
+    verdicts = F.array(*(F.when(test, reason).otherwise("") for reason, test in broken.items()))
+    return screened.select(*rows.columns, F.array_remove(verdicts, "").alias("reasons"))
 
 
 def reference_counts(db: Database, parent: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hearthlake.plans import business_cycle, load, report_suite, year_end
 from hearthlake.schema import DOMAINS, FOREIGN_KEYS
 from tests.markets import random_market
 from tests.one_by_one import Office
-from tests.support import SQL_FILES, assert_rows, duckdb_over, interrupted_at, rows
+from tests.support import SQL_FILES, assert_rows, duckdb_over, interrupted_at, rows, stages_of
 
 
 def loadable(market: dict) -> tuple[dict, list]:
@@ -50,6 +50,51 @@ def test_a_load_keeps_exactly_the_valid_rows(spark, folder, out):
         assert db[f"quarantined_{name}"].where("size(reasons) > 0").count() == quarantined
 
 
+def test_a_load_gives_each_table_its_own_reasons(spark, folder, out, at_scale):
+    source = folder(
+        buyers=[(1, "Ada"), (1, "Ada"), (2, "Bo"), (2, None), (None, "Cy")],
+        homes=[(1, ""), (2, None)],
+        listings=[(1, 1), (9, 3), (5, 1), (5, 2), (2, None)],
+        favorites=[(1, 2), (1, 2), (2, 1), (3, 3), (None, 1), (None, 1), (1, None)],
+    )
+    summary = load.load_database(spark, source, out)
+    assert_rows(
+        summary.where("rows_read > 0"),
+        [
+            ("buyers", 5, 1, 3, 3, 3, 2),
+            ("homes", 2, 2, 0, 11, 0, 3),
+            ("listings", 5, 2, 3, 5, 0, 3),
+            ("favorites", 7, 1, 4, 0, 0, None),
+        ],
+    )
+    assert_rows(summary.where("table_name = 'schools'"), [("schools", 0, 0, 0, 0, 0, 1)])
+    db = open_database(spark, out)
+    assert_rows(db["favorites"], [(1, 2)])
+    assert_rows(db.ids("listings"), [(1,), (2,)])
+    assert_rows(
+        db["quarantined_listings"].select("listing_id", "reasons"),
+        [(5, ["duplicate_key"]), (5, ["duplicate_key"]), (9, ["unknown_property_id"])],
+    )
+    assert_rows(
+        db["quarantined_favorites"].drop("malformed_record"),
+        [
+            (2, 1, ["unknown_buyer_id"]),
+            (3, 3, ["unknown_buyer_id", "unknown_property_id"]),
+            (None, 1, ["null_key"]),
+            (1, None, ["null_key"]),
+        ],
+    )
+
+
+def test_a_load_reads_a_parent_once_for_all_its_children(spark, folder, out, tmp_path):
+    homes, files = [(number,) for number in range(1000)], str(tmp_path / "csv")
+    children = {name: [{"property_id": 1}] for name in ("listings", "mortgages", "inspections")}
+    load.export_csv(open_database(spark, folder(homes=homes, **children)), files)
+    stages = stages_of(spark, lambda: load.load_csv(spark, files, out))
+    # The file, keys, agents, screening and writing of the homes, and their ids as parents.
+    assert sum(stage.inputRecords() for stage in stages) < 7 * len(homes)
+
+
 def test_broken_records_are_quarantined_or_fail_a_strict_load(spark, folder, out, tmp_path):
     Warehouse(spark, out, folder(sale_transactions=[(7,)])).run("audit", audit_sales)
     files = tmp_path / "csv"
