@@ -1,9 +1,9 @@
 """Verifying what a run did, from the stored tables before and after it alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.errors import VerificationError
@@ -56,16 +56,47 @@ def diff_versions(
 def _compare(
     spark: SparkSession, old: StoredTable, new: StoredTable, root: str, name: str
 ) -> DataFrame:
-    written = write_report(diff_table(*_rows_to_pair(spark, old, new)), f"{root}/{name}")
+    """Write one table's differences, counting the rows on their way to check the sizes."""
+    (before, old_rows), (after, new_rows) = map(_counted, _rows_to_pair(spark, old, new))
+    differences, growth = _counted(diff_table(before, after), _sign())
+    written = write_report(differences, f"{root}/{name}")
+    # A stage that is run again counts its rows twice, so only a recount can prove a mismatch.
+    if old_rows() + growth() != new_rows() and (surplus := _surplus(spark, old, new, written)):
+        raise VerificationError(f"The differences in {name} leave {surplus} rows unexplained")
+    return written.select(
+        F.lit(name).alias("table_name"), "row_id", "change_type", "changed_columns"
+    )
+
+
+def _counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives the sum of their weights once they have been used."""
+    if not rows.inputFiles():
+        # Left as they are, they are known to be empty and need no join.
+        return rows, lambda: 0
+    observed = Observation()
+
+    def total() -> int:
+        # Spark drops an input that proves empty from the plan, and ``get`` fails on its blank row.
+        was_dropped = observed._jo.getRow().size() == 0
+        return 0 if was_dropped else observed.get["total"] or 0
+
+    return rows.observe(observed, F.sum(F.lit(weight)).alias("total")), total
+
+
+def _sign() -> Column:
+    """What a differing row adds to the size of its table."""
     kind = F.col("change_type")
+    return F.when(kind == "inserted", 1).when(kind == "deleted", -1).alias("sign")
+
+
+def _surplus(spark: SparkSession, old: StoredTable, new: StoredTable, written: DataFrame) -> int:
+    """Old rows plus inserted less deleted and new ones, all counted from their files."""
     signs = [
         old.read(spark).select(F.lit(1).alias("sign")),
-        written.select(F.when(kind == "inserted", 1).when(kind == "deleted", -1).alias("sign")),
+        written.select(_sign()),
         new.read(spark).select(F.lit(-1).alias("sign")),
     ]
-    if surplus := union_all(signs).agg(F.sum("sign")).first()[0]:
-        raise VerificationError(f"The differences in {name} leave {surplus} rows unexplained")
-    return written.select(F.lit(name).alias("table_name"), "row_id", kind, "changed_columns")
+    return union_all(signs).agg(F.sum("sign")).first()[0] or 0
 
 
 def _rows_to_pair(

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearthlake import Change, Warehouse, open_database
@@ -16,7 +17,7 @@ from hearthlake.plans.statements import publish_statement
 from hearthlake.plans.versions import diff_versions
 from hearthlake.quality.differences import diff_table
 from hearthlake.sources.sinks import read_report
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, stages_of
 
 MARKET = {
     "agents": [(1, "Ada"), (5, "Bo")],
@@ -144,6 +145,40 @@ def test_versions_notice_an_id_that_a_shared_file_has_too(spark, out):
         diff_versions(spark, out, out, old_step="first", tables=["state"])
 
 
+def test_versions_are_read_once_to_compare_and_verify(spark, folder):
+    old = folder(agents=[(number, "Ada") for number in range(1000)])
+    new = folder(agents=[(number, "Ada" if number % 2 else None) for number in range(10, 1020)])
+    stages = stages_of(spark, lambda: diff_versions(spark, old, new, tables=["agents"]))
+    assert sum(stage.inputRecords() for stage in stages) == 1000 + 1010
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "expected"),
+    [
+        ([], [], []),
+        ([], [(1,)], [(1, "inserted")]),
+        ([(1,)], [], [(1, "deleted")]),
+        ([(None,)], [(None,)], [(None, "deleted"), (None, "inserted")]),
+        ([(1, "a"), (1, "b")], [(1, "a"), (1, "b")], [(1, "updated")] * 2),
+    ],
+)
+def test_versions_with_no_rows_or_odd_ids(spark, folder, old, new, expected):
+    found = diff_versions(spark, folder(agents=old), folder(agents=new), tables=["agents"])
+    assert_rows(found.select("row_id", "change_type"), expected)
+
+
+def test_versions_notice_an_id_that_only_one_of_them_repeats(spark, folder):
+    old, new = folder(agents=[(1,)]), folder(agents=[(1,)] * 3)
+    with pytest.raises(VerificationError, match="leave -2 rows unexplained"):
+        diff_versions(spark, old, new, tables=["agents"])
+
+
+def test_versions_are_recounted_if_a_count_was_taken_twice(spark, folder, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"total": 2})
+    found = diff_versions(spark, folder(agents=[(1,)]), folder(agents=[(2,)]), tables=["agents"])
+    assert_rows(found.select("row_id", "change_type"), [(1, "deleted"), (2, "inserted")])
+
+
 def test_versions_differ_by_a_patch_over_shared_files(spark, out):
     warehouse = Warehouse(spark, out, max_patches=1)
     first, patch = (frame(spark, "key int, step int", [(1, step)]) for step in range(2))
